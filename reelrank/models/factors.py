@@ -1,0 +1,81 @@
+"""A factor model, and the settings it is trained with."""
+
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
+
+from reelrank.functions.frames import union_all
+
+
+@dataclass(frozen=True)
+class AlsSettings:
+    """How to fit a model by alternating least squares.
+
+    Attributes:
+        iterations: Times that all movies and then all users are refitted.
+        reg_lambda: Weight of a vector's squared length, charged once per rating.
+        rank: Length of the vectors.
+        user_blocks: Tasks that share the users; by default, sized to the log.
+        movie_blocks: Tasks that share the movies; by default, sized to the log.
+        implicit: Read ratings as confidence in a like or dislike, not as values to predict.
+        seed: Picks the random start.
+    """
+
+    iterations: int = 10
+    reg_lambda: float = 1.0
+    rank: int = 10
+    user_blocks: int | None = None
+    movie_blocks: int | None = None
+    implicit: bool = False
+    seed: int = 42
+
+    def __post_init__(self) -> None:
+        for name in ("iterations", "rank", "user_blocks", "movie_blocks"):
+            value = getattr(self, name)
+            if value is not None and value < 1:
+                raise ValueError(f"{name} must be at least 1, not {value}.")
+        if not self.reg_lambda >= 0:
+            raise ValueError(f"reg_lambda must not be negative, not {self.reg_lambda}.")
+
+    @property
+    def mode(self) -> str:
+        return "implicit" if self.implicit else "explicit"
+
+
+@dataclass(frozen=True)
+class FactorModel:
+    """``features`` of length ``rank`` per ``user_id`` and per ``movie_id``.
+
+    The dot product of a user's and a movie's features is the pair's score.
+    """
+
+    users: DataFrame
+    movies: DataFrame
+    rank: int
+
+    def attach_to(self, pairs: DataFrame, how: str) -> DataFrame:
+        """Join each row with its ``user_vector`` and ``movie_vector``."""
+        users = self.users.selectExpr("user_id", "features AS user_vector")
+        movies = self.movies.selectExpr("movie_id", "features AS movie_vector")
+        return pairs.join(users, "user_id", how).join(movies, "movie_id", how)
+
+    def for_users(self, users: DataFrame) -> "FactorModel":
+        return replace(self, users=self.users.join(users, "user_id", "left_semi"))
+
+    def part(self, positions: range) -> "FactorModel":
+        """The model made of some consecutive positions of the features."""
+        features = f"slice(features, {positions.start + 1}, {len(positions)}) AS features"
+        return FactorModel(
+            self.users.selectExpr("user_id", features),
+            self.movies.selectExpr("movie_id", features),
+            len(positions),
+        )
+
+    def by_side(self) -> DataFrame:
+        """Both tables as one, keyed by ``side`` and ``id``."""
+        return union_all(
+            *(
+                rows.selectExpr(f"'{side}' AS side", "*").withColumnRenamed(f"{side}_id", "id")
+                for side, rows in (("user", self.users), ("movie", self.movies))
+            )
+        )

@@ -1,0 +1,66 @@
+"""The tables of one recommender installation, all under one folder."""
+
+from pyspark.sql import SparkSession
+
+from reelrank.functions.frames import PAIR
+from reelrank.operators.ratings import latest_ratings
+from reelrank.sources.folders import scratch_folder
+from reelrank.sources.schemas import INPUTS
+from reelrank.sources.table import Table, combining, replacing
+
+
+class Store:
+    """Opens the tables under ``root``, or under a new scratch folder if none is given.
+
+    A table that was never written reads as empty. Stream checkpoints live in the store too, so
+    that they are kept, moved and restored together with the tables they describe.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = root or scratch_folder(spark, "store")
+
+        self.raw_log = self.table("raw_log", "record STRING")
+        self.rating_log = self.table("rating_log", f"line_id BIGINT, {INPUTS['rating_events']}")
+        self.rejected_ratings = self.table(
+            "rejected_ratings", f"{INPUTS['rating_lines']}, reason STRING"
+        )
+        self.ratings = self.table(
+            "ratings",
+            f"{INPUTS['stored_ratings']}, event_time TIMESTAMP",
+            merge=combining(latest_ratings),
+            sort_by=PAIR,
+        )
+
+        self.catalog = self.table(
+            "catalog", "movie_id BIGINT, title STRING, upload_id BIGINT, line_no INT"
+        )
+        self.uploads = self.table(
+            "uploads",
+            "upload_id BIGINT, status STRING, lines BIGINT, bad_lines BIGINT, first_bad_line INT",
+        )
+        self.rejected_titles = self.table(
+            "rejected_titles", "upload_id BIGINT, line_no INT, line STRING, reason STRING"
+        )
+
+        self.user_factors = self.table("user_factors", "user_id BIGINT, features ARRAY<DOUBLE>")
+        self.movie_factors = self.table("movie_factors", "movie_id BIGINT, features ARRAY<DOUBLE>")
+        self.runs = self.table(
+            "runs",
+            "run_id BIGINT, ratings BIGINT, users BIGINT, rated_movies BIGINT, "
+            "catalog_movies BIGINT",
+        )
+        # Appending a bare pair, which has no run, deletes that pair's row.
+        self.recommendations = self.table(
+            "recommendations",
+            f"{INPUTS['stored_recommendations']}, rank INT, score DOUBLE",
+            merge=replacing(*PAIR),
+            visible="run_id IS NOT NULL",
+            sort_by=PAIR,
+        )
+
+    def table(self, name: str, schema: str, **options) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", schema, **options)
+
+    def checkpoint_folder(self, stream: str) -> str:
+        return f"{self.root}/checkpoints/{stream}"
