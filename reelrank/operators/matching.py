@@ -174,7 +174,8 @@ def _match_by_tiles(
         f"{bucket('query_blocks', 'query_id')} AS query_block",
         f"explode(sequence(0, {target_blocks - 1})) AS target_block",
     )
-    targets = targets.selectExpr(
+    # Both sides may stem from one table, and a cogroup needs them to have columns of their own.
+    targets = targets.toDF(*targets.columns).selectExpr(
         "*", "explode(sequence(0, CAST(query_blocks - 1 AS INT))) AS query_block", own_block
     )
     if excluded is not None:

@@ -45,8 +45,8 @@ def approx_rating_counts(
     """Store monthly sketches, and from them estimate distinct counts per month and overall."""
     table = Store(spark, store_dir).table("monthly_sketches", SKETCHES_SCHEMA)
     sketches = table.replace(monthly_sketches(read_input(spark, data_dir, "rating_events")), batch)
-    overall = sketches.selectExpr("* EXCEPT (period)", "'all' AS period")
-    return estimate_counts(union_all(sketches, overall), ["period"])
+    overall = estimate_counts(sketches).selectExpr("'all' AS period", "*")
+    return union_all(estimate_counts(sketches, ["period"]), overall)
 
 
 def approx_activity_quantiles(

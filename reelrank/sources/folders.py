@@ -13,9 +13,12 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.sources.folders import Location
 from reelrank.sources.schemas import INPUTS
 
 # A backlog is worked off in batches of this size, so that a restart repeats little.
@@ -16,8 +17,12 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_input(
+    spark: SparkSession, data_dir: str, name: str, must_exist: bool = True
+) -> DataFrame:
     """An input table as a stream of its files, including those that are added later."""
+    if must_exist and not Location(spark, f"{data_dir}/{name}.parquet").exists():
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(INPUTS[name]).option("maxBytesPerTrigger", batch_bytes)
     # As a pattern, the path may be a single file as well as a folder of files.

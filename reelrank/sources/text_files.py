@@ -39,7 +39,7 @@ def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     is_marked = F.col("file").isin(marked)
     opens_file = "block = 0 AND row_number() OVER (PARTITION BY file, block ORDER BY place) = 1"
     restored = placed.where(is_marked).selectExpr(
-        rf"IF({opens_file}, concat('﻿', value), value) AS value"
+        rf"IF({opens_file}, concat('\ufeff', value), value) AS value"
     )
     return placed.where(~is_marked).select("value").unionByName(restored)
 

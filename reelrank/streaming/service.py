@@ -47,8 +47,9 @@ class Service:
     def __enter__(self) -> "Service":
         try:
             for name, handler in HANDLERS.items():
-                source = stream_input(self.store.spark, self.inbox_dir, name)
-                self._streams.append(runner.start(self.store, name, source, handler, self.poll_every))
+                source = stream_input(self.store.spark, self.inbox_dir, name, must_exist=False)
+                stream = runner.start(self.store, name, source, handler, self.poll_every)
+                self._streams.append(stream)
         except BaseException:
             self.__exit__()
             raise
