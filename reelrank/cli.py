@@ -5,7 +5,6 @@ import inspect
 import json
 import logging
 import sys
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from threading import Event
@@ -18,6 +17,7 @@ from reelrank.operators.catalog import OnBadLine
 from reelrank.plans.index import all_jobs
 from reelrank.session import start_session
 from reelrank.sources.store import Store
+from reelrank.sources.table import new_label
 from reelrank.streaming.service import Service
 from reelrank.workflows.build import build
 from reelrank.workflows.catalog import apply_feed_files
@@ -121,7 +121,8 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("inbox", help="data folder into which new files are delivered")
     serve.add_argument("--rebuild-every", type=float, default=3600, metavar="SECONDS")
 
-    jobs = commands.add_parser("run", help=_run.__doc__).add_subparsers(required=True, metavar="JOB")
+    run = commands.add_parser("run", help=_run.__doc__)
+    jobs = run.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
         summary = job.__doc__.splitlines()[0]
         _add_job(jobs.add_parser(name, help=summary, description=job.__doc__), job)
@@ -132,7 +133,7 @@ def _add_files(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
     parser.add_argument("files", nargs="+", help="UTF-8 files, folders or patterns")
     parser.add_argument(
         "--label",
-        default=f"files-{uuid.uuid4().hex}",
+        default=new_label("files"),
         help="name of this load; repeating a named load adds nothing twice",
     )
     return parser
@@ -159,10 +160,12 @@ def _add_job(parser: argparse.ArgumentParser, job: Callable) -> None:
         flag, usual = f"--{name.replace('_', '-')}", parameter.default
         if isinstance(usual, AlsSettings):
             _add_settings(parser, usual)
-        elif usual is None or isinstance(usual, int | float | str) and usual is not False:
-            parser.add_argument(flag, type=str if usual is None else type(usual), default=usual)
         elif usual is False:
             parser.add_argument(flag, action="store_true")
+        elif isinstance(usual, int | float):
+            parser.add_argument(flag, type=type(usual), default=usual)
+        elif usual is None:
+            parser.add_argument(flag)
 
 
 def _settings(arguments: Arguments) -> AlsSettings:

@@ -4,7 +4,6 @@ They are plain text, so they compose with f-strings and fit ``selectExpr``, ``wh
 ``spark.sql`` alike. None of them depends on the session's time zone or ANSI mode.
 """
 
-from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
 MICROS_PER_MINUTE = 60_000_000
@@ -21,9 +20,12 @@ EVENT_TIME = "coalesce(rated_at, received_at)"
 
 FIELD_SEPARATOR = "::"
 
+# A written-out dot product runs as generated code, but the JVM does not compile a very long one.
+LONGEST_WRITTEN_OUT = 16
+
 
 def floor_div(value: str, divisor: int) -> str:
-    """Integer division that rounds down for negative values too."""
+    """Integer division toward minus infinity."""
     return f"((({value}) - pmod({value}, {divisor}L)) DIV {divisor}L)"
 
 
@@ -43,7 +45,9 @@ def strict_int(text: str) -> str:
 
 def trim_controls(text: str) -> str:
     """The text without spaces and control characters (up to U+0020) at either end."""
-    return f"btrim({text}, CAST(X'{bytes(range(0x21)).hex()}' AS STRING))"
+    trimmed = f"btrim({text}, CAST(X'{bytes(range(0x21)).hex()}' AS STRING))"
+    # Trimming a set of characters is slow, and most texts need none.
+    return f"IF(ascii({text}) > 32 AND ascii(right({text}, 1)) > 32, {text}, {trimmed})"
 
 
 def genre_names(genres: str) -> str:
@@ -53,15 +57,27 @@ def genre_names(genres: str) -> str:
     return f"array_remove(array_distinct({names}), '')"
 
 
+def computed_once(**columns: str) -> str:
+    """Several columns at once, behind a generator.
+
+    Spark would otherwise copy their expressions, and those they rest on, into every filter on them.
+    """
+    fields = ", ".join(f"{value} AS {name}" for name, value in columns.items())
+    return f"inline(array(struct({fields})))"
+
+
 def bucket(buckets: int | str, *columns: str) -> str:
     """An evenly spread, repeatable bucket number below ``buckets``."""
     return f"CAST(pmod(xxhash64({', '.join(columns)}), {buckets}) AS INT)"
 
 
-def dot(left: str, right: str, positions: Iterable[int]) -> str:
-    """A double-precision dot product, written out so that it stays in generated code."""
-    products = " + ".join(f"CAST({left}[{i}] AS DOUBLE) * {right}[{i}]" for i in positions)
-    return f"(0D + {products})"
+def dot(left: str, right: str, rank: int) -> str:
+    """The double-precision dot product of two arrays of length ``rank``."""
+    if rank > LONGEST_WRITTEN_OUT:
+        products = f"zip_with({left}, {right}, (x, y) -> CAST(x AS DOUBLE) * y)"
+        return f"aggregate({products}, 0D, (total, product) -> total + product)"
+    products = (f"CAST({left}[{i}] AS DOUBLE) * {right}[{i}]" for i in range(rank))
+    return f"({' + '.join(['0D', *products])})"
 
 
 def predicted_rating(score: str) -> str:

@@ -38,15 +38,6 @@ def by_side(rows: DataFrame, *kept: str) -> DataFrame:
     return sides.unpivot(list(kept), ["user", "movie"], "side", "id")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out evenly, so that an adjacent join may split its hot keys.
-
-    Adaptive execution leaves a skewed join alone when an aggregate just before or after it
-    shares the join's partitioning. Put this between the two, on the small side.
-    """
-    return rows.hint("rebalance")
-
-
 def collect_if_small(rows: DataFrame, most: int) -> pa.Table | None:
     """All rows if there are at most ``most`` of them, else None."""
     table = rows.limit(most + 1).toArrow()

@@ -27,7 +27,10 @@ BROADCAST_VECTORS = Limit("broadcastVectors", 200_000)
 # Vectors or movies along one side of a tile.
 TILE_SIDE = Limit("tileSide", 50_000)
 
-# Rows that one task is asked to hold in memory or to put in order.
+# Rows that one key may have before joins salt it and windows cut it into ranges.
+HOT_KEY_ROWS = Limit("hotKeyRows", 250_000)
+
+# Pairs or links that one task is asked to hold in memory.
 TASK_ROWS = Limit("taskRows", 4_000_000)
 
 # Events in one cached block of training data.

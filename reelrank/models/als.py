@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from reelrank.functions.arrays import offsets_of
-from reelrank.functions.frames import aggregate
+from reelrank.functions.frames import PAIR, aggregate
 from reelrank.models.factors import AlsSettings, FactorModel
 from reelrank.models.least_squares import (
     TERMS,
@@ -23,48 +23,52 @@ from reelrank.models.least_squares import (
     refit,
     solve,
     unpack,
+    with_partners,
 )
 from reelrank.models.user_blocks import Block, alternate_in_blocks
-from reelrank.sources.folders import materialize
+from reelrank.sources.folders import Successive, materialize
 
 # Pairs gathered at a time; few enough to stay in the processor's cache.
 PAIRS_PER_STEP = 1 << 14
 
 
-def fit(events: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
-    """Fit vectors for every user and movie of ``events`` from a seeded random start.
+def fit(
+    events: DataFrame, settings: AlsSettings = AlsSettings(), first_users: DataFrame | None = None
+) -> FactorModel:
+    """Fit vectors for every user and movie of ``events``; each iteration ends with the users.
 
-    Repeated events count repeatedly. The users are fitted last. No events give an empty model.
+    The start is random by the settings' seed, or else the ``features`` in ``first_users`` and
+    zeros for the users it lacks. Repeated events count repeatedly, and no events give an empty
+    model.
     """
-    return fit_together(events, [settings])
+    return fit_together(events, [settings], first_users)
 
 
-def fit_together(events: DataFrame, grid: Sequence[AlsSettings]) -> FactorModel:
+def fit_together(
+    events: DataFrame, grid: Sequence[AlsSettings], first_users: DataFrame | None = None
+) -> FactorModel:
     """Fit several models in the same passes over the log.
 
     The result holds their features end to end, at the places that ``positions`` gives. The
     models must agree on the iterations; the first one's block counts apply to all.
     """
-    if len({settings.iterations for settings in grid}) != 1:
+    first = grid[0]
+    if any(settings.iterations != first.iterations for settings in grid):
         raise ValueError("Models fitted together need the same number of iterations.")
-    pairs = pair_terms(events, {settings.mode for settings in grid})
-    noise = ", ".join(_random_features(settings) for settings in grid)
-    start = _movie_events(events).selectExpr("*", f"concat({noise}) AS features")
-    return _alternate(pairs, start, grid[0].iterations, grid)
-
-
-def fit_from(
-    events: DataFrame, user_factors: DataFrame, settings: AlsSettings = AlsSettings()
-) -> FactorModel:
-    """As ``fit``, but reproducibly, from saved user vectors. Users without one start at zero."""
-    pairs = pair_terms(events, [settings.mode])
-    users = events.select("user_id").distinct().join(user_factors, "user_id", "left")
-    users = users.selectExpr(
-        "user_id", f"coalesce(features, array_repeat(0D, {settings.rank})) AS features"
+    pairs = pair_terms(events, *grid)
+    movies = aggregate(events, ["movie_id"], events="count(*)").selectExpr(
+        "*", f"concat({', '.join(map(_random_features, grid))}) AS features"
     )
-    movies = refit(pairs, "movie", users, settings).select("movie_id", "features")
-    start = _movie_events(events).join(movies, "movie_id")
-    return _alternate(pairs, start, settings.iterations - 1, [settings])
+    rule, blocks = _LeastSquares(grid), (first.user_blocks, first.movie_blocks)
+    fitted = alternate_in_blocks(pairs, movies, rule, first.iterations, first_users, *blocks)
+    if fitted is None:
+        pairs, movies = materialize(pairs, "pairs"), materialize(movies, "movies")
+        models = [
+            _alternate_by_joins(pairs, movies, first_users, settings, own)
+            for settings, own in zip(grid, positions(grid))
+        ]
+        fitted = [reduce(_end_to_end, side) for side in zip(*models)]
+    return FactorModel(*fitted, rank=positions(grid)[-1].stop)
 
 
 def positions(grid: Sequence[AlsSettings]) -> list[range]:
@@ -73,10 +77,6 @@ def positions(grid: Sequence[AlsSettings]) -> list[range]:
     return [range(end - settings.rank, end) for settings, end in zip(grid, ends)]
 
 
-def _movie_events(events: DataFrame) -> DataFrame:
-    return aggregate(events, ["movie_id"], events="count(*)")
-
-
 def _random_features(settings: AlsSettings) -> str:
     """Uniform noise of about length 1, made by hashing so that a retried task repeats it."""
     scale = (3 / settings.rank) ** 0.5 / 2**63
@@ -84,31 +84,31 @@ def _random_features(settings: AlsSettings) -> str:
     return f"transform(sequence(1, {settings.rank}), i -> {noise})"
 
 
-def _alternate(
-    pairs: DataFrame, start: DataFrame, steps: int, grid: Sequence[AlsSettings]
-) -> FactorModel:
-    model = alternate_in_blocks(
-        pairs, start, steps, _LeastSquares(grid), grid[0].user_blocks, grid[0].movie_blocks
-    ) or _alternate_by_joins(pairs, start, steps, grid)
-    return FactorModel(model.users, model.movies, positions(grid)[-1].stop)
-
-
 def _alternate_by_joins(
-    pairs: DataFrame, start: DataFrame, steps: int, grid: Sequence[AlsSettings]
-) -> FactorModel:
+    pairs: DataFrame,
+    first_movies: DataFrame,
+    first_users: DataFrame | None,
+    settings: AlsSettings,
+    own: range,
+) -> tuple[DataFrame, DataFrame]:
     """The same fit for any number of movies: every half step is a join and an aggregation."""
-    pairs, start = materialize(pairs, "pairs"), materialize(start, "movies")
-    all_users, all_movies = [], []
-    for settings, own in zip(grid, positions(grid)):
-        features = f"slice(features, {own.start + 1}, {len(own)}) AS features"
-        movies = start.selectExpr("movie_id", features)
-        users = materialize(refit(pairs, "user", movies, settings), "users")
-        for _ in range(steps):
-            movies = materialize(refit(pairs, "movie", users, settings), "movies")
-            users = materialize(refit(pairs, "user", movies, settings), "users")
-        all_users.append(users.select("user_id", "features"))
-        all_movies.append(movies.select("movie_id", "features"))
-    return FactorModel(reduce(_end_to_end, all_users), reduce(_end_to_end, all_movies), own.stop)
+    versions = {key: Successive(key) for key in PAIR}
+
+    def half_step(key: str, partners: DataFrame) -> DataFrame:
+        fitted = refit(with_partners(pairs, key, partners), key, partners, settings)
+        return versions[key].advance(fitted.select(key, "features"))
+
+    features = f"slice(features, {own.start + 1}, {len(own)})"
+    if first_users is None:
+        users = half_step("user_id", first_movies.selectExpr("movie_id", f"{features} AS features"))
+    else:
+        logged = pairs.select("user_id").distinct().join(first_users, "user_id", "left")
+        or_zeros = f"coalesce({features}, array_repeat(0D, {len(own)})) AS features"
+        users = versions["user_id"].advance(logged.selectExpr("user_id", or_zeros))
+    for _ in range(settings.iterations):
+        movies = half_step("movie_id", users)
+        users = half_step("user_id", movies)
+    return users, movies
 
 
 def _end_to_end(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -128,9 +128,10 @@ class _LeastSquares:
         users = np.empty((len(block.user_ids), movies.shape[1]))
         for settings, own in zip(self.grid, positions(self.grid)):
             vectors = movies.take(own, axis=1)
-            terms = [block.terms[f"{settings.mode}_{name}"] for name in TERMS[settings.mode]]
+            terms = [block.terms[name] for name in TERMS[settings.mode]]
             unrated = _unrated(vectors, settings)
-            for some, matrices, *rest in _equations(block.user_sizes, block.movie_of, terms, vectors):
+            equations = _equations(block.user_sizes, block.movie_of, terms, vectors)
+            for some, matrices, *rest in equations:
                 users[some, own.start : own.stop] = solve(matrices + unrated, *rest, settings)
         return users
 
@@ -140,7 +141,7 @@ class _LeastSquares:
         all_sums, common = [], []
         for settings, own in zip(self.grid, positions(self.grid)):
             vectors = users.take(own, axis=1)
-            terms = [by_movie[f"{settings.mode}_{name}"] for name in TERMS[settings.mode]]
+            terms = [by_movie[name] for name in TERMS[settings.mode]]
             sums = np.empty((len(block.movies), equation_width(settings.rank)))
             for some, *parts in _equations(block.movie_sizes, user_of, terms, vectors):
                 sums[some] = pack(*parts)

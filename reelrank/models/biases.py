@@ -6,9 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from reelrank.functions.frames import PAIR, aggregate
+from reelrank.functions.skew import join_skewed
 from reelrank.models.factors import FactorModel
 from reelrank.models.user_blocks import Block, alternate_in_blocks
-from reelrank.sources.folders import materialize
+from reelrank.sources.folders import Successive, materialize
 
 
 def fit_biases(events: DataFrame, iterations: int = 10, damping: float = 1.0) -> DataFrame:
@@ -19,14 +20,12 @@ def fit_biases(events: DataFrame, iterations: int = 10, damping: float = 1.0) ->
     """
     mean = events.selectExpr("coalesce(avg(rating), 0)").first()[0]
     totals = {"events": "count(*)", "excess": f"sum(rating) - count(*) * {mean!r}D"}
-    pairs = aggregate(events, PAIR, **totals).selectExpr(*PAIR, "double(events) AS events", "excess")
+    pairs = aggregate(events, PAIR, **totals)
     # While all user biases are zero, the movies' follow from their own totals.
-    start = aggregate(events, ["movie_id"], **totals).selectExpr(
-        "movie_id", "events", _features("excess", "events", damping)
-    )
-    model = alternate_in_blocks(pairs, start, iterations - 1, _Biases(damping))
-    model = model or _alternate_by_joins(pairs, start, iterations - 1, damping)
-    return model.by_side().selectExpr(
+    movies = aggregate(events, ["movie_id"], **totals).selectExpr("*", _features(damping))
+    fitted = alternate_in_blocks(pairs, movies, _Biases(damping), iterations - 1)
+    fitted = fitted or _alternate_by_joins(pairs, movies, damping, iterations - 1)
+    return FactorModel(*fitted, rank=2).by_side().selectExpr(
         "side",
         "id",
         "CAST(features[1] AS BIGINT) AS events",
@@ -35,31 +34,33 @@ def fit_biases(events: DataFrame, iterations: int = 10, damping: float = 1.0) ->
     )
 
 
-def _features(unexplained: str, events: str, damping: float) -> str:
+def _features(damping: float) -> str:
     """A bias, followed by the number of events behind it."""
-    return f"array({unexplained} / ({events} + {damping!r}D), {events}) AS features"
+    return f"array(excess / (events + {damping!r}D), events) AS features"
 
 
 def _alternate_by_joins(
-    pairs: DataFrame, start: DataFrame, steps: int, damping: float
-) -> FactorModel:
+    pairs: DataFrame, movies: DataFrame, damping: float, steps: int
+) -> tuple[DataFrame, DataFrame]:
+    """The same fit for any number of movies."""
     pairs = materialize(pairs, "pairs")
+    versions = {key: Successive(key) for key in PAIR}
 
-    def refit(own_id: str, partners: DataFrame) -> DataFrame:
+    def half_step(key: str, partners: DataFrame) -> DataFrame:
         sums = aggregate(
-            pairs.join(partners, partners.columns[0]),
-            [own_id],
-            unexplained="sum(excess - events * features[0])",
+            join_skewed(pairs, partners, partners.columns[:1]),
+            [key],
+            excess="sum(excess - events * features[0])",
             events="sum(events)",
         )
-        return materialize(sums.selectExpr(own_id, _features("unexplained", "events", damping)), "biases")
+        return versions[key].advance(sums.selectExpr(key, _features(damping)))
 
-    movies = start.select("movie_id", "features")
-    users = refit("user_id", movies)
+    movies = movies.select("movie_id", "features")
+    users = half_step("user_id", movies)
     for _ in range(steps):
-        movies = refit("movie_id", users)
-        users = refit("user_id", movies)
-    return FactorModel(users, movies, 2)
+        movies = half_step("movie_id", users)
+        users = half_step("user_id", movies)
+    return users, movies
 
 
 @dataclass(frozen=True)

@@ -1,17 +1,15 @@
 """Vectors for users and movies that a model has never seen, without retraining it."""
 
-from math import isqrt
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from reelrank.functions.arrays import flatten, to_matrix, to_vectors
-from reelrank.functions.frames import aggregate, collect_if_small, spread
-from reelrank.limits import SUM_BYTES
+from reelrank.functions.frames import PAIR, aggregate, collect_if_small, run_together
+from reelrank.functions.skew import join_skewed
+from reelrank.limits import BROADCAST_VECTORS, SUM_BYTES
 from reelrank.models.factors import AlsSettings, FactorModel
-from reelrank.models.least_squares import pair_terms, refit
+from reelrank.models.least_squares import pair_terms, refit, with_partners
 from reelrank.operators.catalog import movie_genres
 from reelrank.sources.folders import materialize
 
@@ -26,16 +24,18 @@ def fold_in(events: DataFrame, model: FactorModel, reg_lambda: float = 1.0) -> F
     """
     settings = AlsSettings(rank=model.rank, reg_lambda=reg_lambda)
 
-    def newcomers(side: str, known: DataFrame, partners: DataFrame) -> DataFrame:
-        theirs = spread(events.join(known, f"{side}_id", "left_anti"))
-        fitted = refit(pair_terms(theirs, [settings.mode]), side, partners, settings)
-        return fitted.withColumnRenamed("penalty", "events")
+    def newcomers(key: str, known: DataFrame, partners: DataFrame) -> DataFrame:
+        theirs = join_skewed(events.select(*PAIR, "rating"), known.select(key), [key], "anti")
+        pairs = materialize(pair_terms(theirs, settings), "pairs")
+        fitted = refit(with_partners(pairs, key, partners), key, partners, settings)
+        return materialize(fitted.withColumnRenamed("penalty", "events"), "newcomers")
 
-    return FactorModel(
-        newcomers("user", model.users, model.movies),
-        newcomers("movie", model.movies, model.users),
-        model.rank,
+    users, movies = run_together(
+        events.sparkSession,
+        lambda: newcomers("user_id", model.users, model.movies),
+        lambda: newcomers("movie_id", model.movies, model.users),
     )
+    return FactorModel(users, movies, model.rank)
 
 
 def features_from_genres(
@@ -48,14 +48,13 @@ def features_from_genres(
     """
     terms = movie_genres(movies).selectExpr("movie_id", "sort_array(genres || array('')) AS terms")
     totals = ", ".join(f"sum(features[{i}])" for i in range(rank))
-    mixes = aggregate(
-        terms.join(movie_factors, "movie_id"), ["terms"], movies="count(*)", total=f"array({totals})"
-    )
+    known = terms.join(movie_factors, "movie_id")
+    mixes = aggregate(known, ["terms"], movies="count(*)", total=f"array({totals})")
     weights = _ridge_directly(mixes, reg_lambda)
     if weights is None:
         weights = _ridge_by_conjugate_gradients(materialize(mixes, "mixes"), rank, reg_lambda)
 
-    cold = terms.join(movie_factors, "movie_id", "left_anti")
+    cold = terms.join(movie_factors, "movie_id", "anti")
     weighted = cold.selectExpr("movie_id", "explode(terms) AS term").join(weights, "term", "left")
     # Adding up in the order of the terms gives equal genres exactly equal features.
     in_order = "array_compact(sort_array(collect_list(struct(term, weight))).weight)"
@@ -68,21 +67,23 @@ def features_from_genres(
 def _ridge_directly(mixes: DataFrame, reg_lambda: float) -> DataFrame | None:
     """Solve the normal equations in memory; None if there are too many mixes or terms for that."""
     spark = mixes.sparkSession
-    most = isqrt(SUM_BYTES.of(spark) // 8)
-    few = collect_if_small(mixes, most)
+    few = collect_if_small(mixes, BROADCAST_VECTORS.of(spark))
     if few is None:
         return None
     if not few.num_rows:
         return mixes.selectExpr("'' AS term", "total AS weight")
-    terms = pc.list_flatten(few["terms"]).combine_chunks().dictionary_encode()
-    if len(terms.dictionary) > most:
+    names, lengths = flatten(few["terms"])
+    terms, codes = np.unique(names, return_inverse=True)
+    if 8 * len(terms) ** 2 > SUM_BYTES.of(spark):
         return None
-    inputs = np.zeros((few.num_rows, len(terms.dictionary)))
-    inputs[np.repeat(np.arange(few.num_rows), flatten(few["terms"])[1]), terms.indices] = 1
-    matrix = (inputs.T * few["movies"].to_numpy()) @ inputs
-    matrix[np.diag_indices_from(matrix)] += reg_lambda
-    weights = np.linalg.solve(matrix, inputs.T @ to_matrix(few["total"]))
-    return spark.createDataFrame(pa.table({"term": terms.dictionary, "weight": to_vectors(weights)}))
+
+    totals = to_matrix(few["total"])
+    matrix, targets = reg_lambda * np.eye(len(terms)), np.zeros((len(terms), totals.shape[1]))
+    for own, movies, total in zip(np.split(codes, lengths.cumsum()), few["movies"], totals):
+        matrix[np.ix_(own, own)] += movies.as_py()
+        targets[own] += total
+    weights = to_vectors(np.linalg.solve(matrix, targets))
+    return spark.createDataFrame(pa.table({"term": terms, "weight": weights}))
 
 
 def _ridge_by_conjugate_gradients(mixes: DataFrame, rank: int, reg_lambda: float) -> DataFrame:

@@ -39,7 +39,7 @@ def errors_by_rating(events: DataFrame, model: FactorModel) -> DataFrame:
         "squares": "sum(pow(score - rating, 2))",
         "truncated_squares": "sum(pow(score - score % 1 - rating, 2))",
     }
-    by_rating = aggregate(with_scores(events, model), ["rating"], **sums)
+    by_rating = aggregate(with_scores(events.select(*PAIR, "rating"), model), ["rating"], **sums)
     # The total has a row even if the log has none.
     scopes = union_all(by_rating, events.sparkSession.sql("SELECT 0L AS events, 0L AS scored"))
     scopes = scopes.selectExpr("*", "explode(array_compact(array(string(rating), 'all'))) AS scope")
@@ -70,36 +70,44 @@ def compare_settings(events: DataFrame, cutoff: datetime, grid: Sequence[AlsSett
     lower rank and then of greater lambda.
     """
     is_past = arrived_before(cutoff)
-    models = als.fit_together(events.where(is_past), grid)
-    errors = models.attach_to(events, "inner").selectExpr(
-        f"{is_past} AS is_past",
-        *(
-            f"{dot('user_vector', 'movie_vector', own)} - rating AS error_{number}"
-            for number, own in enumerate(als.positions(grid))
-        ),
+    models = _side_by_side(als.fit_together(events.where(is_past), grid), grid)
+    rated = models.attach_to(events.selectExpr(*PAIR, "rating", f"{is_past} AS is_past"), "inner")
+    error = f"{dot('user_vector[model]', 'movie_vector[model]', models.rank)} - rating"
+    squares = rated.selectExpr("*", f"explode(sequence(0, {len(grid) - 1})) AS model").selectExpr(
+        "model", "is_past", f"pow({error}, 2) AS square"
     )
-    results = ", ".join(
-        f"""struct(sqrt(avg(IF(is_past, NULL, error_{number} * error_{number}))) AS test_rmse,
-                   {settings.rank} AS factor_rank,
-                   -{settings.reg_lambda!r}D AS lightness,
-                   sqrt(avg(IF(is_past, error_{number} * error_{number}, NULL))) AS train_rmse)"""
-        for number, settings in enumerate(grid)
-    )
-    summary = aggregate(
-        errors,
-        [],
+    # One more row per model carries its settings, so that it is reported even without events.
+    described = ", ".join(f"({n}, {s.rank}, {s.reg_lambda!r}D)" for n, s in enumerate(grid))
+    settings = events.sparkSession.sql(f"VALUES {described} AS t(model, factor_rank, reg_lambda)")
+    results = aggregate(
+        union_all(squares, settings),
+        ["model"],
+        factor_rank="max(factor_rank)",
+        reg_lambda="max(reg_lambda)",
         train_events="count_if(is_past)",
         test_events="count_if(NOT is_past)",
-        results=f"sort_array(array({results}))",
+        train_rmse="sqrt(avg(IF(is_past, square, NULL)))",
+        test_rmse="sqrt(avg(IF(is_past, NULL, square)))",
+    ).drop("model")
+    entry = "struct(test_rmse, factor_rank, -reg_lambda, struct(*) AS result)"
+    ranked = aggregate(results, [], results=f"sort_array(collect_list({entry})).result")
+    return ranked.selectExpr("posexplode(results) AS (place, result)").selectExpr(
+        "result.*", "place = 0 AND result.test_events > 0 AS best"
+    )
+
+
+def _side_by_side(models: FactorModel, grid: Sequence[AlsSettings]) -> FactorModel:
+    """``features`` as an array of each model's own, padded with zeros to the highest rank."""
+    rank = max(settings.rank for settings in grid)
+    padded = ", ".join(
+        f"slice(features, {own.start + 1}, {len(own)}) || array_repeat(0D, {rank - len(own)})"
+        for own in als.positions(grid)
     )
-    return summary.selectExpr("*", "posexplode(results) AS (place, result)").selectExpr(
-        "result.factor_rank",
-        "-result.lightness AS reg_lambda",
-        "train_events",
-        "test_events",
-        "result.train_rmse",
-        "result.test_rmse",
-        "place = 0 AND test_events > 0 AS best",
+    features = f"array({padded}) AS features"
+    return FactorModel(
+        models.users.selectExpr("user_id", features),
+        models.movies.selectExpr("movie_id", features),
+        rank,
     )
 
 
@@ -108,13 +116,17 @@ def relevant_pairs(
 ) -> DataFrame:
     """The pairs that the model could have recommended and that the user went on to like."""
     liked = later.where(LIKED).select(PAIR).distinct()
-    unseen = liked.join(past.select(PAIR).distinct(), PAIR, "left_anti")
-    listable = unseen.join(in_catalog(model.movies, movies), "movie_id", "left_semi")
-    return materialize(listable.join(model.users, "user_id", "left_semi"), "relevant")
+    unseen = liked.join(past.select(PAIR).distinct(), PAIR, "anti")
+    listable = unseen.join(in_catalog(model.movies, movies), "movie_id", "semi")
+    return materialize(listable.join(model.users, "user_id", "semi"), "relevant")
 
 
 def backtest(
-    model: FactorModel, movies: DataFrame, past: DataFrame, relevant: DataFrame, k: int = LIST_LENGTH
+    model: FactorModel,
+    movies: DataFrame,
+    past: DataFrame,
+    relevant: DataFrame,
+    k: int = LIST_LENGTH,
 ) -> DataFrame:
     """For each user with ``relevant`` pairs: the list they would have got, and its ``hits``.
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from reelrank.functions.frames import union_all
+from reelrank.functions.skew import join_skewed
 
 
 @dataclass(frozen=True)
@@ -57,10 +58,11 @@ class FactorModel:
         """Join each row with its ``user_vector`` and ``movie_vector``."""
         users = self.users.selectExpr("user_id", "features AS user_vector")
         movies = self.movies.selectExpr("movie_id", "features AS movie_vector")
-        return pairs.join(users, "user_id", how).join(movies, "movie_id", how)
+        with_users = join_skewed(pairs, users, ["user_id"], how)
+        return join_skewed(with_users, movies, ["movie_id"], how, like=pairs)
 
     def for_users(self, users: DataFrame) -> "FactorModel":
-        return replace(self, users=self.users.join(users, "user_id", "left_semi"))
+        return replace(self, users=self.users.join(users, "user_id", "semi"))
 
     def part(self, positions: range) -> "FactorModel":
         """The model made of some consecutive positions of the features."""

@@ -10,8 +10,6 @@ movie is summed piecewise by many tasks. An *equation* is one row of such sums:
 triangle, the right-hand side, and the penalty.
 """
 
-from collections.abc import Iterable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,56 +18,66 @@ from pyspark.sql import functions as F
 from reelrank.functions.arrays import to_matrix, to_vectors
 from reelrank.functions.expressions import IMPLICIT_VALUE, LIKED
 from reelrank.functions.frames import PAIR, aggregate
+from reelrank.functions.skew import Skew, join_skewed
 from reelrank.models.factors import AlsSettings
 
+# What is summed over a pair's events.
+TOTALS = {
+    "events": "count(*)",
+    "rating_sum": "sum(rating)",
+    "confidence": f"sum(abs({IMPLICIT_VALUE}))",
+    "preference": f"sum(IF({LIKED}, 1 + {IMPLICIT_VALUE}, 0))",
+    "likes": f"count_if({LIKED})",
+}
+
+# The totals that serve each mode as weight, target and penalty.
 TERMS = {
-    "explicit": {"weight": "count(*)", "target": "sum(rating)", "penalty": "count(*)"},
-    "implicit": {
-        "weight": f"sum(abs({IMPLICIT_VALUE}))",
-        "target": f"sum(IF({LIKED}, 1 + {IMPLICIT_VALUE}, 0))",
-        "penalty": f"count_if({LIKED})",
-    },
+    "explicit": ("events", "rating_sum", "events"),
+    "implicit": ("confidence", "preference", "likes"),
 }
 
 
-def pair_terms(events: DataFrame, modes: Iterable[str]) -> DataFrame:
-    """One row per pair, with ``<mode>_weight``, ``<mode>_target`` and ``<mode>_penalty``."""
-    terms = {
-        f"{mode}_{name}": f"CAST({total} AS DOUBLE)"
-        for mode in modes
-        for name, total in TERMS[mode].items()
-    }
-    return aggregate(events, PAIR, **terms)
+def pair_terms(events: DataFrame, *grid: AlsSettings) -> DataFrame:
+    """One row per pair, with the totals that the settings' modes need."""
+    names = (name for settings in grid for name in TERMS[settings.mode])
+    return aggregate(events, PAIR, **{name: f"CAST({TOTALS[name]} AS DOUBLE)" for name in names})
 
 
-def refit(pairs: DataFrame, side: str, partners: DataFrame, settings: AlsSettings) -> DataFrame:
-    """The best ``features`` of each 'user' or 'movie' that is paired with one of ``partners``.
+def with_partners(pairs: DataFrame, own_id: str, partners: DataFrame) -> DataFrame:
+    """Add the ``features`` of each pair's other side, and bring each id's pairs together.
 
-    ``penalty`` is the number of ratings that a vector was charged for; in explicit mode, all
-    that it was fitted to.
+    An equation is several times the size of a vector, so it pays to shuffle before summing.
     """
-    rank, mode = settings.rank, settings.mode
-    own_id, partner_id = PAIR if side == "user" else reversed(PAIR)
-    vectors = partners.selectExpr(
-        partner_id, *(f"CAST(features[{i}] AS DOUBLE) AS y{i}" for i in range(rank))
-    )
+    (partner_id,) = set(PAIR) - {own_id}
+    paired = join_skewed(pairs, partners.select(partner_id, "features"), [partner_id])
+    return Skew.of(pairs, [own_id]).gather(paired)
+
+
+def refit(paired: DataFrame, own_id: str, partners: DataFrame, settings: AlsSettings) -> DataFrame:
+    """The best ``features`` for each id, from its pairs' terms and their partners' features.
+
+    ``partners`` is the whole other side. ``penalty`` in the result is the number of ratings that a
+    vector was charged for; in explicit mode, all that it was fitted to.
+    """
+    rank, (weight, target, penalty) = settings.rank, TERMS[settings.mode]
+    elements = [f"CAST(features[{i}] AS DOUBLE) AS y{i}" for i in range(rank)]
     products = [f"y{i} * y{j}" for i, j in zip(*np.triu_indices(rank))]
     sums = [
-        *(f"sum({mode}_weight * {product})" for product in products),
-        *(f"sum({mode}_target * y{i})" for i in range(rank)),
-        f"sum({mode}_penalty)",
+        *(f"sum({weight} * {product})" for product in products),
+        *(f"sum({target} * y{i})" for i in range(rank)),
+        f"sum({penalty})",
     ]
     unrated = np.zeros(len(sums))
     if settings.implicit:
         totals = (f"coalesce(sum({product}), 0)" for product in products)
-        unrated[: len(products)] = vectors.selectExpr(*totals).first()
+        unrated[: len(products)] = partners.selectExpr(*elements).selectExpr(*totals).first()
 
     @F.arrow_udf("array<double>")
     def solution(equations: pa.Array) -> pa.Array:
         return to_vectors(solve(*unpack(to_matrix(equations) + unrated, rank), settings))
 
     equations = aggregate(
-        pairs.join(vectors, partner_id),
+        paired.selectExpr("*", *elements),
         [own_id],
         equation=f"array({', '.join(sums)})",
         penalty=f"CAST({sums[-1]} AS BIGINT)",

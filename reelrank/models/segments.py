@@ -1,15 +1,17 @@
 """Clustering users by their features."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from reelrank.functions.arrays import to_matrix
 from reelrank.functions.frames import aggregate
 
 MEANS_SCHEMA = "segment INT, users BIGINT, features ARRAY<DOUBLE>"
 
-Centers = list[list[float]]
-
 
 def taste_segments(
     user_factors: DataFrame, k: int, iterations: int = 10, seed: int = 42
@@ -19,53 +21,47 @@ def taste_segments(
     Returns each user's ``segment`` and squared ``distance`` from its mean, and those means.
     """
     spark = user_factors.sparkSession
-    if user_factors.isEmpty():
+    if not user_factors.head(1):
         nobody = user_factors.selectExpr("user_id", "0 AS segment", "0D AS distance")
         return nobody, spark.createDataFrame([], MEANS_SCHEMA)
 
     points = user_factors.select(array_to_vector("features").alias("features"))
     fitted = KMeans(k=k, maxIter=iterations, seed=seed).fit(points)
-    centers, segments = _fill_segments(user_factors, [c.tolist() for c in fitted.clusterCenters()], k)
-    means = [segment["mean"] for segment in segments]
-    members = _with_nearest(user_factors, centers).selectExpr(
-        "user_id", "segment", f"{_distances(means)}[segment] AS distance"
-    )
-    rows = [(number, segment["users"], segment["mean"]) for number, segment in enumerate(segments)]
-    return members, spark.createDataFrame(rows, MEANS_SCHEMA).coalesce(1)
+    centers, means = _fill_segments(user_factors, np.array(fitted.clusterCenters()), k)
+    members = _assigned(user_factors, centers, to_matrix(means["features"])).drop("features")
+    numbered = means.set_column(0, "segment", [np.arange(len(centers), dtype=np.int32)])
+    return members, spark.createDataFrame(numbered).coalesce(1)
 
 
-def _fill_segments(users: DataFrame, centers: Centers, k: int) -> tuple[Centers, list]:
+def _fill_segments(users: DataFrame, centers: np.ndarray, k: int) -> tuple[np.ndarray, pa.Table]:
     """Make up for centers that k-means did not find or left without users.
 
     The user farthest from any center becomes one. Such a center can never lose that user again,
-    so this ends after at most ``k`` additions. Returns the centers and their segments' figures.
+    so this ends after at most ``k`` additions. Returns the centers and their segments' means.
     """
-    mean = ", ".join(f"avg(features[{i}])" for i in range(len(centers[0])))
+    mean = ", ".join(f"avg(features[{i}])" for i in range(centers.shape[1]))
     while True:
-        assigned = _with_nearest(users, centers)
-        segments = aggregate(assigned, ["segment"], users="count(*)", mean=f"array({mean})")
-        segments = sorted(segments.collect())
-        centers = [centers[segment["segment"]] for segment in segments]
+        assigned = _assigned(users, centers, centers)
+        means = aggregate(assigned, ["segment"], users="count(*)", features=f"array({mean})")
+        means = means.toArrow().sort_by("segment")
+        centers = centers[means["segment"].to_numpy()]
         if len(centers) == k:
-            return centers, segments
-        farthest = assigned.where("distance > 0").orderBy("distance", ascending=False).first()
-        if farthest is None:
-            return centers, segments
-        centers.append(farthest["features"])
+            return centers, means
+        farthest = assigned.orderBy("distance", ascending=False).first()
+        if farthest["distance"] == 0:
+            return centers, means
+        centers = np.vstack([centers, farthest["features"]])
 
 
-def _with_nearest(users: DataFrame, centers: Centers) -> DataFrame:
-    return users.selectExpr("*", f"{_distances(centers)} AS distances").selectExpr(
-        *users.columns,
-        "CAST(array_position(distances, array_min(distances)) - 1 AS INT) AS segment",
-        "array_min(distances) AS distance",
-    )
+def _assigned(users: DataFrame, centers: np.ndarray, origins: np.ndarray) -> DataFrame:
+    """Add the ``segment`` of the nearest center, and the ``distance`` from that one's origin."""
 
+    @F.arrow_udf("segment INT, distance DOUBLE")
+    def nearest(features: pa.Array) -> pa.Array:
+        points = to_matrix(features)
+        segments = np.argmin([((points - center) ** 2).sum(axis=1) for center in centers], axis=0)
+        distances = ((points - origins[segments]) ** 2).sum(axis=1)
+        fields = {"segment": segments.astype(np.int32), "distance": distances}
+        return pa.record_batch(fields).to_struct_array()
 
-def _distances(centers: Centers) -> str:
-    """An array of the squared distances from ``features`` to each center."""
-    squares = (
-        " + ".join(f"pow(features[{i}] - {value!r}D, 2)" for i, value in enumerate(center))
-        for center in centers
-    )
-    return f"array({', '.join(squares)})"
+    return users.withColumn("nearest", nearest("features")).select(*users.columns, "nearest.*")

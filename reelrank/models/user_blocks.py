@@ -6,33 +6,35 @@ the broadcast and passes on only its share of each movie's sums. A user has at m
 movie, so the same bound keeps any one user from swelling a block.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.functions.arrays import to_lists, to_matrix, to_vectors
-from reelrank.functions.frames import PAIR, collect_if_small
+from reelrank.functions.arrays import locate, to_matrix, to_vectors
+from reelrank.functions.frames import PAIR, collect_if_small, union_all
 from reelrank.limits import BLOCK_EVENTS, SUM_BYTES
-from reelrank.models.factors import FactorModel
 from reelrank.sources.folders import materialize
 
 # Below this many events per block, starting a task costs more than it saves.
 LEAST_BLOCK_EVENTS = 100_000
 
+# Arrays are kept as binary values, which reach Python far faster than array columns do. These
+# are the element types of a block's arrays; all others hold doubles.
 LAYOUT = {
-    "user_ids": "LONG",
-    "user_sizes": "INT",
-    "movies": "INT",
-    "movie_sizes": "INT",
-    "movie_of": "INT",
-    "by_movie": "INT",
+    "user_ids": np.int64,
+    "user_sizes": np.int32,
+    "movies": np.int32,
+    "movie_sizes": np.int32,
+    "movie_of": np.int32,
+    "by_movie": np.int32,
 }
-SHARD_SCHEMA = "shard LONG, movies ARRAY<INT>, sums ARRAY<DOUBLE>, common ARRAY<DOUBLE>"
+SHARD_SCHEMA = "shard LONG, movies BINARY, sums BINARY, common BINARY"
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,7 @@ class Block:
         movie_sizes: Each of these movies' number of pairs.
         movie_of: Each pair's movie, as a position among all movies.
         by_movie: The pairs' positions when ordered by movie.
+        first_users: The users' starting features end to end, if they were given any.
         terms: Each pair's values, by column name.
     """
 
@@ -55,6 +58,7 @@ class Block:
     movie_sizes: np.ndarray
     movie_of: np.ndarray
     by_movie: np.ndarray
+    first_users: np.ndarray | None
     terms: dict[str, np.ndarray]
 
     def user_of(self) -> np.ndarray:
@@ -77,125 +81,187 @@ class Alternation(Protocol):
         """The features of some movies, given their sums over all blocks."""
 
 
+# Gives the features of a block's users.
+UsersOf = Callable[[Block], np.ndarray]
+
+
 def alternate_in_blocks(
     pairs: DataFrame,
-    start: DataFrame,
-    steps: int,
+    movies: DataFrame,
     rule: Alternation,
+    steps: int,
+    first_users: DataFrame | None = None,
     user_blocks: int | None = None,
     movie_blocks: int | None = None,
-) -> FactorModel | None:
-    """Refit users and then movies ``steps`` times, and the users once more.
-
-    ``start`` holds every ``movie_id`` of ``pairs`` with its ``events`` and first ``features``.
-    Returns None if the movies are too many for this method. The blocks are cached with their
-    short lineage, so a lost executor costs only the recomputation of its own.
+) -> tuple[DataFrame, DataFrame] | None:
+    """Refit the movies and then the users ``steps`` times, and return both sides' ``features``.
+
+    Returns None instead if the movies are too many for this method. The blocks are cached with
+    their short lineage, so a lost executor costs only the recomputation of its own.
+
+    Args:
+        pairs: One row per user and movie, with the numeric terms that the rule needs.
+        movies: Every ``movie_id`` of the pairs, with its ``events`` and starting ``features``.
+        rule: What a refit computes.
+        steps: Number of iterations.
+        first_users: The ``features`` that users start with, zero for those it lacks. Without
+            it, they start out fitted to the movies.
+        user_blocks: Tasks that share the users; by default, sized to the events.
+        movie_blocks: Tasks that add up the movies' sums; by default, sized to those.
     """
     spark = pairs.sparkSession
     most_movies = SUM_BYTES.of(spark) // (8 * rule.sums_per_movie)
-    first = collect_if_small(start, most_movies)
-    if first is None:
+    few = collect_if_small(movies, most_movies)
+    if few is None:
         return None
-    if not first.num_rows:
-        nothing = start.select("movie_id", "features")
-        return FactorModel(nothing.toDF("user_id", "features"), nothing, 0)
-
-    first = first.sort_by("movie_id")
-    movie_ids, movies = first["movie_id"].to_numpy(), to_matrix(first["features"])
-    events, cores = first["events"].to_numpy().sum(), spark.sparkContext.defaultParallelism
-    user_blocks = user_blocks or max(
-        min(cores, ceil(events / LEAST_BLOCK_EVENTS)), ceil(events / BLOCK_EVENTS.of(spark))
-    )
+    if not few.num_rows:
+        nothing = movies.select("movie_id", "features")
+        return nothing.toDF("user_id", "features"), nothing
+
+    few = few.sort_by("movie_id")
+    movie_ids, features = few["movie_id"].to_numpy(), to_matrix(few["features"])
+    user_blocks = user_blocks or _block_count(spark, few["events"].to_numpy().sum())
     if movie_blocks is None and user_blocks * len(movie_ids) > most_movies // 4:
-        movie_blocks = min(len(movie_ids), max(cores, user_blocks // 16))
+        movie_blocks = spark.sparkContext.defaultParallelism
 
-    blocks = _to_blocks(pairs, movie_ids, user_blocks).persist()
+    blocks = _to_blocks(pairs, first_users, movie_ids, features.shape[1], user_blocks).persist()
     try:
-        for _ in range(steps):
-            movies = _next_movies(blocks, movies, rule, movie_blocks)
-        users = materialize(_users(blocks, movies, rule), "users")
+        for step in range(steps):
+            with _fitting_users(spark, rule, features) as users_of:
+                if step == 0 and first_users is not None:
+                    users_of = _starting_users
+                features = _next_movies(blocks, users_of, rule, len(movie_ids), movie_blocks)
+        with _fitting_users(spark, rule, features) as users_of:
+            users = materialize(_user_table(blocks, users_of), "users")
     finally:
         blocks.unpersist()
-    fitted = pa.table({"movie_id": movie_ids, "features": to_vectors(movies)})
-    return FactorModel(users, spark.createDataFrame(fitted), movies.shape[1])
+    fitted = pa.table({"movie_id": movie_ids, "features": to_vectors(features)})
+    return users, spark.createDataFrame(fitted)
+
+
+def _block_count(spark: SparkSession, events: int) -> int:
+    """Blocks of bounded size that keep all cores equally busy, unless there is too little to do."""
+    cores, needed = spark.sparkContext.defaultParallelism, ceil(events / BLOCK_EVENTS.of(spark))
+    return max(needed, min(cores * ceil(needed / cores), ceil(events / LEAST_BLOCK_EVENTS)))
+
+
+@contextmanager
+def _fitting_users(spark: SparkSession, rule: Alternation, movies: np.ndarray) -> Iterator[UsersOf]:
+    shared = spark.sparkContext.broadcast(movies)
+    try:
+        yield lambda block: rule.fit_users(block, shared.value)
+    finally:
+        shared.destroy()
+
+
+def _starting_users(block: Block) -> np.ndarray:
+    return block.first_users.reshape(len(block.user_ids), -1)
 
 
-def _to_blocks(pairs: DataFrame, movie_ids: np.ndarray, count: int) -> DataFrame:
-    """One row per block, with one array per attribute."""
+def _to_blocks(
+    pairs: DataFrame, first_users: DataFrame | None, movie_ids: np.ndarray, width: int, count: int
+) -> DataFrame:
+    """One row per block, with one column per array."""
     terms = [name for name in pairs.columns if name not in PAIR]
+    names = [*LAYOUT, *terms]
+    if first_users is not None:
+        pairs = union_all(pairs, first_users.select("user_id", "features"))
+        names.append("first_users")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        rows = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in PAIR])
-        user_ids, user_sizes = np.unique(rows["user_id"].to_numpy(), return_counts=True)
-        movie_of = np.searchsorted(movie_ids, rows["movie_id"].to_numpy())
-        movies, movie_sizes = np.unique(movie_of, return_counts=True)
-        small = (user_sizes, movies, movie_sizes, movie_of, np.argsort(movie_of, kind="stable"))
-        arrays = [user_ids, *(a.astype(np.int32) for a in small), *(rows[t].to_numpy() for t in terms)]
-        yield pa.record_batch([to_lists(a, [len(a)]) for a in arrays], names=[*LAYOUT, *terms])
-
-    types = LAYOUT | dict.fromkeys(terms, "DOUBLE")
-    schema = ", ".join(f"{name} ARRAY<{kind}>" for name, kind in types.items())
+        if batches := list(batches):
+            arrays = _block_arrays(pa.Table.from_batches(batches), movie_ids, terms, width)
+            if len(arrays["user_ids"]):
+                typed = (np.asarray(arrays[name], LAYOUT.get(name, float)) for name in names)
+                yield pa.record_batch([[array.tobytes()] for array in typed], names=names)
+
+    schema = ", ".join(f"{name} BINARY" for name in names)
     return pairs.repartition(count, "user_id").mapInArrow(pack, schema)
 
 
+def _block_arrays(
+    rows: pa.Table, movie_ids: np.ndarray, terms: list[str], width: int
+) -> dict[str, np.ndarray]:
+    pairs = rows.select([*PAIR, *terms]).drop_null()
+    user_ids, user_of = np.unique(pairs["user_id"].to_numpy(), return_inverse=True)
+    movie_of = np.searchsorted(movie_ids, pairs["movie_id"].to_numpy())
+    # The order is total, so a block that is computed again gives the very same sums.
+    by_user = np.argsort(user_of * len(movie_ids) + movie_of)
+    user_of, movie_of = user_of[by_user], movie_of[by_user]
+    movie_sizes = np.bincount(movie_of)
+    arrays = {
+        "user_ids": user_ids,
+        "user_sizes": np.bincount(user_of),
+        "movies": np.flatnonzero(movie_sizes),
+        "movie_sizes": movie_sizes[movie_sizes > 0],
+        "movie_of": movie_of,
+        "by_movie": np.argsort(movie_of * len(user_ids) + user_of),
+        **{name: pairs[name].to_numpy()[by_user] for name in terms},
+    }
+    if "features" in rows.column_names and len(user_ids):
+        given = rows.select(["user_id", "features"]).drop_null()
+        has_pairs, places = locate(user_ids, given["user_id"].to_numpy())
+        arrays["first_users"] = np.zeros((len(user_ids), width))
+        arrays["first_users"][places] = to_matrix(given["features"]).reshape(-1, width)[has_pairs]
+    return arrays
+
+
 def _each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
-        for row in range(batch.num_rows):
-            arrays = {name: batch[name][row].values.to_numpy() for name in batch.column_names}
-            yield Block(*[arrays.pop(name) for name in LAYOUT], terms=arrays)
-
+        for row in zip(*batch.columns):
+            arrays = {
+                name: np.frombuffer(value.as_buffer(), LAYOUT.get(name, float))
+                for name, value in zip(batch.column_names, row)
+            }
+            layout = [arrays.pop(name) for name in LAYOUT]
+            yield Block(*layout, arrays.pop("first_users", None), terms=arrays)
 
-def _users(blocks: DataFrame, movies: np.ndarray, rule: Alternation) -> DataFrame:
-    shared = blocks.sparkSession.sparkContext.broadcast(movies)
 
+def _user_table(blocks: DataFrame, users_of: UsersOf) -> DataFrame:
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _each_block(batches):
-            features = to_vectors(rule.fit_users(block, shared.value))
+            features = to_vectors(users_of(block))
             yield pa.record_batch({"user_id": block.user_ids, "features": features})
 
     return blocks.mapInArrow(fit, "user_id LONG, features ARRAY<DOUBLE>")
 
 
 def _next_movies(
-    blocks: DataFrame, movies: np.ndarray, rule: Alternation, movie_blocks: int | None
+    blocks: DataFrame, users_of: UsersOf, rule: Alternation, movie_count: int, tasks: int | None
 ) -> np.ndarray:
-    """One iteration. Without ``movie_blocks`` the blocks' sums are few, and are fetched directly."""
-    shared = blocks.sparkSession.sparkContext.broadcast(movies)
-    movie_count = len(movies)
-    shards = min(movie_blocks or 1, movie_count)
+    """Refit all movies, in ``tasks`` shards. Without those the sums are few and are fetched."""
+    shards = min(tasks or 1, movie_count)
 
     def block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _each_block(batches):
-            sums, common = rule.movie_sums(block, rule.fit_users(block, shared.value))
-            order = np.argsort(block.movies % shards, kind="stable")
-            sizes = np.bincount(block.movies % shards, minlength=shards)
+            sums, common = rule.movie_sums(block, users_of(block))
+            shard_of = block.movies % shards
+            ends = np.cumsum(np.bincount(shard_of, minlength=shards))
+            members = np.split(np.argsort(shard_of), ends[:-1])
             yield pa.record_batch(
                 {
                     "shard": np.arange(shards),
-                    "movies": to_lists(block.movies[order], sizes),
-                    "sums": to_lists(sums[order].ravel(), sizes * len(common)),
-                    "common": to_vectors(np.tile(common, (shards, 1))),
+                    "movies": [block.movies[own].tobytes() for own in members],
+                    "sums": [sums[own].tobytes() for own in members],
+                    "common": [common.tobytes()] * shards,
                 }
             )
 
     def fit_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((ceil(movie_count / shards), rule.sums_per_movie))
-        for batch in batches:
-            positions = np.arange(batch["shard"][0].as_py(), movie_count, shards)
-            totals += to_matrix(batch["common"]).sum(axis=0)
-            for own, sums in zip(batch["movies"], batch["sums"]):
-                sums = sums.values.to_numpy().reshape(-1, rule.sums_per_movie)
-                totals[own.values.to_numpy() // shards] += sums
-        features = to_vectors(rule.fit_movies(totals[: len(positions)]))
+        for_all = np.zeros(rule.sums_per_movie)
+        for shard, movies, sums, common in (row for b in batches for row in zip(*b.columns)):
+            own = np.frombuffer(movies.as_buffer(), LAYOUT["movies"]) // shards
+            totals[own] += np.frombuffer(sums.as_buffer()).reshape(-1, rule.sums_per_movie)
+            for_all += np.frombuffer(common.as_buffer())
+        positions = np.arange(shard.as_py(), movie_count, shards)
+        features = to_vectors(rule.fit_movies(totals[: len(positions)] + for_all))
         yield pa.record_batch({"position": positions, "features": features})
 
     partial_sums = blocks.mapInArrow(block_sums, SHARD_SCHEMA)
-    if movie_blocks is None:
+    if tasks is None:
         fitted = pa.Table.from_batches(fit_shard(partial_sums.toArrow().to_batches()))
     else:
         by_shard = partial_sums.groupBy("shard")
         fitted = by_shard.applyInArrow(fit_shard, "position LONG, features ARRAY<DOUBLE>").toArrow()
-    shared.destroy()
     return to_matrix(fitted.sort_by("position")["features"])

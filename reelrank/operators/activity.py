@@ -8,9 +8,10 @@ from reelrank.functions.expressions import (
     MICROS_PER_MINUTE,
     time_slot,
 )
-from reelrank.functions.frames import PAIR, aggregate, spread, top_per_group, union_all
+from reelrank.functions.frames import PAIR, aggregate, top_per_group, union_all
+from reelrank.functions.skew import Skew, join_skewed
 from reelrank.operators.catalog import in_catalog, with_titles
-from reelrank.operators.ordering import Ordering, has_hot_group
+from reelrank.operators.ordering import Ordering
 from reelrank.operators.ratings import timed_ratings
 
 # The longest pause within one sitting.
@@ -26,23 +27,34 @@ def sessions_of(events: DataFrame) -> DataFrame:
     """Each user's sittings: ``first_time``, ``last_time``, ``events`` and distinct ``movie_ids``.
 
     Events in one slot as long as the gap always share a sitting, so they are reduced before any
-    shuffle. Slots are joined up week by week and then overall; however many events a user has,
-    no task sees more rows for them than the calendar has slots.
+    shuffle. However many events a user has, no task then sees more rows for them than the calendar
+    has slots. A hot user's slots are moreover joined up week by week first.
     """
-    slots = aggregate(
-        timed_ratings(events).selectExpr("*", f"{time_slot('event_time', SESSION_GAP)} AS slot"),
+    ratings, skew = timed_ratings(events), Skew.of(events, ["user_id"])
+    if not skew.crowded:
+        return join_sessions(_slots(ratings))
+    week = f"{time_slot('first_time', 7 * MICROS_PER_DAY)} AS week"
+    hot = _slots(ratings.where(f"{skew.pieces} > 1")).selectExpr("*", week)
+    return join_sessions(_slots(ratings.where(f"{skew.pieces} = 1")), _join_within(hot, "week"))
+
+
+def join_sessions(*pieces: DataFrame) -> DataFrame:
+    """Merge a user's pieces of sittings that overlap or lie no more than the gap apart."""
+    return _join_within(union_all(*pieces))
+
+
+def _slots(ratings: DataFrame) -> DataFrame:
+    return aggregate(
+        ratings.selectExpr("*", f"{time_slot('event_time', SESSION_GAP)} AS slot"),
         ["user_id", "slot"],
         first_time="min(event_time)",
         last_time="max(event_time)",
         events="count(*)",
         movie_ids="collect_set(movie_id)",
     )
-    weekly = slots.selectExpr("*", f"{time_slot('first_time', 7 * MICROS_PER_DAY)} AS week")
-    return join_sessions(join_sessions(weekly, "week"))
 
 
-def join_sessions(pieces: DataFrame, *within: str) -> DataFrame:
-    """Merge a user's pieces of sittings that overlap or lie no more than the gap apart."""
+def _join_within(pieces: DataFrame, *within: str) -> DataFrame:
     keys = ["user_id", *within]
     in_time = f"PARTITION BY {', '.join(keys)} ORDER BY first_time"
     reach = f"max(last_time) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -95,9 +107,11 @@ def conversions(lookups: DataFrame, ratings: DataFrame, recommendations: DataFra
     is read off at each lookup.
     """
     keys = ["user_id", "hour"]
-    is_hot = has_hot_group(union_all(lookups.select(keys), ratings.select(keys)), keys)
-    near = in_hours_reached(ratings).join(spread(lookups.select(keys).distinct()), keys, "semi")
-    spans = near.join(recommendations.select(*PAIR, "written_at"), PAIR, "left").selectExpr(
+    reaching = in_hours_reached(ratings)
+    skew = Skew.of(union_all(lookups, reaching), keys)
+    near = skew.join(reaching, lookups.select(keys).distinct(), "semi")
+    offers = recommendations.select(*PAIR, "written_at")
+    spans = join_skewed(near, offers, PAIR, "left", like=ratings).selectExpr(
         *keys,
         f"unix_micros(received_at) + 1 - {CONVERSION_WINDOW}L AS opens",
         "unix_micros(received_at) + 1 AS closes",
@@ -110,12 +124,12 @@ def conversions(lookups: DataFrame, ratings: DataFrame, recommendations: DataFra
                     greatest(opens, written), 0, offered,
                     closes, -1, -offered) AS (instant, rated, recommended)""",
     ).where("rated != 0 OR recommended != 0")
-    readings = lookups.selectExpr(
-        *keys, "unix_micros(requested_at) AS instant", "0 AS rated", "0 AS recommended", "request_id"
+    readings = lookups.distinct().selectExpr(
+        "*", "unix_micros(requested_at) AS instant", "0 AS rated", "0 AS recommended"
     )
     # Marks have no request id, so they come before the lookups of the same instant.
-    timeline = Ordering(keys, ["instant", "request_id"], split=is_hot).scan(
-        union_all(marks, readings),
+    timeline = Ordering.within(skew, "instant", "request_id").scan(
+        union_all(marks, readings.select(*marks.columns, "request_id")),
         sums={"ratings_after": "rated", "recommended_after": "recommended"},
     )
     return timeline.where("request_id IS NOT NULL").select(

@@ -4,7 +4,13 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
-from reelrank.functions.expressions import FIELD_SEPARATOR, genre_names, strict_int, trim_controls
+from reelrank.functions.expressions import (
+    FIELD_SEPARATOR,
+    computed_once,
+    genre_names,
+    strict_int,
+    trim_controls,
+)
 from reelrank.functions.frames import aggregate, union_all
 
 
@@ -36,14 +42,14 @@ def _lines_of_all_uploads(uploads: DataFrame) -> DataFrame:
         f"CAST({strict_int('get(fields, 0)')} AS BIGINT) AS movie_id",
         "nullif(get(fields, 1), '') AS title",
     )
-    return fields.selectExpr(
-        *lines.columns,
-        "IF(title IS NULL, NULL, movie_id) AS movie_id",
-        "IF(movie_id IS NULL, NULL, title) AS title",
-        """CASE WHEN line IS NULL THEN NULL
-                WHEN movie_id IS NULL THEN 'bad_id'
-                WHEN title IS NULL THEN 'missing_title' END AS reason""",
+    parsed = computed_once(
+        movie_id="IF(title IS NULL, NULL, movie_id)",
+        title="IF(movie_id IS NULL, NULL, title)",
+        reason="""CASE WHEN line IS NULL THEN NULL
+                       WHEN movie_id IS NULL THEN 'bad_id'
+                       WHEN title IS NULL THEN 'missing_title' END""",
     )
+    return fields.selectExpr(*lines.columns, parsed)
 
 
 def upload_verdicts(uploads: DataFrame) -> DataFrame:
@@ -66,7 +72,7 @@ def applicable_lines(lines: DataFrame, verdicts: DataFrame, policy: OnBadLine) -
         stops = verdicts.select("upload_id", "first_bad_line")
         good = good.join(stops, "upload_id").where("(line_no > first_bad_line) IS NOT TRUE")
     elif policy == OnBadLine.REFUSE:
-        good = good.join(verdicts.where("status = 'ok'"), "upload_id", "left_semi")
+        good = good.join(verdicts.where("status = 'ok'"), "upload_id", "semi")
     return good.select("movie_id", "title", "upload_id", "line_no")
 
 
@@ -97,7 +103,7 @@ def with_titles(
 
 
 def in_catalog(rows: DataFrame, movies: DataFrame) -> DataFrame:
-    return rows.join(movies, "movie_id", "left_semi")
+    return rows.join(movies, "movie_id", "semi")
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Movies whose raters overlap, as a sparse product of the user-by-movie matrix with itself.
 
 A self-join would give a user of m movies m² rows. Here the overlaps are counted inside the tasks
-and leave them as one sparse row per movie. A task works on a tile of bounded size: one *shard* of
-the users, one *band* of the movies to describe, and one *stripe* of the movies to compare with.
-A popular movie is thus split over the shards, and a heavy user over the bands and stripes.
+and leave them as one sparse row per movie. Users are hashed into *shards* and movies into
+*stripes*; a task compares one stripe with another for one shard, so its input is bounded. A
+popular movie is thus split over the shards, and a heavy user over the stripes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from math import ceil
 from typing import NamedTuple
 
@@ -14,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelrank.functions.arrays import flatten, places_in_runs, to_lists
+from reelrank.functions.arrays import flatten, locate, to_lists
 from reelrank.functions.expressions import bucket
-from reelrank.functions.frames import PAIR, aggregate, spread, top_per_group
+from reelrank.functions.frames import PAIR, aggregate, top_per_group
+from reelrank.functions.skew import join_skewed
 from reelrank.limits import TASK_ROWS, TILE_SIDE
 from reelrank.sources.folders import materialize
 
@@ -27,6 +29,19 @@ OVERLAPS_SCHEMA = (
 OVERLAPS_PER_BATCH = 64
 
 
+class Tiling(NamedTuple):
+    """If there are fewer pairs of stripes than cores, ``parts`` tasks share each pair's movies."""
+
+    shards: int
+    stripes: int
+    parts: int
+
+    @property
+    def shape(self) -> tuple[int, int, int, int]:
+        """Tiles are numbered by shard, described stripe, compared stripe and part."""
+        return self.shards, self.stripes, self.stripes, self.parts
+
+
 class Overlaps(NamedTuple):
     """The users that one movie shares with others of one stripe, in the order of their ids."""
 
@@ -50,83 +65,99 @@ class Overlaps(NamedTuple):
 
 def most_co_rated(events: DataFrame, k: int) -> DataFrame:
     """Each movie's ``k`` others of highest Jaccard overlap in raters, ties to the lower id."""
-    spark = events.sparkSession
-    pairs = materialize(events.select(PAIR).distinct(), "pairs")
-    raters = aggregate(pairs, ["movie_id"], raters="count(*)")
-    movie_count, pair_count = raters.selectExpr("count(*)", "coalesce(sum(raters), 0)").first()
-
-    stripes = max(1, ceil(movie_count / TILE_SIDE.of(spark)))
-    shards = max(1, ceil(pair_count / stripes / TASK_ROWS.of(spark)))
-    bands = max(stripes, spark.sparkContext.defaultParallelism // (shards * stripes))
-    tiles = _deal_to_tiles(pairs.join(spread(raters), "movie_id"), shards, bands, stripes)
+    raters = aggregate(events, ["movie_id"], raters="count(DISTINCT user_id)")
+    raters = materialize(raters, "raters")
+    tiling = _tiling_for(raters)
+    rated = join_skewed(events.select(PAIR), raters, ["movie_id"])
+    histories = aggregate(
+        rated.selectExpr("*", f"{bucket(tiling.stripes, 'movie_id')} AS stripe"),
+        ["user_id", "stripe"],
+        movies="collect_set(struct(movie_id, raters))",
+    )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = _count_in_tile(list(batches), stripes)
-        yield from _to_batches(rows if shards > 1 else (row.best(k) for row in rows))
+        rows = _count_in_tile(list(batches), tiling)
+        return _to_batches(rows if tiling.shards > 1 else (row.best(k) for row in rows))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _to_batches(iter([_add_shards(batches).best(k)]))
+        yield from _to_batches([_add_shards(batches).best(k)])
 
-    overlaps = tiles.mapInArrow(count, OVERLAPS_SCHEMA)
-    if shards > 1:
+    overlaps = _deal_to_tiles(histories, tiling).mapInArrow(count, OVERLAPS_SCHEMA)
+    if tiling.shards > 1:
         overlaps = overlaps.groupBy("movie_id", "stripe").applyInArrow(add_up, OVERLAPS_SCHEMA)
+    entries = "inline(arrays_zip(others, other_raters, shared))"
     contenders = overlaps.selectExpr(
-        "movie_id",
-        "raters",
-        "inline(arrays_zip(others, other_raters, shared)) AS (other_movie_id, theirs, shared_users)",
+        "movie_id", "raters", f"{entries} AS (other_movie_id, theirs, shared_users)"
     ).selectExpr("*", "shared_users / (raters + theirs - shared_users) AS jaccard")
     return top_per_group(contenders, ["movie_id"], "jaccard DESC, other_movie_id", k).select(
         "movie_id", "rank", "other_movie_id", "shared_users", "jaccard"
     )
 
 
-def _deal_to_tiles(pairs: DataFrame, shards: int, bands: int, stripes: int) -> DataFrame:
-    """One partition per tile, holding its shard's pairs of its band and of its stripe."""
-    placed = pairs.selectExpr(
-        "*",
-        f"{bucket(shards, 'user_id')} * {bands * stripes} AS first_tile",
-        f"{bucket(bands, 'movie_id')} AS band",
-        f"{bucket(stripes, 'movie_id')} AS stripe",
+def _tiling_for(raters: DataFrame) -> Tiling:
+    spark = raters.sparkSession
+    movies, pairs = raters.selectExpr("count(*)", "coalesce(sum(raters), 0)").first()
+    stripes = max(1, ceil(movies / TILE_SIDE.of(spark)))
+    shards = max(1, ceil(pairs / stripes / TASK_ROWS.of(spark)))
+    parts = max(1, spark.sparkContext.defaultParallelism // (shards * stripes**2))
+    return Tiling(shards, stripes, parts)
+
+
+def _deal_to_tiles(histories: DataFrame, tiling: Tiling) -> DataFrame:
+    """One partition per tile, holding its shard's histories in both of its stripes."""
+    shards, stripes, parts = tiling
+    as_described = f"sequence(stripe * {stripes}, stripe * {stripes} + {stripes - 1})"
+    as_compared = f"sequence(stripe, {stripes**2 - 1}, {stripes})"
+    first = f"({bucket(shards, 'user_id')} * {stripes**2} + meeting) * {parts}"
+    return (
+        histories.selectExpr("*", f"explode(array_union({as_described}, {as_compared})) AS meeting")
+        .selectExpr("*", f"explode(sequence({first}, {first} + {parts - 1})) AS tile")
+        .repartitionById(shards * stripes**2 * parts, "tile")
     )
-    in_band = f"sequence(band * {stripes}, band * {stripes} + {stripes - 1})"
-    in_stripe = f"sequence(stripe, {bands * stripes - 1}, {stripes})"
-    dealt = placed.selectExpr("*", f"explode(array_union({in_band}, {in_stripe})) AS cell")
-    return dealt.selectExpr(
-        *pairs.columns,
-        "first_tile + cell AS tile",
-        f"cell DIV {stripes} = band AS is_described",
-        f"cell % {stripes} = stripe AS is_compared",
-    ).repartitionById(shards * bands * stripes, "tile")
-
-
-def _count_in_tile(batches: list[pa.RecordBatch], stripes: int) -> Iterator[Overlaps]:
+
+
+class _Stripe(NamedTuple):
+    """Users and movies in id order, and each user's movies as positions among those."""
+
+    users: np.ndarray
+    movies: np.ndarray
+    raters: np.ndarray
+    histories: pa.ListArray
+
+    @classmethod
+    def within(cls, tile: pa.Table, number: int) -> "_Stripe":
+        rows = tile.filter(tile["stripe"].to_numpy() == number).sort_by("user_id")
+        lists = rows["movies"].combine_chunks()
+        ids, raters = (field.to_numpy() for field in lists.flatten().flatten())
+        movies, positions = np.unique(ids, return_inverse=True)
+        raters_of = np.empty(len(movies), np.int64)
+        raters_of[positions] = raters
+        histories = to_lists(positions.astype(np.int32), lists.value_lengths().to_numpy())
+        return cls(rows["user_id"].to_numpy(), movies, raters_of, histories)
+
+
+def _count_in_tile(batches: list[pa.RecordBatch], tiling: Tiling) -> Iterator[Overlaps]:
     if not batches:
         return
     tile = pa.Table.from_batches(batches)
-    stripe = tile["tile"][0].as_py() % stripes
+    _, own_stripe, stripe, part = np.unravel_index(tile["tile"][0].as_py(), tiling.shape)
+    theirs = _Stripe.within(tile, stripe)
+    own = theirs if own_stripe == stripe else _Stripe.within(tile, own_stripe)
+    if not len(theirs.users):
+        return
 
-    compared = tile.filter(tile["is_compared"]).sort_by("user_id")
-    others, firsts, columns = np.unique(
-        compared["movie_id"].to_numpy(), return_index=True, return_inverse=True
-    )
-    other_raters = compared["raters"].to_numpy()[firsts]
-
-    described = tile.filter(tile["is_described"]).sort_by("movie_id")
-    users, raters = compared["user_id"].to_numpy(), described["raters"].to_numpy()
-    starts = np.searchsorted(users, described["user_id"].to_numpy())
-    lengths = np.searchsorted(users, described["user_id"].to_numpy(), side="right") - starts
-    movies = np.unique(described["movie_id"].to_numpy(), return_index=True, return_counts=True)
-    for movie_id, first, size in zip(*movies):
+    in_both, their_rows = locate(theirs.users, own.users)
+    movies, lengths = flatten(own.histories.filter(in_both))
+    in_part = np.flatnonzero(movies % tiling.parts == part)
+    by_movie = in_part[np.argsort(movies[in_part])]
+    described, starts = np.unique(movies[by_movie], return_index=True)
+    for movie, rows in zip(described, np.split(their_rows.repeat(lengths)[by_movie], starts[1:])):
         # A movie's raters are distinct, so their histories together are no longer than the tile.
-        own = slice(first, first + size)
-        histories = np.repeat(starts[own], lengths[own]) + places_in_runs(lengths[own])
-        shared = np.bincount(columns[histories])
+        shared = np.bincount(theirs.histories.take(rows).values)
         met = np.flatnonzero(shared)
-        met = met[others[met] != movie_id]
-        if len(met):
-            yield Overlaps(
-                movie_id, stripe, raters[first], others[met], other_raters[met], shared[met]
-            )
+        met = met[theirs.movies[met] != own.movies[movie]]
+        others = theirs.movies[met], theirs.raters[met], shared[met]
+        yield Overlaps(own.movies[movie], stripe, own.raters[movie], *others)
 
 
 def _add_shards(batches: Iterator[pa.RecordBatch]) -> Overlaps:
@@ -142,8 +173,9 @@ def _add_shards(batches: Iterator[pa.RecordBatch]) -> Overlaps:
     return Overlaps(*key, others, other_raters, shared)
 
 
-def _to_batches(rows: Iterator[Overlaps]) -> Iterator[pa.RecordBatch]:
-    while some := [row for _, row in zip(range(OVERLAPS_PER_BATCH), rows)]:
+def _to_batches(overlaps: Iterable[Overlaps]) -> Iterator[pa.RecordBatch]:
+    rows = iter(overlaps)
+    while some := list(islice(rows, OVERLAPS_PER_BATCH)):
         movie_id, stripe, raters, *lists = zip(*some)
         lengths = [len(row.others) for row in some]
         yield pa.record_batch(

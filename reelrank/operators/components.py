@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelrank.functions.frames import aggregate, spread, union_all
+from reelrank.functions.frames import PAIR, aggregate, union_all
+from reelrank.functions.skew import join_skewed
 from reelrank.limits import TASK_ROWS
 from reelrank.sources.folders import materialize
 
@@ -20,10 +21,10 @@ from reelrank.sources.folders import materialize
 def rating_components(events: DataFrame) -> DataFrame:
     """Every user and movie with its ``component``, named by its least user, and that one's size."""
     anchors = materialize(aggregate(events, ["user_id"], node="min(movie_id)"), "anchors")
-    links = events.join(anchors, "user_id").selectExpr("node", "movie_id AS other").distinct()
-    roots = _roots(links, depth=0)
+    anchored = join_skewed(events.select(PAIR), anchors, ["user_id"])
+    roots = _roots(anchored.selectExpr("node", "movie_id AS other").distinct(), depth=0)
     members = union_all(
-        anchors.join(roots, "node").selectExpr("'user' AS side", "user_id AS id", "root"),
+        join_skewed(anchors, roots, ["node"]).selectExpr("'user' AS side", "user_id AS id", "root"),
         roots.selectExpr("'movie' AS side", "node AS id", "root"),
     )
     components = aggregate(
@@ -33,7 +34,7 @@ def rating_components(events: DataFrame) -> DataFrame:
         component_users="count_if(side = 'user')",
         component_movies="count_if(side = 'movie')",
     )
-    return members.join(spread(components), "root").drop("root")
+    return join_skewed(members, materialize(components, "components"), ["root"]).drop("root")
 
 
 def _roots(links: DataFrame, depth: int) -> DataFrame:
@@ -48,16 +49,13 @@ def _roots(links: DataFrame, depth: int) -> DataFrame:
     )
     leaders = aggregate(neighbours, ["node"], leader=f"min_by(near, xxhash64(near, {depth}))")
     leaders = materialize(leaders, "leaders")
-    contracted = (
-        links.join(leaders, "node")
-        .join(leaders.toDF("other", "other_leader"), "other")
-        .where("leader != other_leader")
-        .selectExpr(
-            "least(leader, other_leader) AS node", "greatest(leader, other_leader) AS other"
-        )
+    led = join_skewed(links, leaders, ["node"])
+    led = join_skewed(led, leaders.toDF("other", "other_leader"), ["other"], like=links)
+    contracted = led.where("leader != other_leader").selectExpr(
+        "least(leader, other_leader) AS node", "greatest(leader, other_leader) AS other"
     )
     above = _roots(contracted.distinct(), depth + 1).toDF("leader", "root")
-    roots = leaders.join(above, "leader", "left")
+    roots = join_skewed(leaders, above, ["leader"], "left")
     return materialize(roots.selectExpr("node", "coalesce(root, leader) AS root"), "roots")
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from reelrank.functions.expressions import LIKED
-from reelrank.functions.frames import PAIR, aggregate, spread, union_all
+from reelrank.functions.frames import PAIR, aggregate, union_all
+from reelrank.functions.skew import join_skewed
 from reelrank.operators.catalog import movie_genres
 from reelrank.operators.ordering import Ordering
 from reelrank.operators.ratings import timed_ratings
@@ -45,9 +46,9 @@ def exposure(recommendations: DataFrame, ratings: DataFrame, movies: DataFrame)
 def uptake(recommendations: DataFrame, events: DataFrame) -> DataFrame:
     """Per run: how many recommendations were rated afterwards, and how they were first rated."""
     offers = recommendations.select(*PAIR, "run_id", "written_at")
-    responses = offers.join(timed_ratings(events), PAIR).where("event_time > written_at")
+    responses = join_skewed(timed_ratings(events), offers, PAIR).where("event_time > written_at")
     outcomes = aggregate(
-        spread(responses),
+        responses,
         ["run_id", *PAIR],
         rating="max(struct(-unix_micros(event_time), rating)).rating",
     )

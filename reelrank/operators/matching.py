@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import flatten, locate, to_matrix
 from reelrank.functions.expressions import bucket
-from reelrank.functions.frames import aggregate, collect_if_small, spread, top_per_group
+from reelrank.functions.frames import aggregate, collect_if_small, top_per_group
 from reelrank.functions.search import Barred, ExactSearch, Matches
+from reelrank.functions.skew import join_skewed
 from reelrank.limits import BROADCAST_VECTORS, TILE_SIDE
+from reelrank.sources.folders import materialize
 
 Search = Callable[[np.ndarray, Barred], Matches]
 
@@ -126,14 +128,11 @@ def _by_shelf(rows: pa.Table) -> Iterator[tuple[str, pa.Table]]:
         start += size
 
 
-def _with_exclusions(
-    queries: DataFrame, excluded: DataFrame | None, target_ids: DataFrame, keys: list[str]
-) -> DataFrame:
-    """Attach the ``excluded`` ids, which are distinct targets and so no more than those."""
+def _with_exclusions(queries: DataFrame, excluded: DataFrame | None, keys: list[str]) -> DataFrame:
+    """Attach the distinct ``excluded`` ids. Callers pass only targets, which bounds each set."""
     if excluded is None:
         return queries.selectExpr("*", "CAST(NULL AS ARRAY<BIGINT>) AS excluded")
-    relevant = excluded.join(target_ids, "target_id", "left_semi")
-    return queries.join(aggregate(relevant, keys, excluded="collect_set(target_id)"), keys, "left")
+    return queries.join(aggregate(excluded, keys, excluded="collect_set(target_id)"), keys, "left")
 
 
 def _match_by_broadcast(
@@ -141,13 +140,14 @@ def _match_by_broadcast(
 ) -> DataFrame:
     spark = queries.sparkSession
     shelves = spark.sparkContext.broadcast(_to_shelves(targets))
-    target_ids = F.broadcast(spark.createDataFrame(targets.select(["target_id"])))
+    if excluded is not None:
+        target_ids = F.broadcast(spark.createDataFrame(targets.select(["target_id"])))
+        excluded = excluded.join(target_ids, "target_id", "semi")
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return matcher.match(map(pa.table, batches), shelves.value)
 
-    requests = _with_exclusions(queries, excluded, target_ids, ["query_id"])
-    return requests.mapInArrow(match, MATCH_SCHEMA)
+    return _with_exclusions(queries, excluded, ["query_id"]).mapInArrow(match, MATCH_SCHEMA)
 
 
 def _match_by_tiles(
@@ -160,8 +160,9 @@ def _match_by_tiles(
         # Each shelf is tiled by itself, so that a crowded one does not multiply the others.
         tile.append("shelf")
         most_targets = targets.groupBy("shelf").count().agg(F.max("count")).first()[0]
-        crowds = spread(aggregate(queries, ["shelf"], query_blocks=f"ceil(count(*) / {side})"))
-        queries, targets = queries.join(crowds, "shelf"), targets.join(crowds, "shelf")
+        crowds = aggregate(queries, ["shelf"], query_blocks=f"ceil(count(*) / {side})")
+        crowds = materialize(crowds, "crowds")
+        queries, targets = (join_skewed(rows, crowds, ["shelf"]) for rows in (queries, targets))
     else:
         most_targets = targets.count()
         blocks = f"{max(1, ceil(queries.count() / side))} AS query_blocks"
@@ -179,8 +180,9 @@ def _match_by_tiles(
         "*", "explode(sequence(0, CAST(query_blocks - 1 AS INT))) AS query_block", own_block
     )
     if excluded is not None:
+        excluded = join_skewed(excluded, target_ids, ["target_id"], "semi")
         excluded = excluded.selectExpr("*", own_block)
-    requests = _with_exclusions(queries, excluded, target_ids, ["query_id", "target_block"])
+    requests = _with_exclusions(queries, excluded, ["query_id", "target_block"])
 
     def match(tile_queries: pa.Table, tile_targets: pa.Table) -> pa.Table:
         batches = list(matcher.match([tile_queries], _to_shelves(tile_targets)))

@@ -7,25 +7,13 @@ about the others is worked out from one summary row per range.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from statistics import median
 
 from pyspark.sql import DataFrame
 
-from reelrank.functions.expressions import bucket
 from reelrank.functions.frames import aggregate
-from reelrank.limits import TASK_ROWS
+from reelrank.functions.skew import Skew
 from reelrank.sources.folders import materialize
 
-SKEW_BUCKETS = 512
-
-
-def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group would overload a task. Costs a scan, but shuffles only bucket counts."""
-    buckets = rows.selectExpr(f"{bucket(SKEW_BUCKETS, *keys)} AS bucket")
-    sizes = buckets.groupBy("bucket").count().toArrow()["count"].to_pylist()
-    sizes += [0] * (SKEW_BUCKETS - len(sizes))
-    return max(sizes) - median(sizes) > TASK_ROWS.of(rows.sparkSession)
-
 
 @dataclass(frozen=True)
 class Ordering:
@@ -38,6 +26,11 @@ class Ordering:
     order: Sequence[str]
     split: bool
 
+    @classmethod
+    def within(cls, skew: Skew, *order: str) -> "Ordering":
+        """Groups by the keys of ``skew``, split only if one of them is hot."""
+        return cls(skew.keys, order, split=bool(skew.crowded))
+
     def scan(
         self,
         rows: DataFrame,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from reelrank.functions.expressions import FIELD_SEPARATOR, strict_int, utc_day
+from reelrank.functions.expressions import FIELD_SEPARATOR, computed_once, strict_int, utc_day
 from reelrank.functions.frames import aggregate
 
 REASONS = ("missing_field", "bad_id", "bad_rating")
@@ -33,16 +33,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                 WHEN user_id IS NULL OR movie_id IS NULL THEN 'bad_id'
                 WHEN rating IS NULL THEN 'bad_rating' END AS reason""",
     )
-    # Filters are not pushed through a generator, so they cannot make Spark parse a line twice.
-    return judged.selectExpr(
-        *kept,
-        """inline(array(struct(
-               IF(reason IS NULL, CAST(user_id AS BIGINT), NULL) AS user_id,
-               IF(reason IS NULL, CAST(movie_id AS BIGINT), NULL) AS movie_id,
-               IF(reason IS NULL, rating, NULL) AS rating,
-               IF(reason IS NULL, timestamp_seconds(CAST(seconds AS BIGINT)), NULL) AS rated_at,
-               reason)))""",
+    parsed = computed_once(
+        user_id="IF(reason IS NULL, CAST(user_id AS BIGINT), NULL)",
+        movie_id="IF(reason IS NULL, CAST(movie_id AS BIGINT), NULL)",
+        rating="IF(reason IS NULL, rating, NULL)",
+        rated_at="IF(reason IS NULL, timestamp_seconds(CAST(seconds AS BIGINT)), NULL)",
+        reason="reason",
     )
+    return judged.selectExpr(*kept, parsed)
 
 
 def valid_events(lines: DataFrame) -> DataFrame:

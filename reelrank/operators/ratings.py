@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from reelrank.functions.expressions import EVENT_TIME, IMPLICIT_VALUE
 from reelrank.functions.frames import PAIR, aggregate, union_all
-from reelrank.operators.ordering import Ordering, has_hot_group
+from reelrank.functions.skew import Skew
+from reelrank.operators.ordering import Ordering
 
 
 def timed_ratings(events: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def rating_versions(events: DataFrame) -> DataFrame:
 
     Of several ratings at one instant the highest counts, and repeating a rating opens no version.
     """
-    in_time = Ordering(PAIR, ["event_time"], split=has_hot_group(events, PAIR))
+    in_time = Ordering.within(Skew.of(events, PAIR), "event_time")
     instants = aggregate(timed_ratings(events), [*PAIR, "event_time"], rating="max(rating)")
     changes = in_time.scan(instants, previous={"earlier": "rating"})
     changes = changes.where("rating IS DISTINCT FROM earlier")

@@ -29,7 +29,7 @@ def with_scores(pairs: DataFrame, model: FactorModel) -> DataFrame:
     """Add each pair's ``score``, or else name in ``unknown`` the side that has no vector."""
     return model.attach_to(pairs, "left").selectExpr(
         *pairs.columns,
-        f"{dot('user_vector', 'movie_vector', range(model.rank))} AS score",
+        f"{dot('user_vector', 'movie_vector', model.rank)} AS score",
         """CASE WHEN user_vector IS NULL THEN 'user'
                 WHEN movie_vector IS NULL THEN 'movie' END AS unknown""",
     )
@@ -37,7 +37,7 @@ def with_scores(pairs: DataFrame, model: FactorModel) -> DataFrame:
 
 def scored_pairs(pairs: DataFrame, model: FactorModel) -> DataFrame:
     """The pairs that the model can score, each with its ``score``."""
-    score = dot("user_vector", "movie_vector", range(model.rank))
+    score = dot("user_vector", "movie_vector", model.rank)
     return model.attach_to(pairs, "inner").selectExpr(*pairs.columns, f"{score} AS score")
 
 

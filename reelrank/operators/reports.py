@@ -6,9 +6,10 @@ with a null title.
 
 from pyspark.sql import DataFrame
 
-from reelrank.functions.frames import PAIR, aggregate, spread, union_all
+from reelrank.functions.frames import PAIR, aggregate, union_all
+from reelrank.functions.skew import Skew, join_skewed
 from reelrank.operators.catalog import with_titles
-from reelrank.operators.ordering import Ordering, has_hot_group
+from reelrank.operators.ordering import Ordering
 
 # The messages that callers show when a user cannot be served.
 NO_RATINGS_MESSAGE = "No ratings found for user %s."
@@ -25,14 +26,11 @@ def requested_users(requests: DataFrame) -> DataFrame:
     return requests.where("user_id IS NOT NULL").select("user_id").distinct()
 
 
-def of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
-    return rows.join(spread(users), "user_id", "left_semi")
-
-
 def titled_rows(rows: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """The given users' rows of a keyed table, with a ``title`` and a ``position`` by movie id."""
-    by_movie = Ordering(["user_id"], ["movie_id"], split=has_hot_group(rows, ["user_id"]))
-    numbered = by_movie.scan(of_users(rows, users), sums={"position": "1"})
+    skew = Skew.of(rows, ["user_id"])
+    theirs = skew.join(rows, users, "semi")
+    numbered = Ordering.within(skew, "movie_id").scan(theirs, sums={"position": "1"})
     values = [name for name in rows.columns if name not in PAIR]
     return with_titles(
         numbered.selectExpr(*PAIR, "CAST(position AS INT) AS position", *values), movies
@@ -51,7 +49,7 @@ def user_reports(
     """
     entries = _entries(ratings, recommendations)
     if users is not None:
-        entries = entries.join(users, "user_id", "left_semi")
+        entries = entries.join(users, "user_id", "semi")
     entry = "struct(movie_id, title)"
     lists = aggregate(
         with_titles(entries, movies),
@@ -84,8 +82,8 @@ def with_status(requests: DataFrame, ratings: DataFrame, recommendations: DataFr
         rated_count="count_if(is_rated)",
         recommended_count="count_if(NOT is_rated)",
     )
-    wanted = lengths.join(requested_users(requests), "user_id", "left_semi")
-    return requests.join(spread(wanted), "user_id", "left").selectExpr(
+    wanted = lengths.join(requested_users(requests), "user_id", "semi")
+    return join_skewed(requests, wanted, ["user_id"], "left").selectExpr(
         *requests.columns,
         f"{STATUS} AS status",
         "coalesce(rated_count, 0) AS rated",

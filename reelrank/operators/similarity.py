@@ -21,6 +21,8 @@ from reelrank.sources.folders import materialize
 # Cosines are compared at this precision, so that parallel vectors tie.
 COSINE_DECIMALS = 9
 
+REASONS_SCHEMA = "user_id LONG, movie_id LONG, because_movie_id LONG, similarity DOUBLE"
+
 
 def nearest_movies(movie_factors: DataFrame, movies: DataFrame, k: int) -> DataFrame:
     """Each catalog movie's ``k`` most similar other catalog movies, with their titles."""
@@ -93,19 +95,20 @@ def with_reasons(
     liked = in_catalog(ratings.where(LIKED), movies).selectExpr(
         *PAIR, "true AS is_liked", f"{own} AS liked_slice", f"{every} AS recommended_slice"
     )
+    tile = ["user_id", "recommended_slice", "liked_slice"]
+    # Only ids are shuffled as long as the vectors are few enough to be broadcast afterwards.
+    entries = union_all(recommended, liked).repartition(*tile).join(vectors, "movie_id")
     lists = aggregate(
-        union_all(recommended, liked).join(vectors, "movie_id"),
-        ["user_id", "recommended_slice", "liked_slice"],
+        entries,
+        tile,
         recommended="collect_list(IF(is_liked, NULL, struct(movie_id, vector)))",
         liked="collect_list(IF(is_liked, struct(movie_id, vector), NULL))",
-    ).where("size(recommended) > 0 AND size(liked) > 0")
-    reasons = lists.mapInArrow(
-        _closest_liked, "user_id LONG, movie_id LONG, because_movie_id LONG, similarity DOUBLE"
     )
+    reasons = lists.where("size(recommended) > 0").mapInArrow(_closest_liked, REASONS_SCHEMA)
     if slices > 1:
-        best_first = f"rint(similarity * 1e{COSINE_DECIMALS}D) DESC, because_movie_id"
+        best_first = f"rint(similarity * 1e{COSINE_DECIMALS}D) DESC NULLS LAST, because_movie_id"
         reasons = top_per_group(reasons, PAIR, best_first, 1)
-    explained = recommendations.select(PAIR).join(reasons, PAIR, "left")
+    explained = union_all(reasons, recommendations.select(PAIR).join(vectors, "movie_id", "anti"))
     return with_titles(explained, movies, "because_movie_id", "because_title").select(
         *PAIR, "because_movie_id", "because_title", "similarity"
     )
@@ -115,22 +118,26 @@ def _closest_liked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         movie_ids, vectors, bounds = _sorted_lists(batch["recommended"])
         liked_ids, liked_vectors, liked_bounds = _sorted_lists(batch["liked"])
-        closest = np.empty(len(movie_ids), np.int64)
-        for row in range(batch.num_rows):
+        reasons, similarities = np.zeros_like(movie_ids), np.full(len(movie_ids), -np.inf)
+        for row in np.flatnonzero(np.diff(liked_bounds)):
             liked = slice(liked_bounds[row], liked_bounds[row + 1])
             step = max(1, SCORES_PER_STEP // (liked.stop - liked.start))
             for start in range(bounds[row], bounds[row + 1], step):
                 some = slice(start, min(start + step, bounds[row + 1]))
-                cosines = (vectors[some] @ liked_vectors[liked].T).round(COSINE_DECIMALS)
+                cosines = vectors[some] @ liked_vectors[liked].T
                 cosines[movie_ids[some, None] == liked_ids[liked]] = -np.inf
-                closest[some] = liked.start + cosines.argmax(axis=1)
-        reasons = {
-            "user_id": np.repeat(batch["user_id"].to_numpy(), np.diff(bounds)),
-            "movie_id": movie_ids,
-            "because_movie_id": liked_ids[closest],
-            "similarity": (vectors * liked_vectors[closest]).sum(axis=1),
-        }
-        yield pa.record_batch(reasons).filter(liked_ids[closest] != movie_ids)
+                closest = cosines.round(COSINE_DECIMALS).argmax(axis=1)
+                reasons[some] = liked_ids[liked][closest]
+                similarities[some] = cosines[np.arange(len(closest)), closest]
+        has_none = np.isinf(similarities)
+        yield pa.record_batch(
+            {
+                "user_id": np.repeat(batch["user_id"].to_numpy(), np.diff(bounds)),
+                "movie_id": movie_ids,
+                "because_movie_id": pa.array(reasons, mask=has_none),
+                "similarity": pa.array(similarities, mask=has_none),
+            }
+        )
 
 
 def _sorted_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, list[int]]:

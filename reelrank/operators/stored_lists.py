@@ -2,15 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from reelrank.functions.frames import PAIR, aggregate, spread
+from reelrank.functions.frames import PAIR, aggregate
+from reelrank.functions.skew import join_skewed
 from reelrank.operators.recommend import with_predicted_rating
 
 
-def next_run_id(rows: DataFrame) -> int:
-    """One above the greatest ``run_id``, or 1 if there are no rows."""
-    return rows.selectExpr("coalesce(max(run_id), 0) + 1").first()[0]
-
-
 def as_run(lists: DataFrame, run_id: int) -> DataFrame:
     """Scored lists as stored rows, with a whole ``rating``, the run and the time of writing."""
     return with_predicted_rating(lists).selectExpr(
@@ -48,10 +44,10 @@ def with_verdicts(stored: DataFrame, events: DataFrame, movies: DataFrame) -> Da
     A row is superseded only by a later run for the same user, so a user whom the last run missed
     keeps their own latest list.
     """
-    latest = spread(aggregate(stored, ["user_id"], latest_run="max(run_id)"))
+    latest = aggregate(stored, ["user_id"], latest_run="max(run_id)")
     rated = events.select(PAIR).distinct().selectExpr("*", "true AS is_rated")
     listed = movies.selectExpr("movie_id", "true AS is_listed")
-    facts = stored.join(latest, "user_id").join(listed, "movie_id", "left")
+    facts = join_skewed(stored, latest, ["user_id"]).join(listed, "movie_id", "left")
     return facts.join(rated, PAIR, "left").selectExpr(
         *stored.columns,
         """CASE WHEN is_rated THEN 'already_rated'

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.functions.frames import PAIR, run_together
 from reelrank.models.factors import AlsSettings
 from reelrank.operators.reports import user_reports
-from reelrank.operators.stored_lists import next_run_id
-from reelrank.sources.inputs import read_input, read_inputs, stream_input
+from reelrank.sources.inputs import input_label, read_input, read_inputs, stream_input
 from reelrank.sources.store import Store
 from reelrank.streaming.runner import catch_up
 from reelrank.workflows.build import build
@@ -29,8 +28,9 @@ def build_recommendations(
     """
     lines, movies = read_inputs(spark, data_dir, "rating_lines", "movies")
     store = Store(spark, store_dir)
-    ingest_lines(store, lines, "lines", strict)
-    build(store, store.rating_log.read(), movies, settings, run_id=1)
+    ingest_lines(store, lines, input_label(spark, data_dir, "rating_lines"), strict)
+    run = input_label(spark, data_dir, "rating_lines", "movies", options=settings)
+    build(store, store.rating_log.read(), movies, settings, run)
     return store.recommendations.read().select("user_id", "rank", "movie_id", "score", "rating")
 
 
@@ -57,13 +57,13 @@ def rebuild_recommendations(
         spark, data_dir, "rating_events", "movies", "stored_ratings", "stored_recommendations"
     )
     store = Store(spark, store_dir)
-    run_id, *_ = run_together(
+    run_together(
         spark,
-        lambda: next_run_id(recommendations),
         lambda: store.ratings.seed(ratings),
         lambda: store.recommendations.seed(recommendations),
     )
-    build(store, events, movies, settings, keep_old=True, run_id=run_id)
+    run = input_label(spark, data_dir, "rating_events", "movies", options=settings)
+    build(store, events, movies, settings, run, keep_old=True)
     return store.recommendations.read().select(*PAIR, "rating", "run_id", "score")
 
 
@@ -74,11 +74,12 @@ def feeds_to_reports(
     settings: AlsSettings = AlsSettings(),
 ) -> DataFrame:
     """Run everything from an empty store: feeds, rating stream, build, and a report per user."""
-    store = Store(spark, store_dir)
-    apply_uploads(store, read_input(spark, data_dir, "catalog_uploads"), "uploads")
+    store, uploads = Store(spark, store_dir), read_input(spark, data_dir, "catalog_uploads")
+    apply_uploads(store, uploads, input_label(spark, data_dir, "catalog_uploads"))
     catch_up(store, "rating_lines", stream_input(spark, data_dir, "rating_lines"), ingest_lines)
     catalog = store.catalog.read()
-    build(store, store.rating_log.read(), catalog, settings, run_id=1)
+    run = input_label(spark, data_dir, "rating_lines", "catalog_uploads", options=settings)
+    build(store, store.rating_log.read(), catalog, settings, run)
     return user_reports(store.ratings.read(), store.recommendations.read(), catalog).selectExpr(
         "user_id",
         "status",

@@ -1,5 +1,6 @@
 """Jobs that check catalog feeds and apply them to the catalog."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,11 @@ from reelrank.operators.catalog import (
     title_changes,
     upload_verdicts,
 )
-from reelrank.sources.inputs import read_input, read_inputs, stream_input
+from reelrank.sources.inputs import input_label, read_input, read_inputs, stream_input
 from reelrank.sources.store import Store
+from reelrank.sources.table import new_label
 from reelrank.streaming.runner import catch_up
-from reelrank.workflows.catalog import apply_uploads
+from reelrank.workflows.catalog import apply_feed_files, apply_uploads
 
 
 def parse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,32 +25,37 @@ def parse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each upload and point to its first bad line, without applying anything."""
+    """Check each upload and point to its first bad line, without applying anything."""
     return upload_verdicts(read_input(spark, data_dir, "catalog_uploads"))
 
 
 def upload_catalog(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, batch: str = "uploads"
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, feed_files: Sequence[str] = ()
 ) -> DataFrame:
     """Apply each upload up to its first bad line, and return the resulting catalog.
 
-    ``workflows.catalog.apply_feed_files`` does the same for feeds that are text files.
+    The UTF-8 text files in ``feed_files`` are applied likewise, as the latest uploads.
     """
+    movies, uploads = read_inputs(spark, data_dir, "movies", "catalog_uploads")
     store = Store(spark, store_dir)
-    store.catalog.seed(read_input(spark, data_dir, "movies"))
-    apply_uploads(store, read_input(spark, data_dir, "catalog_uploads"), batch, OnBadLine.STOP)
+    store.catalog.seed(movies)
+    apply_uploads(store, uploads, input_label(spark, data_dir, "catalog_uploads"), OnBadLine.STOP)
+    if feed_files:
+        apply_feed_files(store, feed_files, new_label("files"), OnBadLine.STOP)
     return store.catalog.read().select("movie_id", "title")
 
 
 def upsert_catalog_lenient(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, batch: str = "good-lines"
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Apply every good line whatever surrounds it, and show what that did to each movie."""
     movies, uploads = read_inputs(spark, data_dir, "movies", "catalog_uploads")
+    label = input_label(spark, data_dir, "catalog_uploads", options=OnBadLine.SKIP)
     store = Store(spark, store_dir)
     store.catalog.seed(movies)
-    apply_uploads(store, uploads, batch, OnBadLine.SKIP)
-    return title_changes(store.catalog.read(before=batch), store.catalog.read().drop("line_no"))
+    apply_uploads(store, uploads, label, OnBadLine.SKIP)
+    before, after = store.catalog.read(before=label), store.catalog.written(label)
+    return title_changes(before, after.drop("line_no"))
 
 
 def stream_upsert_catalog(

@@ -7,11 +7,16 @@ from pyspark.sql import SparkSession
 from reelrank.models.factors import FactorModel
 from reelrank.sources.inputs import read_inputs
 from reelrank.sources.schemas import SAVED_MODEL_RANK
+from reelrank.sources.store import Store
+from reelrank.workflows.build import load_model
 
 # Evaluations train on the events received before this instant and test on the rest.
 HOLDOUT_FROM = datetime(2024, 4, 1, tzinfo=UTC)
 
 
-def saved_model(spark: SparkSession, data_dir: str) -> FactorModel:
+def saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> FactorModel:
+    """The model in the store ``model_dir`` if that is given, else the data folder's."""
+    if model_dir:
+        return load_model(Store(spark, model_dir))
     users, movies = read_inputs(spark, data_dir, "user_factors", "movie_factors")
     return FactorModel(users, movies, SAVED_MODEL_RANK)

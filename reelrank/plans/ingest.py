@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators.rating_lines import parse_lines
-from reelrank.sources.inputs import read_input, stream_input
+from reelrank.sources.inputs import input_label, read_input, read_inputs, stream_input
 from reelrank.sources.store import Store
 from reelrank.streaming.runner import catch_up
 from reelrank.workflows.ratings import ingest_lines, publish_clean_deliveries
@@ -19,16 +19,18 @@ def validate_rating_lines(
 ) -> DataFrame:
     """Log only the days on which every line parses, and report what held back the others."""
     lines = read_input(spark, data_dir, "rating_lines")
-    return publish_clean_deliveries(Store(spark, store_dir), lines, "deliveries")
+    label = input_label(spark, data_dir, "rating_lines", options="clean days")
+    return publish_clean_deliveries(Store(spark, store_dir), lines, label)
 
 
 def append_rating_log(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, batch: str = "lines"
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Add a named batch of raw lines to the existing log, once, and return the whole log."""
+    """Add the batch of raw lines to the existing log, just once, and return the whole log."""
+    events, lines = read_inputs(spark, data_dir, "rating_events", "rating_lines")
     store = Store(spark, store_dir)
-    store.rating_log.seed(read_input(spark, data_dir, "rating_events"))
-    ingest_lines(store, read_input(spark, data_dir, "rating_lines"), batch)
+    store.rating_log.seed(events)
+    ingest_lines(store, lines, input_label(spark, data_dir, "rating_lines"))
     return store.rating_log.read().drop("line_id")
 
 

@@ -32,13 +32,9 @@ def approx_similar_users(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 
 
 def segment_users(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    batch: str = "segments",
-    k: int = 8,
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, k: int = 8
 ) -> DataFrame:
     """Cluster the users by taste, and store each segment's mean vector."""
     members, means = taste_segments(read_input(spark, data_dir, "user_factors"), k)
-    Store(spark, store_dir).table("segment_means", MEANS_SCHEMA).replace(means, batch)
+    Store(spark, store_dir).table("segment_means", MEANS_SCHEMA).replace(means)
     return members

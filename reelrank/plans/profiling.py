@@ -40,11 +40,11 @@ def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rating_counts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, batch: str = "log"
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Store monthly sketches, and from them estimate distinct counts per month and overall."""
     table = Store(spark, store_dir).table("monthly_sketches", SKETCHES_SCHEMA)
-    sketches = table.replace(monthly_sketches(read_input(spark, data_dir, "rating_events")), batch)
+    sketches = table.replace(monthly_sketches(read_input(spark, data_dir, "rating_events")))
     overall = estimate_counts(sketches).selectExpr("'all' AS period", "*")
     return union_all(estimate_counts(sketches, ["period"]), overall)
 

@@ -15,13 +15,11 @@ from reelrank.streaming.upkeep import upsert_events
 from reelrank.workflows.ratings import merge_ratings
 
 
-def upsert_ratings(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, batch: str = "log"
-) -> DataFrame:
+def upsert_ratings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Give every logged pair its latest rating in the keyed table, keeping the other pairs."""
     store = Store(spark, store_dir)
     store.ratings.seed(read_input(spark, data_dir, "stored_ratings"))
-    merge_ratings(store, read_input(spark, data_dir, "rating_events"), batch)
+    merge_ratings(store, read_input(spark, data_dir, "rating_events"))
     return store.ratings.read().drop("event_time")
 
 

@@ -1,8 +1,10 @@
-"""Jobs that score and rank with the saved model, without training."""
+"""Jobs that score and rank with a saved model, without training.
+
+The model is the data folder's, or the one that a training job left in the store ``model_dir``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.functions.frames import PAIR
 from reelrank.operators.catalog import with_titles
 from reelrank.operators.recommend import (
     LIST_LENGTH,
@@ -20,51 +22,62 @@ from reelrank.plans.common import saved_model
 from reelrank.sources.inputs import read_input, read_inputs
 
 
-def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_pairs(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Predict a rating for every requested pair whose user and movie the model knows."""
-    requests = read_input(spark, data_dir, "score_requests").select(PAIR)
-    return with_predicted_rating(scored_pairs(requests, saved_model(spark, data_dir)))
+    requests = read_input(spark, data_dir, "score_requests")
+    return with_predicted_rating(scored_pairs(requests, saved_model(spark, data_dir, model_dir)))
 
 
-def top_k_per_user(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+def top_k_per_user(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = LIST_LENGTH
+) -> DataFrame:
     """Rank the shortlist that was submitted for each user."""
     requests = read_input(spark, data_dir, "score_requests")
-    return rank_shortlists(requests, saved_model(spark, data_dir), k)
+    return rank_shortlists(requests, saved_model(spark, data_dir, model_dir), k)
 
 
 def recommend_from_saved_model(
-    spark: SparkSession, data_dir: str, k: int = LIST_LENGTH
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = LIST_LENGTH
 ) -> DataFrame:
     """List every modelled user's best unrated catalog movies, with titles."""
     movies, events = read_inputs(spark, data_dir, "movies", "rating_events")
-    lists = with_titles(best_unrated(saved_model(spark, data_dir), movies, events, k), movies)
-    return with_predicted_rating(lists.select("user_id", "rank", "movie_id", "title", "score"))
+    lists = best_unrated(saved_model(spark, data_dir, model_dir), movies, events, k)
+    titled = with_titles(lists, movies).select("user_id", "rank", "movie_id", "title", "score")
+    return with_predicted_rating(titled)
 
 
 def approx_recommendations(
-    spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, recall: float = 0.95
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    k: int = LIST_LENGTH,
+    recall: float = 0.95,
 ) -> DataFrame:
     """List nearly the best unrated movies while scoring only a fraction of the catalog per user."""
     movies, events = read_inputs(spark, data_dir, "movies", "rating_events")
-    return nearly_best_unrated(saved_model(spark, data_dir), movies, events, k, recall)
+    return nearly_best_unrated(saved_model(spark, data_dir, model_dir), movies, events, k, recall)
 
 
-def recommend_with_fallback(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+def recommend_with_fallback(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = LIST_LENGTH
+) -> DataFrame:
     """Give every looked-up user a list, from the most liked movies if the model lacks them."""
-    requests, movies, events = read_inputs(
-        spark, data_dir, "lookup_requests", "movies", "rating_events"
-    )
-    model = saved_model(spark, data_dir)
-    return best_or_most_liked(requested_users(requests), model, movies, events, k)
+    movies, events = read_inputs(spark, data_dir, "movies", "rating_events")
+    users = requested_users(read_input(spark, data_dir, "lookup_requests"))
+    return best_or_most_liked(users, saved_model(spark, data_dir, model_dir), movies, events, k)
 
 
-def recommend_by_genre(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def recommend_by_genre(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 3
+) -> DataFrame:
     """Fill one short shelf of unrated movies per user and genre."""
     movies, events = read_inputs(spark, data_dir, "movies", "rating_events")
-    return best_per_genre(saved_model(spark, data_dir), movies, events, k)
+    return best_per_genre(saved_model(spark, data_dir, model_dir), movies, events, k)
 
 
-def movie_audiences(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+def movie_audiences(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = LIST_LENGTH
+) -> DataFrame:
     """List for each catalog movie the users who should like it best and have not rated it."""
     movies, events = read_inputs(spark, data_dir, "movies", "rating_events")
-    return best_audiences(saved_model(spark, data_dir), movies, events, k)
+    return best_audiences(saved_model(spark, data_dir, model_dir), movies, events, k)

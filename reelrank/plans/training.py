@@ -4,14 +4,13 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.functions.frames import run_together, union_all
+from reelrank.functions.frames import union_all
 from reelrank.models import als
 from reelrank.models.biases import fit_biases
 from reelrank.models.cold_start import features_from_genres, fold_in
 from reelrank.models.factors import AlsSettings, FactorModel
 from reelrank.operators.profiles import events_per_id
 from reelrank.plans.common import saved_model
-from reelrank.sources.folders import materialize
 from reelrank.sources.inputs import read_input, read_inputs
 from reelrank.sources.schemas import SAVED_MODEL_RANK
 from reelrank.sources.store import Store
@@ -65,12 +64,9 @@ def fold_in_newcomers(
     """Store the saved model extended by its new users and movies, and return their vectors."""
     saved = saved_model(spark, data_dir)
     new = fold_in(read_input(spark, data_dir, "rating_events"), saved)
-    users, movies = run_together(
-        spark, lambda: materialize(new.users, "users"), lambda: materialize(new.movies, "movies")
-    )
-    extended = FactorModel(union_all(saved.users, users), union_all(saved.movies, movies), new.rank)
-    save_model(Store(spark, store_dir), extended, "newcomers")
-    return FactorModel(users, movies, new.rank).by_side()
+    users, movies = union_all(saved.users, new.users), union_all(saved.movies, new.movies)
+    save_model(Store(spark, store_dir), FactorModel(users, movies, saved.rank))
+    return new.by_side()
 
 
 def estimate_cold_movie_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +78,11 @@ def estimate_cold_movie_factors(spark: SparkSession, data_dir: str) -> DataFrame
 def _train(store: Store, data_dir: str, settings: AlsSettings) -> DataFrame:
     events = read_input(store.spark, data_dir, "rating_events")
     require_ratings(events)
-    model = save_model(store, als.fit(events, settings), f"{settings.mode}-training")
+    model = save_model(store, als.fit(events, settings))
     counted = events_per_id(events).join(model.by_side(), ["side", "id"])
     return counted.selectExpr("side", "id", "events", "CAST(features AS ARRAY<FLOAT>) AS features")
 
 
 def _warm_start(store: Store, data_dir: str, settings: AlsSettings) -> DataFrame:
     events, start = read_inputs(store.spark, data_dir, "rating_events", "user_factors")
-    model = als.fit_from(events, start, settings)
-    return save_model(store, model, f"{settings.mode}-warm-start").by_side()
+    return save_model(store, als.fit(events, settings, start)).by_side()

@@ -5,21 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.functions.frames import PAIR, run_together
 from reelrank.models.factors import AlsSettings
 from reelrank.operators.recommend import best_unrated
-from reelrank.operators.stored_lists import change_set, next_run_id, with_verdicts
+from reelrank.operators.stored_lists import as_run, change_set, with_verdicts
 from reelrank.plans.common import saved_model
-from reelrank.sources.inputs import read_input, read_inputs, stream_input
+from reelrank.sources.inputs import input_label, read_input, read_inputs, stream_input
 from reelrank.sources.schemas import INPUTS, SAVED_MODEL_RANK
 from reelrank.sources.store import Store
 from reelrank.streaming.runner import catch_up
 from reelrank.streaming.upkeep import ListRefresher, fresh_lists, retire_rated
-from reelrank.workflows.build import publish_lists
+from reelrank.workflows.build import next_run_id, publish_lists
 
 
 def upsert_recommendations(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Merge the saved model's lists into the stored table as a new run, deleting nothing."""
-    table = _publish_saved_model(Store(spark, store_dir), data_dir, keep_old=True)
+    _, table = _publish_saved_model(Store(spark, store_dir), data_dir, keep_old=True)
     return table.select(*PAIR, "rating", "run_id")
 
 
@@ -27,12 +27,11 @@ def replace_recommendations(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Swap the stored table for the saved model's lists; return the changes a copy must apply."""
-    table = _publish_saved_model(Store(spark, store_dir), data_dir, keep_old=False)
-    return change_set(read_input(spark, data_dir, "stored_recommendations"), table)
+    return change_set(*_publish_saved_model(Store(spark, store_dir), data_dir, keep_old=False))
 
 
 def prune_recommendations(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, batch: str = "pruning"
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Keep only the rows that are still worth showing, and return the verdict on every row."""
     judged = with_verdicts(
@@ -40,8 +39,8 @@ def prune_recommendations(
     )
     store = Store(spark, store_dir)
     audit = store.table("pruning_verdicts", f"{INPUTS['stored_recommendations']}, verdict STRING")
-    verdicts = audit.replace(judged, batch)
-    store.recommendations.replace(verdicts.where("verdict = 'keep'"), batch)
+    verdicts = audit.replace(judged)
+    store.recommendations.replace(verdicts.where("verdict = 'keep'"))
     return verdicts.select(*PAIR, "run_id", "verdict")
 
 
@@ -66,15 +65,19 @@ def stream_refresh_recommendations(
     return fresh_lists(store).read()
 
 
-def _publish_saved_model(store: Store, data_dir: str, keep_old: bool) -> DataFrame:
-    """The run's id follows from the input table, so a repeated job completes the same run."""
-    movies, events, stored = read_inputs(
-        store.spark, data_dir, "movies", "rating_events", "stored_recommendations"
-    )
-    lists, run_id, _ = run_together(
-        store.spark,
-        lambda: best_unrated(saved_model(store.spark, data_dir), movies, events),
-        lambda: next_run_id(stored),
-        lambda: store.recommendations.seed(stored),
+def _publish_saved_model(store: Store, data_dir: str, keep_old: bool) -> tuple[DataFrame, ...]:
+    """Returns the table before and after the run. A repeated job completes the same run."""
+    spark = store.spark
+    sources = ("user_factors", "movie_factors", "movies", "rating_events")
+    label = input_label(spark, data_dir, *sources, options=keep_old)
+    movies, events = read_inputs(spark, data_dir, "movies", "rating_events")
+
+    def begin_run() -> int:
+        store.recommendations.seed(read_input(spark, data_dir, "stored_recommendations"))
+        return next_run_id(store)
+
+    run_id, lists = run_together(
+        spark, begin_run, lambda: best_unrated(saved_model(spark, data_dir), movies, events)
     )
-    return publish_lists(store, lists, run_id, keep_old)
+    after = publish_lists(store, as_run(lists, run_id), label, keep_old)
+    return store.recommendations.read(before=label), after

@@ -22,6 +22,12 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def summary(self) -> tuple[str, int, int]:
+        """The full path, and the number of files and of bytes under it."""
+        content = self._files.getContentSummary(self._path)
+        path = self._files.makeQualified(self._path).toString()
+        return path, content.getFileCount(), content.getLength()
+
     def first_bytes(self, count: int) -> bytes:
         stream = self._files.open(self._path)
         try:
@@ -54,9 +60,35 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/reelrank/{purpose}-{uuid.uuid4().hex}"
 
 
+class _Intermediate(Location):
+    """Rows written to a new scratch folder, which goes when the application ends at the latest."""
+
+    def __init__(self, rows: DataFrame, purpose: str):
+        spark = rows.sparkSession
+        own_folder = scratch_folder(spark, purpose)
+        rows.write.mode("errorifexists").parquet(own_folder)
+        super().__init__(spark, own_folder)
+        self._files.deleteOnExit(self._path)
+        self.rows = spark.read.schema(rows.schema).parquet(own_folder)
+
+    def discard(self) -> None:
+        self._files.delete(self._path, True)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that survives the loss of executors."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _Intermediate(rows, purpose).rows
+
+
+class Successive:
+    """Materializes the versions of a table in a loop, keeping only the newest on disk."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._newest: _Intermediate | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        previous, self._newest = self._newest, _Intermediate(rows, self._purpose)
+        if previous:
+            previous.discard()
+        return self._newest.rows

@@ -1,5 +1,7 @@
 """Reading the input tables of a data folder, in which table ``x`` is ``x.parquet``."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.sources.folders import Location
@@ -8,6 +10,9 @@ from reelrank.sources.schemas import INPUTS
 # A backlog is worked off in batches of this size, so that a restart repeats little.
 BATCH_BYTES_PER_CORE = 1 << 30
 
+# By default Spark would ignore a file that is delivered with a time over a week in the past.
+OLDEST_FILE = "36500d"
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -23,7 +28,18 @@ def stream_input(
     """An input table as a stream of its files, including those that are added later."""
     if must_exist and not Location(spark, f"{data_dir}/{name}.parquet").exists():
         raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(INPUTS[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(INPUTS[name]).options(
+        maxBytesPerTrigger=BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
+        maxFileAge=OLDEST_FILE,
+    )
     # As a pattern, the path may be a single file as well as a folder of files.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def input_label(spark: SparkSession, data_dir: str, *names: str, options: object = None) -> str:
+    """A label for work on some input tables: the same for a retry, another for other input.
+
+    Tables are told apart by their path, number of files and size.
+    """
+    tables = [Location(spark, f"{data_dir}/{name}.parquet").summary() for name in names]
+    return f"{names[0]}-{sha256(repr((tables, options)).encode()).hexdigest()[:16]}"

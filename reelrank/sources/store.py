@@ -6,7 +6,7 @@ from reelrank.functions.frames import PAIR
 from reelrank.operators.ratings import latest_ratings
 from reelrank.sources.folders import scratch_folder
 from reelrank.sources.schemas import INPUTS
-from reelrank.sources.table import Table, combining, replacing
+from reelrank.sources.table import Table, replacing
 
 
 class Store:
@@ -28,7 +28,7 @@ class Store:
         self.ratings = self.table(
             "ratings",
             f"{INPUTS['stored_ratings']}, event_time TIMESTAMP",
-            merge=combining(latest_ratings),
+            merge=latest_ratings,
             sort_by=PAIR,
         )
 

@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 from reelrank.functions.frames import aggregate, union_all
 from reelrank.sources.folders import Location
 
-# Applies change rows, numbered by their ``commit``, to earlier rows.
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+# Makes one table of the rows of several commits, which it gets oldest first.
+Merge = Callable[..., DataFrame]
 
 
 class Commit(NamedTuple):
@@ -69,17 +69,21 @@ class Table:
         rows = self._merged(_in_force(commits))
         return rows.where(self.visible) if self.visible else rows
 
+    def written(self, label: str) -> DataFrame:
+        """The rows of just one write."""
+        return self._scan(*(commit for commit in self.commits() if commit.label == label))
+
     def seed(self, rows: DataFrame) -> None:
         """Give a table that was never written its first rows."""
         if not self.commits():
             self.replace(rows, "seed")
 
-    def replace(self, rows: DataFrame, label: str) -> DataFrame:
-        """Make ``rows`` the whole table. Returns the rows written under the label."""
-        return self._scan(self._write(rows, label, first=1))
+    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as written."""
+        return self._scan(self._write(rows, label or new_label("replace"), first=1))
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
-        """Add rows that would be a valid table by themselves. Returns those under the label."""
+        """Add rows that would be a valid table by themselves, and return them as written."""
         commit = self._write(rows, label)
         if self.merge:
             self._fold_recent_commits()
@@ -127,9 +131,8 @@ class Table:
     def _merged(self, commits: list[Commit]) -> DataFrame:
         if self.merge is None or len(commits) < 2:
             return self._scan(*commits)
-        base = self._scan(commits[0])
-        changes = [self._scan(c).selectExpr("*", f"{c.number} AS commit") for c in commits[1:]]
-        return self.merge(base, union_all(*changes)).select(base.columns)
+        parts = [self._scan(commit) for commit in commits]
+        return self.merge(*parts).select(parts[0].columns)
 
     def _scan(self, *commits: Commit) -> DataFrame:
         if not commits:
@@ -149,17 +152,31 @@ def _in_force(commits: list[Commit]) -> list[Commit]:
     return kept
 
 
+def new_label(prefix: str) -> str:
+    return f"{prefix}-{uuid.uuid4().hex[:16]}"
+
+
 def replacing(*key: str) -> Merge:
     """The rows that a commit holds for a key take the place of all earlier rows of that key."""
 
-    def merge(base: DataFrame, changes: DataFrame) -> DataFrame:
-        newest = aggregate(changes, key, commit="max(commit)")
-        current = changes.join(newest, [*key, "commit"], "left_semi").drop("commit")
-        return base.join(newest, list(key), "left_anti").unionByName(current)
+    def merge(oldest: DataFrame, *newer: DataFrame) -> DataFrame:
+        aged = (rows.selectExpr("*", f"{age} AS age") for age, rows in enumerate(reversed(newer)))
+        changes = union_all(*aged)
+        # The oldest commit is the largest, and is not shuffled as long as the changes are few.
+        untouched = oldest.join(changes, list(key), "anti")
+        if len(newer) > 1:
+            place = f"rank() OVER (PARTITION BY {', '.join(key)} ORDER BY age)"
+            changes = changes.selectExpr("*", f"{place} AS place").where("place = 1")
+        return union_all(untouched, changes)
 
     return merge
 
 
-def combining(combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Merge:
-    """Old and new rows are pooled, then reduced by a function that ignores their order."""
-    return lambda base, changes: combine(base.unionByName(changes.drop("commit")))
+def adding_up(*key: str) -> Merge:
+    """The commits' rows of one key are summed, column by column."""
+
+    def merge(*parts: DataFrame) -> DataFrame:
+        sums = {name: f"sum({name})" for name in parts[0].columns if name not in key}
+        return aggregate(union_all(*parts), key, **sums)
+
+    return merge

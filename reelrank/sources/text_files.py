@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +52,8 @@ def read_catalog_feeds(spark: SparkSession, paths: Sequence[str], first_id: int)
     path that is a folder or a pattern.
     """
     files = [file for path in paths for file in sorted(spark.read.text(path).inputFiles())]
-    uploads = spark.createDataFrame(list(enumerate(files, first_id)), "upload_id LONG, file STRING")
+    numbered = pa.table({"upload_id": range(first_id, first_id + len(files)), "file": files})
+    uploads = spark.createDataFrame(numbered, "upload_id BIGINT, file STRING")
     bodies = spark.read.text(sorted(set(paths)), wholetext=True)
     bodies = bodies.selectExpr("input_file_name() AS file", "value AS body").distinct()
     return uploads.join(bodies, "file", "left").select("upload_id", "body")

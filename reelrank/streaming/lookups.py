@@ -4,19 +4,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from reelrank.functions.frames import aggregate, run_together, spread, union_all
+from reelrank.functions.frames import aggregate, run_together, union_all
+from reelrank.functions.skew import join_skewed
 from reelrank.operators.activity import conversions, in_hours_reached, with_hour
 from reelrank.operators.reports import DOCUMENT_SCHEMA, requested_users, user_reports, with_status
 from reelrank.sources.schemas import INPUTS
 from reelrank.sources.store import Store
-from reelrank.sources.table import Table, combining, replacing
+from reelrank.sources.table import Table, replacing
 
 
 def statuses(store: Store) -> Table:
     return store.table(
         "lookup_statuses",
         "request_id BIGINT, user_id BIGINT, status STRING, rated BIGINT, recommended BIGINT",
-        merge=combining(),
+        merge=union_all,
     )
 
 
@@ -82,13 +83,13 @@ class ConversionTracker:
 
     def __call__(self, store: Store, batch: DataFrame, label: str) -> None:
         lookups, ratings = (
-            store.table(name, f"hour BIGINT, {columns}", merge=combining(), sort_by=["hour"])
+            store.table(name, f"hour BIGINT, {columns}", merge=union_all, sort_by=["hour"])
             for name, columns in (
                 ("hourly_lookups", INPUTS["lookup_requests"]),
                 ("hourly_ratings", "user_id BIGINT, movie_id BIGINT, received_at TIMESTAMP"),
             )
         )
-        asked = with_hour(batch.where("request_id IS NOT NULL AND user_id IS NOT NULL"), "requested_at")
+        asked = with_hour(batch.dropna(subset=["request_id", "user_id"]), "requested_at")
         rated = with_hour(batch.where("request_id IS NULL"), "received_at")
         new_lookups, new_ratings = run_together(
             store.spark, lambda: lookups.append(asked, label), lambda: ratings.append(rated, label)
@@ -100,22 +101,20 @@ class ConversionTracker:
             return
         in_span = f"hour BETWEEN {first} AND {last + 1}"
         earlier = lookups.read(before=label).where(in_span)
-        affected = earlier.join(spread(reached.distinct()), reached.columns, "semi")
+        affected = join_skewed(earlier, reached.distinct(), reached.columns, "semi")
         counts = conversions(
-            union_all(new_lookups, affected).distinct(),
-            ratings.read().where(in_span),
-            self.recommendations,
+            union_all(new_lookups, affected), ratings.read().where(in_span), self.recommendations
         )
         lookup_conversions(store).append(counts, label)
 
 
 def _not_yet_in(table: Table, requests: DataFrame) -> DataFrame:
     """One row per request that the table lacks. Rows with one request id are equal."""
-    return requests.distinct().join(table.read(), "request_id", "left_anti")
+    return requests.distinct().join(table.read(), "request_id", "anti")
 
 
 def _answer_tables(store: Store) -> tuple[Table, Table]:
-    asked = store.table("lookups", f"batch STRING, {INPUTS['lookup_requests']}", merge=combining())
+    asked = store.table("lookups", f"batch STRING, {INPUTS['lookup_requests']}", merge=union_all)
     responses = store.table(
         "lookup_responses",
         "batch STRING, user_id BIGINT, status STRING, message STRING, run_id BIGINT, "

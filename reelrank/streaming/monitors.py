@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from reelrank.functions.expressions import EVENT_TIME, LIKED, MICROS_PER_HOUR, utc_day
-from reelrank.functions.frames import PAIR, aggregate, by_side
+from reelrank.functions.frames import PAIR, aggregate, by_side, union_all
 from reelrank.models.factors import FactorModel
 from reelrank.operators.activity import CHART_DAYS, join_sessions, sessions_of, weekly_charts
 from reelrank.operators.recommend import LIST_LENGTH, with_scores
 from reelrank.sources.store import Store
-from reelrank.sources.table import Table, combining, replacing
+from reelrank.sources.table import Table, adding_up, replacing
 
 IS_LATE = f"unix_micros(received_at) - unix_micros(rated_at) > {MICROS_PER_HOUR}L"
 
@@ -41,7 +41,7 @@ def count_days(store: Store, events: DataFrame, label: str) -> None:
     active = store.table(
         "daily_activity",
         "day DATE, side STRING, id BIGINT, events BIGINT, late BIGINT",
-        merge=combining(lambda rows: _add_up(rows, key)),
+        merge=adding_up(*key),
         sort_by=["day"],
     )
     dated = events.selectExpr(*PAIR, f"{utc_day(EVENT_TIME)} AS day", f"{IS_LATE} AS is_late")
@@ -77,7 +77,7 @@ class ChartKeeper:
         likes = store.table(
             "daily_likes",
             "day DATE, user_id BIGINT, movie_id BIGINT",
-            merge=combining(),
+            merge=union_all,
             sort_by=["day"],
         )
         liked = events.where(LIKED).selectExpr(f"{utc_day(EVENT_TIME)} AS day", *PAIR)
@@ -122,7 +122,7 @@ def _session_table(store: Store) -> Table:
         "sessions",
         "user_id BIGINT, first_time TIMESTAMP, last_time TIMESTAMP, events BIGINT, "
         "movie_ids ARRAY<BIGINT>",
-        merge=combining(join_sessions),
+        merge=join_sessions,
     )
 
 
@@ -131,14 +131,10 @@ def _drift_table(store: Store) -> Table:
         "model_drift",
         "day DATE, events BIGINT, unknown_user BIGINT, unknown_movie BIGINT, scored BIGINT, "
         "squared_error DOUBLE",
-        merge=combining(lambda rows: _add_up(rows, ["day"])),
+        merge=adding_up("day"),
     )
 
 
-def _add_up(rows: DataFrame, key: list[str]) -> DataFrame:
-    return aggregate(rows, key, **{name: f"sum({name})" for name in rows.columns if name not in key})
-
-
 def _days_of(rows: DataFrame) -> list[int]:
     """The distinct days, counted from the epoch. The calendar bounds their number."""
     return rows.selectExpr("unix_date(day) AS day").distinct().toArrow()["day"].to_pylist()

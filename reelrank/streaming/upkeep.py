@@ -4,14 +4,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from reelrank.functions.frames import PAIR, spread, union_all
+from reelrank.functions.frames import PAIR, union_all
+from reelrank.functions.skew import join_skewed
 from reelrank.models.factors import AlsSettings, FactorModel
 from reelrank.models.least_squares import pair_terms, refit
 from reelrank.operators.rating_lines import valid_events
 from reelrank.operators.ratings import latest_ratings, timed_ratings
 from reelrank.operators.recommend import LIST_LENGTH, best_unrated
 from reelrank.sources.store import Store
-from reelrank.sources.table import Table, combining, replacing
+from reelrank.sources.table import Table, adding_up, replacing
 
 # Sums depend slightly on how events were batched; comparing rounded scores hides that.
 SCORE_DECIMALS = 9
@@ -47,13 +48,16 @@ class ListRefresher:
     k: int = LIST_LENGTH
 
     def __call__(self, store: Store, events: DataFrame, label: str) -> None:
-        terms = pair_terms(events, [self.settings.mode])
-        history = store.table("rated_pairs", terms.schema.toNullable().toDDL(), merge=combining())
-        new = history.append(terms, label)
+        terms = pair_terms(events, self.settings)
+        schema = terms.schema.toNullable().toDDL()
+        history = store.table("rated_pairs", schema, merge=adding_up(*PAIR))
+        # With each user's pairs in one file, all that follows is summed up before its shuffle.
+        new = history.append(terms.repartition("user_id"), label)
         users = new.select("user_id").distinct()
-        pairs = union_all(new, history.read(before=label).join(spread(users), "user_id", "semi"))
+        pairs = union_all(new, join_skewed(history.read(before=label), users, ["user_id"], "semi"))
 
-        refitted = refit(pairs, "user", self.movie_factors, self.settings)
+        paired = join_skewed(pairs, self.movie_factors, ["movie_id"])
+        refitted = refit(paired, "user_id", self.movie_factors, self.settings)
         model = FactorModel(refitted, self.movie_factors, self.settings.rank)
         lists = best_unrated(model, self.movies, pairs, self.k, SCORE_DECIMALS)
         fresh_lists(store).append(union_all(lists, users), label)

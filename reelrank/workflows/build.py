@@ -10,8 +10,9 @@ from reelrank.models import als
 from reelrank.models.factors import AlsSettings, FactorModel
 from reelrank.operators.profiles import input_counts
 from reelrank.operators.recommend import LIST_LENGTH, best_unrated
-from reelrank.operators.stored_lists import as_run, merged, next_run_id
+from reelrank.operators.stored_lists import as_run, merged
 from reelrank.sources.store import Store
+from reelrank.sources.table import new_label
 from reelrank.workflows.ratings import merge_ratings
 
 logger = logging.getLogger(__name__)
@@ -22,53 +23,51 @@ def build(
     events: DataFrame,
     movies: DataFrame,
     settings: AlsSettings = AlsSettings(),
+    label: str | None = None,
     *,
     keep_old: bool = False,
-    run_id: int | None = None,
     k: int = LIST_LENGTH,
 ) -> Row:
     """Train on ``events`` and store each user's best unrated ``movies``. Returns the run's counts.
 
-    The run is recorded first and its recommendations are committed last, after the ratings table
-    is up to date. Without a ``run_id``, a run that was recorded but not finished is resumed, and
-    otherwise a new one begins. With ``keep_old``, the rows of earlier runs stay unless the same
-    pair is recommended again.
+    The recommendations are committed last, after the run is recorded and the ratings table is up
+    to date. Without a ``label``, the last run is resumed if it did not get that far, and otherwise
+    a new one begins. With ``keep_old``, the rows of earlier runs stay unless the same pair is
+    recommended again.
 
     Raises:
         NoRatingsError: If there are no events. No run is recorded then.
     """
     require_ratings(events)
-    run_id = _run_to_do(store) if run_id is None else run_id
-    label = run_label(run_id)
-
-    def record_run() -> Row:
-        counts = input_counts(events, movies).selectExpr(f"{run_id}L AS run_id", "*")
-        run = store.runs.append(counts, label).first()
-        logger.info("Run %d has %d ratings by %d users of %d movies; the catalog has %d.", *run)
-        return run
-
+    label = label or _unfinished_run(store) or new_label("run")
     if store.recommendations.has(label):
-        return record_run()
-    run, _, model = run_together(
+        return _record_run(store, events, movies, label)
+    run, _, lists = run_together(
         store.spark,
-        record_run,
-        lambda: merge_ratings(store, events, label),
-        lambda: als.fit(events, settings),
+        lambda: _record_run(store, events, movies, label),
+        lambda: merge_ratings(store, events),
+        lambda: best_unrated(als.fit(events, settings), movies, events, k),
     )
-    publish_lists(store, best_unrated(model, movies, events, k), run_id, keep_old)
+    publish_lists(store, as_run(lists, run["run_id"]), label, keep_old)
     return run
 
 
-def publish_lists(store: Store, lists: DataFrame, run_id: int, keep_old: bool) -> DataFrame:
-    """Commit a run's scored lists in one step, and return the table as that run left it."""
-    rows = as_run(lists, run_id)
+def publish_lists(store: Store, rows: DataFrame, label: str, keep_old: bool) -> DataFrame:
+    """Commit a run's rows in one step, and return the table as that run left it."""
     if keep_old:
         rows = merged(store.recommendations.read(), rows)
-    return store.recommendations.replace(rows, run_label(run_id))
+    return store.recommendations.replace(rows, label)
+
+
+def next_run_id(store: Store) -> int:
+    """One above the greatest run that is recorded or has a stored row; 1 if there is none."""
+    runs = union_all(store.runs.read(), store.recommendations.read())
+    return runs.selectExpr("coalesce(max(run_id), 0) + 1").first()[0]
 
 
-def save_model(store: Store, model: FactorModel, label: str) -> FactorModel:
-    """Write both factor tables, and return the model as read back from them."""
+def save_model(store: Store, model: FactorModel) -> FactorModel:
+    """Write both factor tables under one label, and return the model as read back from them."""
+    label = new_label("model")
     users, movies = run_together(
         store.spark,
         lambda: store.user_factors.replace(model.users, label),
@@ -77,17 +76,30 @@ def save_model(store: Store, model: FactorModel, label: str) -> FactorModel:
     return FactorModel(users, movies, model.rank)
 
 
+def load_model(store: Store) -> FactorModel:
+    """The newest model of which both tables were written, even if a later save broke off."""
+    complete = {commit.label for commit in store.movie_factors.commits()}
+    labels = [commit.label for commit in store.user_factors.commits() if commit.label in complete]
+    if not labels:
+        raise FileNotFoundError(f"No model has been saved in {store.root}.")
+    users, movies = store.user_factors.written(labels[-1]), store.movie_factors.written(labels[-1])
+    rank = movies.selectExpr("coalesce(max(size(features)), 0)").first()[0]
+    return FactorModel(users, movies, rank)
+
+
 def require_ratings(events: DataFrame) -> None:
-    if events.isEmpty():
+    if not events.select("rating").head(1):
         raise NoRatingsError()
 
 
-def run_label(run_id: int) -> str:
-    return f"run-{run_id}"
+def _record_run(store: Store, events: DataFrame, movies: DataFrame, label: str) -> Row:
+    """The label keeps the id and counts that it was first recorded with."""
+    counts = input_counts(events, movies).selectExpr(f"{next_run_id(store)}L AS run_id", "*")
+    run = store.runs.append(counts, label).first()
+    logger.info("Run %d has %d ratings by %d users of %d movies; the catalog has %d.", *run)
+    return run
 
 
-def _run_to_do(store: Store) -> int:
-    last = store.runs.read().selectExpr("max(run_id)").first()[0]
-    if last is not None and not store.recommendations.has(run_label(last)):
-        return last
-    return next_run_id(union_all(store.runs.read(), store.recommendations.read()))
+def _unfinished_run(store: Store) -> str | None:
+    runs = store.runs.commits()
+    return runs[-1].label if runs and not store.recommendations.has(runs[-1].label) else None

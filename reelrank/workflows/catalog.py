@@ -12,6 +12,7 @@ from reelrank.operators.catalog import (
     parse_feeds,
     upload_verdicts,
 )
+from reelrank.sources.folders import materialize
 from reelrank.sources.store import Store
 from reelrank.sources.text_files import read_catalog_feeds
 
@@ -38,7 +39,8 @@ def apply_uploads(
 def apply_feed_files(
     store: Store, paths: Sequence[str], label: str, policy: OnBadLine = OnBadLine.STOP
 ) -> DataFrame:
-    """As ``apply_uploads``, for UTF-8 text files. Each is an upload later than all recorded ones."""
+    """As ``apply_uploads``, for UTF-8 text files. Each is an upload after all recorded ones."""
     earlier = store.uploads.read(before=label)
     first_id = earlier.selectExpr("coalesce(max(upload_id), 0) + 1").first()[0]
-    return apply_uploads(store, read_catalog_feeds(store.spark, paths, first_id), label, policy)
+    uploads = materialize(read_catalog_feeds(store.spark, paths, first_id), "feeds")
+    return apply_uploads(store, uploads, label, policy)

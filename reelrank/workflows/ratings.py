@@ -55,11 +55,14 @@ def ingest_lines(store: Store, lines: DataFrame, label: str, strict: bool = Fals
 def publish_clean_deliveries(store: Store, lines: DataFrame, label: str) -> DataFrame:
     """Log the events of the days on which every line parses, and return each day's verdict."""
     verdicts = store.table("deliveries", DELIVERIES_SCHEMA).append(delivery_verdicts(lines), label)
-    accepted = with_delivery_day(lines).join(verdicts.where("accepted"), "day", "left_semi")
+    accepted = with_delivery_day(lines).join(verdicts.where("accepted"), "day", "semi")
     store.rating_log.append(valid_events(accepted), label)
     return verdicts
 
 
-def merge_ratings(store: Store, events: DataFrame, label: str) -> None:
-    """Rewrite the keyed ratings table with each pair's latest rating among it and ``events``."""
-    store.ratings.replace(latest_ratings(store.ratings.read(), timed_ratings(events)), label)
+def merge_ratings(store: Store, events: DataFrame) -> None:
+    """Rewrite the keyed ratings table with each pair's latest rating among it and ``events``.
+
+    This needs no label, since merging the same events again changes nothing.
+    """
+    store.ratings.replace(latest_ratings(store.ratings.read(), timed_ratings(events)))

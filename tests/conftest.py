@@ -72,6 +72,7 @@ def tight_limits(configure) -> None:
         {
             limits.BROADCAST_VECTORS.setting: 12,
             limits.TILE_SIDE.setting: 25,
+            limits.HOT_KEY_ROWS.setting: 8,
             limits.TASK_ROWS.setting: 20,
             limits.SUM_BYTES.setting: 64,
             "spark.sql.autoBroadcastJoinThreshold": -1,

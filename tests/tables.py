@@ -123,7 +123,8 @@ def odd_tables() -> dict[str, list[tuple]]:
 def _instant(chance: random.Random) -> datetime:
     """On, just before or just after a half hour within a few days of the holdout cutoff."""
     day = timedelta(days=chance.choice([-8, -7, -1, -1, 0, 0, 6]))
-    return MIDNIGHT + day + timedelta(minutes=30 * chance.randint(-3, 4)) + chance.randint(-1, 1) * TICK
+    half_hours = timedelta(minutes=30 * chance.randint(-3, 4))
+    return MIDNIGHT + day + half_hours + chance.randint(-1, 1) * TICK
 
 
 def _odd_events(chance: random.Random) -> list[tuple]:

@@ -10,12 +10,22 @@ from reelrank.plans import builds, lookups, scoring, upkeep
 from reelrank.plans.lookups_sql import TITLE_LISTS
 from reelrank.plans.ratings_sql import MERGED_RATINGS
 from reelrank.plans.scoring_sql import TITLED_LISTS
+from reelrank.plans.upkeep_sql import MERGED_RECOMMENDATIONS
 from reelrank.sources.inputs import read_input
 from reelrank.workflows import build as workflow
 from reelrank.workflows.lookups import look_up
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
-from tests.tables import events, lines, read_rows, to_arrow, uploads, write_tables
+from tests.tables import (
+    MIDNIGHT,
+    deliver,
+    events,
+    lines,
+    read_rows,
+    to_arrow,
+    uploads,
+    write_tables,
+)
 
 RATINGS = [(10, 1, 3), (10, 2, 4), (11, 2, 4), (11, 3, 4)]
 MOVIES = [(1, "One", None), (2, "Two", None), (3, "Three", None), (4, "Four", None)]
@@ -101,7 +111,8 @@ def test_a_build_lists_the_best_of_its_model(spark, odd_dir, store, job, implici
     users, movies = brute_force.vectors_by_side(model.by_side())
     rated = rows_of(log.select("user_id", "movie_id", "rating"))
     listed = brute_force.only(movies, brute_force.catalog_ids(odd_dir))
-    assert_rows(result, [(*row, int(row[3])) for row in brute_force.best_lists(users, listed, rated)])
+    wanted = brute_force.best_lists(users, listed, rated)
+    assert_rows(result, [(*row, int(row[3])) for row in wanted])
     stored = rows_of(store.ratings.read().drop("event_time"))
     assert set(stored) <= set(rated) and len(stored) == len({row[:2] for row in rated})
 
@@ -123,7 +134,8 @@ def test_a_rebuild_merges_one_run_however_often_it_is_started(spark, odd_dir, st
     users, movies = brute_force.vectors_by_side(model.by_side())
     listed = brute_force.only(movies, brute_force.catalog_ids(odd_dir))
     wanted = {row[:2]: (*row[2:4], None) for row in read_rows(odd_dir, "stored_recommendations")}
-    for user, _, movie, score in brute_force.best_lists(users, listed, brute_force.triples(odd_dir)):
+    rated = brute_force.triples(odd_dir)
+    for user, _, movie, score in brute_force.best_lists(users, listed, rated):
         wanted[user, movie] = (int(score), 4, score)
     assert_rows(result, [(*pair, *values) for pair, values in wanted.items()])
     assert_matches_sql(store.ratings.read().drop("event_time"), MERGED_RATINGS, odd_dir)
@@ -147,7 +159,13 @@ def test_feeds_become_reports_and_a_restart_repeats_nothing(spark, tmp_path, sto
             (12, "no_recommendations", None, 0, None, None),
         ],
     )
-    assert [t.read().count() for t in (store.rating_log, store.uploads, store.runs)] == [8, 2, 1]
+    logs = (store.rating_log, store.uploads, store.runs)
+    assert [table.read().count() for table in logs] == [8, 2, 1]
+
+    deliver(tmp_path, "rating_lines", [(99, MIDNIGHT, "10::4::5")])
+    reports = builds.feeds_to_reports(spark, data_dir, store.root, QUICK)
+    assert_rows(reports.where("user_id = 12").select("recommended"), [(["Four"],)])
+    assert [table.read().count() for table in logs] == [9, 2, 2]
 
 
 def test_scores_are_cut_toward_zero_and_saturate(spark, tmp_path):
@@ -162,6 +180,12 @@ def test_scores_are_cut_toward_zero_and_saturate(spark, tmp_path):
     assert_rows(scored.select("movie_id", "rating"), enumerate(cut.values()))
 
 
+def test_an_upsert_that_is_repeated_adds_no_second_run(spark, odd_dir, store):
+    for _ in range(2):
+        table = upkeep.upsert_recommendations(spark, odd_dir, store.root)
+    assert_matches_sql(table, MERGED_RECOMMENDATIONS, odd_dir)
+
+
 def test_replacing_leaves_exactly_the_fresh_lists(spark, odd_dir, store):
     upkeep.replace_recommendations(spark, odd_dir, store.root)
     table = store.recommendations.read().select("user_id", "movie_id", "rating")

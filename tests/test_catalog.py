@@ -51,7 +51,7 @@ def test_a_bad_line_affects_its_upload_by_policy(spark, tmp_path, store, policy,
 
 
 def test_feed_files_apply_in_the_order_given_and_after_earlier_uploads(tmp_path, store):
-    feeds = {"z.dat": "1::Zed\n2::Été\n", "a b.dat": "1::Ay\r\n", "none.dat": "", "late.dat": "2::L"}
+    feeds = {"z.dat": "1::Zed\n2::Été\n", "a b.dat": "1::Ay\r\n", "0.dat": "", "late.dat": "2::L"}
     for name, text in feeds.items():
         (tmp_path / name).write_bytes(text.encode())
     *early, late = (str(tmp_path / name) for name in feeds)

@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -63,7 +64,7 @@ def test_quantiles_are_values_near_their_position(spark, data_dir):
 
     rows = rows_of(profiling.approx_activity_quantiles(spark, data_dir))
 
-    assert sorted(row[:2] for row in rows) == [(m, p) for m in sorted(values) for p in (10, 50, 90, 99)]
+    assert sorted(row[:2] for row in rows) == sorted(product(values, (10, 50, 90, 99)))
     for measure, percentile, population, estimate in rows:
         own, slack = values[measure], 0.001 * population + 1
         first, last = bisect_left(own, estimate) + 1, bisect_right(own, estimate)
@@ -93,7 +94,8 @@ def test_an_empty_log_has_only_a_total(spark, empty_dir):
 def test_shortlisted_recommendations_are_full_true_and_mostly_the_best(spark, data_dir):
     users = brute_force.saved_vectors(data_dir, "user_factors")
     movies = brute_force.saved_vectors(data_dir, "movie_factors")
-    rated, listed = {row[:2] for row in brute_force.triples(data_dir)}, brute_force.catalog_ids(data_dir)
+    rated = {row[:2] for row in brute_force.triples(data_dir)}
+    listed = brute_force.catalog_ids(data_dir)
     exact = lists_of(scoring.recommend_from_saved_model(spark, data_dir).drop("title", "rating"))
 
     found = lists_of(scoring.approx_recommendations(spark, data_dir))

@@ -61,7 +61,7 @@ def test_tuning_reports_each_model_s_own_errors(spark, odd_dir):
     users, movies = fitted_on(spark, past, AlsSettings(rank=10, reg_lambda=0.1))
     known = [row for row in later if row[0] in users and row[1] in movies]
     errors = [
-        np.sqrt(np.mean([(users[user] @ movies[movie] - rating) ** 2 for user, movie, rating in own]))
+        np.mean([(users[user] @ movies[movie] - rating) ** 2 for user, movie, rating in own]) ** 0.5
         for own in (past, known)
     ]
     assert by_setting[10, 0.1][:4] == pytest.approx((len(past), len(known), *errors))

@@ -11,13 +11,13 @@ from reelrank.models import als
 from reelrank.models.factors import AlsSettings
 from reelrank.models.least_squares import pair_terms, refit
 from reelrank.operators.ratings import with_training_values
-from reelrank.plans import training
+from reelrank.plans import scoring, training
 from reelrank.plans.common_sql import MOVIE_GENRES
 from reelrank.sources.inputs import read_input
 from tests import brute_force
 from tests.brute_force import assert_vectors, flipped, saved_vectors, triples, vectors_by_side
 from tests.compare import assert_rows, rows_of, run_sql
-from tests.tables import events, write_tables
+from tests.tables import events, read_rows, write_tables
 
 
 def warm_start_by_hand(data_dir, iterations, implicit):
@@ -84,7 +84,7 @@ def test_the_equations_are_those_of_spark_ml(spark, small_dir, implicit):
     theirs = estimator.setNumBlocks(2).fit(with_training_values(log))
 
     movies = theirs.itemFactors.toDF("movie_id", "features")
-    ours = refit(pair_terms(log, [settings.mode]), "user", movies, settings)
+    ours = refit(pair_terms(log, settings).join(movies, "movie_id"), "user_id", movies, settings)
 
     assert_rows(ours.select("user_id", "features"), rows_of(theirs.userFactors), tolerance=1e-5)
 
@@ -102,7 +102,7 @@ def test_explicit_training_converges(spark, small_dir, store):
     assert_vectors(users, brute_force.refit(ratings, movies), tolerance=1e-5)
     assert loss(users, movies) < 0.6 * sum(rating**2 for *_, rating in ratings)
     assert loss(brute_force.refit(ratings, next_movies), next_movies) > 0.99 * loss(users, movies)
-    counts = Counter(key for user, movie, _ in ratings for key in (("user", user), ("movie", movie)))
+    counts = Counter(key for row in ratings for key in zip(("user", "movie"), row))
     assert_rows(result.select("side", "id", "events"), [(*key, n) for key, n in counts.items()])
     assert store.user_factors.read().count() == len(users)
     assert store.movie_factors.read().count() == len(movies)
@@ -113,9 +113,9 @@ def test_implicit_training_scores_likes_above_other_pairs(spark, small_dir):
     users, movies = vectors_by_side(training.train_implicit(spark, small_dir))
 
     assert_vectors(users, brute_force.refit(ratings, movies, implicit=True), tolerance=1e-5)
-    liked = np.mean([users[user] @ movies[movie] for user, movie, rating in ratings if rating > 2.5])
+    liked = [users[user] @ movies[movie] for user, movie, rating in ratings if rating > 2.5]
     overall = np.mean(list(users.values()), axis=0) @ np.mean(list(movies.values()), axis=0)
-    assert liked > max(0.05, 3 * overall)
+    assert np.mean(liked) > max(0.05, 3 * overall)
 
 
 def test_models_fitted_together_equal_those_fitted_alone(spark, odd_dir, configure):
@@ -139,6 +139,16 @@ def test_without_regularization_few_ratings_are_fitted_exactly(spark, tmp_path):
         assert users[user] @ movies[movie] == pytest.approx(rating)
 
 
+def test_scoring_uses_the_last_model_that_was_saved_whole(spark, odd_dir, store):
+    trained = training.train_explicit(spark, odd_dir, store.root, AlsSettings(1, rank=20))
+    users, movies = vectors_by_side(trained)
+    store.user_factors.replace(store.user_factors.read().limit(0), "broken-off")
+
+    requests = read_rows(odd_dir, "score_requests")
+    wanted = [(u, m, users[u] @ movies[m]) for u, m in requests if u in users and m in movies]
+    assert_rows(scoring.score_pairs(spark, odd_dir, store.root).drop("rating"), wanted, 1e-5)
+
+
 def test_training_on_an_empty_log_fails_clearly(spark, empty_dir):
     with pytest.raises(NoRatingsError):
         training.train_explicit(spark, empty_dir)
