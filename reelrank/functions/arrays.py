@@ -8,9 +8,8 @@ ListColumn = pa.Array | pa.ChunkedArray
 
 
 def flatten(lists: ListColumn) -> tuple[np.ndarray, np.ndarray]:
-    """All elements of a list column, and each list's length. A null list counts as empty."""
-    lengths = pc.list_value_length(lists).fill_null(0)
-    return np.asarray(pc.list_flatten(lists)), np.asarray(lengths)
+    """All elements of a list column, and each list's length."""
+    return np.asarray(pc.list_flatten(lists)), np.asarray(pc.list_value_length(lists))
 
 
 def to_matrix(vectors: ListColumn) -> np.ndarray:

@@ -42,7 +42,7 @@ class Skew:
         return cls(keys, buckets, crowded)
 
     @property
-    def pieces(self) -> str:
+    def _pieces(self) -> str:
         """An expression for the number of pieces that a row's key is cut into."""
         cases = " ".join(
             f"WHEN {bucket(self.buckets, *self.keys)} IN ({', '.join(map(str, numbers))}) THEN {n}"
@@ -54,16 +54,25 @@ class Skew:
         """An inner, left, semi or anti join that copies hot keys' lookup rows to every piece."""
         if not self.crowded:
             return rows.join(lookup, list(self.keys), how)
-        copies = lookup.selectExpr("*", f"explode(sequence(0, {self.pieces} - 1)) AS salt")
+        copies = lookup.selectExpr("*", f"explode(sequence(0, {self._pieces} - 1)) AS salt")
         return self._salted(rows).join(copies, [*self.keys, "salt"], how).drop("salt")
 
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot keys and of the keys in their buckets."""
+        return rows.where(f"{self._pieces} = 1"), rows.where(f"{self._pieces} > 1")
+
     def gather(self, rows: DataFrame) -> DataFrame:
-        """Bring each key's rows into one task, but a hot key's into one task per piece."""
+        """Bring each key's rows into one task, but a hot key's into one task per piece.
+
+        Without hot keys, no later grouping that includes the keys needs another shuffle.
+        """
+        if not self.crowded:
+            return rows.repartition(*self.keys)
         return self._salted(rows).repartition(*self.keys, "salt").drop("salt")
 
     def _salted(self, rows: DataFrame) -> DataFrame:
         """A retried task deals the same salts; the partition's number parts even equal rows."""
-        salt = bucket(self.pieces, *rows.columns, "spark_partition_id()")
+        salt = bucket(self._pieces, *rows.columns, "spark_partition_id()")
         return rows.selectExpr("*", f"{salt} AS salt")
 
 

@@ -165,7 +165,9 @@ def _to_blocks(
     terms = [name for name in pairs.columns if name not in PAIR]
     names = [*LAYOUT, *terms]
     if first_users is not None:
-        pairs = union_all(pairs, first_users.select("user_id", "features"))
+        # These rows have no movie. Empty arrays convert to Arrow much faster than null ones.
+        starts = first_users.select("user_id", "features")
+        pairs = union_all(pairs.selectExpr("*", "array() AS features"), starts)
         names.append("first_users")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +201,7 @@ def _block_arrays(
         **{name: pairs[name].to_numpy()[by_user] for name in terms},
     }
     if "features" in rows.column_names and len(user_ids):
-        given = rows.select(["user_id", "features"]).drop_null()
+        given = rows.filter(rows["movie_id"].is_null())
         has_pairs, places = locate(user_ids, given["user_id"].to_numpy())
         arrays["first_users"] = np.zeros((len(user_ids), width))
         arrays["first_users"][places] = to_matrix(given["features"]).reshape(-1, width)[has_pairs]

@@ -11,8 +11,9 @@ from reelrank.functions.expressions import (
 from reelrank.functions.frames import PAIR, aggregate, top_per_group, union_all
 from reelrank.functions.skew import Skew, join_skewed
 from reelrank.operators.catalog import in_catalog, with_titles
-from reelrank.operators.ordering import Ordering
+from reelrank.operators.ordering import Scan
 from reelrank.operators.ratings import timed_ratings
+from reelrank.sources.folders import materialize
 
 # The longest pause within one sitting.
 SESSION_GAP = 30 * MICROS_PER_MINUTE
@@ -33,9 +34,9 @@ def sessions_of(events: DataFrame) -> DataFrame:
     ratings, skew = timed_ratings(events), Skew.of(events, ["user_id"])
     if not skew.crowded:
         return join_sessions(_slots(ratings))
-    week = f"{time_slot('first_time', 7 * MICROS_PER_DAY)} AS week"
-    hot = _slots(ratings.where(f"{skew.pieces} > 1")).selectExpr("*", week)
-    return join_sessions(_slots(ratings.where(f"{skew.pieces} = 1")), _join_within(hot, "week"))
+    ordinary, hot = map(_slots, skew.separate(ratings))
+    weekly = hot.selectExpr("*", f"{time_slot('first_time', 7 * MICROS_PER_DAY)} AS week")
+    return join_sessions(ordinary, _join_within(weekly, "week"))
 
 
 def join_sessions(*pieces: DataFrame) -> DataFrame:
@@ -94,9 +95,9 @@ def with_hour(rows: DataFrame, timestamp: str) -> DataFrame:
     return rows.selectExpr("*", f"{time_slot(timestamp, CONVERSION_WINDOW)} AS hour")
 
 
-def in_hours_reached(ratings: DataFrame) -> DataFrame:
-    """Each rating under the two hours whose lookups it may follow: its own and the one before."""
-    return ratings.selectExpr("* EXCEPT (hour)", "explode(array(hour - 1, hour)) AS hour")
+def hours_reached(ratings: DataFrame) -> DataFrame:
+    """Each ``user_id`` and ``hour`` whose lookups some of the ratings may follow."""
+    return ratings.selectExpr("user_id", "explode(array(hour - 1, hour)) AS hour").distinct()
 
 
 def conversions(lookups: DataFrame, ratings: DataFrame, recommendations: DataFrame) -> DataFrame:
@@ -104,14 +105,16 @@ def conversions(lookups: DataFrame, ratings: DataFrame, recommendations: DataFra
 
     Joining the two would pair every lookup of a busy account with each of its ratings. Instead, a
     rating marks the span of time in which a lookup would count it, and a running sum of the marks
-    is read off at each lookup.
+    is read off at each lookup. Every hour with lookups by the user has a timeline of its own.
     """
     keys = ["user_id", "hour"]
-    reaching = in_hours_reached(ratings)
-    skew = Skew.of(union_all(lookups, reaching), keys)
-    near = skew.join(reaching, lookups.select(keys).distinct(), "semi")
+    timelines = lookups.selectExpr("user_id", "hour AS timeline").distinct()
+    wanted = timelines.selectExpr("*", "explode(array(timeline, timeline + 1)) AS hour")
+    near = join_skewed(ratings, wanted, keys).selectExpr(*PAIR, "timeline AS hour", "received_at")
+    near = materialize(near, "ratings")
+
     offers = recommendations.select(*PAIR, "written_at")
-    spans = join_skewed(near, offers, PAIR, "left", like=ratings).selectExpr(
+    spans = join_skewed(near, offers, PAIR, "left").selectExpr(
         *keys,
         f"unix_micros(received_at) + 1 - {CONVERSION_WINDOW}L AS opens",
         "unix_micros(received_at) + 1 AS closes",
@@ -125,13 +128,14 @@ def conversions(lookups: DataFrame, ratings: DataFrame, recommendations: DataFra
                     closes, -1, -offered) AS (instant, rated, recommended)""",
     ).where("rated != 0 OR recommended != 0")
     readings = lookups.distinct().selectExpr(
-        "*", "unix_micros(requested_at) AS instant", "0 AS rated", "0 AS recommended"
+        "* EXCEPT (requested_at)",
+        "unix_micros(requested_at) AS instant",
+        "0 AS rated",
+        "0 AS recommended",
     )
     # Marks have no request id, so they come before the lookups of the same instant.
-    timeline = Ordering.within(skew, "instant", "request_id").scan(
-        union_all(marks, readings.select(*marks.columns, "request_id")),
-        sums={"ratings_after": "rated", "recommended_after": "recommended"},
-    )
-    return timeline.where("request_id IS NOT NULL").select(
-        "request_id", "user_id", "ratings_after", "recommended_after"
+    counts = {"ratings_after": "rated", "recommended_after": "recommended"}
+    timeline = Scan(["instant", "request_id"], sums=counts).per_group(
+        union_all(marks, readings), Skew.of(union_all(lookups, near), keys)
     )
+    return timeline.where("request_id IS NOT NULL").select("request_id", "user_id", *counts)

@@ -6,7 +6,7 @@ from reelrank.functions.expressions import LIKED
 from reelrank.functions.frames import PAIR, aggregate, union_all
 from reelrank.functions.skew import join_skewed
 from reelrank.operators.catalog import movie_genres
-from reelrank.operators.ordering import Ordering
+from reelrank.operators.ordering import Scan
 from reelrank.operators.ratings import timed_ratings
 
 
@@ -30,10 +30,8 @@ def exposure(recommendations: DataFrame, ratings: DataFrame, movies: DataFrame)
         is_listed="bool_or(is_listed)",
         rarity="-count(is_recommended)",
     ).where("is_listed OR recommended_to > 0")
-    ranked = Ordering([], ["rarity", "movie_id"], split=True).scan(
-        counts, sums={"rank": "1", "running": "recommended_to"}
-    )
-    return ranked.selectExpr(
+    ranking = Scan(["rarity", "movie_id"], sums={"rank": "1", "running": "recommended_to"})
+    return ranking.overall(counts).selectExpr(
         "movie_id",
         "recommended_to",
         "rated_by",

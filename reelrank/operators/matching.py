@@ -131,8 +131,11 @@ def _by_shelf(rows: pa.Table) -> Iterator[tuple[str, pa.Table]]:
 def _with_exclusions(queries: DataFrame, excluded: DataFrame | None, keys: list[str]) -> DataFrame:
     """Attach the distinct ``excluded`` ids. Callers pass only targets, which bounds each set."""
     if excluded is None:
-        return queries.selectExpr("*", "CAST(NULL AS ARRAY<BIGINT>) AS excluded")
-    return queries.join(aggregate(excluded, keys, excluded="collect_set(target_id)"), keys, "left")
+        return queries.selectExpr("*", "CAST(array() AS ARRAY<BIGINT>) AS excluded")
+    sets = aggregate(excluded, keys, ids="collect_set(target_id)")
+    # Empty arrays convert to Arrow much faster than null ones.
+    requests = queries.join(sets, keys, "left")
+    return requests.selectExpr(*queries.columns, "coalesce(ids, array()) AS excluded")
 
 
 def _match_by_broadcast(

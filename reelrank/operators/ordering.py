@@ -1,86 +1,76 @@
 """Running sums and neighbouring values within ordered groups, however large a group is.
 
-A window function sends a whole group to one task. Where one group is too large for that, the rows
-are cut into ranges instead, each range gets a window of its own, and what a range needs to know
-about the others is worked out from one summary row per range.
+A window function sends a whole group to one task. The rows of groups too large for that are cut
+into ranges instead. Each range gets a window of its own, and what it needs to know about the
+others is worked out from one summary row per range.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from reelrank.functions.frames import aggregate
+from reelrank.functions.frames import aggregate, union_all
 from reelrank.functions.skew import Skew
 from reelrank.sources.folders import materialize
 
 
 @dataclass(frozen=True)
-class Ordering:
-    """Groups by ``keys``, which are never null, each ascending by the ``order`` columns.
+class Scan:
+    """Columns to add while walking rows in ascending ``order``.
 
-    With ``split``, a group may span several tasks.
+    Each is named by a key of one of the mappings, and given by an expression that is never null.
+
+    Attributes:
+        order: The columns to sort by.
+        sums: The expression added up through the current row.
+        previous: Its value in the row before, or null in the first.
+        following: Its value in the row after, or null in the last.
     """
 
-    keys: Sequence[str]
     order: Sequence[str]
-    split: bool
+    sums: Mapping[str, str] = field(default_factory=dict)
+    previous: Mapping[str, str] = field(default_factory=dict)
+    following: Mapping[str, str] = field(default_factory=dict)
 
-    @classmethod
-    def within(cls, skew: Skew, *order: str) -> "Ordering":
-        """Groups by the keys of ``skew``, split only if one of them is hot."""
-        return cls(skew.keys, order, split=bool(skew.crowded))
+    def per_group(self, rows: DataFrame, groups: Skew) -> DataFrame:
+        """Walk each group of the keys of ``groups``, which are never null, by itself."""
+        if not groups.crowded:
+            return self._in_windows(rows, groups.keys)
+        ordinary, hot = groups.separate(rows)
+        return union_all(self._in_windows(ordinary, groups.keys), self._in_ranges(hot, groups.keys))
 
-    def scan(
-        self,
-        rows: DataFrame,
-        sums: Mapping[str, str] | None = None,
-        previous: Mapping[str, str] | None = None,
-        following: Mapping[str, str] | None = None,
-    ) -> DataFrame:
-        """Add the named columns, each given by an expression that is never null.
+    def overall(self, rows: DataFrame) -> DataFrame:
+        """Walk all rows as one group."""
+        return self._in_ranges(rows, [])
 
-        ``sums`` add the expression up through the current row. ``previous`` and ``following``
-        take it from the adjacent row, and are null at the ends of a group.
-        """
-        sums, previous, following = sums or {}, previous or {}, following or {}
-        if not self.split:
-            return _windowed(rows, self.keys, self.order, sums, previous, following)
+    def _in_windows(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        groups = f"PARTITION BY {', '.join(keys)} " if keys else ""
+        window = f"{groups}ORDER BY {', '.join(self.order)}"
+        so_far = f"{window} ROWS UNBOUNDED PRECEDING"
+        return rows.selectExpr(
+            "*",
+            *(f"sum({value}) OVER ({so_far}) AS {name}" for name, value in self.sums.items()),
+            *(f"lag({value}) OVER ({window}) AS {name}" for name, value in self.previous.items()),
+            *(f"lead({value}) OVER ({window}) AS {name}" for name, value in self.following.items()),
+        )
 
-        ranges = rows.repartitionByRange(*self.keys, *self.order)
+    def _in_ranges(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        # Range partitioning reads its input twice, and its bounds differ from one plan to the next.
+        ranges = materialize(rows, "unordered").repartitionByRange(*keys, *self.order)
         ranges = materialize(ranges.selectExpr("*", "spark_partition_id() AS range_no"), "ranges")
-        piece, place = [*self.keys, "range_no"], f"struct({', '.join(self.order)})"
-        summaries = aggregate(
-            ranges,
-            piece,
-            **{f"own_{name}": f"sum({value})" for name, value in sums.items()},
-            **{f"own_{name}": f"max_by({value}, {place})" for name, value in previous.items()},
-            **{f"own_{name}": f"min_by({value}, {place})" for name, value in following.items()},
-        )
-        across = [{f"all_{n}": f"own_{n}" for n in names} for names in (sums, previous, following)]
-        context = _windowed(summaries, self.keys, ["range_no"], *across)
-        within = _windowed(ranges, piece, self.order, sums, previous, following)
-        return within.join(context, piece).selectExpr(
-            *rows.columns,
-            *(f"{name} + all_{name} - own_{name} AS {name}" for name in sums),
-            *(f"coalesce({name}, all_{name}) AS {name}" for name in [*previous, *following]),
-        )
 
+        piece, place = [*keys, "range_no"], f"struct({', '.join(self.order)})"
+        own = {name: f"sum({value})" for name, value in self.sums.items()}
+        own |= {name: f"max_by({value}, {place})" for name, value in self.previous.items()}
+        own |= {name: f"min_by({value}, {place})" for name, value in self.following.items()}
+        summaries = aggregate(ranges, piece, **{f"own_{name}": sql for name, sql in own.items()})
+        kinds = (self.sums, self.previous, self.following)
+        across = Scan(["range_no"], *({f"all_{n}": f"own_{n}" for n in names} for names in kinds))
 
-def _windowed(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    sums: Mapping[str, str],
-    previous: Mapping[str, str],
-    following: Mapping[str, str],
-) -> DataFrame:
-    groups = f"PARTITION BY {', '.join(keys)} " if keys else ""
-    window = f"{groups}ORDER BY {', '.join(order)}"
-    so_far = f"{window} ROWS UNBOUNDED PRECEDING"
-    return rows.selectExpr(
-        "*",
-        *(f"sum({value}) OVER ({so_far}) AS {name}" for name, value in sums.items()),
-        *(f"lag({value}) OVER ({window}) AS {name}" for name, value in previous.items()),
-        *(f"lead({value}) OVER ({window}) AS {name}" for name, value in following.items()),
-    )
+        both = self._in_windows(ranges, piece).join(across._in_windows(summaries, keys), piece)
+        return both.selectExpr(
+            *rows.columns,
+            *(f"{name} + all_{name} - own_{name} AS {name}" for name in self.sums),
+            *(f"coalesce({name}, all_{name}) AS {name}" for name in own if name not in self.sums),
+        )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from reelrank.functions.expressions import EVENT_TIME, IMPLICIT_VALUE
 from reelrank.functions.frames import PAIR, aggregate, union_all
 from reelrank.functions.skew import Skew
-from reelrank.operators.ordering import Ordering
+from reelrank.operators.ordering import Scan
 
 
 def timed_ratings(events: DataFrame) -> DataFrame:
@@ -44,7 +44,10 @@ def disagreements(events: DataFrame, stored: DataFrame) -> DataFrame:
     """
     both = union_all(timed_ratings(events), stored.selectExpr(*PAIR, "rating", "true AS is_stored"))
     values = aggregate(
-        both, [*PAIR, "rating"], event_time="max(event_time)", is_stored="bool_or(is_stored)"
+        Skew.of(events, PAIR).gather(both),
+        [*PAIR, "rating"],
+        event_time="max(event_time)",
+        is_stored="bool_or(is_stored)",
     )
     pairs = aggregate(
         values,
@@ -68,11 +71,13 @@ def rating_versions(events: DataFrame) -> DataFrame:
 
     Of several ratings at one instant the highest counts, and repeating a rating opens no version.
     """
-    in_time = Ordering.within(Skew.of(events, PAIR), "event_time")
-    instants = aggregate(timed_ratings(events), [*PAIR, "event_time"], rating="max(rating)")
-    changes = in_time.scan(instants, previous={"earlier": "rating"})
+    pairs = Skew.of(events, PAIR)
+    ratings = pairs.gather(timed_ratings(events))
+    instants = aggregate(ratings, [*PAIR, "event_time"], rating="max(rating)")
+    changes = Scan(["event_time"], previous={"earlier": "rating"}).per_group(instants, pairs)
     changes = changes.where("rating IS DISTINCT FROM earlier")
-    versions = in_time.scan(changes, sums={"version": "1"}, following={"valid_to": "event_time"})
+    numbering = Scan(["event_time"], sums={"version": "1"}, following={"valid_to": "event_time"})
+    versions = numbering.per_group(changes, pairs)
     return versions.selectExpr(
         *PAIR, "CAST(version AS INT) AS version", "rating", "event_time AS valid_from", "valid_to"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from reelrank.functions.frames import PAIR, aggregate, union_all
 from reelrank.functions.skew import Skew, join_skewed
 from reelrank.operators.catalog import with_titles
-from reelrank.operators.ordering import Ordering
+from reelrank.operators.ordering import Scan
 
 # The messages that callers show when a user cannot be served.
 NO_RATINGS_MESSAGE = "No ratings found for user %s."
@@ -30,7 +30,7 @@ def titled_rows(rows: DataFrame, users: DataFrame, movies: DataFrame) -> DataFra
     """The given users' rows of a keyed table, with a ``title`` and a ``position`` by movie id."""
     skew = Skew.of(rows, ["user_id"])
     theirs = skew.join(rows, users, "semi")
-    numbered = Ordering.within(skew, "movie_id").scan(theirs, sums={"position": "1"})
+    numbered = Scan(["movie_id"], sums={"position": "1"}).per_group(theirs, skew)
     values = [name for name in rows.columns if name not in PAIR]
     return with_titles(
         numbered.selectExpr(*PAIR, "CAST(position AS INT) AS position", *values), movies

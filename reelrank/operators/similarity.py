@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import offsets_of, to_matrix, to_vectors
 from reelrank.functions.expressions import LIKED, bucket
-from reelrank.functions.frames import PAIR, aggregate, top_per_group, union_all
+from reelrank.functions.frames import PAIR, aggregate, on_all_cores, top_per_group, union_all
 from reelrank.functions.search import SCORES_PER_STEP, Barred, ExactSearch
 from reelrank.limits import BROADCAST_VECTORS, TILE_SIDE
 from reelrank.operators.catalog import in_catalog, with_titles
@@ -27,10 +27,8 @@ REASONS_SCHEMA = "user_id LONG, movie_id LONG, because_movie_id LONG, similarity
 def nearest_movies(movie_factors: DataFrame, movies: DataFrame, k: int) -> DataFrame:
     """Each catalog movie's ``k`` most similar other catalog movies, with their titles."""
     vectors = directions(in_catalog(movie_factors, movies), "movie_id")
-    # The search costs far more than the scan, so it gets all cores however small the files are.
-    queries = vectors.repartition(movies.sparkSession.sparkContext.defaultParallelism, "movie_id")
     matches = top_matches(
-        queries.toDF("query_id", "vector"),
+        on_all_cores(vectors, "movie_id").toDF("query_id", "vector"),
         vectors.toDF("target_id", "vector"),
         k,
         exclude_self=True,
@@ -61,7 +59,8 @@ def nearly_nearest_users(user_factors: DataFrame, k: int, cells_per_user: int =
         best = ExactSearch(shared_centers.value, cells_per_user)(to_matrix(vectors), Barred())
         return to_vectors(best.columns.astype(np.int32).reshape(len(vectors), -1))
 
-    filed = materialize(users.withColumn("cells", closest_cells("vector")), "cells")
+    filed = on_all_cores(users, "user_id").withColumn("cells", closest_cells("vector"))
+    filed = materialize(filed, "cells")
     # k + 1 users are filed everywhere, so that even a lonely cell fills its lists.
     is_everywhere = F.col("user_id").isin(sampled_ids[: k + 1].tolist()).alias("is_everywhere")
     # Ties go to the lower id, so of many users with one vector only the first can be listed.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from reelrank.functions.frames import aggregate, run_together, union_all
 from reelrank.functions.skew import join_skewed
-from reelrank.operators.activity import conversions, in_hours_reached, with_hour
+from reelrank.operators.activity import conversions, hours_reached, with_hour
 from reelrank.operators.reports import DOCUMENT_SCHEMA, requested_users, user_reports, with_status
 from reelrank.sources.schemas import INPUTS
 from reelrank.sources.store import Store
@@ -95,13 +95,13 @@ class ConversionTracker:
             store.spark, lambda: lookups.append(asked, label), lambda: ratings.append(rated, label)
         )
 
-        reached = in_hours_reached(new_ratings).select("user_id", "hour")
-        first, last = union_all(new_lookups, reached).selectExpr("min(hour)", "max(hour)").first()
+        hours = union_all(new_lookups, new_ratings)
+        first, last = hours.selectExpr("min(hour) - 1", "max(hour) + 1").first()
         if first is None:
             return
-        in_span = f"hour BETWEEN {first} AND {last + 1}"
+        in_span = f"hour BETWEEN {first} AND {last}"
         earlier = lookups.read(before=label).where(in_span)
-        affected = join_skewed(earlier, reached.distinct(), reached.columns, "semi")
+        affected = join_skewed(earlier, hours_reached(new_ratings), ["user_id", "hour"], "semi")
         counts = conversions(
             union_all(new_lookups, affected), ratings.read().where(in_span), self.recommendations
         )

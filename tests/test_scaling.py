@@ -1,10 +1,12 @@
 """The plans have the shapes that let them scale."""
 
+from dataclasses import replace
+
 import pytest
 
 from reelrank import limits
 from reelrank.functions.skew import Skew, join_skewed
-from reelrank.operators.ordering import Ordering
+from reelrank.operators.ordering import Scan
 from reelrank.plans import profiling, scoring
 from reelrank.sources.folders import Location, Successive, checkpoint_root
 from reelrank.sources.inputs import read_inputs
@@ -55,12 +57,12 @@ def test_even_keys_are_left_alone(lopsided):
     assert not Skew.of(lopsided, ["id"]).crowded
 
 
-def test_a_split_ordering_gives_the_values_of_a_window(lopsided):
-    columns = {"sums": {"total": "id"}, "previous": {"before": "id"}, "following": {"after": "id"}}
-    whole = Ordering(["key"], ["id"], split=False).scan(lopsided, **columns)
-    ordering = Ordering.within(Skew.of(lopsided, ["key"]), "id")
-    assert ordering.split
-    assert_rows(ordering.scan(lopsided, **columns), rows_of(whole))
+def test_a_scan_in_ranges_gives_the_values_of_a_window(lopsided):
+    scan = Scan(["id"], sums={"total": "id"}, previous={"before": "id"}, following={"after": "id"})
+    skew = Skew.of(lopsided, ["key"])
+    in_windows = scan.per_group(lopsided, replace(skew, crowded={}))
+    assert skew.crowded
+    assert_rows(scan.per_group(lopsided, skew), rows_of(in_windows))
 
 
 def test_vectors_are_broadcast_only_within_their_bound(spark, odd_dir, configure, plan_of):
