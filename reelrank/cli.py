@@ -12,17 +12,17 @@ from threading import Event
 from pyspark.sql import SparkSession
 
 from reelrank.errors import InputError
-from reelrank.models.factors import AlsSettings
+from reelrank.models.settings import AlsSettings
 from reelrank.operators.catalog import OnBadLine
 from reelrank.plans.index import all_jobs
 from reelrank.session import start_session
-from reelrank.sources.store import Store
 from reelrank.sources.table import new_label
 from reelrank.streaming.service import Service
 from reelrank.workflows.build import build
 from reelrank.workflows.catalog import apply_feed_files
 from reelrank.workflows.lookups import export_documents, look_up
 from reelrank.workflows.ratings import ingest_files
+from reelrank.workflows.store import Store
 
 Arguments = argparse.Namespace
 

@@ -38,13 +38,6 @@ def by_side(rows: DataFrame, *kept: str) -> DataFrame:
     return sides.unpivot(list(kept), ["user", "movie"], "side", "id")
 
 
-def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread rows for work that costs far more than their size in bytes suggests."""
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), key)
-
-
 def collect_if_small(rows: DataFrame, most: int) -> pa.Table | None:
     """All rows if there are at most ``most`` of them, else None."""
     table = rows.limit(most + 1).toArrow()

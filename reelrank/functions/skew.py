@@ -92,6 +92,13 @@ def join_skewed(
     return Skew.of(rows if like is None else like, keys).join(rows, lookup, how)
 
 
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows that a scan would leave in one task, for work far costlier than their size."""
+    if not is_small(rows):
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark, going by its own estimate of their size, would broadcast these rows."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

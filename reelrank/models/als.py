@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 
 from reelrank.functions.arrays import offsets_of
 from reelrank.functions.frames import PAIR, aggregate
-from reelrank.models.factors import AlsSettings, FactorModel
 from reelrank.models.least_squares import (
     TERMS,
     equation_width,
@@ -25,7 +24,9 @@ from reelrank.models.least_squares import (
     unpack,
     with_partners,
 )
+from reelrank.models.settings import AlsSettings
 from reelrank.models.user_blocks import Block, alternate_in_blocks
+from reelrank.operators.factor_model import FactorModel
 from reelrank.sources.folders import Successive, materialize
 
 # Pairs gathered at a time; few enough to stay in the processor's cache.

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from reelrank.functions.frames import PAIR, aggregate
 from reelrank.functions.skew import join_skewed
-from reelrank.models.factors import FactorModel
 from reelrank.models.user_blocks import Block, alternate_in_blocks
+from reelrank.operators.factor_model import FactorModel
 from reelrank.sources.folders import Successive, materialize
 
 

@@ -8,9 +8,10 @@ from reelrank.functions.arrays import flatten, to_matrix, to_vectors
 from reelrank.functions.frames import PAIR, aggregate, collect_if_small, run_together
 from reelrank.functions.skew import join_skewed
 from reelrank.limits import BROADCAST_VECTORS, SUM_BYTES
-from reelrank.models.factors import AlsSettings, FactorModel
 from reelrank.models.least_squares import pair_terms, refit, with_partners
+from reelrank.models.settings import AlsSettings
 from reelrank.operators.catalog import movie_genres
+from reelrank.operators.factor_model import FactorModel
 from reelrank.sources.folders import materialize
 
 # Conjugate gradients stop once every residual has shrunk by this factor.

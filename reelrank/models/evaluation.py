@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from reelrank.functions.expressions import LIKED, dot
 from reelrank.functions.frames import PAIR, aggregate, union_all
 from reelrank.models import als
-from reelrank.models.factors import AlsSettings, FactorModel
+from reelrank.models.settings import AlsSettings
 from reelrank.operators.catalog import in_catalog
+from reelrank.operators.factor_model import FactorModel
 from reelrank.operators.recommend import LIST_LENGTH, best_unrated, with_scores
 from reelrank.sources.folders import materialize
 

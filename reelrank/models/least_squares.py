@@ -19,7 +19,7 @@ from reelrank.functions.arrays import to_matrix, to_vectors
 from reelrank.functions.expressions import IMPLICIT_VALUE, LIKED
 from reelrank.functions.frames import PAIR, aggregate
 from reelrank.functions.skew import Skew, join_skewed
-from reelrank.models.factors import AlsSettings
+from reelrank.models.settings import AlsSettings
 
 # What is summed over a pair's events.
 TOTALS = {

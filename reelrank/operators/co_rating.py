@@ -4,6 +4,12 @@ A self-join would give a user of m movies m² rows. Here the overlaps are counte
 and leave them as one sparse row per movie. Users are hashed into *shards* and movies into
 *stripes*; a task compares one stripe with another for one shard, so its input is bounded. A
 popular movie is thus split over the shards, and a heavy user over the stripes.
+
+For *giants*, the few users with the very longest histories, even counting m² overlaps is too much.
+Every movie carries one bit per giant instead, which settles their part in the overlaps that other
+users bring to light. Among movies with the same bits, an overlap of giants alone is highest for
+those with the fewest raters. So only the first k + 1 of these, the *stand-ins*, remain in a giant's
+history as movies to compare with, and the lists are still exact.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,12 +25,15 @@ from reelrank.functions.arrays import flatten, locate, to_lists
 from reelrank.functions.expressions import bucket
 from reelrank.functions.frames import PAIR, aggregate, top_per_group
 from reelrank.functions.skew import join_skewed
-from reelrank.limits import TASK_ROWS, TILE_SIDE
+from reelrank.limits import LONGEST_HISTORY, TASK_ROWS, TILE_SIDE
 from reelrank.sources.folders import materialize
 
+# Each further giant may double the stand-ins. Any others are counted like ordinary users.
+MOST_GIANTS = 7
+
 OVERLAPS_SCHEMA = (
     "movie_id LONG, stripe LONG, raters LONG, "
-    "others ARRAY<LONG>, other_raters ARRAY<LONG>, shared ARRAY<LONG>"
+    "others ARRAY<LONG>, other_raters ARRAY<LONG>, counted ARRAY<LONG>, by_bits ARRAY<TINYINT>"
 )
 OVERLAPS_PER_BATCH = 64
 
@@ -43,64 +52,75 @@ class Tiling(NamedTuple):
 
 
 class Overlaps(NamedTuple):
-    """The users that one movie shares with others of one stripe, in the order of their ids."""
+    """The users that one movie shares with others of one stripe, in the order of their ids.
+
+    They are those ``counted`` in histories, plus the giants known ``by_bits``.
+    """
 
     movie_id: int
     stripe: int
     raters: int
     others: np.ndarray
     other_raters: np.ndarray
-    shared: np.ndarray
+    counted: np.ndarray
+    by_bits: np.ndarray
+
+    def take(self, which: np.ndarray) -> "Overlaps":
+        return Overlaps(*self[:3], *(values[which] for values in self[3:]))
 
     def best(self, k: int) -> "Overlaps":
         if len(self.others) <= k:
             return self
-        jaccard = self.shared / (self.raters + self.other_raters - self.shared)
+        shared = self.counted + self.by_bits
+        jaccard = shared / (self.raters + self.other_raters - shared)
         close = np.flatnonzero(jaccard >= np.partition(jaccard, -k)[-k])
-        kept = close[np.argsort(-jaccard[close], kind="stable")[:k]]
-        return self._replace(
-            others=self.others[kept], other_raters=self.other_raters[kept], shared=self.shared[kept]
-        )
+        return self.take(close[np.argsort(-jaccard[close], kind="stable")[:k]])
 
 
 def most_co_rated(events: DataFrame, k: int) -> DataFrame:
     """Each movie's ``k`` others of highest Jaccard overlap in raters, ties to the lower id."""
+    spark = events.sparkSession
     raters = aggregate(events, ["movie_id"], raters="count(DISTINCT user_id)")
     raters = materialize(raters, "raters")
-    tiling = _tiling_for(raters)
-    rated = join_skewed(events.select(PAIR), raters, ["movie_id"])
+    movie_count, pair_count = raters.selectExpr("count(*)", "coalesce(sum(raters), 0)").first()
+
+    stripes = max(1, ceil(movie_count / TILE_SIDE.of(spark)))
+    shards = max(1, ceil(pair_count / stripes / TASK_ROWS.of(spark)))
+    parts = max(1, spark.sparkContext.defaultParallelism // (shards * stripes**2))
+    tiling = Tiling(shards, stripes, parts)
+    giants = _giants(events) if movie_count > LONGEST_HISTORY.of(spark) else []
+
+    rated = join_skewed(events.select(PAIR), _with_bits(raters, events, giants, k), ["movie_id"])
     histories = aggregate(
-        rated.selectExpr("*", f"{bucket(tiling.stripes, 'movie_id')} AS stripe"),
+        rated.selectExpr("*", f"{bucket(stripes, 'movie_id')} AS stripe"),
         ["user_id", "stripe"],
-        movies="collect_set(struct(movie_id, raters))",
+        movies="collect_set(struct(movie_id, raters, bits, is_stand_in))",
     )
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = _count_in_tile(list(batches), tiling)
-        return _to_batches(rows if tiling.shards > 1 else (row.best(k) for row in rows))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _to_batches([_add_shards(batches).best(k)])
-
-    overlaps = _deal_to_tiles(histories, tiling).mapInArrow(count, OVERLAPS_SCHEMA)
-    if tiling.shards > 1:
-        overlaps = overlaps.groupBy("movie_id", "stripe").applyInArrow(add_up, OVERLAPS_SCHEMA)
-    entries = "inline(arrays_zip(others, other_raters, shared))"
-    contenders = overlaps.selectExpr(
-        "movie_id", "raters", f"{entries} AS (other_movie_id, theirs, shared_users)"
-    ).selectExpr("*", "shared_users / (raters + theirs - shared_users) AS jaccard")
+    contenders = _best_overlaps(_deal_to_tiles(histories, tiling), tiling, giants, k)
     return top_per_group(contenders, ["movie_id"], "jaccard DESC, other_movie_id", k).select(
         "movie_id", "rank", "other_movie_id", "shared_users", "jaccard"
     )
 
 
-def _tiling_for(raters: DataFrame) -> Tiling:
-    spark = raters.sparkSession
-    movies, pairs = raters.selectExpr("count(*)", "coalesce(sum(raters), 0)").first()
-    stripes = max(1, ceil(movies / TILE_SIDE.of(spark)))
-    shards = max(1, ceil(pairs / stripes / TASK_ROWS.of(spark)))
-    parts = max(1, spark.sparkContext.defaultParallelism // (shards * stripes**2))
-    return Tiling(shards, stripes, parts)
+def _giants(events: DataFrame) -> list[int]:
+    lengths = aggregate(events, ["user_id"], movies="count(DISTINCT movie_id)")
+    longest = lengths.where(f"movies > {LONGEST_HISTORY.of(events.sparkSession)}")
+    return [row.user_id for row in longest.orderBy("movies", ascending=False).take(MOST_GIANTS)]
+
+
+def _with_bits(raters: DataFrame, events: DataFrame, giants: list[int], k: int) -> DataFrame:
+    """Add the ``bits`` of the giants who rated each movie, and whether it ``is_stand_in``."""
+    if not giants:
+        return raters.selectExpr("*", "0Y AS bits", "false AS is_stand_in")
+    bit_of = ", ".join(f"{user}L, {1 << place}Y" for place, user in enumerate(giants))
+    theirs = events.where(events.user_id.isin(giants))
+    bits = aggregate(theirs, ["movie_id"], bits=f"bit_or(map({bit_of})[user_id])")
+    stand_ins = top_per_group(raters.join(bits, "movie_id"), ["bits"], "raters, movie_id", k + 1)
+    marked = raters.join(bits, "movie_id", "left")
+    marked = marked.join(stand_ins.select("movie_id", "rank"), "movie_id", "left").selectExpr(
+        *raters.columns, "coalesce(bits, 0Y) AS bits", "rank IS NOT NULL AS is_stand_in"
+    )
+    return materialize(marked, "raters")
 
 
 def _deal_to_tiles(histories: DataFrame, tiling: Tiling) -> DataFrame:
@@ -109,68 +129,107 @@ def _deal_to_tiles(histories: DataFrame, tiling: Tiling) -> DataFrame:
     as_described = f"sequence(stripe * {stripes}, stripe * {stripes} + {stripes - 1})"
     as_compared = f"sequence(stripe, {stripes**2 - 1}, {stripes})"
     first = f"({bucket(shards, 'user_id')} * {stripes**2} + meeting) * {parts}"
+    columns = (f"movies.{name}" for name in ("movie_id", "raters", "bits", "is_stand_in"))
     return (
-        histories.selectExpr("*", f"explode(array_union({as_described}, {as_compared})) AS meeting")
+        histories.select("user_id", "stripe", *columns)
+        .selectExpr("*", f"explode(array_union({as_described}, {as_compared})) AS meeting")
         .selectExpr("*", f"explode(sequence({first}, {first} + {parts - 1})) AS tile")
         .repartitionById(shards * stripes**2 * parts, "tile")
     )
 
 
-class _Stripe(NamedTuple):
-    """Users and movies in id order, and each user's movies as positions among those."""
+def _best_overlaps(tiles: DataFrame, tiling: Tiling, giants: list[int], k: int) -> DataFrame:
+    """Each movie's ``k`` best in every stripe. A single shard's counts need no adding up."""
 
-    users: np.ndarray
-    movies: np.ndarray
-    raters: np.ndarray
-    histories: pa.ListArray
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = _count_in_tile(list(batches), tiling, giants)
+        return _to_batches(rows if tiling.shards > 1 else (row.best(k) for row in rows))
 
-    @classmethod
-    def within(cls, tile: pa.Table, number: int) -> "_Stripe":
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _to_batches([_add_shards(batches).best(k)])
+
+    overlaps = tiles.mapInArrow(count, OVERLAPS_SCHEMA)
+    if tiling.shards > 1:
+        overlaps = overlaps.groupBy("movie_id", "stripe").applyInArrow(add_up, OVERLAPS_SCHEMA)
+    entries = "inline(arrays_zip(others, other_raters, counted, by_bits))"
+    return overlaps.selectExpr("movie_id", "raters", entries).selectExpr(
+        "movie_id",
+        "others AS other_movie_id",
+        "counted + by_bits AS shared_users",
+        "(counted + by_bits) / (raters + other_raters - counted - by_bits) AS jaccard",
+    )
+
+
+class _Stripe:
+    """A tile's histories in one stripe: its users and movies in id order, and their pairs."""
+
+    def __init__(self, tile: pa.Table, number: int):
         rows = tile.filter(tile["stripe"].to_numpy() == number).sort_by("user_id")
-        lists = rows["movies"].combine_chunks()
-        ids, raters = (field.to_numpy() for field in lists.flatten().flatten())
-        movies, positions = np.unique(ids, return_inverse=True)
-        raters_of = np.empty(len(movies), np.int64)
-        raters_of[positions] = raters
-        histories = to_lists(positions.astype(np.int32), lists.value_lengths().to_numpy())
-        return cls(rows["user_id"].to_numpy(), movies, raters_of, histories)
+        ids, lengths = flatten(rows["movie_id"])
+        self.users = rows["user_id"].to_numpy()
+        self.user_of = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+        self.movies = np.sort(pa.array(ids).unique())
+        self.movie_of = np.searchsorted(self.movies, ids).astype(np.int32)
+
+        any_pair = np.empty(len(self.movies), np.int64)
+        any_pair[self.movie_of] = np.arange(len(ids))
+        self.raters, self.bits, self.is_stand_in = (
+            flatten(rows[name])[0][any_pair] for name in ("raters", "bits", "is_stand_in")
+        )
 
+    def histories(self, giants: list[int]) -> pa.ListArray:
+        """Each user's movies to compare with, as positions."""
+        kept = ~np.isin(self.users, giants)[self.user_of] | self.is_stand_in[self.movie_of]
+        lengths = np.bincount(self.user_of[kept], minlength=len(self.users))
+        return to_lists(self.movie_of[kept], lengths)
 
-def _count_in_tile(batches: list[pa.RecordBatch], tiling: Tiling) -> Iterator[Overlaps]:
+
+def _count_in_tile(
+    batches: list[pa.RecordBatch], tiling: Tiling, giants: list[int]
+) -> Iterator[Overlaps]:
     if not batches:
         return
     tile = pa.Table.from_batches(batches)
     _, own_stripe, stripe, part = np.unravel_index(tile["tile"][0].as_py(), tiling.shape)
-    theirs = _Stripe.within(tile, stripe)
-    own = theirs if own_stripe == stripe else _Stripe.within(tile, own_stripe)
+    theirs = _Stripe(tile, stripe)
+    own = theirs if own_stripe == stripe else _Stripe(tile, own_stripe)
     if not len(theirs.users):
         return
+    histories, uncounted_bits = theirs.histories(giants), theirs.bits * ~theirs.is_stand_in
 
-    in_both, their_rows = locate(theirs.users, own.users)
-    movies, lengths = flatten(own.histories.filter(in_both))
-    in_part = np.flatnonzero(movies % tiling.parts == part)
-    by_movie = in_part[np.argsort(movies[in_part])]
+    in_part = own.movie_of % tiling.parts == part
+    in_both, raters = locate(theirs.users, own.users[own.user_of[in_part]])
+    movies = own.movie_of[in_part][in_both]
+    by_movie = np.argsort(movies)
     described, starts = np.unique(movies[by_movie], return_index=True)
-    for movie, rows in zip(described, np.split(their_rows.repeat(lengths)[by_movie], starts[1:])):
+    for movie, users in zip(described, np.split(raters[by_movie], starts[1:])):
         # A movie's raters are distinct, so their histories together are no longer than the tile.
-        shared = np.bincount(theirs.histories.take(rows).values)
-        met = np.flatnonzero(shared)
+        counted = np.bincount(histories.take(users).values)
+        met = np.flatnonzero(counted)
         met = met[theirs.movies[met] != own.movies[movie]]
-        others = theirs.movies[met], theirs.raters[met], shared[met]
-        yield Overlaps(own.movies[movie], stripe, own.raters[movie], *others)
+        yield Overlaps(
+            own.movies[movie],
+            stripe,
+            own.raters[movie],
+            theirs.movies[met],
+            theirs.raters[met],
+            counted[met],
+            np.bitwise_count(uncounted_bits[met] & own.bits[movie]).astype(np.int8),
+        )
 
 
 def _add_shards(batches: Iterator[pa.RecordBatch]) -> Overlaps:
     """The sum of one movie's overlaps with one stripe over all shards."""
-    others = other_raters = shared = np.empty(0, np.int64)
+    total = None
     for batch in batches:
-        key = [batch[name][0].as_py() for name in ("movie_id", "stripe", "raters")]
-        all_ids = np.append(others, flatten(batch["others"])[0])
-        others, firsts, columns = np.unique(all_ids, return_index=True, return_inverse=True)
-        other_raters = np.append(other_raters, flatten(batch["other_raters"])[0])[firsts]
-        counts = np.append(shared, flatten(batch["shared"])[0])
-        shared = np.bincount(columns, counts).astype(np.int64)
-    return Overlaps(*key, others, other_raters, shared)
+        lists = [flatten(column)[0] for column in batch.columns[3:]]
+        if total:
+            lists = map(np.append, total[3:], lists)
+        pooled = Overlaps(*(column[0].as_py() for column in batch.columns[:3]), *lists)
+        _, firsts, places = np.unique(pooled.others, return_index=True, return_inverse=True)
+        counted = np.bincount(places, pooled.counted).astype(np.int64)
+        total = pooled.take(firsts)._replace(counted=counted)
+    return total
 
 
 def _to_batches(overlaps: Iterable[Overlaps]) -> Iterator[pa.RecordBatch]:

@@ -14,8 +14,8 @@ from reelrank.functions.arrays import unit_rows
 from reelrank.functions.expressions import LIKED, dot, predicted_rating
 from reelrank.functions.frames import PAIR, aggregate, top_per_group, union_all
 from reelrank.functions.search import ShortlistSearch
-from reelrank.models.factors import FactorModel
 from reelrank.operators.catalog import in_catalog, movie_genres
+from reelrank.operators.factor_model import FactorModel
 from reelrank.operators.matching import Search, top_matches
 from reelrank.operators.vectors import sample_vectors
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import offsets_of, to_matrix, to_vectors
 from reelrank.functions.expressions import LIKED, bucket
-from reelrank.functions.frames import PAIR, aggregate, on_all_cores, top_per_group, union_all
+from reelrank.functions.frames import PAIR, aggregate, top_per_group, union_all
 from reelrank.functions.search import SCORES_PER_STEP, Barred, ExactSearch
+from reelrank.functions.skew import on_all_cores
 from reelrank.limits import BROADCAST_VECTORS, TILE_SIDE
 from reelrank.operators.catalog import in_catalog, with_titles
 from reelrank.operators.matching import top_matches
@@ -66,6 +67,7 @@ def nearly_nearest_users(user_factors: DataFrame, k: int, cells_per_user: int =
     # Ties go to the lower id, so of many users with one vector only the first can be listed.
     copies = filed.select("*", is_everywhere, F.xxhash64("vector").alias("vector_hash"))
     listable = top_per_group(copies, ["vector_hash", "is_everywhere"], "user_id", k + 1)
+    listable = materialize(listable, "cells")
     shelves = f"CAST(IF(is_everywhere, sequence(0, {len(centers) - 1}), cells) AS ARRAY<STRING>)"
     matches = top_matches(
         filed.selectExpr("user_id AS query_id", "vector", "CAST(cells[0] AS STRING) AS shelf"),

@@ -5,14 +5,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.functions.frames import PAIR, run_together
-from reelrank.models.factors import AlsSettings
+from reelrank.models.settings import AlsSettings
 from reelrank.operators.reports import user_reports
 from reelrank.sources.inputs import input_label, read_input, read_inputs, stream_input
-from reelrank.sources.store import Store
 from reelrank.streaming.runner import catch_up
 from reelrank.workflows.build import build
 from reelrank.workflows.catalog import apply_uploads
 from reelrank.workflows.ratings import ingest_lines
+from reelrank.workflows.store import Store
 
 
 def build_recommendations(
@@ -74,11 +74,11 @@ def feeds_to_reports(
     settings: AlsSettings = AlsSettings(),
 ) -> DataFrame:
     """Run everything from an empty store: feeds, rating stream, build, and a report per user."""
+    run = input_label(spark, data_dir, "rating_lines", "catalog_uploads", options=settings)
     store, uploads = Store(spark, store_dir), read_input(spark, data_dir, "catalog_uploads")
     apply_uploads(store, uploads, input_label(spark, data_dir, "catalog_uploads"))
     catch_up(store, "rating_lines", stream_input(spark, data_dir, "rating_lines"), ingest_lines)
     catalog = store.catalog.read()
-    run = input_label(spark, data_dir, "rating_lines", "catalog_uploads", options=settings)
     build(store, store.rating_log.read(), catalog, settings, run)
     return user_reports(store.ratings.read(), store.recommendations.read(), catalog).selectExpr(
         "user_id",

@@ -13,10 +13,10 @@ from reelrank.operators.catalog import (
     upload_verdicts,
 )
 from reelrank.sources.inputs import input_label, read_input, read_inputs, stream_input
-from reelrank.sources.store import Store
 from reelrank.sources.table import new_label
 from reelrank.streaming.runner import catch_up
 from reelrank.workflows.catalog import apply_feed_files, apply_uploads
+from reelrank.workflows.store import Store
 
 
 def parse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

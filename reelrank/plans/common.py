@@ -4,11 +4,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from reelrank.models.factors import FactorModel
+from reelrank.operators.factor_model import FactorModel
 from reelrank.sources.inputs import read_inputs
 from reelrank.sources.schemas import SAVED_MODEL_RANK
-from reelrank.sources.store import Store
 from reelrank.workflows.build import load_model
+from reelrank.workflows.store import Store
 
 # Evaluations train on the events received before this instant and test on the rest.
 HOLDOUT_FROM = datetime(2024, 4, 1, tzinfo=UTC)

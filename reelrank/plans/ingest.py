@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators.rating_lines import parse_lines
 from reelrank.sources.inputs import input_label, read_input, read_inputs, stream_input
-from reelrank.sources.store import Store
 from reelrank.streaming.runner import catch_up
 from reelrank.workflows.ratings import ingest_lines, publish_clean_deliveries
+from reelrank.workflows.store import Store
 
 
 def parse_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from reelrank.operators.reports import (
 )
 from reelrank.sources.folders import scratch_folder
 from reelrank.sources.inputs import read_input, read_inputs, stream_input
-from reelrank.sources.store import Store
 from reelrank.sources.text_files import read_documents, write_documents
 from reelrank.streaming.lookups import (
     ConversionTracker,
@@ -21,6 +20,7 @@ from reelrank.streaming.lookups import (
     statuses,
 )
 from reelrank.streaming.runner import catch_up
+from reelrank.workflows.store import Store
 
 STORED = ("stored_ratings", "stored_recommendations")
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.plans.common import saved_model
 from reelrank.sources.inputs import read_input, stream_input
-from reelrank.sources.store import Store
 from reelrank.streaming import monitors
 from reelrank.streaming.runner import catch_up
+from reelrank.workflows.store import Store
 
 
 def stream_daily_counts(

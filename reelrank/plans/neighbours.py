@@ -7,7 +7,7 @@ from reelrank.operators.co_rating import most_co_rated
 from reelrank.operators.recommend import LIST_LENGTH
 from reelrank.operators.similarity import nearest_movies, nearly_nearest_users, with_reasons
 from reelrank.sources.inputs import read_input, read_inputs
-from reelrank.sources.store import Store
+from reelrank.workflows.store import Store
 
 
 def similar_movies(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:

@@ -16,7 +16,7 @@ from reelrank.operators.sketches import (
     monthly_sketches,
 )
 from reelrank.sources.inputs import read_input, read_inputs
-from reelrank.sources.store import Store
+from reelrank.workflows.store import Store
 
 
 def rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.functions.frames import union_all
 from reelrank.models import als, evaluation
-from reelrank.models.factors import AlsSettings
+from reelrank.models.settings import AlsSettings
 from reelrank.operators.list_quality import exposure, genre_distances, uptake
 from reelrank.plans.common import HOLDOUT_FROM, saved_model
 from reelrank.sources.inputs import read_input, read_inputs

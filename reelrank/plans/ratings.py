@@ -9,10 +9,10 @@ from reelrank.operators.ratings import (
     with_training_values,
 )
 from reelrank.sources.inputs import read_input, read_inputs, stream_input
-from reelrank.sources.store import Store
 from reelrank.streaming.runner import catch_up
 from reelrank.streaming.upkeep import upsert_events
 from reelrank.workflows.ratings import merge_ratings
+from reelrank.workflows.store import Store
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

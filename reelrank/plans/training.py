@@ -8,13 +8,14 @@ from reelrank.functions.frames import union_all
 from reelrank.models import als
 from reelrank.models.biases import fit_biases
 from reelrank.models.cold_start import features_from_genres, fold_in
-from reelrank.models.factors import AlsSettings, FactorModel
+from reelrank.models.settings import AlsSettings
+from reelrank.operators.factor_model import FactorModel
 from reelrank.operators.profiles import events_per_id
 from reelrank.plans.common import saved_model
 from reelrank.sources.inputs import read_input, read_inputs
 from reelrank.sources.schemas import SAVED_MODEL_RANK
-from reelrank.sources.store import Store
 from reelrank.workflows.build import require_ratings, save_model
+from reelrank.workflows.store import Store
 
 
 def train_explicit(

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.functions.frames import PAIR, run_together
-from reelrank.models.factors import AlsSettings
+from reelrank.models.settings import AlsSettings
 from reelrank.operators.recommend import best_unrated
 from reelrank.operators.stored_lists import as_run, change_set, with_verdicts
 from reelrank.plans.common import saved_model
 from reelrank.sources.inputs import input_label, read_input, read_inputs, stream_input
 from reelrank.sources.schemas import INPUTS, SAVED_MODEL_RANK
-from reelrank.sources.store import Store
 from reelrank.streaming.runner import catch_up
 from reelrank.streaming.upkeep import ListRefresher, fresh_lists, retire_rated
 from reelrank.workflows.build import next_run_id, publish_lists
+from reelrank.workflows.store import Store
 
 
 def upsert_recommendations(

@@ -3,14 +3,15 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelrank.functions.frames import aggregate, run_together, union_all
 from reelrank.functions.skew import join_skewed
 from reelrank.operators.activity import conversions, hours_reached, with_hour
 from reelrank.operators.reports import DOCUMENT_SCHEMA, requested_users, user_reports, with_status
 from reelrank.sources.schemas import INPUTS
-from reelrank.sources.store import Store
 from reelrank.sources.table import Table, replacing
+from reelrank.workflows.store import Store
 
 
 def statuses(store: Store) -> Table:
@@ -109,8 +110,13 @@ class ConversionTracker:
 
 
 def _not_yet_in(table: Table, requests: DataFrame) -> DataFrame:
-    """One row per request that the table lacks. Rows with one request id are equal."""
-    return requests.distinct().join(table.read(), "request_id", "anti")
+    """One row per request that the table lacks. Rows with one request id are equal.
+
+    Ids mostly rise with time, so bounding them lets the scan skip nearly all of the table.
+    """
+    lowest, highest = (requests.select(end("request_id")).scalar() for end in (F.min, F.max))
+    known = table.read().where(F.col("request_id").between(lowest, highest))
+    return requests.distinct().join(known, "request_id", "anti")
 
 
 def _answer_tables(store: Store) -> tuple[Table, Table]:

@@ -1,20 +1,23 @@
 """Figures about the rating stream: daily volume, charts, sittings and the model's drift."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from reelrank.functions.expressions import EVENT_TIME, LIKED, MICROS_PER_HOUR, utc_day
 from reelrank.functions.frames import PAIR, aggregate, by_side, union_all
-from reelrank.models.factors import FactorModel
 from reelrank.operators.activity import CHART_DAYS, join_sessions, sessions_of, weekly_charts
+from reelrank.operators.factor_model import FactorModel
 from reelrank.operators.recommend import LIST_LENGTH, with_scores
-from reelrank.sources.store import Store
 from reelrank.sources.table import Table, adding_up, replacing
+from reelrank.workflows.store import Store
 
 IS_LATE = f"unix_micros(received_at) - unix_micros(rated_at) > {MICROS_PER_HOUR}L"
 
+MOST_DAY_SPANS = 32
+
 DRIFT_SUMS = {
     "events": "count(*)",
     "unknown_user": "count_if(unknown = 'user')",
@@ -48,7 +51,7 @@ def count_days(store: Store, events: DataFrame, label: str) -> None:
     sides = by_side(dated, "day", "is_late")
     new = active.append(aggregate(sides, key, events="count(*)", late="count_if(is_late)"), label)
     counts = aggregate(
-        active.read().where(_among("day", _days_of(new))),
+        active.read().where(_within("day", _day_spans(new))),
         ["day"],
         ratings="sum(IF(side = 'user', events, 0))",
         users="count_if(side = 'user')",
@@ -82,10 +85,10 @@ class ChartKeeper:
         )
         liked = events.where(LIKED).selectExpr(f"{utc_day(EVENT_TIME)} AS day", *PAIR)
         new = likes.append(liked.distinct(), label)
-        starts = {day - back for day in _days_of(new) for back in range(CHART_DAYS)}
-        days = {start + ahead for start in starts for ahead in range(CHART_DAYS)}
-        redrawn = weekly_charts(likes.read().where(_among("day", days)), self.movies, self.k)
-        charts(store).append(redrawn.where(_among("window_start", starts)), label)
+        spans, reach = _day_spans(new), CHART_DAYS - 1
+        nearby = likes.read().where(_within("day", spans, before=reach, after=reach))
+        redrawn = weekly_charts(nearby, self.movies, self.k)
+        charts(store).append(redrawn.where(_within("window_start", spans, before=reach)), label)
 
 
 def track_sessions(store: Store, events: DataFrame, label: str) -> None:
@@ -135,12 +138,24 @@ def _drift_table(store: Store) -> Table:
     )
 
 
-def _days_of(rows: DataFrame) -> list[int]:
-    """The distinct days, counted from the epoch. The calendar bounds their number."""
-    return rows.selectExpr("unix_date(day) AS day").distinct().toArrow()["day"].to_pylist()
-
+def _day_spans(rows: DataFrame) -> list[tuple[int, int]]:
+    """A few spans of days since the epoch that cover the rows, parted at the widest gaps.
 
-def _among(column: str, days: Iterable[int]) -> str:
-    """A condition on literal dates, which lets the scan skip the other days' data."""
-    dates = ", ".join(f"date_from_unix_date({day})" for day in sorted(days))
-    return f"{column} IN ({dates})" if dates else "false"
+    Only the distinct days are fetched, and the calendar bounds their number.
+    """
+    distinct = rows.selectExpr("unix_date(day) AS day").distinct()
+    days = sorted(distinct.toArrow()["day"].to_pylist())
+    gaps = [(before, after) for before, after in pairwise(days) if after - before > 1]
+    widest = sorted(nlargest(MOST_DAY_SPANS - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    firsts, lasts = [after for _, after in widest], [before for before, _ in widest]
+    return list(zip(days[:1] + firsts, lasts + days[-1:]))
+
+
+def _within(column: str, spans: list[tuple[int, int]], before: int = 0, after: int = 0) -> str:
+    """A condition on literal dates, which lets a scan skip the other days' data."""
+    conditions = (
+        f"{column} BETWEEN date_from_unix_date({first - before}) "
+        f"AND date_from_unix_date({last + after})"
+        for first, last in spans
+    )
+    return " OR ".join(conditions) or "false"

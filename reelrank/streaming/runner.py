@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from reelrank.sources.store import Store
+from reelrank.workflows.store import Store
 
 # Applies one micro-batch to the store, writing under the given label.
 Handler = Callable[[Store, DataFrame, str], object]

@@ -7,14 +7,14 @@ from pyspark.sql import Row
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.errors import NoRatingsError
-from reelrank.models.factors import AlsSettings
+from reelrank.models.settings import AlsSettings
 from reelrank.sources.inputs import stream_input
-from reelrank.sources.store import Store
 from reelrank.streaming import runner
 from reelrank.streaming.lookups import answer_lookups
 from reelrank.workflows.build import build
 from reelrank.workflows.catalog import apply_uploads
 from reelrank.workflows.ratings import ingest_lines
+from reelrank.workflows.store import Store
 
 logger = logging.getLogger(__name__)
 

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 
 from reelrank.functions.frames import PAIR, union_all
 from reelrank.functions.skew import join_skewed
-from reelrank.models.factors import AlsSettings, FactorModel
 from reelrank.models.least_squares import pair_terms, refit
+from reelrank.models.settings import AlsSettings
+from reelrank.operators.factor_model import FactorModel
 from reelrank.operators.rating_lines import valid_events
 from reelrank.operators.ratings import latest_ratings, timed_ratings
 from reelrank.operators.recommend import LIST_LENGTH, best_unrated
-from reelrank.sources.store import Store
 from reelrank.sources.table import Table, adding_up, replacing
+from reelrank.workflows.store import Store
 
 # Sums depend slightly on how events were batched; comparing rounded scores hides that.
 SCORE_DECIMALS = 9

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from reelrank.functions.frames import run_together
-from reelrank.sources.store import Store
+from reelrank.workflows.store import Store
 
 
 def adopt_tables(

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, Row
 from reelrank.errors import NoRatingsError
 from reelrank.functions.frames import run_together, union_all
 from reelrank.models import als
-from reelrank.models.factors import AlsSettings, FactorModel
+from reelrank.models.settings import AlsSettings
+from reelrank.operators.factor_model import FactorModel
 from reelrank.operators.profiles import input_counts
 from reelrank.operators.recommend import LIST_LENGTH, best_unrated
 from reelrank.operators.stored_lists import as_run, merged
-from reelrank.sources.store import Store
 from reelrank.sources.table import new_label
 from reelrank.workflows.ratings import merge_ratings
+from reelrank.workflows.store import Store
 
 logger = logging.getLogger(__name__)
 

@@ -13,8 +13,8 @@ from reelrank.operators.catalog import (
     upload_verdicts,
 )
 from reelrank.sources.folders import materialize
-from reelrank.sources.store import Store
 from reelrank.sources.text_files import read_catalog_feeds
+from reelrank.workflows.store import Store
 
 
 def apply_uploads(

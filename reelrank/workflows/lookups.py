@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.reports import as_documents, user_reports
-from reelrank.sources.store import Store
 from reelrank.sources.text_files import write_documents
+from reelrank.workflows.store import Store
 
 
 def look_up(store: Store, user_ids: Iterable[int]) -> DataFrame:

@@ -14,8 +14,8 @@ from reelrank.operators.rating_lines import (
     with_delivery_day,
 )
 from reelrank.operators.ratings import latest_ratings, timed_ratings
-from reelrank.sources.store import Store
 from reelrank.sources.text_files import read_rating_records
+from reelrank.workflows.store import Store
 
 DELIVERIES_SCHEMA = (
     f"day DATE, lines BIGINT, {', '.join(f'{reason} BIGINT' for reason in REASONS)}, "

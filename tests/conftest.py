@@ -4,9 +4,8 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from reelrank import limits
-from reelrank.sources.store import Store
-from tests.tables import odd_tables, write_tables
+from reelrank.workflows.store import Store
+from tests.tables import TIGHT_LIMITS, odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +13,10 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs finish sooner without the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
@@ -67,14 +70,4 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def tight_limits(configure) -> None:
-    """Makes the odd tables count as too large for any broadcast or single task."""
-    configure(
-        {
-            limits.BROADCAST_VECTORS.setting: 12,
-            limits.TILE_SIDE.setting: 25,
-            limits.HOT_KEY_ROWS.setting: 8,
-            limits.TASK_ROWS.setting: 20,
-            limits.SUM_BYTES.setting: 64,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-        }
-    )
+    configure(TIGHT_LIMITS)

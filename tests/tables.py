@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from reelrank import limits
 from reelrank.sources.schemas import INPUTS, SAVED_MODEL_RANK
 
 ARROW_TYPES = {
@@ -17,6 +18,17 @@ ARROW_TYPES = {
     "ARRAY<FLOAT>": pa.list_(pa.float32()),
 }
 
+# Settings under which even the odd tables are too large for any broadcast or single task.
+TIGHT_LIMITS = {
+    limits.BROADCAST_VECTORS.setting: 12,
+    limits.TILE_SIDE.setting: 25,
+    limits.HOT_KEY_ROWS.setting: 8,
+    limits.TASK_ROWS.setting: 20,
+    limits.LONGEST_HISTORY.setting: 15,
+    limits.SUM_BYTES.setting: 64,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 MIDNIGHT = datetime(2024, 4, 1, tzinfo=UTC)
 TICK = timedelta(microseconds=1)
 
@@ -58,12 +70,12 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
-def deliver(folder: Path, name: str, rows: list[tuple]) -> None:
-    """Add one file to an input table, in a single step."""
+def deliver(folder: Path, name: str, rows: list[tuple]) -> Path:
+    """Add one file to an input table in a single step, and return it."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
     pq.write_table(to_arrow(name, rows), table / "_incoming")
-    (table / "_incoming").rename(table / f"{len(list(table.iterdir()))}.parquet")
+    return (table / "_incoming").rename(table / f"{len(list(table.iterdir()))}.parquet")
 
 
 def read_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:

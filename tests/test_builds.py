@@ -5,7 +5,7 @@ import pytest
 
 from reelrank.errors import MalformedLinesError, NoRatingsError
 from reelrank.models import als
-from reelrank.models.factors import AlsSettings
+from reelrank.models.settings import AlsSettings
 from reelrank.plans import builds, lookups, scoring, upkeep
 from reelrank.plans.lookups_sql import TITLE_LISTS
 from reelrank.plans.ratings_sql import MERGED_RATINGS

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from reelrank.models import als
-from reelrank.models.factors import AlsSettings
+from reelrank.models.settings import AlsSettings
 from reelrank.plans import quality
 from reelrank.plans.common import HOLDOUT_FROM
 from tests import brute_force

@@ -1,5 +1,7 @@
 """Every job that SQL can state returns exactly what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelrank.plans import (
@@ -25,6 +27,7 @@ from reelrank.plans import (
     upkeep_sql,
 )
 from tests.compare import assert_matches_sql
+from tests.tables import TIGHT_LIMITS
 
 STATEMENTS = {
     ingest.parse_ratings: ingest_sql.FIELDS_OR_REASONS,
@@ -80,14 +83,27 @@ def name_of(job) -> str:
     return job.__name__
 
 
-@pytest.mark.parametrize("job", STATEMENTS, ids=name_of)
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
-def test_job_matches_its_statement(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
+@pytest.fixture(
+    scope="module",
+    params=[("small_dir", {}), ("odd_dir", {}), ("odd_dir", TIGHT_LIMITS), ("empty_dir", {})],
+    ids=["sample", "odd", "odd beyond all bounds", "empty"],
+)
+def comparisons(spark, request):
+    """Starts the selected jobs' comparisons side by side, since each leaves most cores idle."""
+    tables, settings = request.param
+    data_dir, session = request.getfixturevalue(tables), spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, str(value))
+
+    def compare(job):
+        assert_matches_sql(job(session, data_dir), STATEMENTS[job], data_dir)
+
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    jobs = dict.fromkeys(item.callspec.params["job"] for item in selected)
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(compare, job) for job in jobs}
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=name_of)
-def test_size_bounds_change_no_result(spark, odd_dir, tight_limits, configure, job):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    assert_matches_sql(job(spark, odd_dir), STATEMENTS[job], odd_dir)
+def test_job_matches_its_statement(comparisons, job):
+    comparisons[job].result()

@@ -1,5 +1,6 @@
 """Streams give the same result for any batches in any order, across restarts and crashes."""
 
+import os
 import random
 from threading import Event, Thread
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelrank.models import als
-from reelrank.models.factors import AlsSettings
+from reelrank.models.settings import AlsSettings
 from reelrank.plans import catalog, ingest, lookups, monitoring, ratings, upkeep
 from reelrank.sources.folders import Location
 from reelrank.sources.inputs import read_inputs
@@ -90,6 +91,13 @@ def test_a_list_empties_once_its_user_has_rated_everything(spark, tmp_path, stor
     assert_rows(second.select("user_id", "movie_id"), [(11, 1)])
 
 
+def test_a_file_is_taken_in_however_old_it_is(spark, tmp_path, store):
+    data_dir = write_tables(tmp_path, rating_lines=lines("1::1::5"))
+    ingest.ingest_rating_stream(spark, data_dir, store.root)
+    os.utime(deliver(tmp_path, "rating_lines", lines("2::2::4")), (86_400, 86_400))
+    assert ingest.ingest_rating_stream(spark, data_dir, store.root).count() == 2
+
+
 def test_a_stream_over_a_missing_table_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="rating_lines"):
         ingest.ingest_rating_stream(spark, str(tmp_path))

@@ -8,8 +8,8 @@ from pyspark.ml.recommendation import ALS
 from reelrank import limits
 from reelrank.errors import NoRatingsError
 from reelrank.models import als
-from reelrank.models.factors import AlsSettings
 from reelrank.models.least_squares import pair_terms, refit
+from reelrank.models.settings import AlsSettings
 from reelrank.operators.ratings import with_training_values
 from reelrank.plans import scoring, training
 from reelrank.plans.common_sql import MOVIE_GENRES
