@@ -12,7 +12,7 @@ from reelrank.models.least_squares import pair_terms, refit, with_partners
 from reelrank.models.settings import AlsSettings
 from reelrank.operators.catalog import movie_genres
 from reelrank.operators.factor_model import FactorModel
-from reelrank.sources.folders import materialize
+from reelrank.sources.folders import Successive, materialize
 
 # Conjugate gradients stop once every residual has shrunk by this factor.
 TOLERANCE = 1e-10
@@ -46,6 +46,7 @@ def features_from_genres(
 
     They come from a ridge regression of the known features on a constant and one indicator per
     genre. The constant is penalized like any other *term*, and is named by the empty string.
+    Movies with the same *mix* of terms are summed up first.
     """
     terms = movie_genres(movies).selectExpr("movie_id", "sort_array(genres || array('')) AS terms")
     totals = ", ".join(f"sum(features[{i}])" for i in range(rank))
@@ -88,9 +89,13 @@ def _ridge_directly(mixes: DataFrame, reg_lambda: float) -> DataFrame | None:
 
 
 def _ridge_by_conjugate_gradients(mixes: DataFrame, rank: int, reg_lambda: float) -> DataFrame:
-    """Solve the same equations by joins, with one row per term and ``position`` of the features."""
+    """Solve the same equations by joins, with one row per term and ``position`` of the features.
+
+    Each iteration multiplies the search direction by the equations' matrix without forming that:
+    it sums the direction over each mix's terms, and those sums over each term's mixes.
+    """
     inputs = mixes.selectExpr("xxhash64(terms) AS mix", "movies", "total", "explode(terms) AS term")
-    key = ["term", "position"]
+    key, versions = ["term", "position"], Successive("ridge")
 
     def per_position(rows: DataFrame, value: str) -> np.ndarray:
         sums = dict(aggregate(rows, ["position"], total=f"sum({value})").collect())
@@ -105,14 +110,14 @@ def _ridge_by_conjugate_gradients(mixes: DataFrame, rank: int, reg_lambda: float
     size = first_size = per_position(state, "residual * residual")
     while (size > TOLERANCE**2 * first_size).any():
         outputs = aggregate(inputs.join(state, "term"), ["mix", "position"], out="sum(direction)")
-        back = aggregate(inputs.join(outputs, "mix"), key, back="sum(movies * out)")
-        state = state.join(back, key).selectExpr("*", f"back + {reg_lambda!r}D * direction AS bent")
-        state = materialize(state, "ridge")
-        step = ratio(size, per_position(state, "direction * bent"))
+        sums = aggregate(inputs.join(outputs, "mix"), key, unpenalized="sum(movies * out)")
+        product = f"unpenalized + {reg_lambda!r}D * direction AS product"
+        state = versions.advance(state.join(sums, key).selectExpr("*", product))
+        step = ratio(size, per_position(state, "direction * product"))
         state = state.selectExpr(
             *key,
             f"weight + {step} * direction AS weight",
-            f"residual - {step} * bent AS residual",
+            f"residual - {step} * product AS residual",
             "direction",
         )
         last_size, size = size, per_position(state, "residual * residual")

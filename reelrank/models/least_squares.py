@@ -10,6 +10,8 @@ movie is summed piecewise by many tasks. An *equation* is one row of such sums:
 triangle, the right-hand side, and the penalty.
 """
 
+from contextlib import suppress
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -108,6 +110,8 @@ def solve(
     # Without a penalty the right-hand side is zero, and so is the solution under any ridge.
     ridges = settings.reg_lambda * np.maximum(penalties, 1)
     matrices = matrices + ridges[:, None, None] * np.eye(settings.rank)
-    if settings.reg_lambda == 0:
-        return (np.linalg.pinv(matrices, 1e-12, hermitian=True) @ targets[..., None])[..., 0]
-    return np.linalg.solve(matrices, targets[..., None])[..., 0]
+    if settings.reg_lambda > 0:
+        # Beside enormous vectors even a ridge can be lost in the arithmetic.
+        with suppress(np.linalg.LinAlgError):
+            return np.linalg.solve(matrices, targets[..., None])[..., 0]
+    return (np.linalg.pinv(matrices, 1e-12, hermitian=True) @ targets[..., None])[..., 0]

@@ -12,6 +12,7 @@ from reelrank.functions.expressions import (
     trim_controls,
 )
 from reelrank.functions.frames import aggregate, union_all
+from reelrank.functions.skew import join_skewed
 
 
 class OnBadLine(StrEnum):
@@ -126,3 +127,25 @@ def coverage_gaps(events: DataFrame, movies: DataFrame, movie_factors: DataFrame
         "coalesce(events, 0) AS events",
         "coalesce(users, 0) AS users",
     ).where("gap IS NOT NULL")
+
+
+def namesakes(movies: DataFrame, events: DataFrame) -> DataFrame:
+    """The movies whose title another has too, but for white space, with their ``events``.
+
+    ``copies`` counts the movies of that title, and ``main_movie_id`` is the one with the most
+    events, ties to the lower id.
+    """
+    counts = aggregate(events, ["movie_id"], events="count(*)")
+    entries = movies.join(counts, "movie_id", "left").selectExpr(
+        "movie_id",
+        "title",
+        "coalesce(events, 0) AS events",
+        r"trim(regexp_replace(title, r'[ \t\r\n]+', ' ')) AS shown_as",
+    )
+    titles = aggregate(
+        entries,
+        ["shown_as"],
+        copies="count(*)",
+        main_movie_id="min(struct(-events, movie_id)).movie_id",
+    )
+    return join_skewed(entries, titles.where("copies > 1"), ["shown_as"]).drop("shown_as")

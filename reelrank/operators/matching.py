@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import flatten, locate, to_matrix
 from reelrank.functions.expressions import bucket
-from reelrank.functions.frames import aggregate, collect_if_small, top_per_group
+from reelrank.functions.frames import aggregate, collect_if_small, top_per_group, union_all
 from reelrank.functions.search import Barred, ExactSearch, Matches
 from reelrank.functions.skew import join_skewed
 from reelrank.limits import BROADCAST_VECTORS, TILE_SIDE
@@ -70,9 +70,11 @@ def top_matches(
     if few is not None:
         matches = _match_by_broadcast(queries, few, excluded, matcher)
     else:
-        winners = _match_by_tiles(queries, targets, excluded, matcher).drop("rank")
-        compared = "score" if decimals is None else f"rint(score * 1e{decimals}D)"
-        matches = top_per_group(winners, ["query_id", "shelf"], f"{compared} DESC, target_id", k)
+        matches, tiles_per_query = _match_by_tiles(queries, targets, excluded, matcher)
+        if tiles_per_query > 1:
+            compared = "score" if decimals is None else f"rint(score * 1e{decimals}D)"
+            best_first = f"{compared} DESC, target_id"
+            matches = top_per_group(matches.drop("rank"), ["query_id", "shelf"], best_first, k)
     matches = matches.select("query_id", "shelf", "rank", "target_id", "score")
     return matches if has_shelves else matches.drop("shelf")
 
@@ -155,16 +157,19 @@ def _match_by_broadcast(
 
 def _match_by_tiles(
     queries: DataFrame, targets: DataFrame, excluded: DataFrame | None, matcher: _Matcher
-) -> DataFrame:
+) -> tuple[DataFrame, int]:
+    """The winners of every tile, and the number of tiles that each query takes part in."""
     side = TILE_SIDE.of(queries.sparkSession)
     target_ids = targets.select("target_id")
     tile = ["query_block", "target_block"]
     if "shelf" in queries.columns:
         # Each shelf is tiled by itself, so that a crowded one does not multiply the others.
         tile.append("shelf")
-        most_targets = targets.groupBy("shelf").count().agg(F.max("count")).first()[0]
-        crowds = aggregate(queries, ["shelf"], query_blocks=f"ceil(count(*) / {side})")
-        crowds = materialize(crowds, "crowds")
+        sizes = {"query_blocks": f"ceil(count(query_id) / {side})", "targets": "count(target_id)"}
+        both = union_all(queries.select("shelf", "query_id"), targets.select("shelf", "target_id"))
+        crowds = materialize(aggregate(both, ["shelf"], **sizes), "shelves")
+        most_targets = crowds.selectExpr("max(targets)").first()[0]
+        crowds = crowds.where("query_blocks > 0").drop("targets")
         queries, targets = (join_skewed(rows, crowds, ["shelf"]) for rows in (queries, targets))
     else:
         most_targets = targets.count()
@@ -191,4 +196,5 @@ def _match_by_tiles(
         batches = list(matcher.match([tile_queries], _to_shelves(tile_targets)))
         return pa.Table.from_batches(batches) if batches else pa.table({})
 
-    return requests.groupBy(tile).cogroup(targets.groupBy(tile)).applyInArrow(match, MATCH_SCHEMA)
+    tiles = requests.groupBy(tile).cogroup(targets.groupBy(tile))
+    return tiles.applyInArrow(match, MATCH_SCHEMA), target_blocks

@@ -10,6 +10,14 @@ REASONS = ("missing_field", "bad_id", "bad_rating")
 # Nearly all lines open with three short unsigned numbers, and such a line is always valid.
 PLAINLY_VALID = r"line RLIKE r'\A[0-9]{1,9}::[0-9]{1,9}::[0-9]{1,9}(::|\z)'"
 
+# A record that is off in form only: it is padded, opens with a byte order mark, uses another
+# separator throughout, or writes a whole rating with a decimal point.
+LOOSE_RECORD = (
+    r"\A[\s\x{FEFF}]*([+-]?[0-9]+) *(::|[,;\t]) *([+-]?[0-9]+)"
+    r" *\2 *([+-]?[0-9]+)(?:\.0+)?(?: *\2 *([0-9]+))?\s*\z"
+)
+PROPER_RECORD = "$1::$3::$4::$5"
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``user_id``, ``movie_id``, ``rating`` and ``rated_at``, or else a ``reason``.
@@ -54,6 +62,19 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(suspects).where("reason IS NOT NULL").select(*lines.columns, "reason")
 
 
+def recovered_events(rejected: DataFrame) -> DataFrame:
+    """The events in rejected lines whose meaning is beyond doubt, and why they were rejected.
+
+    Nothing is guessed: a half-star rating or a missing field stays rejected.
+    """
+    repaired = rejected.selectExpr(
+        "* EXCEPT (line, reason)",
+        "reason AS rejected_as",
+        f"regexp_replace(line, r'{LOOSE_RECORD}', '{PROPER_RECORD}') AS line",
+    )
+    return valid_events(repaired)
+
+
 def with_delivery_day(rows: DataFrame) -> DataFrame:
     """A delivery is everything received on one UTC ``day``."""
     return rows.selectExpr("*", f"{utc_day('received_at')} AS day")

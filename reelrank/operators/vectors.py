@@ -13,9 +13,9 @@ def directions(factors: DataFrame, id_column: str) -> DataFrame:
     Features that are all zero have no direction and are left out.
     """
     norm = "sqrt(aggregate(features, 0D, (total, x) -> total + CAST(x AS DOUBLE) * x))"
+    norms = f"array_repeat({norm}, size(features))"
     return factors.where("array_min(features) != 0 OR array_max(features) != 0").selectExpr(
-        id_column,
-        f"zip_with(features, array_repeat({norm}, size(features)), (x, n) -> x / n) AS vector",
+        id_column, f"zip_with(features, {norms}, (x, norm) -> try_divide(x, norm)) AS vector"
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.operators.catalog import (
     OnBadLine,
     coverage_gaps,
+    namesakes,
     parse_feeds,
     title_changes,
     upload_verdicts,
@@ -72,3 +73,8 @@ def stream_upsert_catalog(
 def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the movies that are uncatalogued, unrated or unmodelled, and so not recommendable."""
     return coverage_gaps(*read_inputs(spark, data_dir, "rating_events", "movies", "movie_factors"))
+
+
+def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the movies that share a title, which splits their ratings and confuses reports."""
+    return namesakes(*read_inputs(spark, data_dir, "movies", "rating_events"))

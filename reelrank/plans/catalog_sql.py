@@ -76,3 +76,15 @@ SELECT movie_id,
        title, coalesce(n, 0) AS events, coalesce(raters, 0) AS users
 FROM movies FULL JOIN rated USING (movie_id)
 WHERE title IS NULL OR n IS NULL OR movie_id NOT IN (SELECT movie_id FROM movie_factors)"""
+
+NAMESAKES = r"""
+WITH entries AS (
+    SELECT movie_id, title,
+           (SELECT count(*) FROM rating_events e WHERE e.movie_id = m.movie_id) AS events
+    FROM movies m
+)
+SELECT *, count(*) OVER same_words AS copies,
+       first(movie_id ORDER BY events DESC, movie_id) OVER same_words AS main_movie_id
+FROM entries
+WINDOW same_words AS (PARTITION BY regexp_extract_all(title, '[^ \t\r\n]+'))
+QUALIFY copies > 1"""

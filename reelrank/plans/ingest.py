@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators.rating_lines import parse_lines
+from reelrank.operators.rating_lines import parse_lines, recovered_events, rejected_lines
 from reelrank.sources.inputs import input_label, read_input, read_inputs, stream_input
 from reelrank.streaming.runner import catch_up
 from reelrank.workflows.ratings import ingest_lines, publish_clean_deliveries
@@ -14,6 +14,12 @@ def parse_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_lines(read_input(spark, data_dir, "rating_lines")).drop("received_at", "line")
 
 
+def recover_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back the ratings in lines that were rejected only for their formatting."""
+    events = recovered_events(rejected_lines(read_input(spark, data_dir, "rating_lines")))
+    return events.select("line_id", "user_id", "movie_id", "rating", "rated_at", "rejected_as")
+
+
 def validate_rating_lines(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

@@ -1,12 +1,31 @@
 """The results of the ingest jobs, stated in DuckDB SQL."""
 
-from reelrank.plans.common_sql import PARSED_LINES, utc
+from reelrank.plans.common_sql import PARSED_LINES, integer, utc
 
 FIELDS_OR_REASONS = f"""
 WITH {PARSED_LINES}
 SELECT line_id, user_id, movie_id, rating, rated_at, reason
 FROM judged_lines LEFT JOIN valid_lines USING (line_id)"""
 
+RECOVERED_EVENTS = rf"""
+WITH {PARSED_LINES},
+readings AS (
+    SELECT line_id, reason,
+           list_transform(
+               string_split(regexp_replace(line, '^[\s\x{{FEFF}}]+|\s+$', '', 'g'), separator),
+               lambda field: trim(field, ' ')) AS f
+    FROM rating_lines JOIN judged_lines USING (line_id),
+         unnest(['::', ',', ';', chr(9)]) separators(separator)
+    WHERE reason IS NOT NULL
+)
+SELECT line_id, ({integer("f[1]")})::BIGINT AS user_id, ({integer("f[2]")})::BIGINT AS movie_id,
+       {integer("regexp_replace(f[3], '[.]0+$', '')")} AS rating,
+       CASE WHEN length(f[4]) <= 10 THEN make_timestamp(f[4]::BIGINT * 1000000) END AS rated_at,
+       reason AS rejected_as
+FROM readings
+WHERE (len(f) = 3 OR len(f) = 4 AND regexp_full_match(f[4], '[0-9]+'))
+  AND user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL"""
+
 DELIVERY_VERDICTS = f"""
 WITH {PARSED_LINES}
 SELECT {utc("received_at")}::DATE AS day, count(*) AS lines,

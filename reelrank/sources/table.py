@@ -21,6 +21,9 @@ from reelrank.sources.folders import Location
 # Makes one table of the rows of several commits, which it gets oldest first.
 Merge = Callable[..., DataFrame]
 
+# Opens the labels of the commits that only fold earlier ones together.
+FOLD = "_fold-"
+
 
 class Commit(NamedTuple):
     """Write ``number`` of a table, which takes the place of the writes from ``first`` on."""
@@ -45,7 +48,8 @@ class Table:
     """A table of a declared ``schema`` at ``path``.
 
     Each write names its unit of work in a ``label``, such as a stream's batch. Writing under a
-    label that is already committed does nothing, which makes any job safe to repeat.
+    label that is already committed does nothing, which makes any job safe to repeat. Rows are
+    fitted to the schema by column name; columns that they lack are null.
 
     Attributes:
         merge: How readers apply appended rows, so that an append costs only as much as its own
@@ -98,7 +102,7 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """Folders that neither a new reader nor a restart will use, for a retention job."""
         commits = self.commits()
-        work = [commit for commit in commits if not commit.label.startswith("fold-")]
+        work = [commit for commit in commits if not commit.label.startswith(FOLD)]
         settled = commits[: work[-1].number - 1] if work else []
         written = (n for n in Location(self.spark, self.path).names() if n[0].isdigit())
         old = (c for c in map(Commit.named, written) if c.number <= len(settled))
@@ -117,16 +121,18 @@ class Table:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.sort_by)
         rows.write.parquet(self._folder(commit))
+        if self.commits() != commits:
+            raise RuntimeError(f"Another job wrote to {self.path} meanwhile; repeat this write.")
         Location(self.spark, f"{self.path}/_commits/{commit.name}").create_empty_file()
         return commit
 
     def _fold_recent_commits(self) -> None:
         """A commit is rewritten only along with at least as much newer work, hence rarely."""
-        oldest, *newer = _in_force(self.commits())[-self.fold_after :]
-        if len(newer) + 1 == self.fold_after:
-            if oldest.number - oldest.first < newer[-1].number - oldest.number:
-                rows = self._merged([oldest, *newer])
-                self._write(rows, f"fold-{newer[-1].number}", oldest.first)
+        recent = _in_force(self.commits())[-self.fold_after :]
+        oldest, newest = recent[0], recent[-1]
+        is_outweighed = oldest.number - oldest.first < newest.number - oldest.number
+        if len(recent) == self.fold_after and is_outweighed:
+            self._write(self._merged(recent), f"{FOLD}{newest.number}", oldest.first)
 
     def _merged(self, commits: list[Commit]) -> DataFrame:
         if self.merge is None or len(commits) < 2:

@@ -52,7 +52,7 @@ def answer_lookups(store: Store, requests: DataFrame, label: str) -> None:
 def answers_given(store: Store) -> DataFrame:
     """Every answered request with its response, and the ``run_id`` that its list came from."""
     asked, responses = _answer_tables(store)
-    answers = asked.read().join(responses.read(), ["batch", "user_id"], "left")
+    answers = join_skewed(asked.read(), responses.read(), ["batch", "user_id"], "left")
     return answers.where("user_id IS NULL OR status IS NOT NULL").selectExpr(
         "request_id",
         "user_id",

@@ -42,6 +42,7 @@ ODD_LINES = [
     *("2147483648::2::5", "1::2::2147483648", "-2147483648::2::-9", "+007::0003::+05::0000000001"),
     *("1::2::5::junk", "1::2::5::-1", "1::2::5::1700000000000", "1::2::5::9999999999::a::b"),
     *("1::2::5::17\n", "1::2::5 1::3::4", "1::2::5:::17", "0" * 3000 + "4::5::1", "x" * 5000),
+    *("1::2::4.00::17", "1::2::3,5", "1.000::2::3", "1\t2\t3\t17000000000", "1 ; 2 ; 3", "1,2;3"),
 ]
 
 ODD_BODIES = [
@@ -54,7 +55,7 @@ ODD_BODIES = [
 ]
 
 GENRES = [None, "", "|", "Drama", " drama |DRAMA", "Drama|Comedy", "Émigré|Heist|\tTab", "comedy"]
-TITLES = ["Same", "Same", 'Say "hi" \\ bye', "Tab\there", "Line\nbreak", "Тень 影 🎬", ""]
+TITLES = ["Same", "Same", " Same", 'Say "hi" \\ bye', "Tab\there", "Line\nbreak", "Тень 影 🎬", ""]
 
 
 def to_arrow(name: str, rows: list[tuple]) -> pa.Table:

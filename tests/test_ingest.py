@@ -40,6 +40,15 @@ def test_lines_parse_strictly(spark, tmp_path, configure, ansi):
     assert_rows(parsed, [(n, *fields) for n, fields in enumerate(PARSED.values())])
 
 
+def test_only_unambiguous_lines_are_recovered(spark, tmp_path):
+    texts = ["1,2,3", " 1::2:: 4.0\n", "1::2::5", "1::2::3.5", "1::2::3,5", "1.000::2::3", "1,2;3"]
+    data_dir = write_tables(tmp_path, rating_lines=lines(*texts))
+    assert_rows(
+        ingest.recover_rejected_lines(spark, data_dir),
+        [(0, 1, 2, 3, None, "missing_field"), (1, 1, 2, 4, None, "bad_id")],
+    )
+
+
 def test_log_and_quarantine_hold_each_line_once(spark, odd_dir, store):
     for _ in range(2):
         ingest_lines(store, read_input(spark, odd_dir, "rating_lines"), "batch")

@@ -31,6 +31,7 @@ from tests.tables import TIGHT_LIMITS
 
 STATEMENTS = {
     ingest.parse_ratings: ingest_sql.FIELDS_OR_REASONS,
+    ingest.recover_rejected_lines: ingest_sql.RECOVERED_EVENTS,
     ingest.validate_rating_lines: ingest_sql.DELIVERY_VERDICTS,
     ingest.append_rating_log: ingest_sql.EXTENDED_LOG,
     ingest.ingest_rating_stream: ingest_sql.VALID_EVENTS,
@@ -40,6 +41,7 @@ STATEMENTS = {
     catalog.upsert_catalog_lenient: catalog_sql.CATALOG_FROM_GOOD_LINES,
     catalog.stream_upsert_catalog: catalog_sql.CATALOG_FROM_CLEAN_UPLOADS,
     catalog.catalog_gaps: catalog_sql.COVERAGE_GAPS,
+    catalog.duplicate_titles: catalog_sql.NAMESAKES,
     ratings.upsert_ratings: ratings_sql.MERGED_RATINGS,
     ratings.stream_upsert_ratings: ratings_sql.LATEST_RATINGS,
     ratings.reconcile_ratings: ratings_sql.DISAGREEMENTS,

@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from reelrank.sources.table import Table, replacing
 from tests.compare import assert_rows
@@ -80,6 +81,20 @@ def test_updates_and_deletions_survive_folding(keyed, rows):
     assert superseded and not superseded & (in_use | for_restart)
 
 
+def test_a_write_that_another_overtook_is_refused(log, rows, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def write_after_a_rival(writer, path):
+        monkeypatch.undo()
+        log.append(rows("(2, 'rival')"), "rival")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_after_a_rival)
+    with pytest.raises(RuntimeError, match="meanwhile"):
+        log.replace(rows("(1, 'slow')"))
+    assert_rows(log.read(), [(2, "rival")])
+
+
 def test_a_label_cannot_leave_the_table_folder(log, rows):
     with pytest.raises(ValueError, match="label"):
         log.append(rows("(1, 'a')"), "../elsewhere")

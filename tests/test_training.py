@@ -7,7 +7,7 @@ from pyspark.ml.recommendation import ALS
 
 from reelrank import limits
 from reelrank.errors import NoRatingsError
-from reelrank.models import als
+from reelrank.models import als, user_blocks
 from reelrank.models.least_squares import pair_terms, refit
 from reelrank.models.settings import AlsSettings
 from reelrank.operators.ratings import with_training_values
@@ -131,6 +131,20 @@ def test_models_fitted_together_equal_those_fitted_alone(spark, odd_dir, configu
         assert_rows(by_joins.part(own).by_side(), rows_of(model))
 
 
+def test_training_survives_the_loss_of_its_cached_blocks(spark, odd_dir, monkeypatch):
+    refit_movies = user_blocks._next_movies
+
+    def refit_and_lose_cache(*arguments):
+        movies = refit_movies(*arguments)
+        spark.catalog.clearCache()
+        return movies
+
+    monkeypatch.setattr(user_blocks, "_next_movies", refit_and_lose_cache)
+    found = vectors_by_side(training.warm_start_explicit(spark, odd_dir, iterations=2))
+    for side, wanted in zip(found, warm_start_by_hand(odd_dir, 2, implicit=False)):
+        assert_vectors(side, wanted)
+
+
 def test_without_regularization_few_ratings_are_fitted_exactly(spark, tmp_path):
     ratings = [(1, 1, 4), (1, 2, 2), (2, 2, 5)]
     log = read_input(spark, write_tables(tmp_path, rating_events=events(*ratings)), "rating_events")
