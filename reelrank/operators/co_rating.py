@@ -29,7 +29,7 @@ from reelrank.limits import LONGEST_HISTORY, TASK_ROWS, TILE_SIDE
 from reelrank.sources.folders import materialize
 
 # Each further giant may double the stand-ins. Any others are counted like ordinary users.
-MOST_GIANTS = 7
+MOST_GIANTS, GIANT_CANDIDATES = 7, 100
 
 OVERLAPS_SCHEMA = (
     "movie_id LONG, stripe LONG, raters LONG, "
@@ -103,9 +103,15 @@ def most_co_rated(events: DataFrame, k: int) -> DataFrame:
 
 
 def _giants(events: DataFrame) -> list[int]:
-    lengths = aggregate(events, ["user_id"], movies="count(DISTINCT movie_id)")
-    longest = lengths.where(f"movies > {LONGEST_HISTORY.of(events.sparkSession)}")
-    return [row.user_id for row in longest.orderBy("movies", ascending=False).take(MOST_GIANTS)]
+    """Events are far cheaper to count than distinct movies, so they narrow the field first."""
+    longest = LONGEST_HISTORY.of(events.sparkSession)
+
+    def leading(rows: DataFrame, size: str, most: int) -> list[int]:
+        sizes = aggregate(rows, ["user_id"], size=size).where(f"size > {longest}")
+        return [row.user_id for row in sizes.orderBy("size", ascending=False).take(most)]
+
+    busiest = events.where(events.user_id.isin(leading(events, "count(*)", GIANT_CANDIDATES)))
+    return leading(busiest, "count(DISTINCT movie_id)", MOST_GIANTS)
 
 
 def _with_bits(raters: DataFrame, events: DataFrame, giants: list[int], k: int) -> DataFrame:

@@ -56,8 +56,8 @@ class Scan:
         )
 
     def _in_ranges(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        # Range partitioning reads its input twice, and its bounds differ from one plan to the next.
-        ranges = materialize(rows, "unordered").repartitionByRange(*keys, *self.order)
+        # The ranges' bounds differ from one plan to the next, so they are fixed by writing them.
+        ranges = rows.repartitionByRange(*keys, *self.order)
         ranges = materialize(ranges.selectExpr("*", "spark_partition_id() AS range_no"), "ranges")
 
         piece, place = [*keys, "range_no"], f"struct({', '.join(self.order)})"
