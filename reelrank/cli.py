@@ -6,9 +6,11 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import asdict, fields
+from datetime import datetime
 from threading import Event
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from reelrank.errors import InputError
@@ -16,8 +18,10 @@ from reelrank.models.settings import AlsSettings
 from reelrank.operators.catalog import OnBadLine
 from reelrank.plans.index import all_jobs
 from reelrank.session import start_session
+from reelrank.sources.inputs import read_inputs
 from reelrank.sources.table import new_label
 from reelrank.streaming.service import Service
+from reelrank.workflows.adoption import adopt_tables
 from reelrank.workflows.build import build
 from reelrank.workflows.catalog import apply_feed_files
 from reelrank.workflows.lookups import export_documents, look_up
@@ -36,9 +40,19 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("reelrank").setLevel(logging.INFO)
     try:
         return arguments.command(spark or start_session(arguments.master), arguments) or 0
-    except InputError as error:
+    except (InputError, FileNotFoundError) as error:
         print(error, file=sys.stderr)
-        return BAD_INPUT
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        print(error, file=sys.stderr)
+    return BAD_INPUT
+
+
+def _adopt(spark: SparkSession, arguments: Arguments) -> None:
+    """Start a store from the movies, stored ratings and recommendations of a data folder."""
+    names = ("movies", "stored_ratings", "stored_recommendations")
+    adopt_tables(Store(spark, arguments.store), *read_inputs(spark, arguments.data_dir, *names))
 
 
 def _ingest_ratings(spark: SparkSession, arguments: Arguments) -> None:
@@ -109,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("store", help="folder of the application's tables")
         return subparser
 
+    on_store("adopt", _adopt).add_argument("data_dir", help="folder of the input tables")
     ingest = _add_files(on_store("ingest-ratings", _ingest_ratings))
     ingest.add_argument("--strict", action="store_true", help="log nothing if any record is bad")
     upload = _add_files(on_store("upload-catalog", _upload_catalog))
@@ -140,32 +155,43 @@ def _add_files(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
 
 
 def _add_settings(parser: argparse.ArgumentParser, usual: AlsSettings) -> argparse.ArgumentParser:
-    model = parser.add_argument_group("model")
-    model.add_argument("--iterations", type=int, default=usual.iterations)
-    model.add_argument("--lambda", dest="reg_lambda", type=float, default=usual.reg_lambda)
-    model.add_argument("--rank", type=int, default=usual.rank)
-    model.add_argument("--user-blocks", type=int)
-    model.add_argument("--movie-blocks", type=int)
-    model.add_argument("--implicit", action="store_true")
-    model.add_argument("--seed", type=int, default=usual.seed)
+    add = parser.add_argument_group("model").add_argument
+    add("--iterations", type=int, help="times that movies and users are refitted")
+    add("--lambda", dest="reg_lambda", type=float, help="strength of the regularization")
+    add("--rank", type=int, help="length of the vectors")
+    add("--user-blocks", type=int, help="tasks that share the users")
+    add("--movie-blocks", type=int, help="tasks that share the movies")
+    add("--implicit", action="store_true", help="read ratings as confidence in likes and dislikes")
+    add("--seed", type=int, help="picks the random start")
+    parser.set_defaults(**asdict(usual))
     return parser
 
 
 def _add_job(parser: argparse.ArgumentParser, job: Callable) -> None:
-    """Offer those of the job's optional parameters that are settings, paths or plain values."""
+    """Offer each of the job's optional parameters as a flag of its default's type."""
     parser.set_defaults(command=_run, job=job)
     parser.add_argument("data_dir", help="folder of the input tables")
     parser.add_argument("--output", help="new folder for the result, as Parquet")
     for name, parameter in inspect.signature(job).parameters.items():
-        flag, usual = f"--{name.replace('_', '-')}", parameter.default
-        if isinstance(usual, AlsSettings):
-            _add_settings(parser, usual)
-        elif usual is False:
-            parser.add_argument(flag, action="store_true")
-        elif isinstance(usual, int | float):
-            parser.add_argument(flag, type=type(usual), default=usual)
-        elif usual is None:
-            parser.add_argument(flag)
+        if isinstance(parameter.default, AlsSettings):
+            _add_settings(parser, parameter.default)
+        elif parameter.default is not parameter.empty:
+            flag = f"--{name.replace('_', '-')}"
+            parser.add_argument(flag, default=parameter.default, **_reading(parameter.default))
+
+
+def _reading(default: object) -> dict:
+    match default:
+        case None:
+            return {}
+        case False:
+            return {"action": "store_true"}
+        case datetime():
+            return {"type": datetime.fromisoformat, "help": "such as 2025-01-01T00:00Z"}
+        case tuple():
+            return {"nargs": "+", "type": type(default[0]) if default else str}
+        case _:
+            return {"type": type(default)}
 
 
 def _settings(arguments: Arguments) -> AlsSettings:

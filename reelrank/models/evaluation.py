@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from reelrank.errors import InputError
 from reelrank.functions.expressions import LIKED, dot
 from reelrank.functions.frames import PAIR, aggregate, union_all
 from reelrank.models import als
@@ -18,7 +19,7 @@ from reelrank.sources.folders import materialize
 def arrived_before(cutoff: datetime) -> str:
     """The condition that an event was received before an instant, which must name its zone."""
     if cutoff.tzinfo is None:
-        raise ValueError("The cutoff needs a time zone.")
+        raise InputError("The cutoff needs a time zone.")
     return f"(received_at < TIMESTAMP '{cutoff.astimezone(UTC).isoformat()}')"
 
 

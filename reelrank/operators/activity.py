@@ -78,13 +78,12 @@ def weekly_charts(likes: DataFrame, movies: DataFrame, k: int) -> DataFrame:
     and lets the likes be counted before they are copied into their windows.
     """
     previous = "lag(day) OVER (PARTITION BY user_id, movie_id ORDER BY day)"
-    reaches = in_catalog(likes, movies).selectExpr(
+    reaches = likes.selectExpr(
         "movie_id", "day", f"least(datediff(day, {previous}), {CHART_DAYS}) AS windows"
     )
     counts = aggregate(reaches.where("windows > 0"), reaches.columns, likes="count(*)")
-    placed = counts.selectExpr("*", "explode(sequence(0, windows - 1)) AS days_back").selectExpr(
-        "date_sub(day, days_back) AS window_start", "movie_id", "likes"
-    )
+    copies = in_catalog(counts, movies).selectExpr("*", "explode(sequence(0, windows - 1)) AS back")
+    placed = copies.selectExpr("date_sub(day, back) AS window_start", "movie_id", "likes")
     totals = aggregate(placed, ["window_start", "movie_id"], likes="sum(likes)")
     charts = top_per_group(totals, ["window_start"], "likes DESC, movie_id", k)
     return with_titles(charts, movies).select("window_start", "rank", "movie_id", "title", "likes")

@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import flatten, locate, to_matrix
 from reelrank.functions.expressions import bucket
-from reelrank.functions.frames import aggregate, collect_if_small, top_per_group, union_all
+from reelrank.functions.frames import (
+    aggregate,
+    collect_if_small,
+    run_together,
+    top_per_group,
+    union_all,
+)
 from reelrank.functions.search import Barred, ExactSearch, Matches
 from reelrank.functions.skew import join_skewed
 from reelrank.limits import BROADCAST_VECTORS, TILE_SIDE
@@ -32,6 +38,9 @@ Search = Callable[[np.ndarray, Barred], Matches]
 # Each shelf's target ids in ascending order, with their vectors.
 Shelves = dict[str, tuple[np.ndarray, np.ndarray]]
 
+# While there are fewer tiles than cores, they are narrowed down to this many targets.
+NARROWEST_TILE = 5_000
+
 MATCH_SCHEMA = "query_id BIGINT, shelf STRING, rank INT, target_id BIGINT, score DOUBLE"
 
 
@@ -44,6 +53,7 @@ def top_matches(
     exclude_self: bool = False,
     decimals: int | None = None,
     search: Callable[[np.ndarray], Search] | None = None,
+    many_targets: bool = False,
 ) -> DataFrame:
     """Rank the ``k`` best targets of each query by descending score, ties to the lower id.
 
@@ -56,6 +66,7 @@ def top_matches(
         exclude_self: Whether a query never matches the target of the same id.
         decimals: Compare scores after rounding to this many places.
         search: Makes the search over a matrix of targets; an exact one by default.
+        many_targets: The targets grow with the data, so a broadcast is not even tried.
 
     Returns:
         ``query_id``, ``shelf`` if the targets have one, ``rank``, ``target_id`` and ``score``.
@@ -66,7 +77,8 @@ def top_matches(
     targets = targets.selectExpr("target_id", "vector", "shelf" if has_shelves else "'' AS shelf")
     matcher = _Matcher(search or (lambda matrix: ExactSearch(matrix, k, decimals)), exclude_self)
 
-    few = collect_if_small(targets, BROADCAST_VECTORS.of(queries.sparkSession))
+    bound = BROADCAST_VECTORS.of(queries.sparkSession)
+    few = None if many_targets else collect_if_small(targets, bound)
     if few is not None:
         matches = _match_by_broadcast(queries, few, excluded, matcher)
     else:
@@ -159,33 +171,20 @@ def _match_by_tiles(
     queries: DataFrame, targets: DataFrame, excluded: DataFrame | None, matcher: _Matcher
 ) -> tuple[DataFrame, int]:
     """The winners of every tile, and the number of tiles that each query takes part in."""
-    side = TILE_SIDE.of(queries.sparkSession)
-    target_ids = targets.select("target_id")
-    tile = ["query_block", "target_block"]
-    if "shelf" in queries.columns:
-        # Each shelf is tiled by itself, so that a crowded one does not multiply the others.
-        tile.append("shelf")
-        sizes = {"query_blocks": f"ceil(count(query_id) / {side})", "targets": "count(target_id)"}
-        both = union_all(queries.select("shelf", "query_id"), targets.select("shelf", "target_id"))
-        crowds = materialize(aggregate(both, ["shelf"], **sizes), "shelves")
-        most_targets = crowds.selectExpr("max(targets)").first()[0]
-        crowds = crowds.where("query_blocks > 0").drop("targets")
-        queries, targets = (join_skewed(rows, crowds, ["shelf"]) for rows in (queries, targets))
-    else:
-        most_targets = targets.count()
-        blocks = f"{max(1, ceil(queries.count() / side))} AS query_blocks"
-        queries, targets = queries.selectExpr("*", blocks), targets.selectExpr("*", blocks)
+    target_ids, shelf = targets.select("target_id"), {"shelf"} & set(queries.columns)
+    queries, targets, target_blocks = (_blocks_per_shelf if shelf else _blocks)(queries, targets)
 
-    target_blocks = ceil(most_targets / side)
     own_block = f"{bucket(target_blocks, 'target_id')} AS target_block"
     queries = queries.selectExpr(
-        "*",
+        "* EXCEPT (query_blocks)",
         f"{bucket('query_blocks', 'query_id')} AS query_block",
         f"explode(sequence(0, {target_blocks - 1})) AS target_block",
     )
     # Both sides may stem from one table, and a cogroup needs them to have columns of their own.
     targets = targets.toDF(*targets.columns).selectExpr(
-        "*", "explode(sequence(0, CAST(query_blocks - 1 AS INT))) AS query_block", own_block
+        "* EXCEPT (query_blocks)",
+        "explode(sequence(0, CAST(query_blocks - 1 AS INT))) AS query_block",
+        own_block,
     )
     if excluded is not None:
         excluded = join_skewed(excluded, target_ids, ["target_id"], "semi")
@@ -196,5 +195,29 @@ def _match_by_tiles(
         batches = list(matcher.match([tile_queries], _to_shelves(tile_targets)))
         return pa.Table.from_batches(batches) if batches else pa.table({})
 
+    tile = ["query_block", "target_block", *shelf]
     tiles = requests.groupBy(tile).cogroup(targets.groupBy(tile))
     return tiles.applyInArrow(match, MATCH_SCHEMA), target_blocks
+
+
+def _blocks(queries: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Both sides with the number of ``query_blocks``, and the number of target blocks."""
+    spark = queries.sparkSession
+    side = TILE_SIDE.of(spark)
+    query_count, target_count = run_together(spark, queries.count, targets.count)
+    query_blocks = max(1, ceil(query_count / side))
+    per_core = query_blocks * target_count / spark.sparkContext.defaultParallelism
+    target_blocks = max(1, ceil(target_count / min(side, max(NARROWEST_TILE, per_core))))
+    blocks = f"{query_blocks} AS query_blocks"
+    return queries.selectExpr("*", blocks), targets.selectExpr("*", blocks), target_blocks
+
+
+def _blocks_per_shelf(queries: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """As ``_blocks``, but a shelf that is crowded with queries does not multiply the others."""
+    side = TILE_SIDE.of(queries.sparkSession)
+    both = union_all(queries.select("shelf", "query_id"), targets.select("shelf", "target_id"))
+    sizes = {f"{role}_blocks": f"ceil(count({role}_id) / {side})" for role in ("query", "target")}
+    shelves = materialize(aggregate(both, ["shelf"], **sizes), "shelves")
+    target_blocks = shelves.selectExpr("greatest(max(target_blocks), 1)").first()[0]
+    visited = shelves.where("query_blocks > 0").drop("target_blocks")
+    return *(join_skewed(rows, visited, ["shelf"]) for rows in (queries, targets)), target_blocks

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from reelrank.functions.frames import PAIR, aggregate, by_side, union_all
+from reelrank.functions.skew import join_skewed
 
 # The scale that ratings are meant to be on. It is reported, never enforced.
 LOWEST_RATING, HIGHEST_RATING = 1, 5
@@ -50,7 +51,8 @@ def candidate_pools(events: DataFrame, movies: DataFrame, k: int) -> DataFrame:
     rated = events.selectExpr("movie_id", "true AS is_rated").distinct()
     catalog = movies.join(rated, "movie_id", "left")
     listed, scorable = catalog.selectExpr("count(*)", "count(is_rated)").first()
-    marked = events.join(movies.selectExpr("movie_id", "movie_id AS listed_id"), "movie_id", "left")
+    listed_ids = movies.selectExpr("movie_id", "movie_id AS listed_id")
+    marked = join_skewed(events.select(PAIR), listed_ids, ["movie_id"], "left")
     return aggregate(marked, ["user_id"], own="count(DISTINCT listed_id)").selectExpr(
         "user_id",
         f"{listed} - own AS candidates",

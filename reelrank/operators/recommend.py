@@ -144,6 +144,7 @@ def best_audiences(
         _users_as("target_id", model.users),
         k,
         excluded=rated.selectExpr("movie_id AS query_id", "user_id AS target_id"),
+        many_targets=True,
     )
     return matches.toDF("movie_id", "rank", "user_id", "score")
 

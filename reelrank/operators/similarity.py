@@ -74,6 +74,7 @@ def nearly_nearest_users(user_factors: DataFrame, k: int, cells_per_user: int =
         listable.selectExpr("user_id AS target_id", "vector", f"explode({shelves}) AS shelf"),
         k,
         exclude_self=True,
+        many_targets=True,
     )
     return matches.drop("shelf").toDF("user_id", "rank", "similar_user_id", "similarity")
 

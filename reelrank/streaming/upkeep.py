@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from reelrank.functions.frames import PAIR, union_all
-from reelrank.functions.skew import join_skewed
+from reelrank.functions.skew import Skew, join_skewed
 from reelrank.models.least_squares import pair_terms, refit
 from reelrank.models.settings import AlsSettings
 from reelrank.operators.factor_model import FactorModel
@@ -52,8 +52,8 @@ class ListRefresher:
         terms = pair_terms(events, self.settings)
         schema = terms.schema.toNullable().toDDL()
         history = store.table("rated_pairs", schema, merge=adding_up(*PAIR))
-        # With each user's pairs in one file, all that follows is summed up before its shuffle.
-        new = history.append(terms.repartition("user_id"), label)
+        # With each user's pairs side by side, all that follows is summed up before its shuffle.
+        new = history.append(Skew.of(events, ["user_id"]).gather(terms), label)
         users = new.select("user_id").distinct()
         pairs = union_all(new, join_skewed(history.read(before=label), users, ["user_id"], "semi"))
 

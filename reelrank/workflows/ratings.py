@@ -30,9 +30,11 @@ def load_files(store: Store, paths: Sequence[str], label: str) -> DataFrame:
 
 def ingest_files(store: Store, paths: Sequence[str], label: str, strict: bool = False) -> None:
     """Load ratings files into the raw log, and ingest their records as lines received now."""
+    if strict:
+        _require_valid(read_rating_records(store.spark, paths).toDF("line"))
     records = load_files(store, paths, label)
     lines = records.selectExpr("record AS line", "current_timestamp() AS received_at")
-    ingest_lines(store, lines, label, strict)
+    ingest_lines(store, lines, label)
 
 
 def ingest_lines(store: Store, lines: DataFrame, label: str, strict: bool = False) -> None:
@@ -41,14 +43,12 @@ def ingest_lines(store: Store, lines: DataFrame, label: str, strict: bool = Fals
     Raises:
         MalformedLinesError: With ``strict``, if any line is bad. Nothing is written then.
     """
-    rejected = rejected_lines(lines)
-    if strict and (counts := dict(rejected.groupBy("reason").count().collect())):
-        summary = ", ".join(f"{count} with {reason}" for reason, count in sorted(counts.items()))
-        raise MalformedLinesError(f"Some rating lines do not parse: {summary}.")
+    if strict:
+        _require_valid(lines)
     run_together(
         store.spark,
         lambda: store.rating_log.append(valid_events(lines), label),
-        lambda: store.rejected_ratings.append(rejected, label),
+        lambda: store.rejected_ratings.append(rejected_lines(lines), label),
     )
 
 
@@ -66,3 +66,9 @@ def merge_ratings(store: Store, events: DataFrame) -> None:
     This needs no label, since merging the same events again changes nothing.
     """
     store.ratings.replace(latest_ratings(store.ratings.read(), timed_ratings(events)))
+
+
+def _require_valid(lines: DataFrame) -> None:
+    if counts := sorted(rejected_lines(lines).groupBy("reason").count().collect()):
+        summary = ", ".join(f"{count} with {reason}" for reason, count in counts)
+        raise MalformedLinesError(f"Some rating lines do not parse: {summary}.")

@@ -4,7 +4,7 @@ import pytest
 
 from reelrank.cli import BAD_INPUT, main
 from reelrank.plans.scoring_sql import RANKED_SHORTLISTS
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 
 
 @pytest.fixture
@@ -39,3 +39,16 @@ def test_any_job_runs_by_name_with_its_options(spark, run, odd_dir, tmp_path):
     run("run", "top_k_per_user", odd_dir, "--k", 2, "--output", tmp_path / "result")
     result = spark.read.parquet(str(tmp_path / "result"))
     assert_matches_sql(result, f"FROM ({RANKED_SHORTLISTS}) WHERE rank <= 2", odd_dir)
+
+
+def test_lists_and_instants_are_options_too(spark, run, odd_dir, tmp_path):
+    grid = ("--ranks", 2, 3, "--lambdas", 0.5, "--output", tmp_path / "result")
+    run("run", "tune_explicit", odd_dir, "--cutoff", "2000-01-01T00:00Z", *grid)
+    result = spark.read.parquet(str(tmp_path / "result"))
+    assert_rows(result.select(result.columns[:3]), [(2, 0.5, 0), (3, 0.5, 0)])
+
+
+def test_an_adopted_store_serves_at_once(run, odd_dir, tmp_path):
+    run("adopt", tmp_path, tmp_path / "no such folder", status=BAD_INPUT)
+    run("adopt", tmp_path, odd_dir)
+    assert len(json.loads(run("lookup", tmp_path, 801)[0])["recommended"]) == 2

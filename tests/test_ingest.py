@@ -109,6 +109,10 @@ def test_a_split_file_keeps_its_byte_order_mark_once(tmp_path, store, configure)
 
 def test_ingested_files_reach_the_typed_log(tmp_path, store):
     (tmp_path / "ratings.dat").write_text("1::2::5 3::4::1\nbroken\n")
+    with pytest.raises(MalformedLinesError):
+        ingest_files(store, [str(tmp_path / "ratings.dat")], "load", strict=True)
+    assert not Path(store.root).exists()
+
     ingest_files(store, [str(tmp_path / "ratings.dat")], "load")
     logged = store.rating_log.read().select("user_id", "movie_id", "rating")
     assert_rows(logged, [(1, 2, 5), (3, 4, 1)])
