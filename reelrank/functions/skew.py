@@ -71,7 +71,7 @@ class Skew:
         return self._salted(rows).repartition(*self.keys, "salt").drop("salt")
 
     def _salted(self, rows: DataFrame) -> DataFrame:
-        """A retried task deals the same salts; the partition's number parts even equal rows."""
+        """Salts repeat when a task is retried, yet differ for equal rows of other partitions."""
         salt = bucket(self._pieces, *rows.columns, "spark_partition_id()")
         return rows.selectExpr("*", f"{salt} AS salt")
 

@@ -1,4 +1,4 @@
-"""Size bounds that decide how work is laid out. No bound ever changes a result.
+"""Size bounds that decide how work is laid out. None changes the result of an exact job.
 
 Each can be set per session as ``spark.reelrank.<name>``.
 """

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
+from reelrank.errors import InputError
 from reelrank.functions.frames import PAIR, aggregate
 from reelrank.functions.skew import join_skewed
 from reelrank.models.user_blocks import Block, alternate_in_blocks
@@ -18,6 +19,8 @@ def fit_biases(events: DataFrame, iterations: int = 10, damping: float = 1.0) ->
     Biases start at zero. Each iteration sets the movies' and then the users' to the sum of what
     the rest leaves unexplained, divided by the number of events plus ``damping``.
     """
+    if iterations < 1:
+        raise InputError(f"iterations must be at least 1, not {iterations}.")
     mean = events.selectExpr("coalesce(avg(rating), 0)").first()[0]
     totals = {"events": "count(*)", "excess": f"sum(rating) - count(*) * {mean!r}D"}
     pairs = aggregate(events, PAIR, **totals)
@@ -25,7 +28,8 @@ def fit_biases(events: DataFrame, iterations: int = 10, damping: float = 1.0) ->
     movies = aggregate(events, ["movie_id"], **totals).selectExpr("*", _features(damping))
     fitted = alternate_in_blocks(pairs, movies, _Biases(damping), iterations - 1)
     fitted = fitted or _alternate_by_joins(pairs, movies, damping, iterations - 1)
-    return FactorModel(*fitted, rank=2).by_side().selectExpr(
+    sides = FactorModel(*fitted, rank=2).by_side()
+    return sides.selectExpr(
         "side",
         "id",
         "CAST(features[1] AS BIGINT) AS events",

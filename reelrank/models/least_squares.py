@@ -10,6 +10,7 @@ movie is summed piecewise by many tasks. An *equation* is one row of such sums:
 triangle, the right-hand side, and the penalty.
 """
 
+from collections.abc import Sequence
 from contextlib import suppress
 
 import numpy as np
@@ -38,6 +39,9 @@ TERMS = {
     "implicit": ("confidence", "preference", "likes"),
 }
 
+# With more aggregates than this, Spark no longer runs an aggregation as generated code.
+MOST_SUMS_AT_ONCE = 95
+
 
 def pair_terms(events: DataFrame, *grid: AlsSettings) -> DataFrame:
     """One row per pair, with the totals that the settings' modes need."""
@@ -61,30 +65,51 @@ def refit(paired: DataFrame, own_id: str, partners: DataFrame, settings: AlsSett
     ``partners`` is the whole other side. ``penalty`` in the result is the number of ratings that a
     vector was charged for; in explicit mode, all that it was fitted to.
     """
-    rank, (weight, target, penalty) = settings.rank, TERMS[settings.mode]
-    elements = [f"CAST(features[{i}] AS DOUBLE) AS y{i}" for i in range(rank)]
-    products = [f"y{i} * y{j}" for i, j in zip(*np.triu_indices(rank))]
-    sums = [
-        *(f"sum({weight} * {product})" for product in products),
-        *(f"sum({target} * y{i})" for i in range(rank)),
-        f"sum({penalty})",
-    ]
-    unrated = np.zeros(len(sums))
+    rank = settings.rank
+    summed = _sum_at_once if equation_width(rank) <= MOST_SUMS_AT_ONCE else _sum_row_by_row
+    unrated = np.zeros(equation_width(rank))
     if settings.implicit:
-        totals = (f"coalesce(sum({product}), 0)" for product in products)
-        unrated[: len(products)] = partners.selectExpr(*elements).selectExpr(*totals).first()
+        everyone = summed(partners.selectExpr("0 AS id", "features"), "id", ("1", "0", "0"), rank)
+        unrated += sum(np.array(row["equation"]) for row in everyone.collect())
 
     @F.arrow_udf("array<double>")
     def solution(equations: pa.Array) -> pa.Array:
         return to_vectors(solve(*unpack(to_matrix(equations) + unrated, rank), settings))
 
-    equations = aggregate(
-        paired.selectExpr("*", *elements),
-        [own_id],
-        equation=f"array({', '.join(sums)})",
-        penalty=f"CAST({sums[-1]} AS BIGINT)",
+    return summed(paired, own_id, TERMS[settings.mode], rank).select(
+        own_id,
+        F.expr("CAST(penalty AS BIGINT) AS penalty"),
+        solution("equation").alias("features"),
+    )
+
+
+def _sum_at_once(paired: DataFrame, own_id: str, terms: Sequence[str], rank: int) -> DataFrame:
+    weight, target, penalty = terms
+    elements = (f"CAST(features[{i}] AS DOUBLE) AS y{i}" for i in range(rank))
+    sums = [
+        *(f"sum({weight} * y{i} * y{j})" for i, j in zip(*np.triu_indices(rank))),
+        *(f"sum({target} * y{i})" for i in range(rank)),
+        f"sum({penalty})",
+    ]
+    unpacked = paired.selectExpr("*", *elements)
+    return aggregate(unpacked, [own_id], equation=f"array({', '.join(sums)})", penalty=sums[-1])
+
+
+def _sum_row_by_row(paired: DataFrame, own_id: str, terms: Sequence[str], rank: int) -> DataFrame:
+    """Make each row of the matrix a group of its own, so that the sums grow only with the rank."""
+    weight, target, penalty = terms
+    sums = ", ".join(f"sum({weight} * y * features[{j}])" for j in range(rank))
+    rows = aggregate(
+        paired.selectExpr("*", "posexplode(CAST(features AS ARRAY<DOUBLE>)) AS (i, y)"),
+        [own_id, "i"],
+        upper=f"slice(array({sums}), i + 1, {rank})",
+        target=f"sum({target} * y)",
+        penalty=f"sum({penalty})",
+    )
+    in_order = "sort_array(collect_list(struct(i, upper, target)))"
+    return aggregate(rows, [own_id], rows=in_order, penalty="max(penalty)").selectExpr(
+        own_id, "flatten(rows.upper) || rows.target || array(penalty) AS equation", "penalty"
     )
-    return equations.select(own_id, "penalty", solution("equation").alias("features"))
 
 
 def equation_width(rank: int) -> int:

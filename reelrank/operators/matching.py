@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.errors import InputError
 from reelrank.functions.arrays import flatten, locate, to_matrix
 from reelrank.functions.expressions import bucket
 from reelrank.functions.frames import (
@@ -72,7 +73,7 @@ def top_matches(
         ``query_id``, ``shelf`` if the targets have one, ``rank``, ``target_id`` and ``score``.
     """
     if k < 1:
-        raise ValueError(f"A list needs at least one place, not {k}.")
+        raise InputError(f"A list needs at least one place, not {k}.")
     has_shelves = "shelf" in targets.columns
     targets = targets.selectExpr("target_id", "vector", "shelf" if has_shelves else "'' AS shelf")
     matcher = _Matcher(search or (lambda matrix: ExactSearch(matrix, k, decimals)), exclude_self)

@@ -35,7 +35,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         f"{strict_int('get(fields, 2)')} AS rating",
         r"IF(get(fields, 3) RLIKE r'\A[0-9]{1,10}\z', get(fields, 3), NULL) AS seconds",
     )
-    judged = typed.selectExpr(
+    checked = typed.selectExpr(
         "*",
         """CASE WHEN is_short THEN 'missing_field'
                 WHEN user_id IS NULL OR movie_id IS NULL THEN 'bad_id'
@@ -48,7 +48,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         rated_at="IF(reason IS NULL, timestamp_seconds(CAST(seconds AS BIGINT)), NULL)",
         reason="reason",
     )
-    return judged.selectExpr(*kept, parsed)
+    return checked.selectExpr(*kept, parsed)
 
 
 def valid_events(lines: DataFrame) -> DataFrame:

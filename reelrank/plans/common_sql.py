@@ -31,7 +31,7 @@ line_fields AS (
            {integer("f[1]")} AS u, {integer("f[2]")} AS m, {integer("f[3]")} AS r
     FROM (SELECT *, string_split(line, '::') AS f FROM rating_lines)
 ),
-judged_lines AS (
+checked_lines AS (
     SELECT *, CASE WHEN coalesce(field_count, 0) < 3 THEN 'missing_field'
                    WHEN u IS NULL OR m IS NULL THEN 'bad_id'
                    WHEN r IS NULL THEN 'bad_rating' END AS reason
@@ -42,7 +42,7 @@ valid_lines AS (
            CASE WHEN regexp_full_match(seconds, '[0-9]{{1,10}}')
                 THEN make_timestamp(seconds::BIGINT * 1000000) END AS rated_at,
            {utc("received_at")} AS received_at
-    FROM judged_lines WHERE reason IS NULL
+    FROM checked_lines WHERE reason IS NULL
 )"""
 
 MOVIE_GENRES = """

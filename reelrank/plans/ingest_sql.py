@@ -5,7 +5,7 @@ from reelrank.plans.common_sql import PARSED_LINES, integer, utc
 FIELDS_OR_REASONS = f"""
 WITH {PARSED_LINES}
 SELECT line_id, user_id, movie_id, rating, rated_at, reason
-FROM judged_lines LEFT JOIN valid_lines USING (line_id)"""
+FROM checked_lines LEFT JOIN valid_lines USING (line_id)"""
 
 RECOVERED_EVENTS = rf"""
 WITH {PARSED_LINES},
@@ -14,7 +14,7 @@ readings AS (
            list_transform(
                string_split(regexp_replace(line, '^[\s\x{{FEFF}}]+|\s+$', '', 'g'), separator),
                lambda field: trim(field, ' ')) AS f
-    FROM rating_lines JOIN judged_lines USING (line_id),
+    FROM rating_lines JOIN checked_lines USING (line_id),
          unnest(['::', ',', ';', chr(9)]) separators(separator)
     WHERE reason IS NOT NULL
 )
@@ -34,7 +34,7 @@ SELECT {utc("received_at")}::DATE AS day, count(*) AS lines,
        count(*) FILTER (reason = 'bad_rating') AS bad_rating,
        min(line_id) FILTER (reason IS NOT NULL) AS first_bad_line_id,
        count(reason) = 0 AS accepted
-FROM judged_lines GROUP BY day"""
+FROM checked_lines GROUP BY day"""
 
 EXTENDED_LOG = f"""
 WITH {PARSED_LINES}

@@ -34,12 +34,12 @@ def prune_recommendations(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Keep only the rows that are still worth showing, and return the verdict on every row."""
-    judged = with_verdicts(
+    checked = with_verdicts(
         *read_inputs(spark, data_dir, "stored_recommendations", "rating_events", "movies")
     )
     store = Store(spark, store_dir)
     audit = store.table("pruning_verdicts", f"{INPUTS['stored_recommendations']}, verdict STRING")
-    verdicts = audit.replace(judged)
+    verdicts = audit.replace(checked)
     store.recommendations.replace(verdicts.where("verdict = 'keep'"))
     return verdicts.select(*PAIR, "run_id", "verdict")
 

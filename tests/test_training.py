@@ -76,11 +76,12 @@ class TestWarmStart:
 
 
 @pytest.mark.parametrize("implicit", [False, True])
-def test_the_equations_are_those_of_spark_ml(spark, small_dir, implicit):
-    settings = AlsSettings(rank=4, reg_lambda=0.3, implicit=implicit)
+@pytest.mark.parametrize("rank", [4, 20])
+def test_the_equations_are_those_of_spark_ml(spark, small_dir, rank, implicit):
+    settings = AlsSettings(rank=rank, reg_lambda=0.3, implicit=implicit)
     log = read_input(spark, small_dir, "rating_events")
     columns = {"userCol": "user_id", "itemCol": "movie_id", "ratingCol": f"{settings.mode}_value"}
-    estimator = ALS(rank=4, regParam=0.3, maxIter=2, implicitPrefs=implicit, **columns)
+    estimator = ALS(rank=rank, regParam=0.3, maxIter=2, implicitPrefs=implicit, **columns)
     theirs = estimator.setNumBlocks(2).fit(with_training_values(log))
 
     movies = theirs.itemFactors.toDF("movie_id", "features")
