@@ -17,11 +17,14 @@ SKETCHES_SCHEMA = "period STRING, ratings BIGINT, users BINARY, rated_movies BIN
 # A quantile's position is off by at most one part in this many.
 QUANTILE_ACCURACY = 4000
 
+TASKS_PER_CORE = 4
+
 
 def monthly_sketches(events: DataFrame) -> DataFrame:
     """Per UTC month of arrival: the exact ``ratings`` and one sketch per distinct count."""
+    dated = events.selectExpr(*PAIR, f"trunc({utc_day('received_at')}, 'month') AS month")
     months = aggregate(
-        events.selectExpr(*PAIR, f"trunc({utc_day('received_at')}, 'month') AS month"),
+        _in_few_tasks(dated),
         ["month"],
         ratings="count(*)",
         **{name: f"hll_sketch_agg({value}, {REGISTER_BITS})" for name, value in COUNTED.items()},
@@ -51,7 +54,7 @@ def activity_quantiles(events: DataFrame, percentiles: Sequence[int]) -> DataFra
     )
     fractions = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
     summaries = aggregate(
-        union_all(breadth, delays),
+        union_all(_in_few_tasks(breadth), _in_few_tasks(delays)),
         ["measure"],
         population="count(*)",
         estimates=f"percentile_approx(value, array({fractions}), {QUANTILE_ACCURACY})",
@@ -70,7 +73,7 @@ def heavy_hitters(events: DataFrame, share: float) -> DataFrame:
     """
     most, tracked = ceil(2 / share), ceil(20 / share)
     sides = aggregate(
-        by_side(events),
+        _in_few_tasks(by_side(events)),
         ["side"],
         total_events="count(*)",
         frequent=f"approx_top_k(id, {most}, {tracked})",
@@ -78,3 +81,8 @@ def heavy_hitters(events: DataFrame, share: float) -> DataFrame:
     return sides.selectExpr(
         "side", "inline(frequent) AS (id, estimated_events)", "total_events"
     ).where(f"estimated_events >= {0.75 * share}D * total_events")
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Every task leaves a sketch to merge, so let their number follow the cluster, not the data."""
+    return rows.coalesce(TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)

@@ -26,7 +26,7 @@ paused AS (
     SELECT *, micros - lag(micros) OVER (PARTITION BY user_id ORDER BY micros) AS pause FROM timed
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > 1800000000)
+    SELECT *, sum(CASE WHEN pause > 1800000000 THEN 1 ELSE 0 END)
               OVER (PARTITION BY user_id ORDER BY micros) AS sitting
     FROM paused
 )

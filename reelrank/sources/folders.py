@@ -10,7 +10,8 @@ class Location:
     """A file or folder, reached through the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -18,9 +19,13 @@ class Location:
 
     def names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
-        if not self.exists():
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        if not len(entries):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        # The paths leave the JVM as one text, "{a,b}"; a call per entry would be far slower.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        text = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{text[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
 
     def summary(self) -> tuple[str, int, int]:
         """The full path, and the number of files and of bytes under it."""

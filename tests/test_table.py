@@ -16,7 +16,7 @@ def rows(spark):
 
 @pytest.fixture
 def log(spark, tmp_path):
-    return Table(spark, str(tmp_path / "log"), SCHEMA)
+    return Table(spark, str(tmp_path / "a log, oddly named"), SCHEMA)
 
 
 @pytest.fixture
