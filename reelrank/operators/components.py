@@ -17,6 +17,8 @@ from reelrank.functions.skew import join_skewed
 from reelrank.limits import TASK_ROWS
 from reelrank.sources.folders import materialize
 
+ROOTS_SCHEMA = "node LONG, root LONG"
+
 
 def rating_components(events: DataFrame) -> DataFrame:
     """Every user and movie with its ``component``, named by its least user, and that one's size."""
@@ -41,8 +43,9 @@ def _roots(links: DataFrame, depth: int) -> DataFrame:
     """For each ``node`` at either end of a link, a ``root`` that its whole component shares."""
     links = materialize(links, "links")
     if links.count() <= TASK_ROWS.of(links.sparkSession):
-        roots = links.coalesce(1).mapInArrow(_roots_in_memory, "node LONG, root LONG")
-        return materialize(roots, "roots")
+        # Every task boils its links down to one per node, and a last task joins these up.
+        stars = links.mapInArrow(_roots_in_memory, ROOTS_SCHEMA).toDF("node", "other")
+        return materialize(stars.repartition(1).mapInArrow(_roots_in_memory, ROOTS_SCHEMA), "roots")
 
     neighbours = links.selectExpr(
         "stack(4, node, node, node, other, other, node, other, other) AS (node, near)"

@@ -50,6 +50,8 @@ def user_reports(
     entries = _entries(ratings, recommendations)
     if users is not None:
         entries = entries.join(users, "user_id", "semi")
+    # Lists cannot shrink before the shuffle, so only ids are shuffled and the titles added after.
+    entries = entries.repartition("user_id")
     entry = "struct(movie_id, title)"
     lists = aggregate(
         with_titles(entries, movies),

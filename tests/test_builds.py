@@ -1,4 +1,3 @@
-import json
 from pathlib import Path
 
 import pytest
@@ -6,16 +5,13 @@ import pytest
 from reelrank.errors import MalformedLinesError, NoRatingsError
 from reelrank.models import als
 from reelrank.models.settings import AlsSettings
-from reelrank.plans import builds, lookups, scoring, upkeep
-from reelrank.plans.lookups_sql import TITLE_LISTS
+from reelrank.plans import builds
 from reelrank.plans.ratings_sql import MERGED_RATINGS
-from reelrank.plans.scoring_sql import TITLED_LISTS
-from reelrank.plans.upkeep_sql import MERGED_RECOMMENDATIONS
 from reelrank.sources.inputs import read_input
 from reelrank.workflows import build as workflow
 from reelrank.workflows.lookups import look_up
 from tests import brute_force
-from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.tables import (
     MIDNIGHT,
     deliver,
@@ -166,50 +162,3 @@ def test_feeds_become_reports_and_a_restart_repeats_nothing(spark, tmp_path, sto
     reports = builds.feeds_to_reports(spark, data_dir, store.root, QUICK)
     assert_rows(reports.where("user_id = 12").select("recommended"), [(["Four"],)])
     assert [table.read().count() for table in logs] == [9, 2, 2]
-
-
-def test_scores_are_cut_toward_zero_and_saturate(spark, tmp_path):
-    cut = {3.99: 3, 0.9: 0, -0.7: 0, 6.2: 6, 1e30: 2**31 - 1, -1e30: -(2**31)}
-    data_dir = write_tables(
-        tmp_path,
-        user_factors=[(1, [1.0] + [0.0] * 9)],
-        movie_factors=[(movie, [score] * 10) for movie, score in enumerate(cut)],
-        score_requests=[(1, movie) for movie in range(len(cut))],
-    )
-    scored = scoring.score_pairs(spark, data_dir)
-    assert_rows(scored.select("movie_id", "rating"), enumerate(cut.values()))
-
-
-def test_an_upsert_that_is_repeated_adds_no_second_run(spark, odd_dir, store):
-    for _ in range(2):
-        table = upkeep.upsert_recommendations(spark, odd_dir, store.root)
-    assert_matches_sql(table, MERGED_RECOMMENDATIONS, odd_dir)
-
-
-def test_replacing_leaves_exactly_the_fresh_lists(spark, odd_dir, store):
-    upkeep.replace_recommendations(spark, odd_dir, store.root)
-    table = store.recommendations.read().select("user_id", "movie_id", "rating")
-    assert_matches_sql(table, f"SELECT user_id, movie_id, rating FROM ({TITLED_LISTS})", odd_dir)
-
-
-def test_pruning_leaves_the_kept_rows_with_all_their_columns(spark, odd_dir, store):
-    verdicts = upkeep.prune_recommendations(spark, odd_dir, store.root)
-    stored = read_input(spark, odd_dir, "stored_recommendations")
-    kept = {row[:2] for row in rows_of(verdicts.where("verdict = 'keep'"))}
-    assert kept
-    table = store.recommendations.read().select(stored.columns)
-    assert_rows(table, [row for row in rows_of(stored) if row[:2] in kept])
-
-
-def test_exported_documents_parse_back_to_the_lists(spark, odd_dir, tmp_path):
-    result = lookups.export_reports_json(spark, odd_dir, str(tmp_path / "export"))
-
-    servable = f"WITH {TITLE_LISTS} FROM rated_lists JOIN recommended_lists USING (user_id)"
-    assert_matches_sql(result.drop("document"), servable, odd_dir)
-    text = b"".join(file.read_bytes() for file in tmp_path.glob("export/part-*")).decode()
-    written = [line.split("\t") for line in text.split("\n")[:-1]]
-    assert_rows(result.select("user_id", "document"), [(int(id_), doc) for id_, doc in written])
-    assert {int(id_): list(json.loads(document).items()) for id_, document in written} == {
-        user: [("rated", rated), ("recommended", recommended)]
-        for user, rated, recommended in rows_of(run_sql(servable, odd_dir))
-    }

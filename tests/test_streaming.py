@@ -17,8 +17,8 @@ from reelrank.streaming.service import Service
 from reelrank.workflows.adoption import adopt_tables
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows
+from tests.statements import STATEMENTS, name_of
 from tests.tables import MIDNIGHT, deliver, events, lines, odd_tables, uploads, write_tables
-from tests.test_sql_results import STATEMENTS, name_of
 
 STREAMED = ("rating_events", "rating_lines", "catalog_uploads", "lookup_requests")
 
