@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import signal
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
@@ -95,8 +96,11 @@ def _export(spark: SparkSession, arguments: Arguments) -> None:
 
 def _serve(spark: SparkSession, arguments: Arguments) -> None:
     """Follow an inbox of lines, uploads and lookups, and rebuild at intervals, until stopped."""
+    stop = Event()
+    for request in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request, lambda *_: stop.set())
     with Service(Store(spark, arguments.store), arguments.inbox, _settings(arguments)) as service:
-        service.run(arguments.rebuild_every, Event())
+        service.run(arguments.rebuild_every, stop)
 
 
 def _run(spark: SparkSession, arguments: Arguments) -> None:

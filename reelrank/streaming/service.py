@@ -2,6 +2,7 @@
 
 import logging
 from threading import Event
+from time import monotonic
 
 from pyspark.sql import Row
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +19,8 @@ from reelrank.workflows.store import Store
 
 logger = logging.getLogger(__name__)
 
+HEALTH_CHECK_SECONDS = 1
+
 HANDLERS = {
     "rating_lines": ingest_lines,
     "catalog_uploads": apply_uploads,
@@ -74,13 +77,18 @@ class Service:
             return None
 
     def run(self, rebuild_every_seconds: float, stop: Event) -> None:
-        """Rebuild at intervals, whenever the log or the catalog has changed, until told to stop."""
-        built_from = None
-        while not stop.wait(rebuild_every_seconds):
+        """Rebuild at intervals, whenever the log or the catalog has changed, until told to stop.
+
+        The failure of a stream is raised without waiting for the next rebuild.
+        """
+        built_from, due = None, monotonic() + rebuild_every_seconds
+        while not stop.wait(min(HEALTH_CHECK_SECONDS, rebuild_every_seconds)):
             for stream in self._streams:
                 if failure := stream.exception():
                     raise failure
+            if monotonic() < due:
+                continue
             inputs = (self.store.rating_log.commits(), self.store.catalog.commits())
             if inputs != built_from:
                 self.rebuild()
-                built_from = inputs
+            built_from, due = inputs, monotonic() + rebuild_every_seconds

@@ -2,7 +2,7 @@
 
 import os
 import random
-from threading import Event, Thread
+from threading import Event, Thread, Timer
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -156,3 +156,17 @@ def test_the_service_rebuilds_only_after_new_input(tmp_path, store, monkeypatch)
             stop.set()
             loop.join()
         service.catch_up()
+
+
+def test_the_service_ends_when_a_stream_fails(tmp_path, store):
+    # A made-up file that is not Parquet.
+    deliver(tmp_path / "inbox", "rating_lines", []).write_text("not a table")
+    stop = Event()
+    deadline = Timer(120, stop.set)
+    deadline.start()
+    try:
+        with Service(store, str(tmp_path / "inbox")) as service:
+            with pytest.raises(StreamingQueryException):
+                service.run(3600, stop)
+    finally:
+        deadline.cancel()
