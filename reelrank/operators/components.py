@@ -24,7 +24,7 @@ def rating_components(events: DataFrame) -> DataFrame:
     """Every user and movie with its ``component``, named by its least user, and that one's size."""
     anchors = materialize(aggregate(events, ["user_id"], node="min(movie_id)"), "anchors")
     anchored = join_skewed(events.select(PAIR), anchors, ["user_id"])
-    roots = _roots(anchored.selectExpr("node", "movie_id AS other").distinct(), depth=0)
+    roots = connected_roots(anchored.selectExpr("node", "movie_id AS other").distinct())
     members = union_all(
         join_skewed(anchors, roots, ["node"]).selectExpr("'user' AS side", "user_id AS id", "root"),
         roots.selectExpr("'movie' AS side", "node AS id", "root"),
@@ -39,7 +39,7 @@ def rating_components(events: DataFrame) -> DataFrame:
     return join_skewed(members, materialize(components, "components"), ["root"]).drop("root")
 
 
-def _roots(links: DataFrame, depth: int) -> DataFrame:
+def connected_roots(links: DataFrame, depth: int = 0) -> DataFrame:
     """For each ``node`` at either end of a link, a ``root`` that its whole component shares."""
     links = materialize(links, "links")
     if links.count() <= TASK_ROWS.of(links.sparkSession):
@@ -57,7 +57,7 @@ def _roots(links: DataFrame, depth: int) -> DataFrame:
     contracted = led.where("leader != other_leader").selectExpr(
         "least(leader, other_leader) AS node", "greatest(leader, other_leader) AS other"
     )
-    above = _roots(contracted.distinct(), depth + 1).toDF("leader", "root")
+    above = connected_roots(contracted.distinct(), depth + 1).toDF("leader", "root")
     roots = join_skewed(leaders, above, ["leader"], "left")
     return materialize(roots.selectExpr("node", "coalesce(root, leader) AS root"), "roots")
 

@@ -65,7 +65,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/reelrank/{purpose}-{uuid.uuid4().hex}"
 
 
-class _Intermediate(Location):
+class Intermediate(Location):
     """Rows written to a new scratch folder, which goes when the application ends at the latest."""
 
     def __init__(self, rows: DataFrame, purpose: str):
@@ -82,7 +82,7 @@ class _Intermediate(Location):
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that survives the loss of executors."""
-    return _Intermediate(rows, purpose).rows
+    return Intermediate(rows, purpose).rows
 
 
 class Successive:
@@ -90,10 +90,10 @@ class Successive:
 
     def __init__(self, purpose: str):
         self._purpose = purpose
-        self._newest: _Intermediate | None = None
+        self._newest: Intermediate | None = None
 
     def advance(self, rows: DataFrame) -> DataFrame:
-        previous, self._newest = self._newest, _Intermediate(rows, self._purpose)
+        previous, self._newest = self._newest, Intermediate(rows, self._purpose)
         if previous:
             previous.discard()
         return self._newest.rows
