@@ -58,14 +58,15 @@ def decontaminate(
         index = ItemIndex(part.toArrow(), min_words, min_coverage)
         shared = corpus.broadcast(docs.sparkSession, index)
         schema = f"text STRING, n_words LONG, n_hit LONG, {FINDINGS}"
-        return corpus.per_text(lambda *columns: shared.value.clean(*columns), schema)("text", earlier)
+        clean = corpus.per_text(lambda *columns: shared.value.clean(*columns), schema)
+        return clean("text", earlier)
 
     nothing = F.lit(None).cast(f"STRUCT<{FINDINGS}>")
     if not others:
         return corpus.with_fields(docs, scan(last, nothing))
 
     key, earlier = corpus.unused_name(), corpus.unused_name()
-    keyed = docs.withColumn(key, F.expr("sha2(concat_ws(' ', CAST(doc_id AS STRING), ':', text), 256)"))
+    keyed = docs.withColumn(key, F.expr("sha2(concat_ws(' ', string(doc_id), ':', text), 256)"))
     scans = (corpus.with_fields(keyed.select(key, "text"), scan(part, nothing)) for part in others)
     found = [corpus.write_step(rows.where("n_hit > 0").drop("text"), "hits").rows for rows in scans]
     gathered = """named_struct('hits', flatten(collect_set(hits)),

@@ -46,7 +46,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     winners = corpus.write_step(winning_paths(pages), "host-paths").rows
     hosted = pages.select(F.struct("*").alias("page"), F.expr(HOST).alias("host"))
     paths = corpus.unused_name()
-    guided = join_skewed(hosted, winners, ["host"], "left").select("page.*", F.col("paths").alias(paths))
+    guided = join_skewed(hosted, winners.toDF("host", paths), ["host"], "left")
+    guided = guided.select("page.*", paths)
     extracted = corpus.per_text(read, "text STRING, n_chars LONG, path STRING")("html", paths)
     return corpus.with_fields(guided, extracted).drop("html", paths)
 
@@ -61,9 +62,11 @@ def winning_paths(pages: DataFrame) -> DataFrame:
     hosted = pages.selectExpr(f"{HOST} AS host", "html").where("host IS NOT NULL")
     ballots = corpus.with_fields(hosted, corpus.per_text(vote, "path STRING")("html"))
     tallies = aggregate(ballots.where("path IS NOT NULL"), ["host", "path"], votes="count(*)")
-    ranked = top_per_group(tallies.where(f"votes >= {LEAST_VOTES}"), ["host"], "votes DESC, path", WINNERS)
+    supported = tallies.where(f"votes >= {LEAST_VOTES}")
+    ranked = top_per_group(supported, ["host"], "votes DESC, path", WINNERS)
     lists = aggregate(ranked, ["host"], top="array_sort(collect_list(struct(rank, votes, path)))")
-    return lists.selectExpr("host", f"filter(top, p -> p.votes >= {LEAST_SHARE} * top[0].votes).path AS paths")
+    strong = f"filter(top, p -> p.votes >= {LEAST_SHARE} * top[0].votes)"
+    return lists.selectExpr("host", f"{strong}.path AS paths")
 
 
 def _parsed(html: pa.Array) -> Iterator[Page]:

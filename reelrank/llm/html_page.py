@@ -23,8 +23,8 @@ BREAKS = frozenset(
     "tr".split()
 )
 CONTAINERS = frozenset(
-    "article aside center details dialog div dl fieldset figure footer form header main menu nav ol "
-    "section table td ul".split()
+    "article aside center details dialog div dl fieldset figure footer form header main menu nav "
+    "ol section table td ul".split()
 )
 FURNITURE = frozenset("aside button dialog footer form header menu nav select svg template".split())
 
@@ -62,7 +62,7 @@ class Container:
 
 
 class Page:
-    """The text ``blocks`` outside of page furniture, and the scored ``containers`` in page order."""
+    """The text ``blocks`` outside of page furniture, and the scored ``containers`` in order."""
 
     def __init__(self, html: str):
         self.blocks: list[str] = []
@@ -91,7 +91,7 @@ class Page:
         found = {self.containers[0]}
         for step in filter(None, path.split("/")):
             found = {c for c in self.containers if c.parent in found and c.step == step}
-        return [container for container in self.containers if container in found and container.score > 0]
+        return [c for c in self.containers if c in found and c.score > 0]
 
     def text(self, containers: list[Container]) -> str:
         return "\n".join(b for c in containers for b in self.blocks[c.first_block : c.last_block])
@@ -149,7 +149,8 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
     values = {name: "".join(value) for name, *value in ATTRIBUTE.findall(attributes.lower())}
     classes = values.get("class", "").split()
     names = [name for name in classes if not name.startswith(LAYOUT_PREFIXES)]
-    words = set(re.findall("[a-z]+", " ".join([*names, values.get("id", ""), values.get("role", "")])))
+    names += values.get("id", ""), values.get("role", "")
+    words = set(re.findall("[a-z]+", " ".join(names)))
     marks = (words & FURNITURE_WORDS | {tag} & FURNITURE) - ({"header"} if in_article else set())
     invisible = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     # Numbers in class names tend to differ from page to page.

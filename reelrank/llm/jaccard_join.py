@@ -44,8 +44,8 @@ def similarity_components(
 ) -> DataFrame:
     """Per ``doc_id``: its ``n_shingles``, and the least id that links lead to as ``component_id``.
 
-    Shingles are the distinct runs of ``width`` words between ASCII white space, with A to Z in lower
-    case; a shorter text is one shingle. Two documents link if their Jaccard similarity is
+    Shingles are the distinct runs of ``width`` words between ASCII white space, with A to Z in
+    lower case; a shorter text is one shingle. Two documents link if their Jaccard similarity is
     ``percent`` or more. No link is missed, and shingles are compared by 64-bit fingerprints.
 
     A null or empty text has no shingles and no links; a long one is read whole. Rows that share an
@@ -101,7 +101,7 @@ def shingles(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray
 def _shingle_sets(
     texts: DataFrame, width: int, percent: int, block_bytes: int, scratch: corpus.Scratch
 ) -> DataFrame:
-    """Every text's ``size``. One that could have a link also has ``shared`` shingles and a class."""
+    """Every text's ``size``. One that could link also has ``shared`` shingles and a class."""
 
     def describe(block: pa.Table) -> Columns:
         rows, positions, hashes = shingles(block["text"], width)
@@ -164,7 +164,8 @@ def _bucket_members(nodes: DataFrame, percent: int, block_bytes: int) -> DataFra
         places = order[spread(offsets_of(runs)[answered], runs[answered])]
         holders, buckets = np.ones(len(order), np.int64), np.zeros(len(order), np.int64)
         holders[places], buckets[places] = (np.repeat(column, runs[answered]) for column in answers)
-        allowances = most_differences(block["size"].to_numpy(), block["private"].to_numpy(), percent)
+        sizes, private = block["size"].to_numpy(), block["private"].to_numpy()
+        allowances = most_differences(sizes, private, percent)
         rows, entered, distances = signed.rarest(holders, buckets, allowances)
         known = {name: block[name].take(rows) for name in ("node", "size", "private")}
         return make(known | {"bucket": entered, "distance": distances})

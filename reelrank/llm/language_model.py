@@ -90,7 +90,7 @@ def score_texts(
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end. Each row
     gives its ``doc_id``, ``n_tokens``, the ``n_known`` of them that training saw, the number of all
-    ``train_tokens``, and its log10 probability as ``score`` and, by counts alone, ``unigram_score``.
+    ``train_tokens``, and its log10 probability as ``score`` and, by counts, ``unigram_score``.
 
     A null or empty text is just the end token; a long one is scored whole. Repeated rows each count
     and get equal scores. A row for which the condition is null is scored but not learned from.

@@ -61,7 +61,7 @@ def drop_repeated_lines(
 
 
 def suspected_lines(texts: DataFrame, min_chars: int, filter_bytes: int) -> DataFrame:
-    """Each ``key`` that may be in two documents, per ``doc_id`` with the numbers of its ``lines``."""
+    """Each ``key`` that may be in two documents, per ``doc_id`` with its ``lines`` by number."""
     seen_twice = corpus.broadcast(texts.sparkSession, _seen_twice(texts, min_chars, filter_bytes))
 
     def suspect(block: pa.Table) -> Columns:
@@ -71,7 +71,8 @@ def suspected_lines(texts: DataFrame, min_chars: int, filter_bytes: int) -> Data
         order, lengths = sorted_runs(mix(rows[chosen] << 32 | codes))
         heads = chosen[order[offsets_of(lengths)[:-1]]]
         lines = to_lists(numbers[chosen[order]], lengths)
-        return {"key": keys.take(heads), "doc_id": block["doc_id"].take(rows[heads]), "lines": lines}
+        doc_ids = block["doc_id"].take(rows[heads])
+        return {"key": keys.take(heads), "doc_id": doc_ids, "lines": lines}
 
     schema = "key STRING, doc_id LONG, lines ARRAY<INT>"
     return corpus.map_blocks(texts, suspect, schema, CHUNK_BYTES)
@@ -112,7 +113,9 @@ def _seen_twice(texts: DataFrame, min_chars: int, most_bytes: int) -> BloomFilte
         distinct, documents = np.unique(hashes[is_first(hashes + mix(rows))], return_counts=True)
         return pack(shard_of(distinct, segments), SIGHTING, distinct, documents > 1)
 
-    def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def build(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         once, twice = (BloomFilter(np.zeros(size, np.uint64)) for _ in range(2))
         for batch in batches:
             hashes, twice_in_block = unpack(batch, SIGHTING)
@@ -158,5 +161,6 @@ def _without_lines(texts: pa.Array, dropped: pa.ListArray) -> Columns:
     losses = dropped.value_lengths().fill_null(0).to_numpy()
     kept = np.ones(len(lines), bool)
     kept[np.repeat(offsets_of(counts)[:-1], losses) + dropped.flatten().to_numpy()] = False
-    joined = pc.binary_join(to_lists(lines.filter(kept), counts - losses), pa.scalar("\n", lines.type))
-    return {"text": pc.if_else(texts.is_valid(), joined, None), "n_lines": counts, "n_dropped": losses}
+    remaining, feed = to_lists(lines.filter(kept), counts - losses), pa.scalar("\n", lines.type)
+    text = pc.if_else(texts.is_valid(), pc.binary_join(remaining, feed), None)
+    return {"text": text, "n_lines": counts, "n_dropped": losses}

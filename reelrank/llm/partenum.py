@@ -56,7 +56,8 @@ class Signatures:
         bands = (np.searchsorted(limits, sizes)[:, None] + [0, 1]).ravel()
         parts = (PARTS_PER_DIFFERENCE * most_differences(limits[bands], 0, percent)).astype(int) + 1
         first_cells = CELLS * offsets_of(parts)
-        cells, positions = np.zeros(first_cells[-1], np.uint64), (mix(features) >> 33).view(np.int64)
+        cells = np.zeros(first_cells[-1], np.uint64)
+        positions = (mix(features) >> 33).view(np.int64)
         for above in (0, 1):
             within = positions * np.repeat(CELLS * parts[above::2], counts) >> 31
             np.add.at(cells, np.repeat(first_cells[:-1][above::2], counts) + within, features)

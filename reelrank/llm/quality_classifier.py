@@ -36,7 +36,7 @@ LARGEST_SCORE = 100
 
 @dataclass(frozen=True)
 class LineModel:
-    """``weights`` of the four label transitions, followed by those of the features of a good line."""
+    """``weights`` of the four label transitions, and then of the features of a good line."""
 
     weights: np.ndarray
 
@@ -118,7 +118,7 @@ def _labelled_sample(
     described = corpus.per_text(describe, "features ARRAY<DOUBLE>, sizes ARRAY<LONG>")("text")
     with corpus.Scratch() as scratch:
         sample = corpus.with_fields(texts, described).drop("text")
-        sample = scratch.keep(sample.where(F.size("sizes").between(1, most_lines)), "labelled-lines")
+        sample = scratch.keep(sample.where(F.size("sizes").between(1, most_lines)), "sample")
         counted = sample.select("draw", F.size("sizes").alias("lines")).toArrow().sort_by("draw")
         beyond = counted["draw"].to_numpy()[np.cumsum(counted["lines"].to_numpy()) > most_lines]
         if len(beyond):
@@ -159,7 +159,8 @@ def _allowed_labels(quality: np.ndarray, sizes: np.ndarray, lines: np.ndarray) -
     rows, totals = np.repeat(np.arange(len(lines)), lines), run_sums(sizes, lines)
     longest_first = np.lexsort((-sizes, rows))
     in_longer_lines = np.empty_like(sizes)
-    in_longer_lines[longest_first] = offsets_of(sizes[longest_first])[:-1] - offsets_of(totals)[rows]
+    before = offsets_of(sizes[longest_first])[:-1]
+    in_longer_lines[longest_first] = before - offsets_of(totals)[rows]
     is_bad = quality[rows] == BAD
     return np.column_stack([is_bad, ~is_bad | (in_longer_lines > SURELY_BAD_SHARE * totals[rows])])
 

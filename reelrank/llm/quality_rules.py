@@ -53,12 +53,21 @@ RULES = (
     Rule("letters", "n_letters < 0.75 * word_chars", "n_letters > 0.88 * word_chars"),
     Rule("capitals", "n_capitals > 0.5 * n_letters", "n_capitals < 0.15 * n_letters"),
     Rule("letterless", "n_letterless_words > 0.2 * n_words", "n_letterless_words < 0.08 * n_words"),
-    Rule("short_words", "n_short_words - n_letterless_words < 0.1 * n_words",
-         "n_short_words - n_letterless_words > 0.18 * n_words"),
-    Rule("word_length", "word_chars NOT BETWEEN 3 * n_words AND 12 * n_words",
-         "word_chars > 3.5 * n_words AND word_chars < 7.5 * n_words"),
-    Rule("sentences", "n_stops > 0.5 * n_words OR n_stops < 0.005 * n_words",
-         "n_closed_lines > 0.6 * n_lines"),
+    Rule(
+        "short_words",
+        "n_short_words - n_letterless_words < 0.1 * n_words",
+        "n_short_words - n_letterless_words > 0.18 * n_words",
+    ),
+    Rule(
+        "word_length",
+        "word_chars NOT BETWEEN 3 * n_words AND 12 * n_words",
+        "word_chars > 3.5 * n_words AND word_chars < 7.5 * n_words",
+    ),
+    Rule(
+        "sentences",
+        "n_stops > 0.5 * n_words OR n_stops < 0.005 * n_words",
+        "n_closed_lines > 0.6 * n_lines",
+    ),
     Rule("stutters", "n_stutters > 0.2 * n_words", "n_stutters < 0.06 * n_words"),
     Rule("repeated_phrases", "n_repeat_words > 0.3 * n_words", "n_repeat_words < 0.2 * n_words"),
     Rule("repeated_lines", "n_dup_lines > 0.4 * n_lines", "n_dup_lines < 0.3 * n_lines"),

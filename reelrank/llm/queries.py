@@ -57,7 +57,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words it keeps."""
     words = r"trim(regexp_replace(coalesce(text, ''), '\\s{2,}|[\\t-\\r]', ' '))"
     cleaned = remove_repeats(read_table(spark, data_dir, "documents"))
-    return cleaned.selectExpr("doc_id", "n_words", "n_removed", f"sha2({words}, 256) AS kept_sha256")
+    digest = f"sha2({words}, 256) AS kept_sha256"
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", digest)
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,13 +84,15 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     by_pattern = listed(f"filter(secrets, s -> s.kind != '{RANDOM}')")
     return find_secrets(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
-        *(f"BIGINT(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in PATTERNS),
+        *(f"bigint(size(filter(secrets, s -> s.kind = '{k}'))) AS n_{k}" for k in PATTERNS),
         f"sha2({by_pattern}, 256) AS base_sha256",
         f"{listed('secrets')} AS spans",
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), word_tokenizer(tokenizer_dir))
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

@@ -25,7 +25,7 @@ def infer_encoding(token: str) -> str | None:
 
 
 def randomness(token: str, encoding: str) -> float:
-    """The battery's p-value by Fisher's method: uniform for random strings, tiny for most others."""
+    """The battery's p-value by Fisher's method: uniform for random strings, else mostly tiny."""
     parts = ENCODINGS[encoding]
     alphabet = "".join(parts)
     values = [alphabet.index(character) for character in token]

@@ -47,7 +47,8 @@ def repeated_windows(
         passed = is_repeated(marks.astype(np.uint64) << 32) | (marks == KNOWN_REPEAT)
         return to_documents(doc_ids[passed], positions[passed], shards)
 
-    return spans_by_document(map_shards(map_blocks(texts, send, PARCELS, block_bytes), sift, PARCELS))
+    sent = map_blocks(texts, send, PARCELS, block_bytes)
+    return spans_by_document(map_shards(sent, sift, PARCELS))
 
 
 def to_documents(doc_ids: np.ndarray, positions: np.ndarray, shards: int) -> Columns:

@@ -68,14 +68,17 @@ def maximal_repeats(texts: DataFrame, depth: int, block_bytes: int = BLOCK_BYTES
         # Alike stretches side by side let a task settle most repeats before the shuffle.
         tasks = max(shards, texts.sparkSession.sparkContext.defaultParallelism)
         ordered = stretches.repartitionByRange(tasks, "likeness", "doc_id")
-        dealt = _deal_suffixes(ordered.sortWithinPartitions("likeness"), prefixes, shards, block_bytes)
+        ordered = ordered.sortWithinPartitions("likeness")
+        dealt = _deal_suffixes(ordered, prefixes, shards, block_bytes)
         dealt = scratch.keep(dealt, "suffixes")
         found = _search_subtrees(dealt.where("NOT settled"), depth, shards, block_bytes)
         places = found.union(dealt.where("settled").drop("settled"))
         return corpus.write_step(spans_by_document(places, depth), "repeats").rows
 
 
-def _stretches(texts: DataFrame, depth: int, block_bytes: int, scratch: corpus.Scratch) -> DataFrame:
+def _stretches(
+    texts: DataFrame, depth: int, block_bytes: int, scratch: corpus.Scratch
+) -> DataFrame:
     """The parts of the texts whose suffixes may reach ``depth`` without becoming leaves."""
 
     def windows(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -184,7 +187,8 @@ def _deal_suffixes(
 
         def encode(chosen: np.ndarray) -> bytes:
             suffixes = words.phrases(firsts[chosen], np.full(len(chosen), depth))
-            return pa.record_batch([doc_ids[chosen], positions[chosen], suffixes], LEAVES).serialize()
+            columns = [doc_ids[chosen], positions[chosen], suffixes]
+            return pa.record_batch(columns, LEAVES).serialize()
 
         leaves = by_shard(shared.value.groups_of(words, firsts), encode)
         kinds = [True] * len(settled["size"]) + [False] * len(leaves["size"])

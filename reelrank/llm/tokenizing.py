@@ -14,7 +14,7 @@ from reelrank.llm.hashing import run_sums, sorted_runs
 from reelrank.llm.words import Words, spread
 
 # A tokenizer that gives this text the ids of its words, one after the other, ignores white space.
-PROBE = "It's 10 o'clock,  isn't\tit?\n\n\"Très\v ́bien\"\f-- ΟΔΟΣ\r\nend. "
+PROBE = "It's 10 o'clock,  isn't\tit?\n\n\"Très\v \u0301bien\"\f-- ΟΔΟΣ\r\nend. "
 
 # A worker's memory of words is emptied when it holds more ids than this.
 REMEMBERED_IDS = 8_000_000
@@ -82,5 +82,6 @@ class Encoder:
         strings, lists = [item.decode(errors="replace") for item in encoded], []
         for start in range(0, len(strings), STRINGS_PER_CALL):
             some = strings[start : start + STRINGS_PER_CALL]
-            lists += [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            lists += [encoding.ids for encoding in encodings]
         return np.fromiter(chain(*lists), np.uint32), np.fromiter(map(len, lists), np.int64)

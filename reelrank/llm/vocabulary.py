@@ -52,7 +52,9 @@ class Vocabulary:
     types: np.ndarray
 
     @classmethod
-    def count(cls, docs: DataFrame, frequent_words: int = 50_000, classes: int = 256) -> "Vocabulary":
+    def count(
+        cls, docs: DataFrame, frequent_words: int = 50_000, classes: int = 256
+    ) -> "Vocabulary":
         """Count every token of every text. A word needs two occurrences to be frequent."""
         if 1 + classes + frequent_words > np.iinfo(SYMBOL).max:
             raise ValueError("Frequent words and classes together must fit 16 bits.")
@@ -101,14 +103,17 @@ class Vocabulary:
             weights, lengths = counts + SMOOTHING, lengths + 1
             offsets = pa.py_buffer(offsets_of(lengths) * SYMBOL.itemsize)
             spelled = [None, offsets, pa.py_buffer(symbols[codes])]
-            return make({
+            in_corpus = np.log10(weights / corpus_weight)
+            in_symbol = np.log10(weights / symbol_weights[symbols])
+            columns = {
                 "doc_id": doc_ids,
                 "n_tokens": lengths,
                 "n_known": run_sums((counts > 0)[codes], lengths),
-                "unigram_score": run_sums(np.log10(weights / corpus_weight)[codes], lengths),
-                "spelling_score": run_sums(np.log10(weights / symbol_weights[symbols])[codes], lengths),
+                "unigram_score": run_sums(in_corpus[codes], lengths),
+                "spelling_score": run_sums(in_symbol[codes], lengths),
                 "symbols": pa.Array.from_buffers(pa.large_binary(), len(lengths), spelled),
-            })
+            }
+            return make(columns)
 
         shard = f"pmod(xxhash64(doc_id, text), {corpus.shard_count(docs, block_bytes)}) AS shard"
         blocks = docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", "text", shard)

@@ -15,7 +15,7 @@ ODD_TEXTS = [
     "\n\n",
     "one",
     "ONE",
-    "Ünï ça 漢字 😀 no break \x1c\x00 end\n",
+    "Ünï ça 漢字 😀 no\u00a0break \x1c\x00 end\n",
     "x" * 70_000,
     "echo " * 3_000,
     "echo " * 40,

@@ -27,7 +27,8 @@ def test_the_automaton_tracks_the_longest_match(sequences, stream):
 def test_a_passage_is_cut_whatever_its_case_and_punctuation(spark):
     items = spark.createDataFrame([(7, "a b c d e f g h i j k l"), (10, "Short one")], ITEMS)
     docs = {1: "Keep: A, b-C d e f g h i\nj k! Keep. short ONE", 2: "a b c d e f g h i", 3: None}
-    found = by_id(decontaminate(frame(spark, docs), items), "text", "n_hit", "item_ids", "longest_match")
+    cleaned = decontaminate(frame(spark, docs), items)
+    found = by_id(cleaned, "text", "n_hit", "item_ids", "longest_match")
     assert found == {
         1: ("Keep: ! Keep. ", 13, ["10", "7"], 11),
         2: ("a b c d e f g h i", 0, [], 0),

@@ -10,6 +10,8 @@ from tests.llm.corpora import words
 
 PAGES = "page_id LONG, url STRING, html STRING"
 
+FRAGMENTS = [*"<>/ =\"'&;x", "<p>", "</p>", "<div>", "</div>", "<nav>", "<td>"]
+
 FURNISHED = """<!DOCTYPE html><html><head><title>Tab</title><style>p {}</style>
 <script>var end = "</p>";</script></head><body class="has-sidebar"><header>Site</header>
 <nav><ul><li><a href="/">Home<li><a href="/a">More</ul></nav><div id="cookie-notice">Agree</div>
@@ -34,7 +36,7 @@ def test_broken_markup_takes_linear_time(opening):
     assert read("<p>Text</p>" + opening * 50_000) == "Text"
 
 
-@given(st.lists(st.sampled_from([*"<>/ =\"'&;x", "<p>", "</p>", "<div>", "</div>", "<nav>", "<td>"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_blocks(parts):
     page = Page("".join(parts))
     assert all(block and block == block.strip() for block in page.blocks)
@@ -60,7 +62,9 @@ def test_the_host_corrects_pages_that_would_be_misread_alone(spark, tight_limits
 def test_odd_pages_keep_their_rows(spark):
     long = "<p>😀 word</p>" * 50_000
     rows = [(1, None, "Bare"), (None, "::", None), (2, "", ""), *[(3, "http://a/", long)] * 2]
-    pages = spark.createDataFrame(rows, PAGES).selectExpr("*", "7 AS text", "8 AS host", "9 AS paths")
-    found = extract_main_text(pages).orderBy("page_id").select("page_id", "n_chars", "host", "paths")
-    assert found.collect() == [(n, size, 8, 9) for n, size in [(None, 0), (1, 4), (2, 0), *[(3, 349_999)] * 2]]
+    pages = spark.createDataFrame(rows, PAGES)
+    pages = pages.selectExpr("*", "7 AS text", "8 AS host", "9 AS paths")
+    found = extract_main_text(pages).select("page_id", "n_chars", "host", "paths")
+    sizes = [(None, 0), (1, 4), (2, 0), (3, 349_999), (3, 349_999)]
+    assert found.orderBy("page_id").collect() == [(*row, 8, 9) for row in sizes]
     assert extract_main_text(pages.limit(0)).collect() == []

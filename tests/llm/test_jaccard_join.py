@@ -21,7 +21,8 @@ def test_sets_on_the_threshold_enter_a_common_bucket(common, split, percent, see
     sizes = np.array([len(features) for features in sets])
     signed = Signatures.of(np.concatenate(sets), sizes, sizes, percent)
     _, buckets, holders = np.unique(signed.values, return_inverse=True, return_counts=True)
-    owners, entered, _ = signed.rarest(holders[buckets], buckets, most_differences(sizes, 0, percent))
+    allowances = most_differences(sizes, 0, percent)
+    owners, entered, _ = signed.rarest(holders[buckets], buckets, allowances)
     assert set(entered[owners == 0]) & set(entered[owners == 1])
 
 
@@ -42,7 +43,8 @@ def test_crowds_around_the_threshold_are_resolved_exactly(spark, tight_limits, w
     texts = chain + mixtures + framed
     docs = dict(zip(rng.sample(range(1000), len(texts)), texts))
     components = similarity_components(frame(spark, docs), width, percent, block_bytes=20_000)
-    assert by_id(components, "n_shingles", "component_id") == brute_force.components(docs, width, percent)
+    expected = brute_force.components(docs, width, percent)
+    assert by_id(components, "n_shingles", "component_id") == expected
 
 
 def test_exactly_three_quarters_link_and_the_least_id_stays(spark):

@@ -19,7 +19,9 @@ def test_the_recursions_equal_the_sum_over_all_paths():
     marginals, moves, likelihoods = np.zeros((8, 3)), np.zeros((3, 3)), []
     for items in (range(0, 2), range(2, 7), range(7, 8)):
         paths = {
-            path: start[path[0]] * prod(transitions[p] for p in pairwise(path)) * evidence[items, path].prod()
+            path: start[path[0]]
+            * prod(transitions[move] for move in pairwise(path))
+            * evidence[items, path].prod()
             for path in product(range(3), repeat=len(items))
         }
         likelihoods.append(sum(paths.values()))

@@ -60,7 +60,8 @@ EXPECTED = {
 @pytest.mark.parametrize("operator", EXPECTED)
 def test_odd_rows_and_columns(spark, operator):
     ids, passes_columns = EXPECTED[operator]
-    docs = frame(spark, ROWS, 2).withColumns(dict.fromkeys(WORKING_NAMES + RESULT_NAMES, F.lit("own")))
+    clashing = dict.fromkeys(WORKING_NAMES + RESULT_NAMES, F.lit("own"))
+    docs = frame(spark, ROWS, 2).withColumns(clashing)
     result = operator(docs)
     rows = result.orderBy("doc_id").collect()
     assert [row.doc_id for row in rows] == ids

@@ -25,7 +25,8 @@ def test_every_piece_goes_to_the_tightest_window(lengths):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_give_back_every_id_and_fill_their_sequences(spark, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    docs = mixed_corpus() | {0: "We'll <|endoftext|>x e ́ ΑΣ ΑΣ. İ 1,5\x85a b a., <|ENDOFTEXT|>"}
+    tricky = "We'll <|endoftext|>x e \u0301 ΑΣ ΑΣ. İ 1,5\x85a\u2003b a., <|ENDOFTEXT|>"
+    docs = mixed_corpus() | {0: tricky}
     pieces = pack_documents(frame(spark, docs), path, window=512, block_bytes=150_000).collect()
 
     tokenizer, documents, filled = Tokenizer.from_file(path), defaultdict(list), defaultdict(int)

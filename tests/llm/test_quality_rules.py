@@ -22,7 +22,8 @@ def test_accuracies_are_recovered_from_votes_alone():
     rng, accuracies = np.random.default_rng(1), np.array([0.95, 0.9, 0.8, 0.7, 0.55])
     truth = rng.choice([-1, 1], (20_000, 1), p=[0.3, 0.7])
     votes = np.where(rng.random((20_000, 5)) < accuracies, truth, -truth)
-    patterns, counts = np.unique(votes * (rng.random(votes.shape) < 0.7), axis=0, return_counts=True)
+    votes *= rng.random(votes.shape) < 0.7
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
     model = LabelModel.fit([Rule(name, "", "") for name in "abcde"], patterns, counts)
     assert list(model.accuracies.values()) == pytest.approx(accuracies, abs=0.02)
     assert model.classes[0] == pytest.approx(0.3, abs=0.02)

@@ -39,7 +39,8 @@ def test_the_classifier_is_right_on_held_out_labels(ask):
 
 
 def test_the_rules_agree_with_labels_that_they_never_saw(ask):
-    sql = "SELECT avg((kept::INT = quality)::INT) FROM result NATURAL JOIN labels WHERE n_words > 19"
+    sql = """SELECT avg((kept::INT = quality)::INT)
+        FROM result NATURAL JOIN labels WHERE n_words >= 20"""
     assert ask(queries.rule_verdicts, sql)[0] > 0.97
 
 
@@ -49,7 +50,8 @@ def test_the_language_model_beats_word_counts_on_held_out_texts(ask):
 
 
 def test_secrets_are_counted_as_by_plain_patterns(ask):
-    sql = """SELECT bool_and(n_hex = len(regexp_extract_all(text, '[0-9a-f]{24,}'))), max(n_hex) > 0,
+    sql = """SELECT bool_and(n_hex = len(regexp_extract_all(text, '[0-9a-f]{24,}'))),
+        max(n_hex) > 0,
         bool_and(sha256(spans) = base_sha256 OR spans LIKE '%random%')
         FROM result NATURAL JOIN documents"""
     assert ask(queries.secret_findings, sql) == (True, True, True)
