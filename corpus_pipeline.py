@@ -49,7 +49,8 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Each row is judged alone, also a repeated one or one without an id; null and empty texts stay.
     """
-    items, mostly_clean = read_table(spark, sf_dir, "benchmark"), f"n_hit <= {MOST_CONTAMINATION} * n_words"
+    items = read_table(spark, sf_dir, "benchmark")
+    mostly_clean = f"n_hit <= {MOST_CONTAMINATION} * n_words"
     return _revise(docs, lambda rows: decontaminate(rows, items).where(mostly_clean))
 
 
@@ -79,6 +80,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _revise(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows that an operator keeps, with the text that it leaves and none of its own columns."""
-    revised = operator(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
+    rest = F.struct("*").dropFields("text").alias("rest")
+    revised = operator(docs.select("doc_id", "text", rest))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return revised.select(*(changed.get(name, F.col("rest")[name]).alias(name) for name in docs.columns))
+    return revised.select([changed.get(n, F.col("rest")[n]).alias(n) for n in docs.columns])
