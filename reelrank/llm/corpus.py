@@ -66,6 +66,36 @@ def map_blocks(
     return rows.mapInArrow(run, schema)
 
 
+def map_shards(
+    rows: DataFrame, shards: int, work: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
+    """The rows that ``work`` makes of all rows of each ``shard``, in a task of its own."""
+    make = table_maker(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            yield from make(work(pa.Table.from_batches(batches))).to_batches()
+
+    return rows.repartitionById(shards, "shard").mapInArrow(run, schema)
+
+
+def pair_shards(
+    rows: DataFrame,
+    others: DataFrame,
+    shards: int,
+    work: Callable[[pa.Table, pa.Table], Columns],
+    schema: str,
+) -> DataFrame:
+    """As ``map_shards``, for the rows that two tables have in each shard."""
+    make = table_maker(schema)
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        return make(work(left, right))
+
+    left, right = (side.repartitionById(shards, "shard") for side in (rows, others))
+    return left.groupBy("shard").cogroup(right.groupBy("shard")).applyInArrow(run, schema)
+
+
 def per_text(work: Callable[..., Columns], schema: str) -> Callable[..., Column]:
     """A column function whose struct ``work`` computes from chunks of a text and other columns."""
     make = table_maker(schema)

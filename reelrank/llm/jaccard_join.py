@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import flatten, offsets_of, places_in_runs, to_lists
+from reelrank.functions.expressions import bucket
 from reelrank.functions.frames import aggregate
 from reelrank.functions.skew import join_skewed
 from reelrank.llm import corpus
 from reelrank.llm.corpus import BLOCK_BYTES, CHUNK_BYTES, Columns
 from reelrank.llm.hashing import is_first, mix, run_sums, shard_of, sorted_runs
-from reelrank.llm.parcels import PARCELS, map_shards, pack, unpack
+from reelrank.llm.parcels import PARCELS, Route
 from reelrank.llm.partenum import Signatures, most_differences
 from reelrank.llm.sieve import repeated_windows
 from reelrank.llm.spans import flat_spans
@@ -135,7 +136,7 @@ def _bucket_members(nodes: DataFrame, percent: int, block_bytes: int) -> DataFra
     """
     blocks = corpus.shard_count(nodes, block_bytes, f"{SHINGLE_WEIGHT} * size")
     schema = "bucket LONG, node LONG, size LONG, private LONG, distance LONG"
-    make = corpus.table_maker(schema)
+    outward, back = Route(BLOCK_TALLY, blocks), Route(TALLY, blocks)
 
     def sign(block: pa.Table) -> tuple[Signatures, np.ndarray, np.ndarray]:
         features, counts = flatten(block["shared"])
@@ -147,19 +148,20 @@ def _bucket_members(nodes: DataFrame, percent: int, block_bytes: int) -> DataFra
         distinct = signed.values[order[offsets_of(holders)[:-1]]]
         buckets = run_sums(mix(block["node"].to_numpy())[signed.appearances[order] // 2], holders)
         home = np.full(len(distinct), block["shard"][0].as_py())
-        return pack(shard_of(distinct, blocks), BLOCK_TALLY, distinct, holders, buckets, home)
+        return outward.pack(shard_of(distinct, blocks), distinct, holders, buckets, home)
 
-    def add_up(parcels: pa.Table) -> Columns:
-        signatures, holders, buckets, homes = unpack(parcels, BLOCK_TALLY)
+    def add_up(
+        signatures: np.ndarray, holders: np.ndarray, buckets: np.ndarray, homes: np.ndarray
+    ) -> Columns:
         order, runs = sorted_runs(signatures)
         holders, buckets = (np.repeat(run_sums(c[order], runs), runs) for c in (holders, buckets))
         common = holders > 1
         order = order[common]
-        return pack(homes[order], TALLY, signatures[order], holders[common], buckets[common])
+        return back.pack(homes[order], signatures[order], holders[common], buckets[common])
 
-    def choose(block: pa.Table, totals: pa.Table) -> pa.Table:
+    def choose(block: pa.Table, totals: pa.Table) -> Columns:
         signed, order, runs = sign(block)
-        signatures, *answers = unpack(totals, TALLY)
+        signatures, *answers = back.unpack(totals)
         answered = np.searchsorted(signed.values[order[offsets_of(runs)[:-1]]], signatures)
         places = order[spread(offsets_of(runs)[answered], runs[answered])]
         holders, buckets = np.ones(len(order), np.int64), np.zeros(len(order), np.int64)
@@ -168,11 +170,11 @@ def _bucket_members(nodes: DataFrame, percent: int, block_bytes: int) -> DataFra
         allowances = most_differences(sizes, private, percent)
         rows, entered, distances = signed.rarest(holders, buckets, allowances)
         known = {name: block[name].take(rows) for name in ("node", "size", "private")}
-        return make(known | {"bucket": entered, "distance": distances})
+        return known | {"bucket": entered, "distance": distances}
 
-    dealt = nodes.selectExpr("*", f"pmod(xxhash64(node), {blocks}) AS shard")
-    totals = map_shards(map_shards(dealt, tally, PARCELS), add_up, PARCELS)
-    return dealt.groupBy("shard").cogroup(totals.groupBy("shard")).applyInArrow(choose, schema)
+    dealt = nodes.selectExpr("*", f"{bucket(blocks, 'node')} AS shard")
+    totals = outward.receive(corpus.map_shards(dealt, blocks, tally, PARCELS), add_up, PARCELS)
+    return corpus.pair_shards(dealt, back.relayed(totals), blocks, choose, schema)
 
 
 def _connect(

@@ -18,7 +18,7 @@ from reelrank.functions.skew import join_skewed
 from reelrank.llm import corpus
 from reelrank.llm.corpus import CHUNK_BYTES, Columns
 from reelrank.llm.hashing import hash_ranges, is_first, mix, shard_of, sorted_runs
-from reelrank.llm.parcels import PARCELS, pack, unpack
+from reelrank.llm.parcels import PARCELS, Route
 from reelrank.llm.words import SPACES
 
 SIGHTING = np.dtype([("hash", "<u8"), ("twice", "?")])
@@ -107,24 +107,25 @@ def _seen_twice(texts: DataFrame, min_chars: int, most_bytes: int) -> BloomFilte
     segments = max(ceil(lines / SEGMENT_LINES), texts.sparkSession.sparkContext.defaultParallelism)
     segments = min(segments, max(most_bytes // 8, 1))
     size = 1 << (lines // (segments * LINES_PER_CELL)).bit_length()
+    route = Route(SIGHTING, segments)
 
     def sightings(block: pa.Table) -> Columns:
         rows, _, _, hashes = _keyed_lines(block["text"], min_chars)
         distinct, documents = np.unique(hashes[is_first(hashes + mix(rows))], return_counts=True)
-        return pack(shard_of(distinct, segments), SIGHTING, distinct, documents > 1)
+        return route.pack(shard_of(distinct, segments), distinct, documents > 1)
 
     def build(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         once, twice = (BloomFilter(np.zeros(size, np.uint64)) for _ in range(2))
         for batch in batches:
-            hashes, twice_in_block = unpack(batch, SIGHTING)
+            hashes, twice_in_block = route.unpack(batch)
             twice.add(hashes[twice_in_block | once.contains(hashes) | ~is_first(hashes)])
             once.add(hashes)
         cells = _folded(twice.cells, most_bytes // segments)
         yield pa.record_batch({"shard": [key[0].as_py()], "cells": [cells.tobytes()]})
 
-    parcels = corpus.map_blocks(texts, sightings, PARCELS)
+    parcels = route.relayed(corpus.map_blocks(texts, sightings, PARCELS))
     built = dict(parcels.groupBy("shard").applyInArrow(build, "shard LONG, cells BINARY").collect())
     return BloomFilter(*(np.frombuffer(built.get(n, bytes(8)), np.uint64) for n in range(segments)))
 

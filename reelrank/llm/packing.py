@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelrank.functions.arrays import offsets_of, places_in_runs
+from reelrank.functions.expressions import bucket
 from reelrank.functions.frames import aggregate
 from reelrank.llm import corpus
-from reelrank.llm.parcels import map_shards
 from reelrank.llm.tokenizing import Encoder
 
 PIECES = (
@@ -64,8 +64,8 @@ def pack_documents(
             "offset": offsets,
         }
 
-    draw = "IF(doc_id IS NULL, xxhash64(text), xxhash64(doc_id))"
-    return map_shards(docs.selectExpr("*", f"pmod({draw}, {groups}) AS shard"), pack, PIECES)
+    shard = bucket(groups, "doc_id", "IF(doc_id IS NULL, text, NULL)")
+    return corpus.map_shards(docs.selectExpr("*", f"{shard} AS shard"), groups, pack, PIECES)
 
 
 def padded_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:

@@ -5,67 +5,102 @@ block has for one shard, so that a record costs little more than the information
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
+from math import ceil, log
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelrank.functions.arrays import offsets_of
-from reelrank.llm.corpus import Columns, table_maker
+from reelrank.llm.corpus import Columns, map_shards, table_maker
 from reelrank.llm.hashing import sorted_runs
 
-PARCELS = "shard LONG, size LONG, payload BINARY"
+PARCELS = "shard INT, size LONG, payload BINARY"
+
+# On its way to a relay, a record is followed by the shard that it is meant for.
+ADDRESS = np.dtype("<i4")
 
 # Numbers in one row of a vector that is being summed, and vectors that one task adds up.
 SLICE_LENGTH, FAN_IN = 16_384, 1024
 
 
-def by_shard(shards: np.ndarray, encode: Callable[[np.ndarray], bytes]) -> Columns:
-    """One parcel per shard, of the bytes that ``encode`` makes of its records' numbers."""
-    order, lengths = sorted_runs(shards.astype(np.uint64) << 32)
-    bounds = offsets_of(lengths)
-    sizes, payloads = [], []
-    for start, end in zip(bounds, bounds[1:]):
-        content = encode(order[start:end])
-        sizes.append(len(content))
-        payloads.append(pa.compress(content, "zstd", asbytes=True))
-    return {"shard": shards[order[bounds[:-1]]], "size": sizes, "payload": payloads}
-
-
-def contents(parcels: pa.Table | pa.RecordBatch) -> Iterator[bytes]:
-    for size, payload in zip(parcels["size"].to_pylist(), parcels["payload"]):
-        yield pa.decompress(payload.as_buffer(), size, "zstd", asbytes=True)
-
-
-def pack(shards: np.ndarray, layout: np.dtype, *columns: np.ndarray) -> Columns:
-    """Parcels of fixed-width records. Like bytes are stored together, which compresses best."""
-    records = np.empty(len(shards), layout)
-    for name, column in zip(layout.names, columns, strict=True):
-        records[name] = column
-    matrix = records.view(np.uint8).reshape(-1, layout.itemsize)
-    return by_shard(shards, lambda chosen: matrix.take(chosen, axis=0).T.tobytes())
-
-
-def unpack(parcels: pa.Table | pa.RecordBatch, layout: np.dtype) -> list[np.ndarray]:
-    """The columns of all records in some parcels made by ``pack``."""
-    width = layout.itemsize
-    records = np.empty(sum(parcels["size"].to_pylist()) // width, layout)
-    matrix, filled = records.view(np.uint8).reshape(-1, width), 0
-    for content in contents(parcels):
-        planes = np.frombuffer(content, np.uint8).reshape(width, -1)
-        matrix[filled : filled + planes.shape[1]] = planes.T
-        filled += planes.shape[1]
-    return [records[name] for name in layout.names]
-
-
-def map_shards(rows: DataFrame, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
-    """The rows that ``work`` makes of all rows of each ``shard``."""
-    make = table_maker(schema)
-
-    def run(shard: pa.Table) -> pa.Table:
-        return make(work(shard))
-
-    return rows.groupBy("shard").applyInArrow(run, schema)
+@dataclass(frozen=True)
+class Route:
+    """How records of a fixed ``layout`` travel to ``shards`` tasks.
+
+    With very many shards, a block would have only a record or two for each. So no task cuts its
+    records into more than ``fan_out`` parcels, and relays cut those further.
+    """
+
+    layout: np.dtype
+    shards: int
+    fan_out: int = 8192
+
+    def pack(self, targets: np.ndarray, *columns: np.ndarray) -> Columns:
+        """Parcels of the records that the columns form, each for its shard in ``targets``."""
+        records = np.empty(len(targets), self.layout)
+        for name, column in zip(self.layout.names, columns, strict=True):
+            records[name] = column
+        matrix = records.view(np.uint8).reshape(-1, self.layout.itemsize)
+        return _parcels(matrix, targets, self._reaches[0])
+
+    def relayed(self, parcels: DataFrame) -> DataFrame:
+        """Packed parcels as parcels that hold only the records of their own ``shard``."""
+        for reach in self._reaches[1:]:
+            parcels = map_shards(parcels, self.shards, partial(self._relay, reach), PARCELS)
+        return parcels
+
+    def unpack(self, parcels: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+        """The columns of all records in some relayed parcels."""
+        records = _records(parcels, self.layout.itemsize).ravel().view(self.layout)
+        return [records[name] for name in self.layout.names]
+
+    def receive(self, parcels: DataFrame, work: Callable[..., Columns], schema: str) -> DataFrame:
+        """The rows that ``work`` makes of the columns of each shard's records."""
+        return map_shards(
+            self.relayed(parcels), self.shards, lambda shard: work(*self.unpack(shard)), schema
+        )
+
+    @property
+    def _reaches(self) -> list[int]:
+        """For each leg of the way, for how many neighbouring shards a parcel holds records."""
+        legs = max(1, ceil(log(self.shards, self.fan_out)))
+        base = ceil(self.shards ** (1 / legs))
+        return [base**leg for leg in reversed(range(legs))]
+
+    def _relay(self, reach: int, parcels: pa.Table) -> Columns:
+        width = self.layout.itemsize
+        matrix = _records(parcels, width + ADDRESS.itemsize)
+        return _parcels(matrix[:, :width], matrix[:, width:].ravel().view(ADDRESS), reach)
+
+
+def _parcels(matrix: np.ndarray, targets: np.ndarray, reach: int) -> Columns:
+    """The records' first bytes are stored together, and so on, which compresses best."""
+    if reach > 1:
+        addresses = targets.astype(ADDRESS).view(np.uint8).reshape(-1, ADDRESS.itemsize)
+        matrix = np.hstack([matrix, addresses])
+    matrix = np.ascontiguousarray(matrix)
+    order, lengths = sorted_runs((targets // reach).astype(np.uint64) << 32)
+    shards, payloads = [], []
+    for start, end in pairwise(offsets_of(lengths)):
+        chosen = order[start:end]
+        payloads.append(pa.compress(matrix.take(chosen, axis=0).T.tobytes(), "zstd", asbytes=True))
+        # Any of its records' shards can relay a parcel, so one is picked as if at random.
+        shards.append(targets[chosen[crc32(payloads[-1]) % len(chosen)]])
+    return {"shard": shards, "size": lengths * matrix.shape[1], "payload": payloads}
+
+
+def _records(parcels: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
+    counts = np.asarray(parcels["size"]) // width
+    matrix = np.empty((counts.sum(), width), np.uint8)
+    for (start, end), payload in zip(pairwise(offsets_of(counts)), parcels["payload"]):
+        content = pa.decompress(payload.as_buffer(), (end - start) * width, "zstd", asbytes=True)
+        matrix[start:end] = np.frombuffer(content, np.uint8).reshape(width, -1).T
+    return matrix
 
 
 def sum_over_tasks(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from reelrank.functions.arrays import places_in_runs
 from reelrank.llm.corpus import Columns, map_blocks
 from reelrank.llm.hashing import is_repeated, mix, shard_of, sorted_runs
-from reelrank.llm.parcels import PARCELS, map_shards, pack, unpack
+from reelrank.llm.parcels import PARCELS, Route
 from reelrank.llm.spans import SPANS, span_column
 
 # For some texts: each window's row, its position in that row, and its fingerprint.
@@ -31,6 +31,7 @@ def repeated_windows(
     texts: DataFrame, windows: Windows, shards: int, block_bytes: int
 ) -> DataFrame:
     """Per ``doc_id`` that has any, the ``spans`` of positions whose windows may occur again."""
+    route = Route(WINDOW, shards)
 
     def send(block: pa.Table) -> Columns:
         rows, positions, hashes = windows(block["text"])
@@ -40,29 +41,27 @@ def repeated_windows(
         order, lengths = sorted_runs(hashes)
         surplus = order[places_in_runs(lengths) >= 2]
         targets[surplus], marks[surplus] = shard_of(mix(doc_ids[surplus]), shards), KNOWN_REPEAT
-        return pack(targets, WINDOW, doc_ids, positions, marks)
+        return route.pack(targets, doc_ids, positions, marks)
 
-    def sift(parcels: pa.Table) -> Columns:
-        doc_ids, positions, marks = unpack(parcels, WINDOW)
+    def sift(doc_ids: np.ndarray, positions: np.ndarray, marks: np.ndarray) -> Columns:
         passed = is_repeated(marks.astype(np.uint64) << 32) | (marks == KNOWN_REPEAT)
         return to_documents(doc_ids[passed], positions[passed], shards)
 
     sent = map_blocks(texts, send, PARCELS, block_bytes)
-    return spans_by_document(map_shards(sent, sift, PARCELS))
+    return spans_by_document(route.receive(sent, sift, PARCELS), shards)
 
 
 def to_documents(doc_ids: np.ndarray, positions: np.ndarray, shards: int) -> Columns:
     """Parcels that bring positions back to their documents."""
-    return pack(shard_of(mix(doc_ids), shards), PLACE, doc_ids, positions)
+    return Route(PLACE, shards).pack(shard_of(mix(doc_ids), shards), doc_ids, positions)
 
 
-def spans_by_document(parcels: DataFrame, width: int = 1) -> DataFrame:
+def spans_by_document(parcels: DataFrame, shards: int, width: int = 1) -> DataFrame:
     """Per ``doc_id``, the ``spans`` that cover ``width`` places from each position sent to it."""
 
-    def gather(shard: pa.Table) -> Columns:
-        doc_ids, positions = unpack(shard, PLACE)
+    def gather(doc_ids: np.ndarray, positions: np.ndarray) -> Columns:
         rows, distinct = pd.factorize(doc_ids)
         spans = span_column(rows, positions, positions + width, len(distinct))
         return {"doc_id": distinct, "spans": spans}
 
-    return map_shards(parcels, gather, f"doc_id LONG, spans {SPANS}")
+    return Route(PLACE, shards).receive(parcels, gather, f"doc_id LONG, spans {SPANS}")

@@ -16,17 +16,18 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelrank.functions.arrays import offsets_of
+from reelrank.functions.arrays import flatten, offsets_of, to_lists
 from reelrank.llm import corpus
 from reelrank.llm.corpus import BLOCK_BYTES, CHUNK_BYTES, Columns
-from reelrank.llm.hashing import hash_windows, mix, shard_of
-from reelrank.llm.parcels import PARCELS, by_shard, contents, sum_over_tasks
+from reelrank.llm.hashing import hash_windows, mix, shard_of, sorted_runs
+from reelrank.llm.parcels import PARCELS, sum_over_tasks
 from reelrank.llm.sieve import repeated_windows, spans_by_document, to_documents
 from reelrank.llm.spans import SPANS, cut_spans, flat_spans
 from reelrank.llm.words import Words, spread
 
 STRETCHES = "doc_id LONG, position LONG, text BINARY, likeness LONG"
-LEAVES = pa.schema({"doc_id": pa.int64(), "position": pa.int64(), "suffix": pa.large_binary()})
+LEAVES = "group INT, doc_id LONG, positions ARRAY<INT>, suffix BINARY"
+LEAVES_PER_BATCH = 20_000
 
 # Prefixes are counted in hash buckets, so many per group, but never more than the second number.
 BUCKETS_PER_GROUP, MOST_BUCKETS = 32, 1 << 19
@@ -68,12 +69,10 @@ def maximal_repeats(texts: DataFrame, depth: int, block_bytes: int = BLOCK_BYTES
         # Alike stretches side by side let a task settle most repeats before the shuffle.
         tasks = max(shards, texts.sparkSession.sparkContext.defaultParallelism)
         ordered = stretches.repartitionByRange(tasks, "likeness", "doc_id")
-        ordered = ordered.sortWithinPartitions("likeness")
-        dealt = _deal_suffixes(ordered, prefixes, shards, block_bytes)
-        dealt = scratch.keep(dealt, "suffixes")
-        found = _search_subtrees(dealt.where("NOT settled"), depth, shards, block_bytes)
-        places = found.union(dealt.where("settled").drop("settled"))
-        return corpus.write_step(spans_by_document(places, depth), "repeats").rows
+        leaves = _leaves(ordered.sortWithinPartitions("likeness"), prefixes, block_bytes)
+        groups = leaves.repartitionById(prefixes.groups, "group").drop("group")
+        places = _search_subtrees(groups, depth, shards, block_bytes)
+        return corpus.write_step(spans_by_document(places, shards, depth), "repeats").rows
 
 
 def _stretches(
@@ -144,80 +143,87 @@ class Prefixes:
         return shard_of(mix(prefixes), self.groups)
 
 
-def later_leaves(words: Words, firsts: np.ndarray, doc_ids: np.ndarray, depth: int) -> np.ndarray:
-    """Whether each suffix hangs below a node of ``depth`` that also has a smaller document's leaf.
+def later_leaves(
+    words: Words, firsts: np.ndarray, doc_ids: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per suffix: whether its node at ``depth`` has a smaller document's leaf too, and that node.
 
     The subtrees grow from the top, all nodes of a level at once, by as many words as fit a machine
-    word. A node whose leaves all lie in one document is not grown further.
+    word. A suffix that is alone in its node has become a leaf and is not followed further.
     """
     coded = words.strings.dictionary_encode()
     symbols, bits = coded.indices.to_numpy(), max(len(coded.dictionary).bit_length(), 1)
-    leaves, nodes, reached = np.arange(len(firsts)), np.zeros(len(firsts), np.int64), 0
-    later = np.zeros(len(firsts), bool)
-    while reached < depth and len(leaves):
+    growing, nodes, reached = np.arange(len(firsts)), np.zeros(len(firsts), np.int64), 0
+    while reached < depth and len(growing):
         reach = min(depth, reached + (63 - int(nodes.max()).bit_length()) // bits)
-        starts, owners = firsts[leaves], doc_ids[leaves]
+        starts = firsts[growing]
         for level in range(reached, reach):
             nodes = nodes << bits | symbols[starts + level]
-        nodes, labels = pd.factorize(nodes)
-        earliest = np.full(len(labels), np.iinfo(np.int64).max)
-        np.minimum.at(earliest, nodes, owners)
-        later[leaves] = is_later = owners > earliest[nodes]
-        shared = np.bincount(nodes[is_later], minlength=len(labels))[nodes] > 0
-        leaves, nodes, reached = leaves[shared], nodes[shared], reach
-    return later
+        nodes, _ = pd.factorize(nodes)
+        internal = np.bincount(nodes)[nodes] > 1
+        growing, nodes, reached = growing[internal], nodes[internal], reach
 
+    ends = np.arange(len(firsts))
+    ends[growing] = len(firsts) + nodes
+    earliest = np.full(2 * len(firsts), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, ends, doc_ids)
+    return doc_ids > earliest[ends], ends
 
-def _deal_suffixes(
-    stretches: DataFrame, prefixes: Prefixes, shards: int, block_bytes: int
-) -> DataFrame:
-    """Parcels of leaves for the groups, and of the repeats that a block has ``settled`` itself."""
+
+def _leaves(stretches: DataFrame, prefixes: Prefixes, block_bytes: int) -> DataFrame:
+    """Each ``suffix`` with its ``group``, and the ``positions`` at which a document has it.
+
+    Those that a block's own tree already shows to be repeats go along without their words.
+    """
     shared = corpus.broadcast(stretches.sparkSession, prefixes)
-    depth = len(prefixes.crowded)
+    depth, make = len(prefixes.crowded), corpus.table_maker(LEAVES)
 
-    def deal(block: pa.Table) -> Columns:
+    def deal(block: pa.Table) -> Iterator[Columns]:
         words = Words(block["text"])
         firsts, _ = words.windows(depth)
         rows = words.text_of[firsts]
         doc_ids = block["doc_id"].to_numpy()[rows]
         positions = block["position"].to_numpy()[rows] + firsts - words.firsts[rows]
-        later = later_leaves(words, firsts, doc_ids, depth)
-        settled = to_documents(doc_ids[later], positions[later], shards)
-        firsts, doc_ids, positions = firsts[~later], doc_ids[~later], positions[~later]
-
-        def encode(chosen: np.ndarray) -> bytes:
-            suffixes = words.phrases(firsts[chosen], np.full(len(chosen), depth))
-            columns = [doc_ids[chosen], positions[chosen], suffixes]
-            return pa.record_batch(columns, LEAVES).serialize()
-
-        leaves = by_shard(shared.value.groups_of(words, firsts), encode)
-        kinds = [True] * len(settled["size"]) + [False] * len(leaves["size"])
-        return {name: [*settled[name], *leaves[name]] for name in leaves} | {"settled": kinds}
-
-    return corpus.map_blocks(stretches, deal, f"{PARCELS}, settled BOOLEAN", block_bytes // 2)
-
-
-def _search_subtrees(parcels: DataFrame, depth: int, shards: int, block_bytes: int) -> DataFrame:
-    """Parcels of the places at which a repeat starts, found group by group."""
+        later, nodes = later_leaves(words, firsts, doc_ids, depth)
+        groups = shared.value.groups_of(words, firsts)
+        groups[later] = shard_of(mix(doc_ids[later]), shared.value.groups)
+
+        _, owners = np.unique(block["doc_id"].to_numpy(), return_inverse=True)
+        order, lengths = sorted_runs(mix(np.where(later, 0, nodes + 1) << 32 | owners[rows]))
+        heads, lists = order[offsets_of(lengths)[:-1]], to_lists(positions[order], lengths)
+        for start in range(0, len(heads), LEAVES_PER_BATCH):
+            some = heads[start : start + LEAVES_PER_BATCH]
+            yield {
+                "group": groups[some],
+                "doc_id": doc_ids[some],
+                "positions": lists[start : start + LEAVES_PER_BATCH],
+                "suffix": words.phrases(firsts[some], depth * ~later[some]),
+            }
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in corpus.blocks(batches, "text", block_bytes):
+            for columns in deal(block):
+                yield from make(columns).to_batches()
+
+    return stretches.mapInArrow(run, LEAVES)
+
+
+def _search_subtrees(groups: DataFrame, depth: int, shards: int, block_bytes: int) -> DataFrame:
+    """Parcels of the places at which a repeat starts, from one group of leaves per partition."""
     make = corpus.table_maker(PARCELS)
 
-    def settle(batches: list[pa.RecordBatch]) -> tuple[pa.Table, pa.Table]:
-        leaves = pa.Table.from_batches(batches, LEAVES)
-        words, doc_ids = Words(leaves["suffix"]), leaves["doc_id"].to_numpy()
-        later = later_leaves(words, words.firsts[:-1], doc_ids, depth)
-        places = to_documents(doc_ids[later], leaves["position"].to_numpy()[later], shards)
-        return make(places), leaves.filter(~later)
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, room = [], 2 * block_bytes
-        for content in (content for batch in batches for content in contents(batch)):
-            held.append(pa.ipc.read_record_batch(pa.py_buffer(content), LEAVES))
-            room -= len(content)
-            # No prefix can split the leaves of one very common passage; they are settled in turns.
-            if room < 0:
-                places, unsettled = settle(held)
-                held, room = unsettled.to_batches(), max(2 * block_bytes, unsettled.nbytes)
-                yield from places.to_batches()
-        yield from settle(held)[0].to_batches()
-
-    return parcels.groupBy("shard").applyInArrow(search, PARCELS)
+        # No prefix can split the leaves of one very common passage; they are settled in turns.
+        unsettled = []
+        for arrived in corpus.blocks(batches, "suffix", 2 * block_bytes):
+            leaves = pa.concat_tables([*unsettled, arrived])
+            words, doc_ids = Words(leaves["suffix"]), leaves["doc_id"].to_numpy()
+            later = words.counts == 0
+            worded = np.flatnonzero(words.counts)
+            later[worded], _ = later_leaves(words, words.firsts[worded], doc_ids[worded], depth)
+            positions, counts = flatten(leaves["positions"].filter(later))
+            places = to_documents(np.repeat(doc_ids[later], counts), positions, shards)
+            yield from make(places).to_batches()
+            unsettled = [leaves.filter(~later)]
+
+    return groups.mapInArrow(search, PARCELS)

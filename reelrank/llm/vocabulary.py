@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import offsets_of
+from reelrank.functions.expressions import bucket
 from reelrank.functions.frames import aggregate
 from reelrank.llm import corpus
 from reelrank.llm.corpus import BLOCK_BYTES, Columns
 from reelrank.llm.hashing import run_sums
-from reelrank.llm.parcels import map_shards
 from reelrank.llm.words import Words
 
 SYMBOL = np.dtype("<u2")
@@ -84,7 +84,7 @@ class Vocabulary:
         ``unigram_score`` is the text's log10 probability by the smoothed counts alone, and
         ``spelling_score`` that of its words once their symbols are given.
         """
-        tokens, make = self.tokens, corpus.table_maker(SPELLED)
+        tokens, shards = self.tokens, corpus.shard_count(docs, block_bytes)
         corpus_weight = tokens.sum() + SMOOTHING * (self.types.sum() + 1)
         has_unseen_words = np.isin(np.arange(len(tokens)), range(1, 1 + self.classes))
         symbol_weights = np.maximum(tokens + SMOOTHING * (self.types + has_unseen_words), SMOOTHING)
@@ -94,7 +94,7 @@ class Vocabulary:
             shards = np.full(len(distinct), block["shard"][0].as_py())
             return {"shard": shards, "code": np.arange(len(distinct)), "word": distinct}
 
-        def spell(block: pa.Table, answers: pa.Table) -> pa.Table:
+        def spell(block: pa.Table, answers: pa.Table) -> Columns:
             doc_ids, lengths, coded = _coded(block)
             answers = answers.sort_by("code")
             counts = np.append(answers["count"].fill_null(0).to_numpy(), tokens[END])
@@ -105,7 +105,7 @@ class Vocabulary:
             spelled = [None, offsets, pa.py_buffer(symbols[codes])]
             in_corpus = np.log10(weights / corpus_weight)
             in_symbol = np.log10(weights / symbol_weights[symbols])
-            columns = {
+            return {
                 "doc_id": doc_ids,
                 "n_tokens": lengths,
                 "n_known": run_sums((counts > 0)[codes], lengths),
@@ -113,14 +113,12 @@ class Vocabulary:
                 "spelling_score": run_sums(in_symbol[codes], lengths),
                 "symbols": pa.Array.from_buffers(pa.large_binary(), len(lengths), spelled),
             }
-            return make(columns)
 
-        shard = f"pmod(xxhash64(doc_id, text), {corpus.shard_count(docs, block_bytes)}) AS shard"
+        shard = f"{bucket(shards, 'doc_id', 'text')} AS shard"
         blocks = docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", "text", shard)
-        asked = map_shards(blocks, ask, "shard LONG, code LONG, word BINARY")
+        asked = corpus.map_shards(blocks, shards, ask, "shard INT, code INT, word BINARY")
         answers = _with_symbols(asked.join(self.words, "word", "left"), self.frequent, self.classes)
-        paired = blocks.groupBy("shard").cogroup(answers.drop("word").groupBy("shard"))
-        return paired.applyInArrow(spell, SPELLED)
+        return corpus.pair_shards(blocks, answers.drop("word"), shards, spell, SPELLED)
 
 
 def _with_symbols(words: DataFrame, frequent: DataFrame, classes: int) -> DataFrame:
