@@ -3,6 +3,7 @@
 import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import ExitStack
 from math import ceil
 
 import numpy as np
@@ -20,12 +21,17 @@ from reelrank.sources.folders import Intermediate
 CHUNK_BYTES = 1 << 20
 
 # Text that a task pre-aggregates before a shuffle, and that makes one group after it.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 # What a row is charged besides its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 32
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a step is written, its shuffles are freed as soon as it ends, and Spark holds no more text
+# in Arrow buffers than a task will work on.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES),
+}
 
 Columns = Mapping[str, object]
 
@@ -168,14 +174,13 @@ def shard_count(rows: DataFrame, size: int, weight: str = "octet_length(text)")
 
 
 def write_step(rows: DataFrame, purpose: str) -> Intermediate:
-    """Write a step's result to the shared folder and have Spark free its shuffles at once."""
+    """Write a step's result to the shared folder, under the ``STEP_SETTINGS``."""
     settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with ExitStack() as restore:
+        for name, value in STEP_SETTINGS.items():
+            restore.callback(settings.set, name, settings.get(name))
+            settings.set(name, value)
         return Intermediate(rows, purpose)
-    finally:
-        settings.set(SHUFFLE_CLEANUP, before)
 
 
 class Scratch:
