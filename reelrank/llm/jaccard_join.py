@@ -4,7 +4,7 @@
    the same shared ones are alike towards all others, so one represents their class.
 2. PartEnum signatures put any two similar representatives into a common bucket.
 3. Each is compared with one central member of its buckets, which settles most groups. What is left
-   to compare are bucket mates that are still in different components.
+   to compare are bucket mates in different components that no cheap bound tells apart.
 """
 
 from hashlib import sha256
@@ -29,13 +29,17 @@ from reelrank.llm.spans import flat_spans
 from reelrank.llm.words import Words, covered, spread
 from reelrank.operators.components import connected_roots
 
-SETS = "doc_id LONG, size LONG, private LONG, shared ARRAY<LONG>, class BINARY"
+SETS = "doc_id LONG, size LONG, private LONG, shared ARRAY<LONG>, parity ARRAY<LONG>, class BINARY"
 
 # A signature's holders are named by the sum of their ids' hashes. Signatures with the same holders
 # thus make one bucket; should two sums agree by chance, there are only more candidates.
 TALLY = np.dtype([("signature", "<u8"), ("holders", "<i8"), ("bucket", "<u8")])
 BLOCK_TALLY = np.dtype([*TALLY.descr, ("block", "<u4")])
 
+# Shared shingles are hashed to the bits of so many machine words, and each flips its bit. Two sets
+# differ in at least as many shingles as bits (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
+PARITY_WORDS = 16
+
 # What a shared shingle, with its signatures, weighs against a byte of text when tasks are sized.
 SHINGLE_WEIGHT = 24
 
@@ -119,8 +123,17 @@ def _shingle_sets(
         classes = [None] * len(block)
         for row in np.flatnonzero(linkable):
             classes[row] = sha256(np.append(np.sort(shared[row].values), sizes[row])).digest()[:16]
-        described = {"size": sizes, "private": sizes - counts, "shared": shared, "class": classes}
-        return {"doc_id": block["doc_id"]} | described
+        parity = np.zeros((len(block), PARITY_WORDS), np.uint64)
+        flipped = rows[chosen], shard_of(hashes[chosen], PARITY_WORDS)
+        np.bitwise_xor.at(parity, flipped, np.uint64(1) << (hashes[chosen] & 63))
+        return {
+            "doc_id": block["doc_id"],
+            "size": sizes,
+            "private": sizes - counts,
+            "shared": shared,
+            "parity": to_lists(parity[linkable].view(np.int64).ravel(), PARITY_WORDS * linkable),
+            "class": classes,
+        }
 
     shards = corpus.shard_count(texts, block_bytes)
     repeated = repeated_windows(texts, lambda column: shingles(column, width), shards, block_bytes)
@@ -172,7 +185,7 @@ def _bucket_members(nodes: DataFrame, percent: int, block_bytes: int) -> DataFra
         known = {name: block[name].take(rows) for name in ("node", "size", "private")}
         return known | {"bucket": entered, "distance": distances}
 
-    dealt = nodes.selectExpr("*", f"{bucket(blocks, 'node')} AS shard")
+    dealt = nodes.selectExpr("* EXCEPT (parity)", f"{bucket(blocks, 'node')} AS shard")
     totals = outward.receive(corpus.map_shards(dealt, blocks, tally, PARCELS), add_up, PARCELS)
     return corpus.pair_shards(dealt, back.relayed(totals), blocks, choose, schema)
 
@@ -195,16 +208,21 @@ def _connect(
     if divided.isEmpty():
         return roots
 
-    unsettled = scratch.keep(join_skewed(placed, divided, ["bucket"]), "unsettled-members")
-    outsiders = unsettled.where("root != main").selectExpr("bucket", "struct(*) AS other")
-    apart = "private + other.private + greatest(distance, other.distance)"
-    apart = f"greatest({apart}, abs(size - other.size))"
-    mates = join_skewed(unsettled, outsiders, ["bucket"]).where(
-        f"(root = main OR root < other.root) "
-        f"AND {100 + percent} * {apart} <= {100 - percent} * (size + other.size)"
-    )
-    rest = scratch.keep(mates.selectExpr("node", "other.node AS other").distinct(), "open-pairs")
-    return connected_roots(links.union(_verified(rest, nodes, percent)))
+    unsettled = join_skewed(placed, divided, ["bucket"])
+    unsettled = unsettled.join(nodes.select("node", "parity"), "node")
+    rest = _open_pairs(scratch.keep(unsettled, "unsettled-members"), percent)
+    return connected_roots(links.union(_verified(scratch.keep(rest, "open-pairs"), nodes, percent)))
+
+
+def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Each ``other`` outside its bucket's ``main`` component, with the mates it could be like."""
+    outsiders = members.where("root != main").selectExpr("bucket", "struct(*) AS other")
+    flipped = " + ".join(f"bit_count(parity[{n}] ^ other.parity[{n}])" for n in range(PARITY_WORDS))
+    in_size = "abs(size - private - other.size + other.private)"
+    apart = f"private + other.private + greatest(distance, other.distance, {in_size}, {flipped})"
+    mates = join_skewed(members, outsiders, ["bucket"]).where("root = main OR root < other.root")
+    close = mates.where(f"{100 + percent} * ({apart}) <= {100 - percent} * (size + other.size)")
+    return close.selectExpr("node", "other.node AS other").distinct()
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
