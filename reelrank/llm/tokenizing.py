@@ -1,8 +1,9 @@
 """Turning texts into token ids inside tasks, with each distinct word tokenized only once."""
 
 import os
+from collections.abc import Sequence
 from functools import cached_property
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +21,10 @@ PROBE = "It's 10 o'clock,  isn't\tit?\n\n\"Très\v \u0301bien\"\f-- ΟΔΟΣ\r\n
 REMEMBERED_IDS = 8_000_000
 
 # Strings handed to the tokenizer at once; it takes some hundred bytes per token.
-STRINGS_PER_CALL = 2_000
+STRINGS_PER_CALL = 64
+
+# A string costs the tokenizer as much as a word, so new words go in batches, parted by a mark.
+WORDS_PER_STRING, MARK = 256, b"~"
 
 
 class Encoder:
@@ -66,7 +70,7 @@ class Encoder:
         places = np.searchsorted(self._hashes, hashes)
         entries, new = self._entries[places], self._hashes[places] != hashes
         bounds = zip(words.starts[chosen[new]].tolist(), words.ends[chosen[new]].tolist())
-        ids, lengths = self._tokenize([words.raw[start:end] for start, end in bounds])
+        ids, lengths = self._tokenize_words([words.raw[start:end] for start, end in bounds])
         entries[new] = len(self._ids) + offsets_of(lengths)[:-1] << 32 | lengths
         self._ids = np.append(self._ids, ids)
         self._hashes = np.insert(self._hashes, places[new], hashes[new])
@@ -78,10 +82,20 @@ class Encoder:
         self._hashes = np.array([np.iinfo(np.uint64).max], np.uint64)
         self._entries, self._ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
-    def _tokenize(self, encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        strings, lists = [item.decode(errors="replace") for item in encoded], []
-        for start in range(0, len(strings), STRINGS_PER_CALL):
-            some = strings[start : start + STRINGS_PER_CALL]
+    def _tokenize_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        mark, parts = self._tokenize([MARK])[0], [self._tokenize([])]
+        for some in batched(words, WORDS_PER_STRING):
+            ids, _ = self._tokenize([(b" %s " % MARK).join(some)])
+            # The marks show where words end, unless one of the words has the mark's id too.
+            if len(mark) == 1 and len(ends := np.flatnonzero(ids == mark[0])) == len(some) - 1:
+                parts.append((np.delete(ids, ends), np.diff(ends, prepend=-1, append=len(ids)) - 1))
+            else:
+                parts.append(self._tokenize(some))
+        return tuple(map(np.concatenate, zip(*parts)))
+
+    def _tokenize(self, encoded: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        lists = []
+        for some in batched((item.decode(errors="replace") for item in encoded), STRINGS_PER_CALL):
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             lists += [encoding.ids for encoding in encodings]
         return np.fromiter(chain(*lists), np.uint32), np.fromiter(map(len, lists), np.int64)

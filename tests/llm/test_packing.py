@@ -26,7 +26,7 @@ def test_every_piece_goes_to_the_tightest_window(lengths):
 def test_pieces_give_back_every_id_and_fill_their_sequences(spark, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     tricky = "We'll <|endoftext|>x e \u0301 ΑΣ ΑΣ. İ 1,5\x85a\u2003b a., <|ENDOFTEXT|>"
-    docs = mixed_corpus() | {0: tricky}
+    docs = mixed_corpus() | {0: tricky, 1: "a ~ b~ ~~"}
     pieces = pack_documents(frame(spark, docs), path, window=512, block_bytes=150_000).collect()
 
     tokenizer, documents, filled = Tokenizer.from_file(path), defaultdict(list), defaultdict(int)
