@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.arrays import places_in_runs
 from reelrank.llm import corpus
 from reelrank.llm.chains import Chains
+from reelrank.llm.corpus import CHUNK_BYTES, blocks
 from reelrank.llm.parcels import sum_over_tasks
 from reelrank.llm.vocabulary import SMOOTHING, SYMBOL, Vocabulary
 
@@ -53,7 +54,7 @@ class HiddenMarkovModel:
         start, transitions, emissions = (
             table.astype(np.float32) for table in (self.start, self.transitions, self.emissions)
         )
-        for block in corpus.blocks(batches, "symbols", corpus.CHUNK_BYTES):
+        for block in blocks(batches, "symbols", CHUNK_BYTES):
             symbols, lengths = _symbols(block["symbols"])
             stretches = -(-lengths // TRAINING_STRETCH)
             left = np.repeat(lengths, stretches) - places_in_runs(stretches) * TRAINING_STRETCH
@@ -127,8 +128,8 @@ def score_spelled(spelled: DataFrame, model: HiddenMarkovModel) -> DataFrame:
     shared = corpus.broadcast(spelled.sparkSession, model)
 
     def score(column: pa.Array) -> pa.Array:
-        blocks = corpus.blocks([pa.record_batch({"symbols": column})], "symbols", SCORING_BYTES)
-        scores = [shared.value.log10_likelihoods(*_symbols(block["symbols"])) for block in blocks]
+        passes = blocks([pa.record_batch({"symbols": column})], "symbols", SCORING_BYTES)
+        scores = [shared.value.log10_likelihoods(*_symbols(block["symbols"])) for block in passes]
         return pa.array(np.concatenate(scores))
 
     total = F.arrow_udf(score, "double")("symbols") + F.col("spelling_score")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from reelrank.functions.arrays import flatten, offsets_of, to_lists
 from reelrank.llm import corpus
-from reelrank.llm.corpus import BLOCK_BYTES, CHUNK_BYTES, Columns
+from reelrank.llm.corpus import BLOCK_BYTES, CHUNK_BYTES, Columns, blocks
 from reelrank.llm.hashing import hash_windows, mix, shard_of, sorted_runs
 from reelrank.llm.parcels import PARCELS, sum_over_tasks
 from reelrank.llm.sieve import repeated_windows, spans_by_document, to_documents
@@ -122,7 +122,7 @@ class Prefixes:
 
         def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             counts = np.zeros((depth, buckets))
-            for block in corpus.blocks(batches, "text", CHUNK_BYTES):
+            for block in blocks(batches, "text", CHUNK_BYTES):
                 words = Words(block["text"])
                 firsts, _ = words.windows(depth)
                 for length, row in enumerate(counts, 1):
@@ -201,7 +201,7 @@ def _leaves(stretches: DataFrame, prefixes: Prefixes, block_bytes: int) -> DataF
             }
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in corpus.blocks(batches, "text", block_bytes):
+        for block in blocks(batches, "text", block_bytes):
             for columns in deal(block):
                 yield from make(columns).to_batches()
 
@@ -215,7 +215,7 @@ def _search_subtrees(groups: DataFrame, depth: int, shards: int, block_bytes: in
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # No prefix can split the leaves of one very common passage; they are settled in turns.
         unsettled = []
-        for arrived in corpus.blocks(batches, "suffix", 2 * block_bytes):
+        for arrived in blocks(batches, "suffix", 2 * block_bytes):
             leaves = pa.concat_tables([*unsettled, arrived])
             words, doc_ids = Words(leaves["suffix"]), leaves["doc_id"].to_numpy()
             later = words.counts == 0
