@@ -110,6 +110,8 @@ class Page:
             self._close(tag)
         if closing or tag in EMPTY or attributes.endswith("/") and tag != "a":
             return
+        if self._hidden and (tag == "main" or tag == "h1" and self._depths["article"]):
+            self._reveal_wrappers()
         step, is_furniture = _describe(tag, attributes, self._depths["article"] > 0)
         is_container = tag in CONTAINERS and not is_furniture and not self._hidden
         self._open.append((tag, is_furniture, is_container))
@@ -119,6 +121,12 @@ class Page:
             self._current = Container(step, self._current, len(self.blocks))
             self.containers.append(self._current)
 
+    def _reveal_wrappers(self) -> None:
+        """What encloses the main content only wraps the page, even a form or a "sidebar"."""
+        if not any(self._depths[tag] for tag in FURNITURE - {"form", "header"}):
+            self._open = [(tag, False, is_container) for tag, _, is_container in self._open]
+            self._hidden = 0
+
     def _end_block(self) -> None:
         if self._pending:
             if text := " ".join("".join(self._pending).split()):

@@ -31,6 +31,11 @@ def test_only_the_article_is_left():
     assert read(FURNISHED) == "Fish & chips\nOne bold word!\n1 < 2 <p>\nUnclosed\nFirst\nSecond"
 
 
+@pytest.mark.parametrize("wrapper", ["<form><main>", '<div class="sidebar-wrap"><article>'])
+def test_furniture_around_the_main_content_is_only_a_wrapper(wrapper):
+    assert read(f"{wrapper}<h1>Title</h1><p>Text</p><form>Search</form>") == "Title\nText"
+
+
 @pytest.mark.parametrize("opening", ["<div>", "<b>", "<p><a ", "<!--", "<a x='", "</x>"])
 def test_broken_markup_takes_linear_time(opening):
     assert read("<p>Text</p>" + opening * 50_000) == "Text"
