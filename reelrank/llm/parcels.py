@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 from math import ceil, log
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from reelrank.functions.arrays import offsets_of
 from reelrank.llm.corpus import Columns, map_shards, table_maker
-from reelrank.llm.hashing import sorted_runs
+from reelrank.llm.hashing import mix, sorted_runs
 
 PARCELS = "shard INT, size LONG, payload BINARY"
 
@@ -73,9 +72,8 @@ class Route:
         return [base**leg for leg in reversed(range(legs))]
 
     def _relay(self, reach: int, parcels: pa.Table) -> Columns:
-        width = self.layout.itemsize
-        matrix = _records(parcels, width + ADDRESS.itemsize)
-        return _parcels(matrix[:, :width], matrix[:, width:].ravel().view(ADDRESS), reach)
+        matrix = _records(parcels, self.layout.itemsize + ADDRESS.itemsize)
+        return _parcels(matrix[:, : -ADDRESS.itemsize], _addresses(matrix), reach)
 
 
 def _parcels(matrix: np.ndarray, targets: np.ndarray, reach: int) -> Columns:
@@ -87,13 +85,21 @@ def _parcels(matrix: np.ndarray, targets: np.ndarray, reach: int) -> Columns:
     order, lengths = sorted_runs((targets // reach).astype(np.uint64) << 32)
     shards, payloads = [], []
     for start, end in pairwise(offsets_of(lengths)):
-        chosen = order[start:end]
-        payloads.append(pa.compress(matrix.take(chosen, axis=0).T.tobytes(), "zstd", asbytes=True))
-        # Any of its records' shards can relay a parcel, so one is picked as if at random.
-        shards.append(targets[chosen[crc32(payloads[-1]) % len(chosen)]])
+        records = matrix.take(order[start:end], axis=0)
+        payloads.append(pa.compress(records.T.tobytes(), "zstd", asbytes=True))
+        shards.append(_relay_for(records) if reach > 1 else targets[order[start]])
     return {"shard": shards, "size": lengths * matrix.shape[1], "payload": payloads}
 
 
+def _relay_for(records: np.ndarray) -> int:
+    """One of the records' shards, as if at random, but the same in a retry that reorders them."""
+    return np.sort(_addresses(records))[mix(records.sum(axis=0)).sum() % len(records)]
+
+
+def _addresses(records: np.ndarray) -> np.ndarray:
+    return records[:, -ADDRESS.itemsize :].ravel().view(ADDRESS)
+
+
 def _records(parcels: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
     counts = np.asarray(parcels["size"]) // width
     matrix = np.empty((counts.sum(), width), np.uint8)

@@ -47,7 +47,8 @@ def repeated_windows(
         passed = is_repeated(marks.astype(np.uint64) << 32) | (marks == KNOWN_REPEAT)
         return to_documents(doc_ids[passed], positions[passed], shards)
 
-    sent = map_blocks(texts, send, PARCELS, block_bytes)
+    # Where a window goes depends on its block, so a retried task must form the same blocks.
+    sent = map_blocks(texts.sortWithinPartitions("doc_id"), send, PARCELS, block_bytes)
     return spans_by_document(route.receive(sent, sift, PARCELS), shards)
 
 

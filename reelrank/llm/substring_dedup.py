@@ -66,10 +66,12 @@ def maximal_repeats(texts: DataFrame, depth: int, block_bytes: int = BLOCK_BYTES
         stretches = _stretches(texts, depth, block_bytes, scratch)
         shards = corpus.shard_count(stretches, block_bytes)
         prefixes = Prefixes.count(stretches, depth, groups=shards * depth)
-        # Alike stretches side by side let a task settle most repeats before the shuffle.
+        # Alike stretches side by side let a task settle most repeats before the shuffle. The order
+        # is total, so that a retried task settles the same ones.
         tasks = max(shards, texts.sparkSession.sparkContext.defaultParallelism)
         ordered = stretches.repartitionByRange(tasks, "likeness", "doc_id")
-        leaves = _leaves(ordered.sortWithinPartitions("likeness"), prefixes, block_bytes)
+        ordered = ordered.sortWithinPartitions("likeness", "doc_id", "position")
+        leaves = _leaves(ordered, prefixes, block_bytes)
         groups = leaves.repartitionById(prefixes.groups, "group").drop("group")
         places = _search_subtrees(groups, depth, shards, block_bytes)
         return corpus.write_step(spans_by_document(places, shards, depth), "repeats").rows

@@ -30,6 +30,12 @@ def test_every_record_reaches_its_shard_directly_or_by_relays(spark, fan_out):
     assert sorted(received) == [([*range(shard, 5_000, 11)],) for shard in range(11)]
 
 
+def test_a_retry_that_reorders_records_picks_the_same_relays():
+    route = Route(np.dtype([("number", "<i8")]), shards=100, fan_out=10)
+    first, retried = (route.pack(n % 100, n) for n in (np.arange(999), np.arange(999)[::-1]))
+    assert first["shard"] == retried["shard"]
+
+
 def test_vectors_are_summed_over_several_levels(spark, monkeypatch):
     def count(batches):
         return sum(np.bincount(batch["id"], minlength=20_000) for batch in batches)
