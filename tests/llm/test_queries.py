@@ -2,6 +2,7 @@ import duckdb
 import pytest
 
 from reelrank.llm import queries, queries_sql
+from reelrank.llm.__main__ import main
 
 STATED = {
     queries.benchmark_overlap: queries_sql.BENCHMARK_OVERLAP,
@@ -62,3 +63,10 @@ def test_every_page_gives_one_block_per_heading_and_paragraph_of_its_article(ask
             = len(regexp_extract_all(html, '<(h1|p)>(<b>)?[^<]')) AND n_chars = length(text))
         FROM pages LEFT JOIN result USING (page_id)"""
     assert ask(queries.page_texts, sql) == (True,)
+
+
+def test_a_report_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["packed_pieces", small_dir, "--output", str(tmp_path / "pieces")], spark)
+    pieces = spark.read.parquet(str(tmp_path / "pieces"))
+    fill = pieces.selectExpr("sum(length) / 4096 / count(DISTINCT sequence_id)").first()[0]
+    assert 0.97 < fill <= 1
