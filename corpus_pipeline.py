@@ -6,6 +6,7 @@ with ``n_chars`` following the text; other columns pass through whatever their n
 stage reads whole texts and turns an empty table into an empty one.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from reelrank.llm.line_dedup import drop_repeated_lines
 from reelrank.llm.packing import pack_documents
 from reelrank.llm.quality_classifier import score_quality
 from reelrank.llm.queries import quality_model, read_table, word_tokenizer
+from reelrank.session import start_session
 
 # A document goes altogether if more than this share of its words come from the benchmark.
 MOST_CONTAMINATION = 0.5
@@ -84,3 +86,11 @@ def _revise(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> Data
     revised = operator(docs.select("doc_id", "text", rest))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return revised.select([changed.get(n, F.col("rest")[n]).alias(n) for n in docs.columns])
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of the input tables")
+    parser.add_argument("output", help="new folder for the pieces, as Parquet")
+    arguments = parser.parse_args()
+    run(start_session(), arguments.data_dir).write.parquet(arguments.output)
