@@ -4,6 +4,7 @@ Texts, spans and token ids are reported by their digests, which makes runs easy
 """
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from reelrank.llm.quality_classifier import LineModel, fit_line_model, score_qua
 from reelrank.llm.quality_rules import judge_by_rules
 from reelrank.llm.secret_scan import PATTERNS, RANDOM, find_secrets
 from reelrank.llm.substring_dedup import remove_repeats
+from reelrank.llm.words import SPACES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,7 +57,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words it keeps."""
-    words = r"trim(regexp_replace(coalesce(text, ''), '\\s{2,}|[\\t-\\r]', ' '))"
+    # Plain replacements and a literal pattern are many times faster than one pattern for all.
+    spaced = reduce("replace({}, chr({}), ' ')".format, SPACES.strip(b" "), "coalesce(text, '')")
+    words = f"trim(regexp_replace({spaced}, '  +', ' '))"
     cleaned = remove_repeats(read_table(spark, data_dir, "documents"))
     digest = f"sha2({words}, 256) AS kept_sha256"
     return cleaned.selectExpr("doc_id", "n_words", "n_removed", digest)

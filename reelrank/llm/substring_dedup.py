@@ -10,6 +10,7 @@ consecutive suffixes are chained into maximal repeats.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,9 @@ STRETCHES = "doc_id LONG, position LONG, text BINARY, likeness LONG"
 LEAVES = "group INT, doc_id LONG, positions ARRAY<INT>, suffix BINARY"
 LEAVES_PER_BATCH = 20_000
 
+# The size of a group if no suffix were settled before the shuffle; it is mostly far smaller.
+BLOCKS_PER_GROUP = 4
+
 # Prefixes are counted in hash buckets, so many per group, but never more than the second number.
 BUCKETS_PER_GROUP, MOST_BUCKETS = 32, 1 << 19
 
@@ -65,7 +69,7 @@ def maximal_repeats(texts: DataFrame, depth: int, block_bytes: int = BLOCK_BYTES
     with corpus.Scratch() as scratch:
         stretches = _stretches(texts, depth, block_bytes, scratch)
         shards = corpus.shard_count(stretches, block_bytes)
-        prefixes = Prefixes.count(stretches, depth, groups=shards * depth)
+        prefixes = Prefixes.count(stretches, depth, groups=ceil(shards * depth / BLOCKS_PER_GROUP))
         # Alike stretches side by side let a task settle most repeats before the shuffle. The order
         # is total, so that a retried task settles the same ones.
         tasks = max(shards, texts.sparkSession.sparkContext.defaultParallelism)
@@ -92,12 +96,14 @@ def _stretches(
         words = Words(block["text"])
         rows, starts, ends = flat_spans(block["spans"])
         firsts, suffixes = words.firsts[rows] + starts, ends - starts
-        hashes = hash_windows(words.hashes, depth)[spread(firsts, suffixes)].view(np.int64)
+        hashes = hash_windows(words.hashes, depth)[spread(firsts, suffixes)]
+        # Alike stretches share their least hash. Unscrambled, it would also sort them by length.
+        likeness = mix(np.minimum.reduceat(hashes, offsets_of(suffixes)[:-1]))
         return {
             "doc_id": block["doc_id"].take(rows),
             "position": starts,
             "text": words.phrases(firsts, suffixes + depth - 1),
-            "likeness": np.minimum.reduceat(hashes, offsets_of(suffixes)[:-1]),
+            "likeness": likeness.view(np.int64),
         }
 
     repeated = repeated_windows(texts, windows, corpus.shard_count(texts, block_bytes), block_bytes)
@@ -217,7 +223,7 @@ def _search_subtrees(groups: DataFrame, depth: int, shards: int, block_bytes: in
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # No prefix can split the leaves of one very common passage; they are settled in turns.
         unsettled = []
-        for arrived in blocks(batches, "suffix", 2 * block_bytes):
+        for arrived in blocks(batches, "suffix", BLOCKS_PER_GROUP * block_bytes):
             leaves = pa.concat_tables([*unsettled, arrived])
             words, doc_ids = Words(leaves["suffix"]), leaves["doc_id"].to_numpy()
             later = words.counts == 0
