@@ -15,10 +15,13 @@ from reelrank.functions.arrays import offsets_of
 from reelrank.functions.expressions import bucket
 from reelrank.functions.frames import aggregate
 from reelrank.llm import corpus
-from reelrank.llm.corpus import BLOCK_BYTES, Columns
+from reelrank.llm.corpus import Columns
 from reelrank.llm.hashing import run_sums
 from reelrank.llm.words import Words
 
+# Larger than other blocks, since the share of distinct words in a block falls with its size.
+BLOCK_BYTES = 2 * corpus.BLOCK_BYTES
+
 SYMBOL = np.dtype("<u2")
 
 # The symbol of the token that ends every text.
@@ -63,7 +66,8 @@ class Vocabulary:
             coded = Words(block["text"], lower=True).strings.dictionary_encode()
             return {"word": coded.dictionary, "count": np.bincount(coded.indices.to_numpy())}
 
-        tallies = corpus.map_blocks(docs.select("text"), tally, "word BINARY, count LONG")
+        schema = "word BINARY, count LONG"
+        tallies = corpus.map_blocks(docs.select("text"), tally, schema, BLOCK_BYTES)
         words = corpus.write_step(aggregate(tallies, ["word"], count="sum(count)"), "words").rows
         top = words.where("count > 1").orderBy(F.desc("count"), "word").limit(frequent_words)
         top = top.select("word").toArrow()
