@@ -39,5 +39,5 @@ LONGEST_HISTORY = Limit("longestHistory", 10_000)
 # Events in one cached block of training data.
 BLOCK_EVENTS = Limit("blockEvents", 1_000_000)
 
-# Bytes of running sums that one task, or the coordinating process, may hold while training.
+# Bytes of running sums that one task, or the coordinating process, may hold.
 SUM_BYTES = Limit("sumBytes", 256 << 20)

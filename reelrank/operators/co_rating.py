@@ -1,252 +1,201 @@
 """Movies whose raters overlap, as a sparse product of the user-by-movie matrix with itself.
 
-A self-join would give a user of m movies m² rows. Here the overlaps are counted inside the tasks
-and leave them as one sparse row per movie. Users are hashed into *shards* and movies into
-*stripes*; a task compares one stripe with another for one shard, so its input is bounded. A
-popular movie is thus split over the shards, and a heavy user over the stripes.
-
-For *giants*, the few users with the very longest histories, even counting m² overlaps is too much.
-Every movie carries one bit per giant instead, which settles their part in the overlaps that other
-users bring to light. Among movies with the same bits, an overlap of giants alone is highest for
-those with the fewest raters. So only the first k + 1 of these, the *stand-ins*, remain in a giant's
-history as movies to compare with, and the lists are still exact.
+A self-join would give a user of m movies m² rows. Here a task, a *tile*, owns a *block* of movies
+and counts their overlaps with one *stripe* of the catalog in a matrix of bounded size, while the
+histories of the block's raters stream past. Only each movie's best few overlaps leave the tile.
+
+The exception is a movie with more raters than a task should see. Its raters are split into
+*shards*, whose counts are added up afterwards.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import islice
+from collections.abc import Iterator
+from dataclasses import dataclass
 from math import ceil
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from reelrank.functions.arrays import flatten, locate, to_lists
+from reelrank.functions.arrays import flatten, locate
 from reelrank.functions.expressions import bucket
-from reelrank.functions.frames import PAIR, aggregate, top_per_group
+from reelrank.functions.frames import PAIR, aggregate, top_per_group, union_all
 from reelrank.functions.skew import join_skewed
-from reelrank.limits import LONGEST_HISTORY, TASK_ROWS, TILE_SIDE
+from reelrank.limits import LONGEST_HISTORY, SUM_BYTES, TASK_ROWS, TILE_SIDE
 from reelrank.sources.folders import materialize
 
-# Each further giant may double the stand-ins. Any others are counted like ordinary users.
-MOST_GIANTS, GIANT_CANDIDATES = 7, 100
-
-OVERLAPS_SCHEMA = (
-    "movie_id LONG, stripe LONG, raters LONG, "
-    "others ARRAY<LONG>, other_raters ARRAY<LONG>, counted ARRAY<LONG>, by_bits ARRAY<TINYINT>"
-)
-OVERLAPS_PER_BATCH = 64
-
+OVERLAPS_SCHEMA = "movie_id LONG, other_movie_id LONG, raters LONG, shared_users LONG"
 
-class Tiling(NamedTuple):
-    """If there are fewer pairs of stripes than cores, ``parts`` tasks share each pair's movies."""
+# A tile takes as many ratings as so many movies have at most before they are split.
+MOVIES_AT_THE_LIMIT = 16
 
-    shards: int
-    stripes: int
-    parts: int
+# Every block gets a copy of its raters' histories, so idle cores do not narrow it beyond this.
+NARROWEST_BLOCK = 64
 
-    @property
-    def shape(self) -> tuple[int, int, int, int]:
-        """Tiles are numbered by shard, described stripe, compared stripe and part."""
-        return self.shards, self.stripes, self.stripes, self.parts
+# A tile's matrix takes this share of ``SUM_BYTES``, at four bytes per count.
+BYTES_PER_COUNT = 4 * 4
 
+LONG_HISTORIES_PER_STEP = 256
 
-class Overlaps(NamedTuple):
-    """The users that one movie shares with others of one stripe, in the order of their ids.
-
-    They are those ``counted`` in histories, plus the giants known ``by_bits``.
-    """
-
-    movie_id: int
-    stripe: int
-    raters: int
-    others: np.ndarray
-    other_raters: np.ndarray
-    counted: np.ndarray
-    by_bits: np.ndarray
-
-    def take(self, which: np.ndarray) -> "Overlaps":
-        return Overlaps(*self[:3], *(values[which] for values in self[3:]))
-
-    def best(self, k: int) -> "Overlaps":
-        if len(self.others) <= k:
-            return self
-        shared = self.counted + self.by_bits
-        jaccard = shared / (self.raters + self.other_raters - shared)
-        close = np.flatnonzero(jaccard >= np.partition(jaccard, -k)[-k])
-        return self.take(close[np.argsort(-jaccard[close], kind="stable")[:k]])
+# What a tile is told once about the movies along its rows and along its columns.
+LEGEND = ("own_ids", "own_raters", "other_ids", "other_raters")
 
 
 def most_co_rated(events: DataFrame, k: int) -> DataFrame:
     """Each movie's ``k`` others of highest Jaccard overlap in raters, ties to the lower id."""
-    spark = events.sparkSession
-    raters = aggregate(events, ["movie_id"], raters="count(DISTINCT user_id)")
-    raters = materialize(raters, "raters")
-    movie_count, pair_count = raters.selectExpr("count(*)", "coalesce(sum(raters), 0)").first()
-
-    stripes = max(1, ceil(movie_count / TILE_SIDE.of(spark)))
-    shards = max(1, ceil(pair_count / stripes / TASK_ROWS.of(spark)))
-    parts = max(1, spark.sparkContext.defaultParallelism // (shards * stripes**2))
-    tiling = Tiling(shards, stripes, parts)
-    giants = _giants(events) if movie_count > LONGEST_HISTORY.of(spark) else []
-
-    rated = join_skewed(events.select(PAIR), _with_bits(raters, events, giants, k), ["movie_id"])
-    histories = aggregate(
-        rated.selectExpr("*", f"{bucket(stripes, 'movie_id')} AS stripe"),
-        ["user_id", "stripe"],
-        movies="collect_set(struct(movie_id, raters, bits, is_stand_in))",
-    )
-    contenders = _best_overlaps(_deal_to_tiles(histories, tiling), tiling, giants, k)
-    return top_per_group(contenders, ["movie_id"], "jaccard DESC, other_movie_id", k).select(
+    pair = ["movie_id", "other_movie_id", "raters"]
+    totals = aggregate(tile_overlaps(events, k), pair, shared_users="sum(shared_users)")
+    rated = totals.selectExpr("*", "shared_users / (raters - shared_users) AS jaccard")
+    return top_per_group(rated, ["movie_id"], "jaccard DESC, other_movie_id", k).select(
         "movie_id", "rank", "other_movie_id", "shared_users", "jaccard"
     )
 
 
-def _giants(events: DataFrame) -> list[int]:
-    """Events are far cheaper to count than distinct movies, so they narrow the field first."""
-    longest = LONGEST_HISTORY.of(events.sparkSession)
-
-    def leading(rows: DataFrame, size: str, most: int) -> list[int]:
-        sizes = aggregate(rows, ["user_id"], size=size).where(f"size > {longest}")
-        return [row.user_id for row in sizes.orderBy("size", ascending=False).take(most)]
-
-    busiest = events.where(events.user_id.isin(leading(events, "count(*)", GIANT_CANDIDATES)))
-    return leading(busiest, "count(DISTINCT movie_id)", MOST_GIANTS)
+def tile_overlaps(events: DataFrame, k: int) -> DataFrame:
+    """What leaves the tiles: ``k`` pairs per movie and stripe, but a split movie's for each shard.
 
-
-def _with_bits(raters: DataFrame, events: DataFrame, giants: list[int], k: int) -> DataFrame:
-    """Add the ``bits`` of the giants who rated each movie, and whether it ``is_stand_in``."""
-    if not giants:
-        return raters.selectExpr("*", "0Y AS bits", "false AS is_stand_in")
-    bit_of = ", ".join(f"{user}L, {1 << place}Y" for place, user in enumerate(giants))
-    theirs = events.where(events.user_id.isin(giants))
-    bits = aggregate(theirs, ["movie_id"], bits=f"bit_or(map({bit_of})[user_id])")
-    stand_ins = top_per_group(raters.join(bits, "movie_id"), ["bits"], "raters, movie_id", k + 1)
-    marked = raters.join(bits, "movie_id", "left")
-    marked = marked.join(stand_ins.select("movie_id", "rank"), "movie_id", "left").selectExpr(
-        *raters.columns, "coalesce(bits, 0Y) AS bits", "rank IS NOT NULL AS is_stand_in"
+    ``raters`` adds up those of both movies.
+    """
+    spark = events.sparkSession
+    movies, stripes, slots = _laid_out(events)
+    shape = tuple(movies.selectExpr("max(row) + 1", "max(column) + 1").first())
+    every_stripe = f"explode(sequence(0, {stripes - 1})) AS stripe"
+
+    rated = join_skewed(events.select(PAIR), movies, ["movie_id"])
+    histories = aggregate(rated, ["user_id", "stripe"], columns="collect_set(column)")
+    visits = aggregate(rated, ["user_id", "block", "shards"], rows="collect_set(row)")
+    users = visits.selectExpr("*", every_stripe).join(histories, ["user_id", "stripe"])
+    no_legend = (f"array() AS {name}" for name in LEGEND)
+    users = users.selectExpr("*", f"{bucket('shards', 'user_id')} AS shard", *no_legend)
+
+    def listed(role: str, *keys: str) -> DataFrame:
+        lists = aggregate(movies, keys, movies="sort_array(collect_list(struct(movie_id, raters)))")
+        ids, raters = f"movies.movie_id AS {role}_ids", f"movies.raters AS {role}_raters"
+        return lists.selectExpr(*keys, ids, raters)
+
+    blocks = listed("own", "block", "shards").selectExpr("*", every_stripe)
+    legends = blocks.join(listed("other", "stripe"), "stripe").selectExpr(
+        "*", "explode(sequence(0, shards - 1)) AS shard", "array() AS rows", "array() AS columns"
     )
-    return materialize(marked, "raters")
-
-
-def _deal_to_tiles(histories: DataFrame, tiling: Tiling) -> DataFrame:
-    """One partition per tile, holding its shard's histories in both of its stripes."""
-    shards, stripes, parts = tiling
-    as_described = f"sequence(stripe * {stripes}, stripe * {stripes} + {stripes - 1})"
-    as_compared = f"sequence(stripe, {stripes**2 - 1}, {stripes})"
-    first = f"({bucket(shards, 'user_id')} * {stripes**2} + meeting) * {parts}"
-    columns = (f"movies.{name}" for name in ("movie_id", "raters", "bits", "is_stand_in"))
-    return (
-        histories.select("user_id", "stripe", *columns)
-        .selectExpr("*", f"explode(array_union({as_described}, {as_compared})) AS meeting")
-        .selectExpr("*", f"explode(sequence({first}, {first} + {parts - 1})) AS tile")
-        .repartitionById(shards * stripes**2 * parts, "tile")
+    tiles = union_all(users, legends).selectExpr(
+        f"(block + shard) * {stripes} + stripe AS tile", "shards", "rows", "columns", *LEGEND
     )
+    counter = _TileCounter(shape, k, TASK_ROWS.of(spark), LONGEST_HISTORY.of(spark))
+    return tiles.repartitionById(slots * stripes, "tile").mapInArrow(counter.run, OVERLAPS_SCHEMA)
 
 
-def _best_overlaps(tiles: DataFrame, tiling: Tiling, giants: list[int], k: int) -> DataFrame:
-    """Each movie's ``k`` best in every stripe. A single shard's counts need no adding up."""
+def _laid_out(events: DataFrame) -> tuple[DataFrame, int, int]:
+    """Each movie's place in a block and in a stripe, the stripes, and all blocks' shards together.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = _count_in_tile(list(batches), tiling, giants)
-        return _to_batches(rows if tiling.shards > 1 else (row.best(k) for row in rows))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _to_batches([_add_shards(batches).best(k)])
-
-    overlaps = tiles.mapInArrow(count, OVERLAPS_SCHEMA)
-    if tiling.shards > 1:
-        overlaps = overlaps.groupBy("movie_id", "stripe").applyInArrow(add_up, OVERLAPS_SCHEMA)
-    entries = "inline(arrays_zip(others, other_raters, counted, by_bits))"
-    return overlaps.selectExpr("movie_id", "raters", entries).selectExpr(
-        "movie_id",
-        "others AS other_movie_id",
-        "counted + by_bits AS shared_users",
-        "(counted + by_bits) / (raters + other_raters - counted - by_bits) AS jaccard",
+    The movies of a block have equally many ``shards``, and a ``block`` is named by its first.
+    """
+    spark = events.sparkSession
+    task_rows, cores = TASK_ROWS.of(spark), spark.sparkContext.defaultParallelism
+    shards = f"shiftleft(1, int(greatest(ceil(log2(raters / {task_rows})), 0))) AS shards"
+    raters = aggregate(events, ["movie_id"], raters="count(DISTINCT user_id)")
+    raters = materialize(raters.selectExpr("*", shards), "raters")
+    levels = aggregate(raters, ["shards"], movies="count(*)", ratings="sum(raters)").collect()
+
+    movie_count = max(sum(level["movies"] for level in levels), 1)
+    stripes = ceil(movie_count / TILE_SIDE.of(spark))
+    tallest = max(1, SUM_BYTES.of(spark) // BYTES_PER_COUNT * stripes // movie_count)
+    block, slots = "0", 0
+    for shard_count, movies, ratings in levels:
+        for_work = ceil(ratings / shard_count / (MOVIES_AT_THE_LIMIT * task_rows))
+        for_cores = min(ceil(cores / shard_count / stripes), movies // NARROWEST_BLOCK)
+        count = max(ceil(movies / tallest), for_work, for_cores)
+        own = f"{slots} + {shard_count} * {bucket(count, 'movie_id', 'shards')}"
+        block, slots = f"IF(shards = {shard_count}, {own}, {block})", slots + count * shard_count
+
+    placed = raters.selectExpr("*", f"{block} AS block", f"{bucket(stripes, 'movie_id')} AS stripe")
+    numbered = placed.selectExpr(
+        "*",
+        "row_number() OVER (PARTITION BY block ORDER BY movie_id) - 1 AS row",
+        "row_number() OVER (PARTITION BY stripe ORDER BY movie_id) - 1 AS column",
     )
-
-
-class _Stripe:
-    """A tile's histories in one stripe: its users and movies in id order, and their pairs."""
-
-    def __init__(self, tile: pa.Table, number: int):
-        rows = tile.filter(tile["stripe"].to_numpy() == number).sort_by("user_id")
-        ids, lengths = flatten(rows["movie_id"])
-        self.users = rows["user_id"].to_numpy()
-        self.user_of = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-        self.movies = np.sort(pa.array(ids).unique())
-        self.movie_of = np.searchsorted(self.movies, ids).astype(np.int32)
-
-        any_pair = np.empty(len(self.movies), np.int64)
-        any_pair[self.movie_of] = np.arange(len(ids))
-        self.raters, self.bits, self.is_stand_in = (
-            flatten(rows[name])[0][any_pair] for name in ("raters", "bits", "is_stand_in")
-        )
-
-    def histories(self, giants: list[int]) -> pa.ListArray:
-        """Each user's movies to compare with, as positions."""
-        kept = ~np.isin(self.users, giants)[self.user_of] | self.is_stand_in[self.movie_of]
-        lengths = np.bincount(self.user_of[kept], minlength=len(self.users))
-        return to_lists(self.movie_of[kept], lengths)
-
-
-def _count_in_tile(
-    batches: list[pa.RecordBatch], tiling: Tiling, giants: list[int]
-) -> Iterator[Overlaps]:
-    if not batches:
-        return
-    tile = pa.Table.from_batches(batches)
-    _, own_stripe, stripe, part = np.unravel_index(tile["tile"][0].as_py(), tiling.shape)
-    theirs = _Stripe(tile, stripe)
-    own = theirs if own_stripe == stripe else _Stripe(tile, own_stripe)
-    if not len(theirs.users):
-        return
-    histories, uncounted_bits = theirs.histories(giants), theirs.bits * ~theirs.is_stand_in
-
-    in_part = own.movie_of % tiling.parts == part
-    in_both, raters = locate(theirs.users, own.users[own.user_of[in_part]])
-    movies = own.movie_of[in_part][in_both]
-    by_movie = np.argsort(movies)
-    described, starts = np.unique(movies[by_movie], return_index=True)
-    for movie, users in zip(described, np.split(raters[by_movie], starts[1:])):
-        # A movie's raters are distinct, so their histories together are no longer than the tile.
-        counted = np.bincount(histories.take(users).values)
-        met = np.flatnonzero(counted)
-        met = met[theirs.movies[met] != own.movies[movie]]
-        yield Overlaps(
-            own.movies[movie],
-            stripe,
-            own.raters[movie],
-            theirs.movies[met],
-            theirs.raters[met],
-            counted[met],
-            np.bitwise_count(uncounted_bits[met] & own.bits[movie]).astype(np.int8),
-        )
-
-
-def _add_shards(batches: Iterator[pa.RecordBatch]) -> Overlaps:
-    """The sum of one movie's overlaps with one stripe over all shards."""
-    total = None
-    for batch in batches:
-        lists = [flatten(column)[0] for column in batch.columns[3:]]
-        if total:
-            lists = map(np.append, total[3:], lists)
-        pooled = Overlaps(*(column[0].as_py() for column in batch.columns[:3]), *lists)
-        _, firsts, places = np.unique(pooled.others, return_index=True, return_inverse=True)
-        counted = np.bincount(places, pooled.counted).astype(np.int64)
-        total = pooled.take(firsts)._replace(counted=counted)
-    return total
-
-
-def _to_batches(overlaps: Iterable[Overlaps]) -> Iterator[pa.RecordBatch]:
-    rows = iter(overlaps)
-    while some := list(islice(rows, OVERLAPS_PER_BATCH)):
-        movie_id, stripe, raters, *lists = zip(*some)
-        lengths = [len(row.others) for row in some]
-        yield pa.record_batch(
-            [
-                *(pa.array(values, pa.int64()) for values in (movie_id, stripe, raters)),
-                *(to_lists(np.concatenate(values), lengths) for values in lists),
-            ],
-            names=Overlaps._fields,
-        )
+    return materialize(numbered, "movies"), stripes, max(slots, 1)
+
+
+@dataclass(frozen=True)
+class _TileCounter:
+    """The work inside a task. Each input row holds one user's ``rows`` and ``columns``."""
+
+    shape: tuple[int, int]
+    k: int
+    most_held: int
+    longest_history: int
+
+    def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, legend = None, None
+        for users in self._in_steps(batches):
+            counts = np.zeros(self.shape, np.int32) if counts is None else counts
+            lengths = pc.list_value_length(users["columns"]).to_numpy()
+            _add_short_histories(counts, users.filter(lengths <= self.longest_history))
+            _add_long_histories(counts, users.filter(lengths > self.longest_history))
+            legend = legend or users.filter(lengths == 0)
+        if legend:
+            yield from self._overlaps(counts, legend)
+
+    def _in_steps(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch["columns"].values)
+            if size >= self.most_held:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+        if held:
+            yield pa.Table.from_batches(held)
+
+    def _overlaps(self, counts: np.ndarray, legend: pa.Table) -> Iterator[pa.RecordBatch]:
+        own_ids, own_raters, other_ids, other_raters = (flatten(legend[n])[0] for n in LEGEND)
+        in_stripe, own_columns = locate(other_ids, own_ids)
+        counts[np.flatnonzero(in_stripe), own_columns] = 0
+        if legend["shards"][0].as_py() == 1:
+            for row, raters in zip(counts, own_raters):
+                _keep_best(row, raters + other_raters, self.k)
+        step = max(1, self.most_held // (4 * counts.shape[1]))
+        for start in range(0, len(own_ids), step):
+            rows, columns = np.nonzero(counts[start : start + step])
+            rows += start
+            yield pa.record_batch(
+                {
+                    "movie_id": own_ids[rows],
+                    "other_movie_id": other_ids[columns],
+                    "raters": own_raters[rows] + other_raters[columns],
+                    "shared_users": counts[rows, columns].astype(np.int64),
+                }
+            )
+
+
+def _keep_best(counts: np.ndarray, raters: np.ndarray, k: int) -> None:
+    """Clear all of one movie's counts but the ``k`` of highest overlap, ties to the earlier."""
+    met = np.flatnonzero(counts)
+    if len(met) > k:
+        shared = counts[met]
+        jaccard = shared / (raters[met] - shared)
+        close = np.flatnonzero(jaccard >= np.partition(jaccard, -k)[-k])
+        best = close[np.argsort(-jaccard[close], kind="stable")[:k]]
+        counts[:] = 0
+        counts[met[best]] = shared[best]
+
+
+def _add_short_histories(counts: np.ndarray, users: pa.Table) -> None:
+    rows, lengths = flatten(users["rows"])
+    by_row, histories = np.argsort(rows), users["columns"].combine_chunks()
+    raters = np.repeat(np.arange(len(lengths)), lengths)[by_row]
+    present, starts = np.unique(rows[by_row], return_index=True)
+    for row, theirs in zip(present, np.split(raters, starts[1:])):
+        # A movie's raters are distinct, so their histories together are no longer than the step.
+        counts[row] += np.bincount(histories.take(theirs).values, minlength=counts.shape[1])
+
+
+def _add_long_histories(counts: np.ndarray, users: pa.Table) -> None:
+    """A dense matrix product costs far less per overlap, and no more for heavier users."""
+    for start in range(0, len(users), LONG_HISTORIES_PER_STEP):
+        some = users.slice(start, LONG_HISTORIES_PER_STEP)
+        own, others = (np.zeros((len(some), size), np.float32) for size in counts.shape)
+        for matrix, name in ((own, "rows"), (others, "columns")):
+            places, lengths = flatten(some[name])
+            matrix[np.repeat(np.arange(len(some)), lengths), places] = 1
+        counts += (own.T @ others).astype(np.int32)

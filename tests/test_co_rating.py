@@ -3,14 +3,16 @@ import random
 import pytest
 
 from reelrank import limits
+from reelrank.operators.co_rating import tile_overlaps
 from reelrank.plans.neighbours import co_rated_movies
 from reelrank.plans.neighbours_sql import RATER_OVERLAPS
+from reelrank.sources.inputs import read_input
 from tests.compare import assert_matches_sql, assert_rows
 from tests.tables import events, write_tables
 
 
 @pytest.mark.parametrize("giants", [1, 3, 9])
-@pytest.mark.parametrize("task_rows", [10_000, 300], ids=["one shard", "several shards"])
+@pytest.mark.parametrize("task_rows", [10_000, 4], ids=["one shard", "several shards"])
 def test_overlaps_through_giants_alone_are_exact(spark, tmp_path, configure, giants, task_rows):
     chance = random.Random(giants)
     lengths = [170] * giants + [chance.randint(1, 6) for _ in range(120)]
@@ -27,8 +29,23 @@ def test_overlaps_through_giants_alone_are_exact(spark, tmp_path, configure, gia
     assert_matches_sql(result, f"FROM ({RATER_OVERLAPS}) WHERE rank <= 5", data_dir)
 
 
-def test_one_user_may_have_rated_tens_of_thousands_of_movies(spark, tmp_path):
+@pytest.mark.parametrize("users", [1, 12])
+def test_users_may_have_rated_tens_of_thousands_of_movies(spark, tmp_path, users):
     movies = range(30_000)
-    data_dir = write_tables(tmp_path, rating_events=events(*((1, movie, 3) for movie in movies)))
-    wanted = [(movie, 1, int(movie == 0), 1, 1.0) for movie in movies]
+    ratings = ((user, movie, 3) for user in range(users) for movie in movies)
+    data_dir = write_tables(tmp_path, rating_events=events(*ratings))
+    wanted = [(movie, 1, int(movie == 0), users, 1.0) for movie in movies]
     assert_rows(co_rated_movies(spark, data_dir, k=1), wanted)
+
+
+def test_only_a_hot_movie_sends_more_than_its_best_out_of_the_tiles(spark, tmp_path, configure):
+    chance = random.Random(1)
+    ratings = [(user, m, 3) for user in range(400) for m in [0, *chance.sample(range(1, 300), 20)]]
+    data_dir = write_tables(tmp_path, rating_events=events(*ratings))
+    configure({limits.TASK_ROWS.setting: 100})
+
+    overlaps = tile_overlaps(read_input(spark, data_dir, "rating_events"), k=5)
+
+    entries = dict(overlaps.groupBy("movie_id").count().collect())
+    assert 299 < entries.pop(0) <= 4 * 299
+    assert set(entries.values()) == {5}
