@@ -29,19 +29,24 @@ def sessions_of(events: DataFrame) -> DataFrame:
 
     Events in one slot as long as the gap always share a sitting, so they are reduced before any
     shuffle. However many events a user has, no task then sees more rows for them than the calendar
-    has slots. A hot user's slots are moreover joined up week by week first.
+    has slots.
     """
-    ratings, skew = timed_ratings(events), Skew.of(events, ["user_id"])
-    if not skew.crowded:
-        return join_sessions(_slots(ratings))
-    ordinary, hot = map(_slots, skew.separate(ratings))
-    weekly = hot.selectExpr("*", f"{time_slot('first_time', 7 * MICROS_PER_DAY)} AS week")
-    return join_sessions(ordinary, _join_within(weekly, "week"))
+    return _join_by_user(_slots(timed_ratings(events)), Skew.of(events, ["user_id"]))
 
 
 def join_sessions(*pieces: DataFrame) -> DataFrame:
     """Merge a user's pieces of sittings that overlap or lie no more than the gap apart."""
-    return _join_within(union_all(*pieces))
+    stacked = union_all(*pieces)
+    return _join_by_user(stacked, Skew.of(stacked, ["user_id"]))
+
+
+def _join_by_user(pieces: DataFrame, users: Skew) -> DataFrame:
+    """A hot user's pieces are joined up week by week first."""
+    if not users.crowded:
+        return _join_within(pieces)
+    ordinary, hot = users.separate(pieces)
+    weekly = hot.selectExpr("*", f"{time_slot('first_time', 7 * MICROS_PER_DAY)} AS week")
+    return _join_within(union_all(ordinary, _join_within(weekly, "week")))
 
 
 def _slots(ratings: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def genre_distances(ratings: DataFrame, recommendations: DataFrame, movies: Data
         "movie_id", "size(genres) AS genre_count", "posexplode(genres) AS (place, genre)"
     )
     weights = aggregate(
-        entries.join(shares, "movie_id"),
+        join_skewed(entries, shares, ["movie_id"]),
         ["user_id", "genre"],
         liked_weight="sum(IF(is_liked, 1 / genre_count, 0))",
         recommended_weight="sum(IF(is_liked, 0, 1 / genre_count))",

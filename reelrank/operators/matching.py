@@ -3,7 +3,7 @@
 Recommendations, audiences and neighbours are all this one search. Scores exist only inside the
 tasks, as small matrix products; Spark moves vectors, exclusions and the winners.
 
-* Few targets are broadcast, and the queries stay where their exclusions are.
+* Few targets are broadcast, and the queries are dealt to as many tasks as the work needs.
 * Otherwise both sides are hashed into blocks of bounded size, each pair of blocks is searched as
   one tile, and a window keeps the best of the tiles' winners.
 """
@@ -16,7 +16,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.errors import InputError
@@ -42,6 +42,9 @@ Shelves = dict[str, tuple[np.ndarray, np.ndarray]]
 # While there are fewer tiles than cores, they are narrowed down to this many targets.
 NARROWEST_TILE = 5_000
 
+# The scores that are worth a task on an idle core, and the most that any task should compute.
+FEWEST_SCORES, MOST_SCORES = 1 << 22, 1 << 34
+
 MATCH_SCHEMA = "query_id BIGINT, shelf STRING, rank INT, target_id BIGINT, score DOUBLE"
 
 
@@ -78,10 +81,13 @@ def top_matches(
     targets = targets.selectExpr("target_id", "vector", "shelf" if has_shelves else "'' AS shelf")
     matcher = _Matcher(search or (lambda matrix: ExactSearch(matrix, k, decimals)), exclude_self)
 
-    bound = BROADCAST_VECTORS.of(queries.sparkSession)
-    few = None if many_targets else collect_if_small(targets, bound)
+    spark, few = queries.sparkSession, None
+    if not many_targets:
+        bound = BROADCAST_VECTORS.of(spark)
+        few, count = run_together(spark, lambda: collect_if_small(targets, bound), queries.count)
     if few is not None:
-        matches = _match_by_broadcast(queries, few, excluded, matcher)
+        dealt = queries.repartition(_task_count(spark, count * few.num_rows), "query_id")
+        matches = _match_by_broadcast(dealt, few, excluded, matcher)
     else:
         matches, tiles_per_query = _match_by_tiles(queries, targets, excluded, matcher)
         if tiles_per_query > 1:
@@ -153,6 +159,12 @@ def _with_exclusions(queries: DataFrame, excluded: DataFrame | None, keys: list[
     return requests.selectExpr(*queries.columns, "coalesce(ids, array()) AS excluded")
 
 
+def _task_count(spark: SparkSession, scores: int) -> int:
+    """Spark would size the tasks by the queries' bytes, which say little about this work."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, ceil(scores / FEWEST_SCORES))
+    return max(worthwhile, ceil(scores / MOST_SCORES), 1)
+
+
 def _match_by_broadcast(
     queries: DataFrame, targets: pa.Table, excluded: DataFrame | None, matcher: _Matcher
 ) -> DataFrame:
@@ -171,25 +183,30 @@ def _match_by_broadcast(
 def _match_by_tiles(
     queries: DataFrame, targets: DataFrame, excluded: DataFrame | None, matcher: _Matcher
 ) -> tuple[DataFrame, int]:
-    """The winners of every tile, and the number of tiles that each query takes part in."""
+    """The winners of every tile, and the most tiles that any query takes part in."""
     target_ids, shelf = targets.select("target_id"), {"shelf"} & set(queries.columns)
-    queries, targets, target_blocks = (_blocks_per_shelf if shelf else _blocks)(queries, targets)
+    queries, targets, most_blocks = (_blocks_per_shelf if shelf else _blocks)(queries, targets)
 
-    own_block = f"{bucket(target_blocks, 'target_id')} AS target_block"
+    own_block = f"{bucket('target_blocks', 'target_id')} AS target_block"
+    if excluded is not None:
+        excluded = join_skewed(excluded, target_ids, ["target_id"], "semi")
+        if shelf:
+            sized = queries.select("query_id", "target_blocks")
+            excluded = join_skewed(excluded, sized, ["query_id"])
+        else:
+            excluded = excluded.withColumn("target_blocks", F.lit(most_blocks))
+        excluded = excluded.selectExpr("*", own_block)
     queries = queries.selectExpr(
-        "* EXCEPT (query_blocks)",
+        "* EXCEPT (query_blocks, target_blocks)",
         f"{bucket('query_blocks', 'query_id')} AS query_block",
-        f"explode(sequence(0, {target_blocks - 1})) AS target_block",
+        "explode(sequence(0, CAST(target_blocks - 1 AS INT))) AS target_block",
     )
     # Both sides may stem from one table, and a cogroup needs them to have columns of their own.
     targets = targets.toDF(*targets.columns).selectExpr(
-        "* EXCEPT (query_blocks)",
+        "* EXCEPT (query_blocks, target_blocks)",
         "explode(sequence(0, CAST(query_blocks - 1 AS INT))) AS query_block",
         own_block,
     )
-    if excluded is not None:
-        excluded = join_skewed(excluded, target_ids, ["target_id"], "semi")
-        excluded = excluded.selectExpr("*", own_block)
     requests = _with_exclusions(queries, excluded, ["query_id", "target_block"])
 
     def match(tile_queries: pa.Table, tile_targets: pa.Table) -> pa.Table:
@@ -198,27 +215,27 @@ def _match_by_tiles(
 
     tile = ["query_block", "target_block", *shelf]
     tiles = requests.groupBy(tile).cogroup(targets.groupBy(tile))
-    return tiles.applyInArrow(match, MATCH_SCHEMA), target_blocks
+    return tiles.applyInArrow(match, MATCH_SCHEMA), most_blocks
 
 
 def _blocks(queries: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """Both sides with the number of ``query_blocks``, and the number of target blocks."""
+    """Both sides with their ``query_blocks`` and ``target_blocks``, and the most of the latter."""
     spark = queries.sparkSession
     side = TILE_SIDE.of(spark)
     query_count, target_count = run_together(spark, queries.count, targets.count)
     query_blocks = max(1, ceil(query_count / side))
     per_core = query_blocks * target_count / spark.sparkContext.defaultParallelism
     target_blocks = max(1, ceil(target_count / min(side, max(NARROWEST_TILE, per_core))))
-    blocks = f"{query_blocks} AS query_blocks"
-    return queries.selectExpr("*", blocks), targets.selectExpr("*", blocks), target_blocks
+    blocks = f"{query_blocks} AS query_blocks", f"{target_blocks} AS target_blocks"
+    return queries.selectExpr("*", *blocks), targets.selectExpr("*", *blocks), target_blocks
 
 
 def _blocks_per_shelf(queries: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """As ``_blocks``, but a shelf that is crowded with queries does not multiply the others."""
+    """As ``_blocks``, but per shelf, so that a crowded one does not multiply the others."""
     side = TILE_SIDE.of(queries.sparkSession)
     both = union_all(queries.select("shelf", "query_id"), targets.select("shelf", "target_id"))
     sizes = {f"{role}_blocks": f"ceil(count({role}_id) / {side})" for role in ("query", "target")}
     shelves = materialize(aggregate(both, ["shelf"], **sizes), "shelves")
-    target_blocks = shelves.selectExpr("greatest(max(target_blocks), 1)").first()[0]
-    visited = shelves.where("query_blocks > 0").drop("target_blocks")
-    return *(join_skewed(rows, visited, ["shelf"]) for rows in (queries, targets)), target_blocks
+    most_blocks = shelves.selectExpr("greatest(max(target_blocks), 1)").first()[0]
+    visited = shelves.where("query_blocks > 0 AND target_blocks > 0")
+    return *(join_skewed(rows, visited, ["shelf"]) for rows in (queries, targets)), most_blocks

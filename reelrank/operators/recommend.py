@@ -88,9 +88,9 @@ def nearly_best_unrated(
     to the exact lists.
     """
     _, sample = sample_vectors(model.users, "user_id", "features", TASTES + PILOTS)
-    if len(sample) <= 2 * TASTES:
-        return best_unrated(model, movies, rated, k)
-    tastes, pilots = unit_rows(sample[:TASTES]), sample[TASTES:]
+    # A single user is both the only taste and the only pilot.
+    split = min(TASTES, len(sample) // 2)
+    tastes, pilots = unit_rows(sample[: max(split, 1)]), sample[split:]
     search = partial(ShortlistSearch, k=k, tastes=tastes, pilots=pilots, recall=recall)
     return best_unrated(model, movies, rated, k, search=search)
 

@@ -8,11 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrays import offsets_of, to_matrix, to_vectors
+from reelrank.functions.arrays import offsets_of, places_in_runs, to_matrix, to_vectors
 from reelrank.functions.expressions import LIKED, bucket
 from reelrank.functions.frames import PAIR, aggregate, top_per_group, union_all
 from reelrank.functions.search import SCORES_PER_STEP, Barred, ExactSearch
-from reelrank.functions.skew import on_all_cores
+from reelrank.functions.skew import join_skewed, on_all_cores
 from reelrank.limits import BROADCAST_VECTORS, TILE_SIDE
 from reelrank.operators.catalog import in_catalog, with_titles
 from reelrank.operators.matching import top_matches
@@ -22,6 +22,9 @@ from reelrank.sources.folders import materialize
 # Cosines are compared at this precision, so that parallel vectors tie.
 COSINE_DECIMALS = 9
 
+# Recommended movies that are compared with their user's liked ones in one matrix product.
+PIECE = 32
+
 REASONS_SCHEMA = "user_id LONG, movie_id LONG, because_movie_id LONG, similarity DOUBLE"
 
 
@@ -99,7 +102,8 @@ def with_reasons(
     )
     tile = ["user_id", "recommended_slice", "liked_slice"]
     # Only ids are shuffled as long as the vectors are few enough to be broadcast afterwards.
-    entries = union_all(recommended, liked).repartition(*tile).join(vectors, "movie_id")
+    entries = union_all(recommended, liked)
+    entries = join_skewed(entries.repartition(*tile), vectors, ["movie_id"], like=entries)
     lists = aggregate(
         entries,
         tile,
@@ -121,16 +125,12 @@ def _closest_liked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         movie_ids, vectors, bounds = _sorted_lists(batch["recommended"])
         liked_ids, liked_vectors, liked_bounds = _sorted_lists(batch["liked"])
         reasons, similarities = np.zeros_like(movie_ids), np.full(len(movie_ids), -np.inf)
-        for row in np.flatnonzero(np.diff(liked_bounds)):
-            liked = slice(liked_bounds[row], liked_bounds[row + 1])
-            step = max(1, SCORES_PER_STEP // (liked.stop - liked.start))
-            for start in range(bounds[row], bounds[row + 1], step):
-                some = slice(start, min(start + step, bounds[row + 1]))
-                cosines = vectors[some] @ liked_vectors[liked].T
-                cosines[movie_ids[some, None] == liked_ids[liked]] = -np.inf
-                closest = cosines.round(COSINE_DECIMALS).argmax(axis=1)
-                reasons[some] = liked_ids[liked][closest]
-                similarities[some] = cosines[np.arange(len(closest)), closest]
+        for some, liked in _stacked_lists(bounds, liked_bounds):
+            cosines = vectors[some] @ liked_vectors[liked].mT
+            cosines[movie_ids[some][:, :, None] == liked_ids[liked][:, None]] = -np.inf
+            closest = cosines.round(COSINE_DECIMALS).argmax(axis=2)
+            reasons[some] = np.take_along_axis(liked_ids[liked], closest, axis=1)
+            similarities[some] = np.take_along_axis(cosines, closest[..., None], axis=2)[..., 0]
         has_none = np.isinf(similarities)
         yield pa.record_batch(
             {
@@ -142,9 +142,32 @@ def _closest_liked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def _sorted_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, list[int]]:
+def _stacked_lists(
+    bounds: np.ndarray, liked_bounds: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of recommended and of liked movies, with a row for each piece of a user's list.
+
+    Lists are padded to a few common lengths by repeating their last entry, so that many users
+    share one batched matrix product.
+    """
+    liked_sizes = np.diff(liked_bounds)
+    pieces = -(-np.diff(bounds) // PIECE) * (liked_sizes > 0)
+    users = np.repeat(np.arange(len(pieces)), pieces)
+    starts = bounds[users] + PIECE * places_in_runs(pieces)
+    lengths = 1 << np.ceil(np.log2(liked_sizes[users])).astype(np.int64)
+    for length in np.unique(lengths):
+        alike, step = np.flatnonzero(lengths == length), max(1, SCORES_PER_STEP // (PIECE * length))
+        for some in np.split(alike[:, None], range(step, len(alike), step)):
+            own = users[some]
+            yield (
+                np.minimum(starts[some] + np.arange(PIECE), bounds[own + 1] - 1),
+                np.minimum(liked_bounds[own] + np.arange(length), liked_bounds[own + 1] - 1),
+            )
+
+
+def _sorted_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ids and vectors of all lists, each list in id order, and where the lists begin."""
     entries, lengths = lists.flatten(), lists.value_lengths().to_numpy()
     ids = entries.field("movie_id").to_numpy()
     order = np.lexsort((ids, np.repeat(np.arange(len(lengths)), lengths)))
-    return ids[order], to_matrix(entries.field("vector"))[order], offsets_of(lengths).tolist()
+    return ids[order], to_matrix(entries.field("vector"))[order], offsets_of(lengths)

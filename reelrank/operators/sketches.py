@@ -14,21 +14,21 @@ REGISTER_BITS = 14
 COUNTED = {"users": "user_id", "rated_movies": "movie_id", "pairs": "xxhash64(user_id, movie_id)"}
 SKETCHES_SCHEMA = "period STRING, ratings BIGINT, users BINARY, rated_movies BINARY, pairs BINARY"
 
-# A quantile's position is off by at most one part in this many.
-QUANTILE_ACCURACY = 4000
+# A KLL sketch of this size places a quantile within 0.04% of its true position.
+QUANTILE_ACCURACY = 8192
 
-TASKS_PER_CORE = 4
+# Sketches are merged in two levels, first those of so many tasks each.
+TASKS_PER_MERGE = 1024
 
 
 def monthly_sketches(events: DataFrame) -> DataFrame:
     """Per UTC month of arrival: the exact ``ratings`` and one sketch per distinct count."""
     dated = events.selectExpr(*PAIR, f"trunc({utc_day('received_at')}, 'month') AS month")
-    months = aggregate(
-        _in_few_tasks(dated),
-        ["month"],
-        ratings="count(*)",
-        **{name: f"hll_sketch_agg({value}, {REGISTER_BITS})" for name, value in COUNTED.items()},
-    )
+    sketches = {
+        name: (f"hll_sketch_agg({value}, {REGISTER_BITS})", "hll_union_agg")
+        for name, value in COUNTED.items()
+    }
+    months = _in_two_levels(dated, "month", ratings=("count(*)", "sum"), **sketches)
     period = "format_string('%04d-%02d', year(month), month(month)) AS period"
     return months.selectExpr(period, "ratings", *COUNTED)
 
@@ -53,12 +53,12 @@ def activity_quantiles(events: DataFrame, percentiles: Sequence[int]) -> DataFra
         "'delay_millis' AS measure", f"{delay} AS value"
     )
     fractions = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
-    summaries = aggregate(
-        union_all(_in_few_tasks(breadth), _in_few_tasks(delays)),
-        ["measure"],
-        population="count(*)",
-        estimates=f"percentile_approx(value, array({fractions}), {QUANTILE_ACCURACY})",
-    )
+    summaries = _in_two_levels(
+        union_all(breadth, delays),
+        "measure",
+        population=("count(*)", "sum"),
+        sketch=(f"kll_sketch_agg_bigint(value, {QUANTILE_ACCURACY})", "kll_merge_agg_bigint"),
+    ).selectExpr("*", f"kll_sketch_get_quantile_bigint(sketch, array({fractions})) AS estimates")
     labelled = f"arrays_zip(array({', '.join(map(str, percentiles))}), estimates)"
     return summaries.selectExpr("*", f"inline({labelled}) AS (percentile, estimate)").select(
         "measure", "percentile", "population", "estimate"
@@ -72,17 +72,24 @@ def heavy_hitters(events: DataFrame, share: float) -> DataFrame:
     of the share; the cut lies midway between the two bounds.
     """
     most, tracked = ceil(2 / share), ceil(20 / share)
-    sides = aggregate(
-        _in_few_tasks(by_side(events)),
-        ["side"],
-        total_events="count(*)",
-        frequent=f"approx_top_k(id, {most}, {tracked})",
+    sides = _in_two_levels(
+        by_side(events),
+        "side",
+        total_events=("count(*)", "sum"),
+        sketch=(f"approx_top_k_accumulate(id, {tracked})", "approx_top_k_combine"),
     )
+    frequent = f"approx_top_k_estimate(sketch, {most})"
     return sides.selectExpr(
-        "side", "inline(frequent) AS (id, estimated_events)", "total_events"
+        "side", f"inline({frequent}) AS (id, estimated_events)", "total_events"
     ).where(f"estimated_events >= {0.75 * share}D * total_events")
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Every task leaves a sketch to merge, so let their number follow the cluster, not the data."""
-    return rows.coalesce(TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+def _in_two_levels(rows: DataFrame, key: str, **summaries: tuple[str, str]) -> DataFrame:
+    """Aggregate by a key of few values; each summary names its aggregate and its merge function.
+
+    Every task of the scan leaves a sketch, and no single task is to merge them all.
+    """
+    teams = rows.selectExpr("*", f"spark_partition_id() DIV {TASKS_PER_MERGE} AS team")
+    parts = aggregate(teams, [key, "team"], **{name: sql for name, (sql, _) in summaries.items()})
+    merges = {name: f"{merge}({name})" for name, (_, merge) in summaries.items()}
+    return aggregate(parts, [key], **merges)

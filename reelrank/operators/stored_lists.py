@@ -47,7 +47,8 @@ def with_verdicts(stored: DataFrame, events: DataFrame, movies: DataFrame) -> Da
     latest = aggregate(stored, ["user_id"], latest_run="max(run_id)")
     rated = events.select(PAIR).distinct().selectExpr("*", "true AS is_rated")
     listed = movies.selectExpr("movie_id", "true AS is_listed")
-    facts = join_skewed(stored, latest, ["user_id"]).join(listed, "movie_id", "left")
+    facts = join_skewed(stored, latest, ["user_id"])
+    facts = join_skewed(facts, listed, ["movie_id"], "left", like=stored)
     return facts.join(rated, PAIR, "left").selectExpr(
         *stored.columns,
         """CASE WHEN is_rated THEN 'already_rated'
