@@ -22,6 +22,7 @@ from reelrank.session import start_session
 from reelrank.sources.inputs import read_inputs
 from reelrank.sources.table import new_label
 from reelrank.streaming.service import Service
+from reelrank.streaming.text_intake import take_in_text
 from reelrank.workflows.adoption import adopt_tables
 from reelrank.workflows.build import build
 from reelrank.workflows.catalog import apply_feed_files
@@ -71,6 +72,11 @@ def _upload_catalog(spark: SparkSession, arguments: Arguments) -> int:
     return 0 if all(outcome["status"] == "ok" for outcome in outcomes) else BAD_INPUT
 
 
+def _take_text(spark: SparkSession, arguments: Arguments) -> None:
+    """Take in the text files that are new in an inbox's folders ratings and feeds."""
+    take_in_text(Store(spark, arguments.store), arguments.inbox)
+
+
 def _build(spark: SparkSession, arguments: Arguments) -> None:
     """Train on the whole log, store the recommendations, and print the run's counts."""
     store = Store(spark, arguments.store)
@@ -99,7 +105,9 @@ def _serve(spark: SparkSession, arguments: Arguments) -> None:
     stop = Event()
     for request in (signal.SIGINT, signal.SIGTERM):
         signal.signal(request, lambda *_: stop.set())
-    with Service(Store(spark, arguments.store), arguments.inbox, _settings(arguments)) as service:
+    store, settings = Store(spark, arguments.store), _settings(arguments)
+    options = {"text_files": arguments.text_files, "keep_old": arguments.keep_old}
+    with Service(store, arguments.inbox, settings, **options) as service:
         service.run(arguments.rebuild_every, stop)
 
 
@@ -132,13 +140,16 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--strict", action="store_true", help="log nothing if any record is bad")
     upload = _add_files(on_store("upload-catalog", _upload_catalog))
     upload.add_argument("--on-bad-line", type=OnBadLine, choices=OnBadLine, default=OnBadLine.STOP)
+    on_store("take-text", _take_text).add_argument("inbox")
     rebuild = _add_settings(on_store("build", _build), AlsSettings())
-    rebuild.add_argument("--keep-old", action="store_true", help="keep the rows of earlier runs")
     on_store("lookup", _lookup).add_argument("users", type=int, nargs="+")
     on_store("export", _export).add_argument("folder")
     serve = _add_settings(on_store("serve", _serve), AlsSettings())
     serve.add_argument("inbox", help="data folder into which new files are delivered")
     serve.add_argument("--rebuild-every", type=float, default=3600, metavar="SECONDS")
+    serve.add_argument("--text-files", action="store_true", help="follow ratings/ and feeds/")
+    for builder in (rebuild, serve):
+        builder.add_argument("--keep-old", action="store_true", help="keep earlier runs' rows")
 
     run = commands.add_parser("run", help=_run.__doc__)
     jobs = run.add_subparsers(required=True, metavar="JOB")

@@ -1,7 +1,9 @@
 """DataFrame idioms used throughout the library."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from functools import reduce
 
 import pyarrow as pa
@@ -38,6 +40,31 @@ def by_side(rows: DataFrame, *kept: str) -> DataFrame:
     return sides.unpivot(list(kept), ["user", "movie"], "side", "id")
 
 
+def not_yet_in(known: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The rows that equal no ``known`` row in their own columns, or have a null ``key``.
+
+    Keys mostly rise with time, so bounding them lets the scan skip nearly all that is known.
+    """
+    lowest, highest = (rows.select(end(key)).scalar() for end in (F.min, F.max))
+    whole = F.struct(*rows.columns)
+    nearby = known.where(F.col(key).between(lowest, highest)).select(whole.alias("known"))
+    return rows.join(nearby, whole == F.col("known"), "anti")
+
+
+def clustered(rows: DataFrame, *keys: str) -> DataFrame:
+    """In ranges of the keys and sorted, so that once written a filter on them skips most files."""
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows that are computed once for all uses in the block, and again only if they get lost."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def collect_if_small(rows: DataFrame, most: int) -> pa.Table | None:
     """All rows if there are at most ``most`` of them, else None."""
     table = rows.limit(most + 1).toArrow()
@@ -47,5 +74,6 @@ def collect_if_small(rows: DataFrame, most: int) -> pa.Table | None:
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps at the same time and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [step.result() for step in running]

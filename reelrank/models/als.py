@@ -5,7 +5,7 @@ takes only 32-bit ids, cannot start from saved vectors, and holds all events of
 one task, which a shared guest account would overload.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import accumulate
 
@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame
 
 from reelrank.functions.arrays import offsets_of
 from reelrank.functions.frames import PAIR, aggregate
+from reelrank.functions.skew import Skew
 from reelrank.models.least_squares import (
     TERMS,
     equation_width,
+    hot_ids,
     pack,
     pair_terms,
     refit,
     solve,
+    term_names,
     unpack,
     with_partners,
 )
@@ -53,19 +56,31 @@ def fit_together(
     The result holds their features end to end, at the places that ``positions`` gives. The
     models must agree on the iterations; the first one's block counts apply to all.
     """
+    return fit_pairs(pair_table(events, *grid), grid, first_users)
+
+
+def pair_table(events: DataFrame, *grid: AlsSettings, **more: str) -> DataFrame:
+    """The only scan of the log that a fit needs: its ``pair_terms``, written once."""
+    return materialize(pair_terms(events, *grid, **more), "pairs")
+
+
+def fit_pairs(
+    pairs: DataFrame, grid: Sequence[AlsSettings], first_users: DataFrame | None = None
+) -> FactorModel:
+    """As ``fit_together``, from a ``pair_table``."""
     first = grid[0]
     if any(settings.iterations != first.iterations for settings in grid):
         raise ValueError("Models fitted together need the same number of iterations.")
-    pairs = pair_terms(events, *grid)
-    movies = aggregate(events, ["movie_id"], events="count(*)").selectExpr(
+    movies = aggregate(pairs, ["movie_id"], events="sum(events)").selectExpr(
         "*", f"concat({', '.join(map(_random_features, grid))}) AS features"
     )
+    pairs = pairs.select(*PAIR, *term_names(grid))
     rule, blocks = _LeastSquares(grid), (first.user_blocks, first.movie_blocks)
     fitted = alternate_in_blocks(pairs, movies, rule, first.iterations, first_users, *blocks)
     if fitted is None:
-        pairs, movies = materialize(pairs, "pairs"), materialize(movies, "movies")
+        movies, hot = materialize(movies, "movies"), hot_ids(pairs)
         models = [
-            _alternate_by_joins(pairs, movies, first_users, settings, own)
+            _alternate_by_joins(pairs, hot, movies, first_users, settings, own)
             for settings, own in zip(grid, positions(grid))
         ]
         fitted = [reduce(_end_to_end, side) for side in zip(*models)]
@@ -87,6 +102,7 @@ def _random_features(settings: AlsSettings) -> str:
 
 def _alternate_by_joins(
     pairs: DataFrame,
+    hot: Mapping[str, Skew],
     first_movies: DataFrame,
     first_users: DataFrame | None,
     settings: AlsSettings,
@@ -96,7 +112,7 @@ def _alternate_by_joins(
     versions = {key: Successive(key) for key in PAIR}
 
     def half_step(key: str, partners: DataFrame) -> DataFrame:
-        fitted = refit(with_partners(pairs, key, partners), key, partners, settings)
+        fitted = refit(with_partners(pairs, key, partners, hot), key, partners, settings)
         return versions[key].advance(fitted.select(key, "features"))
 
     features = f"slice(features, {own.start + 1}, {len(own)})"

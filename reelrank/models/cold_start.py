@@ -8,7 +8,7 @@ from reelrank.functions.arrays import flatten, to_matrix, to_vectors
 from reelrank.functions.frames import PAIR, aggregate, collect_if_small, run_together
 from reelrank.functions.skew import join_skewed
 from reelrank.limits import BROADCAST_VECTORS, SUM_BYTES
-from reelrank.models.least_squares import pair_terms, refit, with_partners
+from reelrank.models.least_squares import hot_ids, pair_terms, refit, with_partners
 from reelrank.models.settings import AlsSettings
 from reelrank.operators.catalog import movie_genres
 from reelrank.operators.factor_model import FactorModel
@@ -28,7 +28,7 @@ def fold_in(events: DataFrame, model: FactorModel, reg_lambda: float = 1.0) -> F
     def newcomers(key: str, known: DataFrame, partners: DataFrame) -> DataFrame:
         theirs = join_skewed(events.select(*PAIR, "rating"), known.select(key), [key], "anti")
         pairs = materialize(pair_terms(theirs, settings), "pairs")
-        fitted = refit(with_partners(pairs, key, partners), key, partners, settings)
+        fitted = refit(with_partners(pairs, key, partners, hot_ids(pairs)), key, partners, settings)
         return materialize(fitted.withColumnRenamed("penalty", "events"), "newcomers")
 
     users, movies = run_together(

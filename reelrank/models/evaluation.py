@@ -12,7 +12,7 @@ from reelrank.models import als
 from reelrank.models.settings import AlsSettings
 from reelrank.operators.catalog import in_catalog
 from reelrank.operators.factor_model import FactorModel
-from reelrank.operators.recommend import LIST_LENGTH, best_unrated, with_scores
+from reelrank.operators.recommend import LIST_LENGTH, best_unrated, scored_pairs, with_scores
 from reelrank.sources.folders import materialize
 
 
@@ -65,6 +65,22 @@ def predict_held_out(held_out: DataFrame, model: FactorModel) -> DataFrame:
     )
 
 
+def duel(held_out: DataFrame, saved: FactorModel, new: FactorModel) -> DataFrame:
+    """One row: both models' errors on the ``test_events`` that both can score, and the ``winner``.
+
+    The new model wins only with a strictly lower error.
+    """
+    once = scored_pairs(held_out.select(*PAIR, "rating"), saved).withColumnRenamed("score", "saved")
+    errors = aggregate(
+        scored_pairs(once, new),
+        [],
+        test_events="count(*)",
+        saved_rmse="sqrt(avg(pow(saved - rating, 2)))",
+        new_rmse="sqrt(avg(pow(score - rating, 2)))",
+    )
+    return errors.selectExpr("IF(new_rmse < saved_rmse, 'new', 'saved') AS winner", "*")
+
+
 def compare_settings(events: DataFrame, cutoff: datetime, grid: Sequence[AlsSettings]) -> DataFrame:
     """Train with each setting on the events before the cutoff, and measure the error on both sides.
 

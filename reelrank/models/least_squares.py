@@ -10,7 +10,7 @@ movie is summed piecewise by many tasks. An *equation* is one row of such sums:
 triangle, the right-hand side, and the penalty.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.arrays import to_matrix, to_vectors
 from reelrank.functions.expressions import IMPLICIT_VALUE, LIKED
 from reelrank.functions.frames import PAIR, aggregate
-from reelrank.functions.skew import Skew, join_skewed
+from reelrank.functions.skew import Skew
 from reelrank.models.settings import AlsSettings
 
 # What is summed over a pair's events.
@@ -43,20 +43,30 @@ TERMS = {
 MOST_SUMS_AT_ONCE = 95
 
 
-def pair_terms(events: DataFrame, *grid: AlsSettings) -> DataFrame:
-    """One row per pair, with the totals that the settings' modes need."""
-    names = (name for settings in grid for name in TERMS[settings.mode])
-    return aggregate(events, PAIR, **{name: f"CAST({TOTALS[name]} AS DOUBLE)" for name in names})
+def pair_terms(events: DataFrame, *grid: AlsSettings, **more: str) -> DataFrame:
+    """One row per pair, with its ``events``, the totals that the modes need, and ``more``."""
+    names = ["events", *term_names(grid)]
+    return aggregate(events, PAIR, **{name: f"double({TOTALS[name]})" for name in names}, **more)
 
 
-def with_partners(pairs: DataFrame, own_id: str, partners: DataFrame) -> DataFrame:
+def term_names(grid: Sequence[AlsSettings]) -> list[str]:
+    return list(dict.fromkeys(name for settings in grid for name in TERMS[settings.mode]))
+
+
+def hot_ids(pairs: DataFrame) -> dict[str, Skew]:
+    """The crowded users and movies, to be found once for all half steps over these pairs."""
+    return {key: Skew.of(pairs, [key]) for key in PAIR}
+
+
+def with_partners(
+    pairs: DataFrame, own_id: str, partners: DataFrame, hot: Mapping[str, Skew]
+) -> DataFrame:
     """Add the ``features`` of each pair's other side, and bring each id's pairs together.
 
     An equation is several times the size of a vector, so it pays to shuffle before summing.
     """
     (partner_id,) = set(PAIR) - {own_id}
-    paired = join_skewed(pairs, partners.select(partner_id, "features"), [partner_id])
-    return Skew.of(pairs, [own_id]).gather(paired)
+    return hot[own_id].gather(hot[partner_id].join(pairs, partners.select(partner_id, "features")))
 
 
 def refit(paired: DataFrame, own_id: str, partners: DataFrame, settings: AlsSettings) -> DataFrame:

@@ -13,7 +13,7 @@ class AlsSettings:
         iterations: Times that all movies and then all users are refitted.
         reg_lambda: Weight of a vector's squared length, charged once per rating.
         rank: Length of the vectors.
-        user_blocks: Tasks that share the users; by default, sized to the log.
+        user_blocks: Tasks that share the users; more if they would not fit in memory.
         movie_blocks: Tasks that share the movies; by default, sized to the log.
         implicit: Read ratings as confidence in a like or dislike, not as values to predict.
         seed: Picks the random start.

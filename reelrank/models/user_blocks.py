@@ -106,7 +106,7 @@ def alternate_in_blocks(
         steps: Number of iterations.
         first_users: The ``features`` that users start with, zero for those it lacks. Without
             it, they start out fitted to the movies.
-        user_blocks: Tasks that share the users; by default, sized to the events.
+        user_blocks: The fewest tasks that share the users; by default, sized to the events.
         movie_blocks: Tasks that add up the movies' sums; by default, sized to those.
     """
     spark = pairs.sparkSession
@@ -120,7 +120,7 @@ def alternate_in_blocks(
 
     few = few.sort_by("movie_id")
     movie_ids, features = few["movie_id"].to_numpy(), to_matrix(few["features"])
-    user_blocks = user_blocks or _block_count(spark, few["events"].to_numpy().sum())
+    user_blocks = block_count(spark, few["events"].to_numpy().sum(), user_blocks)
     if movie_blocks is None and user_blocks * len(movie_ids) > most_movies // 4:
         movie_blocks = spark.sparkContext.defaultParallelism
 
@@ -139,10 +139,11 @@ def alternate_in_blocks(
     return users, spark.createDataFrame(fitted)
 
 
-def _block_count(spark: SparkSession, events: int) -> int:
-    """Blocks of bounded size that keep all cores equally busy, unless there is too little to do."""
+def block_count(spark: SparkSession, events: int, wanted: int | None) -> int:
+    """As many blocks as are ``wanted`` or keep all cores equally busy, but none too large."""
     cores, needed = spark.sparkContext.defaultParallelism, ceil(events / BLOCK_EVENTS.of(spark))
-    return max(needed, min(cores * ceil(needed / cores), ceil(events / LEAST_BLOCK_EVENTS)))
+    even = min(cores * ceil(needed / cores), ceil(events / LEAST_BLOCK_EVENTS))
+    return max(needed, wanted or even)
 
 
 @contextmanager

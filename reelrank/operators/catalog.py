@@ -29,10 +29,10 @@ def parse_feeds(uploads: DataFrame) -> DataFrame:
     Bodies and lines are trimmed, and a run of line breaks is one break. The title is kept as it
     is and the genres are ignored. An upload without a body has no lines.
     """
-    return _lines_of_all_uploads(uploads).where("line_no IS NOT NULL")
+    return feed_lines(uploads).where("line_no IS NOT NULL")
 
 
-def _lines_of_all_uploads(uploads: DataFrame) -> DataFrame:
+def feed_lines(uploads: DataFrame) -> DataFrame:
     """As ``parse_feeds``, with one row of nulls for each upload without a body."""
     pieces = uploads.selectExpr(
         "upload_id", rf"posexplode_outer(split({trim_controls('body')}, r'[\r\n]+')) AS (at, raw)"
@@ -53,10 +53,10 @@ def _lines_of_all_uploads(uploads: DataFrame) -> DataFrame:
     return fields.selectExpr(*lines.columns, parsed)
 
 
-def upload_verdicts(uploads: DataFrame) -> DataFrame:
-    """Each upload's ``status`` (ok, empty or malformed), line counts and first bad line."""
+def upload_verdicts(lines: DataFrame) -> DataFrame:
+    """From ``feed_lines``, each upload's ``status`` (ok, empty or malformed) and its bad lines."""
     return aggregate(
-        _lines_of_all_uploads(uploads),
+        lines,
         ["upload_id"],
         status="""CASE WHEN count(line_no) = 0 THEN 'empty'
                        WHEN count(reason) > 0 THEN 'malformed' ELSE 'ok' END""",
@@ -68,7 +68,7 @@ def upload_verdicts(uploads: DataFrame) -> DataFrame:
 
 def applicable_lines(lines: DataFrame, verdicts: DataFrame, policy: OnBadLine) -> DataFrame:
     """The good lines that take effect: all, those before a bad one, or those of clean uploads."""
-    good = lines.where("reason IS NULL")
+    good = lines.where("movie_id IS NOT NULL")
     if policy == OnBadLine.STOP:
         stops = verdicts.select("upload_id", "first_bad_line")
         good = good.join(stops, "upload_id").where("(line_no > first_bad_line) IS NOT TRUE")
@@ -77,12 +77,15 @@ def applicable_lines(lines: DataFrame, verdicts: DataFrame, policy: OnBadLine) -
     return good.select("movie_id", "title", "upload_id", "line_no")
 
 
-def latest_titles(*titles: DataFrame) -> DataFrame:
-    """One row per movie: the last by ``upload_id`` and ``line_no``. Null is before any upload."""
-    winners = aggregate(
-        union_all(*titles), ["movie_id"], won="max(struct(upload_id, line_no, title))"
-    )
-    return winners.select("movie_id", "won.title", "won.upload_id", "won.line_no")
+def latest_titles(stored: DataFrame, applied: DataFrame) -> DataFrame:
+    """One row per movie: the last by ``upload_id``, ``file_no`` and ``line_no``, nulls first.
+
+    An upload that is applied again takes the place of what it had said before.
+    """
+    both = union_all(stored, applied.selectExpr("*", "true AS is_new"))
+    order = "upload_id, file_no, is_new, line_no"
+    winners = aggregate(both, ["movie_id"], won=f"max(struct({order}, title))")
+    return winners.select("movie_id", "won.*").drop("is_new")
 
 
 def title_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -100,11 +103,11 @@ def with_titles(
 ) -> DataFrame:
     """Add each movie's title, which is null for a movie outside the catalog."""
     titles = movies.selectExpr(f"movie_id AS {id_column}", f"title AS {title_column}")
-    return rows.join(titles, id_column, "left").select(*rows.columns, title_column)
+    return join_skewed(rows, titles, [id_column], "left").select(*rows.columns, title_column)
 
 
 def in_catalog(rows: DataFrame, movies: DataFrame) -> DataFrame:
-    return rows.join(movies, "movie_id", "semi")
+    return join_skewed(rows, movies.select("movie_id"), ["movie_id"], "semi")
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:

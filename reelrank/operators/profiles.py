@@ -10,8 +10,13 @@ LOWEST_RATING, HIGHEST_RATING = 1, 5
 
 
 def events_per_id(events: DataFrame) -> DataFrame:
-    """The number of ``events`` of every user and every movie, by ``side`` and ``id``."""
-    return aggregate(by_side(events), ["side", "id"], events="count(*)")
+    """The number of ``events`` of every user and every movie, by ``side`` and ``id``.
+
+    A row that has a column ``events`` stands for so many.
+    """
+    if "events" not in events.columns:
+        events = events.selectExpr("*", "1L AS events")
+    return aggregate(by_side(events, "events"), ["side", "id"], events="sum(bigint(events))")
 
 
 def input_counts(events: DataFrame, movies: DataFrame) -> DataFrame:

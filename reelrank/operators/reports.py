@@ -42,12 +42,15 @@ def user_reports(
     recommendations: DataFrame,
     movies: DataFrame,
     users: DataFrame | None = None,
+    with_run: bool = False,
 ) -> DataFrame:
     """One report for each of the distinct ``users``, or for everyone in the two tables.
 
     Unless ``status`` is 'ok', a ``message`` says what is missing and the lists are null.
+    ``with_run`` adds the latest ``run_id`` among the user's recommendations.
     """
-    entries = _entries(ratings, recommendations)
+    run = {"run_id": "max(run_id)"} if with_run else {}
+    entries = _entries(ratings, recommendations, *run)
     if users is not None:
         entries = entries.join(users, "user_id", "semi")
     # Lists cannot shrink before the shuffle, so only ids are shuffled and the titles added after.
@@ -60,6 +63,7 @@ def user_reports(
         recommended=f"sort_array(collect_list(IF(is_rated, NULL, {entry})))",
         rated_count="count_if(is_rated)",
         recommended_count="count_if(NOT is_rated)",
+        **run,
     )
     if users is not None:
         lists = users.join(lists, "user_id", "left")
@@ -73,17 +77,22 @@ def user_reports(
         "IF(status = 'ok', rated.title, NULL) AS rated",
         "IF(status = 'ok', recommended.title, NULL) AS recommended",
         "IF(status = 'ok', recommended.movie_id, NULL) AS recommended_ids",
+        *run,
     )
 
 
-def with_status(requests: DataFrame, ratings: DataFrame, recommendations: DataFrame) -> DataFrame:
-    """Add each request's ``status`` and the lengths of its ``rated`` and ``recommended`` lists."""
-    lengths = aggregate(
+def list_lengths(ratings: DataFrame, recommendations: DataFrame) -> DataFrame:
+    """Each user's ``rated_count`` and ``recommended_count``."""
+    return aggregate(
         _entries(ratings, recommendations),
         ["user_id"],
         rated_count="count_if(is_rated)",
         recommended_count="count_if(NOT is_rated)",
     )
+
+
+def with_status(requests: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Add each request's ``status`` and the lengths of its ``rated`` and ``recommended`` lists."""
     wanted = lengths.join(requested_users(requests), "user_id", "semi")
     return join_skewed(requests, wanted, ["user_id"], "left").selectExpr(
         *requests.columns,
@@ -105,8 +114,8 @@ def with_parsed_lists(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("*", f"inline(array(from_json(document, '{DOCUMENT_SCHEMA}')))")
 
 
-def _entries(ratings: DataFrame, recommendations: DataFrame) -> DataFrame:
+def _entries(ratings: DataFrame, recommendations: DataFrame, *more: str) -> DataFrame:
     return union_all(
         ratings.selectExpr(*PAIR, "true AS is_rated"),
-        recommendations.selectExpr(*PAIR, "false AS is_rated"),
+        recommendations.selectExpr(*PAIR, "false AS is_rated", *more),
     )

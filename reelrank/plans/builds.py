@@ -1,16 +1,21 @@
 """The main jobs: train a model and store every user's best unrated movies."""
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.functions.frames import PAIR, run_together
 from reelrank.models.settings import AlsSettings
 from reelrank.operators.reports import user_reports
-from reelrank.sources.inputs import input_label, read_input, read_inputs, stream_input
+from reelrank.plans.common import HOLDOUT_FROM, saved_model
+from reelrank.sources.inputs import content_label, read_input, read_inputs, stream_input
+from reelrank.sources.table import new_label
 from reelrank.streaming.runner import catch_up
 from reelrank.workflows.build import build
 from reelrank.workflows.catalog import apply_uploads
+from reelrank.workflows.promotion import promote
 from reelrank.workflows.ratings import ingest_lines
 from reelrank.workflows.store import Store
 
@@ -28,9 +33,8 @@ def build_recommendations(
     """
     lines, movies = read_inputs(spark, data_dir, "rating_lines", "movies")
     store = Store(spark, store_dir)
-    ingest_lines(store, lines, input_label(spark, data_dir, "rating_lines"), strict)
-    run = input_label(spark, data_dir, "rating_lines", "movies", options=settings)
-    build(store, store.rating_log.read(), movies, settings, run)
+    ingest_lines(store, lines, strict=strict)
+    _build_from_log(store, movies, settings)
     return store.recommendations.read().select("user_id", "rank", "movie_id", "score", "rating")
 
 
@@ -62,7 +66,7 @@ def rebuild_recommendations(
         lambda: store.ratings.seed(ratings),
         lambda: store.recommendations.seed(recommendations),
     )
-    run = input_label(spark, data_dir, "rating_events", "movies", options=settings)
+    run = content_label(events, movies.select("movie_id"), options=settings)
     build(store, events, movies, settings, run, keep_old=True)
     return store.recommendations.read().select(*PAIR, "rating", "run_id", "score")
 
@@ -74,12 +78,11 @@ def feeds_to_reports(
     settings: AlsSettings = AlsSettings(),
 ) -> DataFrame:
     """Run everything from an empty store: feeds, rating stream, build, and a report per user."""
-    run = input_label(spark, data_dir, "rating_lines", "catalog_uploads", options=settings)
     store, uploads = Store(spark, store_dir), read_input(spark, data_dir, "catalog_uploads")
-    apply_uploads(store, uploads, input_label(spark, data_dir, "catalog_uploads"))
+    apply_uploads(store, uploads, new_label("uploads"))
     catch_up(store, "rating_lines", stream_input(spark, data_dir, "rating_lines"), ingest_lines)
     catalog = store.catalog.read()
-    build(store, store.rating_log.read(), catalog, settings, run)
+    _build_from_log(store, catalog, settings)
     return user_reports(store.ratings.read(), store.recommendations.read(), catalog).selectExpr(
         "user_id",
         "status",
@@ -88,3 +91,26 @@ def feeds_to_reports(
         "recommended_ids",
         "recommended",
     )
+
+
+def promote_model(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    cutoff: datetime = HOLDOUT_FROM,
+    settings: AlsSettings = AlsSettings(reg_lambda=0.1),
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Retrain, and release the new model only if it predicts later ratings better."""
+    events, movies = read_inputs(spark, data_dir, "rating_events", "movies")
+    store, saved = Store(spark, store_dir), saved_model(spark, data_dir, model_dir)
+    decision = promote(store, events, movies, saved, cutoff, settings)
+    fields = store.promotions.read().drop("run_id").schema
+    reasons = (F.lit(decision[f.name]).cast(f.dataType).alias(f.name) for f in fields)
+    return store.recommendations.read().select("user_id", "rank", "movie_id", "score", *reasons)
+
+
+def _build_from_log(store: Store, movies: DataFrame, settings: AlsSettings) -> None:
+    """The log changes only by commits, so its version stands for its content."""
+    run = content_label(movies.select("movie_id"), options=(store.rating_log.version(), settings))
+    build(store, store.rating_log.read(), movies, settings, run)

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.operators.catalog import (
     OnBadLine,
     coverage_gaps,
+    feed_lines,
     namesakes,
     parse_feeds,
     title_changes,
     upload_verdicts,
 )
-from reelrank.sources.inputs import input_label, read_input, read_inputs, stream_input
+from reelrank.sources.inputs import content_label, read_input, read_inputs, stream_input
 from reelrank.sources.table import new_label
 from reelrank.streaming.runner import catch_up
 from reelrank.workflows.catalog import apply_feed_files, apply_uploads
@@ -27,7 +28,7 @@ def parse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each upload and point to its first bad line, without applying anything."""
-    return upload_verdicts(read_input(spark, data_dir, "catalog_uploads"))
+    return upload_verdicts(feed_lines(read_input(spark, data_dir, "catalog_uploads")))
 
 
 def upload_catalog(
@@ -40,7 +41,7 @@ def upload_catalog(
     movies, uploads = read_inputs(spark, data_dir, "movies", "catalog_uploads")
     store = Store(spark, store_dir)
     store.catalog.seed(movies)
-    apply_uploads(store, uploads, input_label(spark, data_dir, "catalog_uploads"), OnBadLine.STOP)
+    apply_uploads(store, uploads, new_label("uploads"), OnBadLine.STOP)
     if feed_files:
         apply_feed_files(store, feed_files, new_label("files"), OnBadLine.STOP)
     return store.catalog.read().select("movie_id", "title")
@@ -51,12 +52,12 @@ def upsert_catalog_lenient(
 ) -> DataFrame:
     """Apply every good line whatever surrounds it, and show what that did to each movie."""
     movies, uploads = read_inputs(spark, data_dir, "movies", "catalog_uploads")
-    label = input_label(spark, data_dir, "catalog_uploads", options=OnBadLine.SKIP)
     store = Store(spark, store_dir)
     store.catalog.seed(movies)
+    label = store.catalog.label_for(content_label(uploads))
     apply_uploads(store, uploads, label, OnBadLine.SKIP)
     before, after = store.catalog.read(before=label), store.catalog.written(label)
-    return title_changes(before, after.drop("line_no"))
+    return title_changes(before, after.drop("file_no", "line_no"))
 
 
 def stream_upsert_catalog(
@@ -67,7 +68,7 @@ def stream_upsert_catalog(
     store.catalog.seed(read_input(spark, data_dir, "movies"))
     uploads = stream_input(spark, data_dir, "catalog_uploads")
     catch_up(store, "catalog_uploads", uploads, partial(apply_uploads, policy=OnBadLine.REFUSE))
-    return store.catalog.read().drop("line_no")
+    return store.catalog.read().drop("file_no", "line_no")
 
 
 def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,9 @@ from reelrank.workflows.store import Store
 # Evaluations train on the events received before this instant and test on the rest.
 HOLDOUT_FROM = datetime(2024, 4, 1, tzinfo=UTC)
 
+# Users are retained if a rating of theirs was received at or after this instant.
+ACTIVE_FROM = datetime(2024, 1, 1, tzinfo=UTC)
+
 
 def saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> FactorModel:
     """The model in the store ``model_dir`` if that is given, else the data folder's."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators.rating_lines import parse_lines, recovered_events, rejected_lines
-from reelrank.sources.inputs import input_label, read_input, read_inputs, stream_input
+from reelrank.sources.inputs import read_input, read_inputs, stream_input
 from reelrank.streaming.runner import catch_up
 from reelrank.workflows.ratings import ingest_lines, publish_clean_deliveries
 from reelrank.workflows.store import Store
@@ -25,19 +25,18 @@ def validate_rating_lines(
 ) -> DataFrame:
     """Log only the days on which every line parses, and report what held back the others."""
     lines = read_input(spark, data_dir, "rating_lines")
-    label = input_label(spark, data_dir, "rating_lines", options="clean days")
-    return publish_clean_deliveries(Store(spark, store_dir), lines, label)
+    return publish_clean_deliveries(Store(spark, store_dir), lines)
 
 
 def append_rating_log(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Add the batch of raw lines to the existing log, just once, and return the whole log."""
+    """Add the raw lines that the existing log does not have yet, and return the whole log."""
     events, lines = read_inputs(spark, data_dir, "rating_events", "rating_lines")
     store = Store(spark, store_dir)
     store.rating_log.seed(events)
-    ingest_lines(store, lines, input_label(spark, data_dir, "rating_lines"))
-    return store.rating_log.read().drop("line_id")
+    ingest_lines(store, lines)
+    return store.rating_log.read().drop("line_id", "record")
 
 
 def ingest_rating_stream(
@@ -46,4 +45,4 @@ def ingest_rating_stream(
     """Stream the raw lines into the log and the quarantine, and return the log."""
     store = Store(spark, store_dir)
     catch_up(store, "rating_lines", stream_input(spark, data_dir, "rating_lines"), ingest_lines)
-    return store.rating_log.read()
+    return store.rating_log.read().drop("record")

@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.functions.frames import union_all
+from reelrank.functions.frames import PAIR, clustered, union_all
 from reelrank.operators.reports import (
     as_documents,
+    list_lengths,
     requested_users,
     titled_rows,
     user_reports,
     with_parsed_lists,
 )
-from reelrank.sources.folders import scratch_folder
+from reelrank.sources.folders import materialize, scratch_folder
 from reelrank.sources.inputs import read_input, read_inputs, stream_input
 from reelrank.sources.text_files import read_documents, write_documents
 from reelrank.streaming.lookups import (
@@ -61,7 +62,8 @@ def stream_user_status(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Follow the lookups, recording for each whether it can be served and with how many titles."""
-    checker = StatusChecker(*read_inputs(spark, data_dir, *STORED))
+    lengths = list_lengths(*read_inputs(spark, data_dir, *STORED))
+    checker = StatusChecker(materialize(clustered(lengths, "user_id"), "lengths"))
     store = Store(spark, store_dir)
     catch_up(store, "statuses", stream_input(spark, data_dir, "lookup_requests"), checker)
     return statuses(store).read()
@@ -75,7 +77,8 @@ def stream_lookup_conversions(
         stream_input(spark, data_dir, "lookup_requests"),
         stream_input(spark, data_dir, "rating_events").drop("rating", "rated_at"),
     )
-    tracker = ConversionTracker(read_input(spark, data_dir, "stored_recommendations"))
+    offers = read_input(spark, data_dir, "stored_recommendations").select(*PAIR, "written_at")
+    tracker = ConversionTracker(materialize(clustered(offers, *PAIR), "offers"))
     store = Store(spark, store_dir)
     catch_up(store, "conversions", both, tracker)
     return lookup_conversions(store).read()

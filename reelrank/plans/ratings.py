@@ -6,6 +6,7 @@ from reelrank.operators.ratings import (
     disagreements,
     movies_rated,
     rating_versions,
+    timed_ratings,
     with_training_values,
 )
 from reelrank.sources.inputs import read_input, read_inputs, stream_input
@@ -19,7 +20,7 @@ def upsert_ratings(spark: SparkSession, data_dir: str, store_dir: str | None = N
     """Give every logged pair its latest rating in the keyed table, keeping the other pairs."""
     store = Store(spark, store_dir)
     store.ratings.seed(read_input(spark, data_dir, "stored_ratings"))
-    merge_ratings(store, read_input(spark, data_dir, "rating_events"))
+    merge_ratings(store, timed_ratings(read_input(spark, data_dir, "rating_events")))
     return store.ratings.read().drop("event_time")
 
 

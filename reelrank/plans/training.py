@@ -77,10 +77,10 @@ def estimate_cold_movie_factors(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _train(store: Store, data_dir: str, settings: AlsSettings) -> DataFrame:
-    events = read_input(store.spark, data_dir, "rating_events")
-    require_ratings(events)
-    model = save_model(store, als.fit(events, settings))
-    counted = events_per_id(events).join(model.by_side(), ["side", "id"])
+    pairs = als.pair_table(read_input(store.spark, data_dir, "rating_events"), settings)
+    require_ratings(pairs)
+    model = save_model(store, als.fit_pairs(pairs, [settings]))
+    counted = events_per_id(pairs).join(model.by_side(), ["side", "id"])
     return counted.selectExpr("side", "id", "events", "CAST(features AS ARRAY<FLOAT>) AS features")
 
 

@@ -1,17 +1,22 @@
-"""Jobs that keep the stored recommendations fresh between builds."""
+"""Jobs that keep the stored tables fresh between builds."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.functions.frames import PAIR, run_together
 from reelrank.models.settings import AlsSettings
+from reelrank.operators.rating_lines import valid_events
 from reelrank.operators.recommend import best_unrated
 from reelrank.operators.stored_lists import as_run, change_set, with_verdicts
-from reelrank.plans.common import saved_model
-from reelrank.sources.inputs import input_label, read_input, read_inputs, stream_input
-from reelrank.sources.schemas import INPUTS, SAVED_MODEL_RANK
+from reelrank.plans.common import ACTIVE_FROM, saved_model
+from reelrank.sources.folders import materialize, short_lived_scratch
+from reelrank.sources.inputs import content_label, read_input, read_inputs, stream_input
+from reelrank.sources.schemas import SAVED_MODEL_RANK
 from reelrank.streaming.runner import catch_up
 from reelrank.streaming.upkeep import ListRefresher, fresh_lists, retire_rated
 from reelrank.workflows.build import next_run_id, publish_lists
+from reelrank.workflows.retention import personal_tables, purge_inactive
 from reelrank.workflows.store import Store
 
 
@@ -34,14 +39,28 @@ def prune_recommendations(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Keep only the rows that are still worth showing, and return the verdict on every row."""
-    checked = with_verdicts(
-        *read_inputs(spark, data_dir, "stored_recommendations", "rating_events", "movies")
+    stored, events, movies = read_inputs(
+        spark, data_dir, "stored_recommendations", "rating_events", "movies"
     )
     store = Store(spark, store_dir)
-    audit = store.table("pruning_verdicts", f"{INPUTS['stored_recommendations']}, verdict STRING")
-    verdicts = audit.replace(checked)
-    store.recommendations.replace(verdicts.where("verdict = 'keep'"))
-    return verdicts.select(*PAIR, "run_id", "verdict")
+    audit = store.table("pruning_verdicts", f"{store.recommendations.schema}, verdict STRING")
+
+    def worth_showing(rows: DataFrame) -> DataFrame:
+        return audit.replace(with_verdicts(rows, events, movies)).where("verdict = 'keep'")
+
+    store.recommendations.seed(stored)
+    store.recommendations.update(worth_showing)
+    return audit.read().select(*PAIR, "run_id", "verdict")
+
+
+def purge_inactive_users(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: datetime = ACTIVE_FROM
+) -> DataFrame:
+    """Erase the users with no rating since the cutoff, and report what each table lost and kept."""
+    store = Store(spark, store_dir)
+    given = {name: read_input(spark, data_dir, name) for name in personal_tables(store)}
+    arriving = valid_events(read_input(spark, data_dir, "rating_lines"))
+    return purge_inactive(store, given, arriving, cutoff)
 
 
 def stream_retire_recommendations(
@@ -68,16 +87,18 @@ def stream_refresh_recommendations(
 def _publish_saved_model(store: Store, data_dir: str, keep_old: bool) -> tuple[DataFrame, ...]:
     """Returns the table before and after the run. A repeated job completes the same run."""
     spark = store.spark
-    sources = ("user_factors", "movie_factors", "movies", "rating_events")
-    label = input_label(spark, data_dir, *sources, options=keep_old)
     movies, events = read_inputs(spark, data_dir, "movies", "rating_events")
+    model, rated = saved_model(spark, data_dir), events.select(PAIR)
 
     def begin_run() -> int:
         store.recommendations.seed(read_input(spark, data_dir, "stored_recommendations"))
         return next_run_id(store)
 
-    run_id, lists = run_together(
-        spark, begin_run, lambda: best_unrated(saved_model(spark, data_dir), movies, events)
-    )
-    after = publish_lists(store, as_run(lists, run_id), label, keep_old)
-    return store.recommendations.read(before=label), after
+    sources = model.users, model.movies, movies.select("movie_id"), rated
+    run_id, work = run_together(spark, begin_run, lambda: content_label(*sources, options=keep_old))
+    label = store.recommendations.label_for(work)
+    if not store.recommendations.has(label):
+        with short_lived_scratch():
+            lists = materialize(as_run(best_unrated(model, movies, rated), run_id), "lists")
+            publish_lists(store, lists, label, keep_old)
+    return store.recommendations.read(before=label), store.recommendations.written(label)

@@ -1,6 +1,6 @@
 """The results of the upkeep jobs, stated in DuckDB SQL."""
 
-from reelrank.plans.common_sql import PARSED_LINES, saved_model_lists
+from reelrank.plans.common_sql import PARSED_LINES, saved_model_lists, utc
 
 MERGED_RECOMMENDATIONS = f"""
 WITH {saved_model_lists()}
@@ -34,3 +34,20 @@ UNRATED_RECOMMENDATIONS = f"""
 WITH {PARSED_LINES}
 SELECT user_id, movie_id, rating, run_id
 FROM stored_recommendations ANTI JOIN valid_lines USING (user_id, movie_id)"""
+
+ROWS_REMOVED_AND_KEPT = f"""
+WITH {PARSED_LINES},
+active AS (
+    SELECT user_id FROM valid_lines WHERE received_at >= '2024-01-01'
+    UNION SELECT user_id FROM rating_events WHERE {utc("received_at")} >= '2024-01-01'
+),
+held AS (
+    SELECT 'rating_events' AS table_name, user_id FROM rating_events
+    UNION ALL SELECT 'stored_ratings', user_id FROM stored_ratings
+    UNION ALL SELECT 'stored_recommendations', user_id FROM stored_recommendations
+    UNION ALL SELECT 'user_factors', user_id FROM user_factors
+    UNION ALL SELECT 'lookup_requests', user_id FROM lookup_requests WHERE user_id IS NOT NULL
+)
+SELECT table_name, held.user_id, count(*) - count(active.user_id) AS removed,
+       count(active.user_id) AS kept
+FROM held LEFT JOIN active ON held.user_id = active.user_id GROUP BY ALL"""

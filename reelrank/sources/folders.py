@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHORT_LIVED: ContextVar[list["Intermediate"]] = ContextVar("short_lived")
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop file systems."""
@@ -27,18 +32,13 @@ class Location:
         text = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return f",{text[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
 
-    def summary(self) -> tuple[str, int, int]:
-        """The full path, and the number of files and of bytes under it."""
-        content = self._files.getContentSummary(self._path)
-        path = self._files.makeQualified(self._path).toString()
-        return path, content.getFileCount(), content.getLength()
+    def empty_files(self) -> list[str]:
+        """The names of the files in this folder that have no bytes, and so give Spark no row."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return [e.getPath().getName() for e in entries if not e.getLen() and e.isFile()]
 
-    def first_bytes(self, count: int) -> bytes:
-        stream = self._files.open(self._path)
-        try:
-            return bytes(stream.readNBytes(count))
-        finally:
-            stream.close()
+    def create_folder(self) -> None:
+        self._files.mkdirs(self._path)
 
     def create_empty_file(self) -> None:
         """Fails rather than overwrite an existing file."""
@@ -74,10 +74,12 @@ class Intermediate(Location):
         rows.write.mode("errorifexists").parquet(own_folder)
         super().__init__(spark, own_folder)
         self._files.deleteOnExit(self._path)
+        _SHORT_LIVED.get([]).append(self)
         self.rows = spark.read.schema(rows.schema).parquet(own_folder)
 
     def discard(self) -> None:
         self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -85,6 +87,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return Intermediate(rows, purpose).rows
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Discard all that is materialized in the block at its end, as a running service must."""
+    token = _SHORT_LIVED.set(made := [])
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        for intermediate in made:
+            intermediate.discard()
+
+
 class Successive:
     """Materializes the versions of a table in a loop, keeping only the newest on disk."""
 

@@ -3,7 +3,9 @@
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from reelrank.functions.frames import union_all
 from reelrank.sources.folders import Location
 from reelrank.sources.schemas import INPUTS
 
@@ -28,18 +30,32 @@ def stream_input(
     """An input table as a stream of its files, including those that are added later."""
     if must_exist and not Location(spark, f"{data_dir}/{name}.parquet").exists():
         raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
-    reader = spark.readStream.schema(INPUTS[name]).options(
+    return file_stream(spark).schema(INPUTS[name]).parquet(maybe(data_dir, f"{name}.parquet"))
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every file once, in batches that suit the cluster."""
+    return spark.readStream.options(
         maxBytesPerTrigger=BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
         maxFileAge=OLDEST_FILE,
     )
-    # As a pattern, the path may be a single file as well as a folder of files.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def input_label(spark: SparkSession, data_dir: str, *names: str, options: object = None) -> str:
-    """A label for work on some input tables: the same for a retry, another for other input.
+def maybe(folder: str, name: str) -> str:
+    """A path as a pattern, which a stream follows be it a folder, a file or not there yet."""
+    return f"{folder}/{{{name}}}"
+
+
+def content_label(*tables: DataFrame, options: object = None) -> str:
+    """A name for work on some tables: the same for equal rows and options, else another.
 
-    Tables are told apart by their path, number of files and size.
+    Neither the order of the rows matters, nor where and how they are stored.
     """
-    tables = [Location(spark, f"{data_dir}/{name}.parquet").summary() for name in names]
-    return f"{names[0]}-{sha256(repr((tables, options)).encode()).hexdigest()[:16]}"
+    hashed = []
+    for place, table in enumerate(tables):
+        # The hash passes over nulls, so it is told where they are.
+        values = ", ".join(f"{name}, {name} IS NULL" for name in table.columns)
+        hashed.append(table.selectExpr(f"xxhash64({place}, {values}) AS row"))
+    sums = "count(*)", "bit_xor(row)", "try_sum(row >> 32)"
+    summary = union_all(*hashed).selectExpr(*sums).first()
+    return sha256(repr((tuple(summary), options)).encode()).hexdigest()[:24]

@@ -1,21 +1,23 @@
 """Parquet tables that change by whole commits.
 
-Every write goes to a new subfolder, and counts once an empty marker of the same name exists in
+Every write goes to a new subfolder, and counts once an empty marker of the same name exists under
 ``_commits``. Readers therefore see a write entirely or not at all, a job that stops leaves the
 previous state intact, and nothing is ever overwritten. A table has one writer at a time.
 """
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
+from functools import cache
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelrank.functions.frames import aggregate, union_all
+from reelrank.functions.frames import aggregate, clustered, union_all
 from reelrank.sources.folders import Location
 
 # Makes one table of the rows of several commits, which it gets oldest first.
@@ -24,6 +26,9 @@ Merge = Callable[..., DataFrame]
 # Opens the labels of the commits that only fold earlier ones together.
 FOLD = "_fold-"
 
+# Markers per folder, which bounds what a write has to list however old the table is.
+PAGE = 32
+
 
 class Commit(NamedTuple):
     """Write ``number`` of a table, which takes the place of the writes from ``first`` on."""
@@ -55,7 +60,8 @@ class Table:
         merge: How readers apply appended rows, so that an append costs only as much as its own
             rows. Without it the table is a log: rows add up and are never rewritten.
         visible: Which rows readers see. The others only serve to displace earlier rows.
-        sort_by: Order within the files, which lets filters on these columns skip data.
+        sort_by: Order within the files, and across them when the whole table is written. It lets
+            filters on these columns skip data.
         fold_after: With ``merge``, this many commits of like age are folded into one.
     """
 
@@ -69,22 +75,33 @@ class Table:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The rows as of now, or as they were ``before`` a label; later commits change nothing."""
-        commits = list(takewhile(lambda commit: commit.label != before, self.commits()))
-        rows = self._merged(_in_force(commits))
-        return rows.where(self.visible) if self.visible else rows
+        return self._as_of(self.version(before))
 
-    def written(self, label: str) -> DataFrame:
-        """The rows of just one write."""
-        return self._scan(*(commit for commit in self.commits() if commit.label == label))
+    def written(self, *labels: str) -> DataFrame:
+        """The rows of just these writes."""
+        return self._scan(*filter(None, map(self._labelled, labels)))
 
     def seed(self, rows: DataFrame) -> None:
         """Give a table that was never written its first rows."""
-        if not self.commits():
-            self.replace(rows, "seed")
-
-    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as written."""
-        return self._scan(self._write(rows, label or new_label("replace"), first=1))
+        if not self.version():
+            self.replace(rows, "seed", version=0)
+
+    def replace(
+        self, rows: DataFrame, label: str | None = None, version: int | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as written.
+
+        Raises:
+            RuntimeError: If the table has moved on from the ``version`` that the rows rest on.
+        """
+        return self._scan(self._write(rows, label or new_label("replace"), 1, version))
+
+    def update(
+        self, change: Callable[[DataFrame], DataFrame], label: str | None = None
+    ) -> DataFrame:
+        """Replace the table by a function of its rows, refusing to lose a write made meanwhile."""
+        version = self.version()
+        return self.replace(change(self._as_of(version)), label, version)
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add rows that would be a valid table by themselves, and return them as written."""
@@ -93,46 +110,92 @@ class Table:
             self._fold_recent_commits()
         return self._scan(commit)
 
-    def commits(self) -> list[Commit]:
-        return sorted(map(Commit.named, Location(self.spark, f"{self.path}/_commits").names()))
+    def version(self, before: str | None = None) -> int:
+        """The number of commits so far, or of those ``before`` a label."""
+        if before and (commit := self._labelled(before)):
+            return commit.number - 1
+        end = 1
+        while self._markers(end).exists():
+            end *= 2
+        last = bisect_left(range(1, end), True, key=lambda page: not self._markers(page).exists())
+        return last * PAGE + len(self._markers(last).names())
+
+    def labels(self) -> Iterator[str]:
+        """The labels of the work done so far, newest first."""
+        commits = self._back_from(self.version(), lambda commit: commit.number)
+        return (commit.label for commit in commits if not commit.label.startswith(FOLD))
 
     def has(self, label: str) -> bool:
-        return any(commit.label == label for commit in self.commits())
+        return self._labelled(label) is not None
+
+    def label_for(self, work: str) -> str:
+        """A label under which ``work`` is done again, unless it is the last that the table took."""
+        last = next(self.labels(), "")
+        return last if last.rpartition("-")[0] == work else f"{work}-{self.version() + 1}"
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither a new reader nor a restart will use, for a retention job."""
-        commits = self.commits()
-        work = [commit for commit in commits if not commit.label.startswith(FOLD)]
-        settled = commits[: work[-1].number - 1] if work else []
+        settled = self.version(before=next(self.labels(), None))
         written = (n for n in Location(self.spark, self.path).names() if n[0].isdigit())
-        old = (c for c in map(Commit.named, written) if c.number <= len(settled))
-        return sorted(self._folder(commit) for commit in set(old) - set(_in_force(settled)))
-
-    def _write(self, rows: DataFrame, label: str, first: int | None = None) -> Commit:
-        if not re.fullmatch(r"[\w.-]+", label, re.ASCII):
-            raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        commits = self.commits()
-        for commit in commits:
-            if commit.label == label:
-                return commit
-        number = len(commits) + 1
-        commit = Commit(number, first or number, uuid.uuid4().hex[:8], label)
+        old = (commit for commit in map(Commit.named, written) if commit.number <= settled)
+        return sorted(map(self._folder, set(old) - set(self._back_from(settled))))
+
+    def _write(
+        self, rows: DataFrame, label: str, first: int | None = None, version: int | None = None
+    ) -> Commit:
+        if commit := self._labelled(label):
+            return commit
+        version = self.version() if version is None else version
+        commit = Commit(version + 1, first or version + 1, uuid.uuid4().hex[:8], label)
         rows = rows.to(StructType.fromDDL(self.schema))
-        if self.sort_by:
+        if self.sort_by and first == 1:
+            rows = clustered(rows, *self.sort_by)
+        elif self.sort_by:
             rows = rows.sortWithinPartitions(*self.sort_by)
         rows.write.parquet(self._folder(commit))
-        if self.commits() != commits:
+        if self.version() != version:
             raise RuntimeError(f"Another job wrote to {self.path} meanwhile; repeat this write.")
-        Location(self.spark, f"{self.path}/_commits/{commit.name}").create_empty_file()
+        Location(self.spark, f"{self.path}/_labels/{label}/{commit.name}").create_folder()
+        self._marker(commit).create_empty_file()
         return commit
 
     def _fold_recent_commits(self) -> None:
         """A commit is rewritten only along with at least as much newer work, hence rarely."""
-        recent = _in_force(self.commits())[-self.fold_after :]
+        recent = list(islice(self._back_from(self.version()), self.fold_after))[::-1]
         oldest, newest = recent[0], recent[-1]
         is_outweighed = oldest.number - oldest.first < newest.number - oldest.number
         if len(recent) == self.fold_after and is_outweighed:
-            self._write(self._merged(recent), f"{FOLD}{newest.number}", oldest.first)
+            # Once a fold reaches the first commit, hidden rows have nothing left to displace.
+            rows = self._as_of(newest.number) if oldest.first == 1 else self._merged(recent)
+            self._write(rows, f"{FOLD}{newest.number}", oldest.first, newest.number)
+
+    def _labelled(self, label: str) -> Commit | None:
+        """The attempt under a label that was committed, if any."""
+        if not re.fullmatch(r"[\w-][\w.-]*", label, re.ASCII):
+            raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
+        attempts = map(Commit.named, Location(self.spark, f"{self.path}/_labels/{label}").names())
+        return next((commit for commit in attempts if self._marker(commit).exists()), None)
+
+    def _back_from(
+        self, version: int, reach: Callable[[Commit], int] = lambda commit: commit.first
+    ) -> Iterator[Commit]:
+        """Commits newest first; by default only those that make up the version."""
+        page = cache(lambda number: sorted(map(Commit.named, self._markers(number).names())))
+        while version:
+            number, place = divmod(version - 1, PAGE)
+            yield (commit := page(number)[place])
+            version = reach(commit) - 1
+
+    def _markers(self, page: int) -> Location:
+        return Location(self.spark, f"{self.path}/_commits/{page}")
+
+    def _marker(self, commit: Commit) -> Location:
+        page = (commit.number - 1) // PAGE
+        return Location(self.spark, f"{self.path}/_commits/{page}/{commit.name}")
+
+    def _as_of(self, version: int) -> DataFrame:
+        rows = self._merged(list(self._back_from(version))[::-1])
+        return rows.where(self.visible) if self.visible else rows
 
     def _merged(self, commits: list[Commit]) -> DataFrame:
         if self.merge is None or len(commits) < 2:
@@ -149,15 +212,6 @@ class Table:
         return f"{self.path}/{commit.name}"
 
 
-def _in_force(commits: list[Commit]) -> list[Commit]:
-    kept = []
-    for commit in commits:
-        while kept and kept[-1].number >= commit.first:
-            kept.pop()
-        kept.append(commit)
-    return kept
-
-
 def new_label(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:16]}"
 

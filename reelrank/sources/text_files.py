@@ -1,48 +1,59 @@
 """Text formats: ratings files and catalog feeds coming in, JSON documents going out."""
 
-from codecs import BOM_UTF8
+import re
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelrank.sources.folders import Location
+from reelrank.functions.frames import aggregate
+from reelrank.sources.folders import Location, materialize
+from reelrank.sources.inputs import file_stream, maybe
+
+# The endings by which Spark knows to decompress a file.
+COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+
+LINES_WITH_PLACES = (
+    "value",
+    "_metadata.file_path AS file",
+    "_metadata.file_size AS size",
+    "_metadata.file_block_start AS block",
+)
+
+# A feed file in a followed folder is named by its upload id, with any extension.
+UPLOAD_ID = r"try_cast(regexp_extract(name, r'^(-?[0-9]+)(\.|$)') AS BIGINT) AS upload_id"
 
 
 def read_rating_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every ``record`` of UTF-8 ratings files: a run of anything but spaces, tabs and breaks."""
-    pieces = _read_lines(spark, paths).selectExpr(r"explode(split(value, r'[ \t]+')) AS record")
-    return pieces.where("record != ''")
+    """Every ``record`` of UTF-8 ratings files. Large files are split over many tasks."""
+    return rating_records(spark.read.text(list(paths), lineSep="\n").selectExpr(*LINES_WITH_PLACES))
+
+
+def stream_rating_files(spark: SparkSession, inbox_dir: str) -> DataFrame:
+    """The lines of the files that arrive in the inbox's ``ratings``, for ``rating_records``."""
+    lines = file_stream(spark).text(maybe(inbox_dir, "ratings"), lineSep="\n")
+    return lines.selectExpr(*LINES_WITH_PLACES)
 
 
-def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The files' lines, unchanged. Large files are split over many tasks.
+def rating_records(lines: DataFrame) -> DataFrame:
+    """Every ``record`` in the lines of whole files: a run of anything but spaces, tabs and breaks.
 
     Spark drops a byte order mark that opens a file but keeps any other, so a record's text would
-    depend on where the files were cut. The few files that open with one get it back.
+    depend on where the files were cut. An uncompressed file whose lines fall short of its size by
+    more than a last line feed has lost one, and gets it back.
     """
-    lines = spark.read.text(list(paths))
-    files = lines.inputFiles()
-    with ThreadPoolExecutor() as pool:
-        heads = pool.map(lambda file: Location(spark, unquote(file)).first_bytes(3), files)
-        marked = [file for file, head in zip(files, heads) if head == BOM_UTF8]
-    if not marked:
-        return lines
-    placed = lines.selectExpr(
-        "value",
-        "input_file_name() AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS place",
+    lines = lines.selectExpr("*", "monotonically_increasing_id() AS place")
+    files = aggregate(
+        lines,
+        ["file"],
+        unread="max(size) - sum(octet_length(value) + 1)",
+        place="min(IF(block = 0, place, NULL))",
     )
-    is_marked = F.col("file").isin(marked)
-    opens_file = "block = 0 AND row_number() OVER (PARTITION BY file, block ORDER BY place) = 1"
-    restored = placed.where(is_marked).selectExpr(
-        rf"IF({opens_file}, concat('\ufeff', value), value) AS value"
-    )
-    return placed.where(~is_marked).select("value").unionByName(restored)
+    marked = files.where(f"unread >= 2 AND file NOT RLIKE r'{COMPRESSED}'")
+    marks = materialize(marked.selectExpr("place", r"'\ufeff' AS mark"), "marks")
+    pieces = r"explode(split(concat_ws('', mark, value), r'[ \t\r]+')) AS record"
+    return lines.join(marks, "place", "left").selectExpr(pieces).where("record != ''")
 
 
 def read_catalog_feeds(spark: SparkSession, paths: Sequence[str], first_id: int) -> DataFrame:
@@ -52,13 +63,29 @@ def read_catalog_feeds(spark: SparkSession, paths: Sequence[str], first_id: int)
     path that is a folder or a pattern.
     """
     files = [file for path in paths for file in sorted(spark.read.text(path).inputFiles())]
+    if len(set(files)) < len(files):
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for file in set(files)]
     numbered = pa.table({"upload_id": range(first_id, first_id + len(files)), "file": files})
     uploads = spark.createDataFrame(numbered, "upload_id BIGINT, file STRING")
-    bodies = spark.read.text(sorted(set(paths)), wholetext=True)
-    bodies = bodies.selectExpr("input_file_name() AS file", "value AS body").distinct()
+    bodies = spark.read.text(list(paths), wholetext=True)
+    bodies = bodies.selectExpr("input_file_name() AS file", "value AS body")
     return uploads.join(bodies, "file", "left").select("upload_id", "body")
 
 
+def stream_feed_files(spark: SparkSession, inbox_dir: str) -> DataFrame:
+    """The ``name`` and ``body`` of each non-empty file that arrives in the inbox's ``feeds``."""
+    bodies = file_stream(spark).text(maybe(inbox_dir, "feeds"), wholetext=True)
+    return bodies.selectExpr("_metadata.file_name AS name", "value AS body")
+
+
+def named_uploads(files: DataFrame, inbox_dir: str) -> DataFrame:
+    """The uploads in some feed files and in the inbox's empty ones. Other names are passed over."""
+    spark = files.sparkSession
+    if empty := Location(spark, f"{inbox_dir}/feeds").empty_files():
+        files = files.unionByName(spark.createDataFrame(pa.table({"name": empty})), True)
+    return files.selectExpr(UPLOAD_ID, "body").where("upload_id IS NOT NULL")
+
+
 def write_documents(documents: DataFrame, folder: str) -> None:
     """Write one line per user into a new folder: the id, a tab and the JSON document."""
     documents.selectExpr(r"concat(user_id, '\t', document)").write.text(folder)

@@ -3,9 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reelrank.functions.frames import aggregate, run_together, union_all
+from reelrank.functions.frames import not_yet_in, run_together, union_all
+from reelrank.functions.pruning import near_users_of, spans_of, within
 from reelrank.functions.skew import join_skewed
 from reelrank.operators.activity import conversions, hours_reached, with_hour
 from reelrank.operators.reports import DOCUMENT_SCHEMA, requested_users, user_reports, with_status
@@ -24,15 +24,18 @@ def statuses(store: Store) -> Table:
 
 @dataclass(frozen=True)
 class StatusChecker:
-    """Records, once per request, whether the given tables can serve it."""
+    """Records, once per request, whether it can be served.
 
-    ratings: DataFrame
-    recommendations: DataFrame
+    Attributes:
+        lengths: The ``list_lengths`` of all users, written in ranges of users.
+    """
+
+    lengths: DataFrame
 
     def __call__(self, store: Store, requests: DataFrame, label: str) -> None:
         answers = statuses(store)
-        new = _not_yet_in(answers, requests)
-        answers.append(with_status(new, self.ratings, self.recommendations), label)
+        theirs = self.lengths.where(near_users_of(requests))
+        answers.append(with_status(_unanswered(answers, requests), theirs), label)
 
 
 def answer_lookups(store: Store, requests: DataFrame, label: str) -> None:
@@ -42,11 +45,11 @@ def answer_lookups(store: Store, requests: DataFrame, label: str) -> None:
     """
     asked, responses = _answer_tables(store)
     in_batch = f"'{label}' AS batch"
-    new = asked.append(_not_yet_in(asked, requests).selectExpr("*", in_batch), label)
-    users, lists = requested_users(new), store.recommendations.read()
-    reports = user_reports(store.ratings.read(), lists, store.catalog.read(), users)
-    runs = aggregate(lists.join(users, "user_id", "semi"), ["user_id"], run_id="max(run_id)")
-    responses.append(reports.join(runs, "user_id", "left").selectExpr("*", in_batch), label)
+    new = asked.append(_unanswered(asked, requests).selectExpr("*", in_batch), label)
+    wanted = near_users_of(new)
+    theirs = (table.read().where(wanted) for table in (store.ratings, store.recommendations))
+    reports = user_reports(*theirs, store.catalog.read(), requested_users(new), with_run=True)
+    responses.append(reports.selectExpr("*", in_batch), label)
 
 
 def answers_given(store: Store) -> DataFrame:
@@ -77,7 +80,8 @@ class ConversionTracker:
     """Counts the ratings that follow lookups, in the union of both streams.
 
     Either side may arrive first, so both are remembered. A batch recounts its own lookups and the
-    earlier ones that its ratings may follow.
+    earlier ones that its ratings may follow, and reads only the hours and users that it touches.
+    The ``recommendations`` are best written in ranges of users.
     """
 
     recommendations: DataFrame
@@ -96,27 +100,26 @@ class ConversionTracker:
             store.spark, lambda: lookups.append(asked, label), lambda: ratings.append(rated, label)
         )
 
-        hours = union_all(new_lookups, new_ratings)
-        first, last = hours.selectExpr("min(hour) - 1", "max(hour) + 1").first()
-        if first is None:
-            return
-        in_span = f"hour BETWEEN {first} AND {last}"
-        earlier = lookups.read(before=label).where(in_span)
+        new = union_all(new_lookups, new_ratings)
+        hours, theirs = run_together(
+            store.spark, lambda: spans_of(new, "hour"), lambda: near_users_of(new)
+        )
+        touched = f"({within('hour', hours, before=1, after=1)}) AND ({theirs})"
+        earlier = lookups.read(before=label).where(touched)
         affected = join_skewed(earlier, hours_reached(new_ratings), ["user_id", "hour"], "semi")
         counts = conversions(
-            union_all(new_lookups, affected), ratings.read().where(in_span), self.recommendations
+            union_all(new_lookups, affected),
+            ratings.read().where(touched),
+            self.recommendations.where(theirs),
         )
         lookup_conversions(store).append(counts, label)
 
 
-def _not_yet_in(table: Table, requests: DataFrame) -> DataFrame:
-    """One row per request that the table lacks. Rows with one request id are equal.
-
-    Ids mostly rise with time, so bounding them lets the scan skip nearly all of the table.
-    """
-    lowest, highest = (requests.select(end("request_id")).scalar() for end in (F.min, F.max))
-    known = table.read().where(F.col("request_id").between(lowest, highest))
-    return requests.distinct().join(known, "request_id", "anti")
+def _unanswered(table: Table, requests: DataFrame) -> DataFrame:
+    """One row per request that the table lacks. Rows with one request id are equal."""
+    known = table.read()
+    columns = [name for name in requests.columns if name in known.columns]
+    return not_yet_in(known, requests.select(columns), "request_id").distinct()
 
 
 def _answer_tables(store: Store) -> tuple[Table, Table]:

@@ -1,13 +1,12 @@
 """Figures about the rating stream: daily volume, charts, sittings and the model's drift."""
 
 from dataclasses import dataclass
-from heapq import nlargest
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from reelrank.functions.expressions import EVENT_TIME, LIKED, MICROS_PER_HOUR, utc_day
 from reelrank.functions.frames import PAIR, aggregate, by_side, union_all
+from reelrank.functions.pruning import Spans, spans_of, within
 from reelrank.operators.activity import CHART_DAYS, join_sessions, sessions_of, weekly_charts
 from reelrank.operators.factor_model import FactorModel
 from reelrank.operators.recommend import LIST_LENGTH, with_scores
@@ -16,8 +15,6 @@ from reelrank.workflows.store import Store
 
 IS_LATE = f"unix_micros(received_at) - unix_micros(rated_at) > {MICROS_PER_HOUR}L"
 
-MOST_DAY_SPANS = 32
-
 DRIFT_SUMS = {
     "events": "count(*)",
     "unknown_user": "count_if(unknown = 'user')",
@@ -138,24 +135,9 @@ def _drift_table(store: Store) -> Table:
     )
 
 
-def _day_spans(rows: DataFrame) -> list[tuple[int, int]]:
-    """A few spans of days since the epoch that cover the rows, parted at the widest gaps.
+def _day_spans(rows: DataFrame) -> Spans:
+    return spans_of(rows, "unix_date(day)")
 
-    Only the distinct days are fetched, and the calendar bounds their number.
-    """
-    distinct = rows.selectExpr("unix_date(day) AS day").distinct()
-    days = sorted(distinct.toArrow()["day"].to_pylist())
-    gaps = [(before, after) for before, after in pairwise(days) if after - before > 1]
-    widest = sorted(nlargest(MOST_DAY_SPANS - 1, gaps, key=lambda gap: gap[1] - gap[0]))
-    firsts, lasts = [after for _, after in widest], [before for before, _ in widest]
-    return list(zip(days[:1] + firsts, lasts + days[-1:]))
-
-
-def _within(column: str, spans: list[tuple[int, int]], before: int = 0, after: int = 0) -> str:
-    """A condition on literal dates, which lets a scan skip the other days' data."""
-    conditions = (
-        f"{column} BETWEEN date_from_unix_date({first - before}) "
-        f"AND date_from_unix_date({last + after})"
-        for first, last in spans
-    )
-    return " OR ".join(conditions) or "false"
+
+def _within(column: str, spans: Spans, before: int = 0, after: int = 0) -> str:
+    return within(column, spans, before, after, literal="date_from_unix_date({})")

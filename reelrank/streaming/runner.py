@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from reelrank.sources.folders import short_lived_scratch
 from reelrank.workflows.store import Store
 
 # Applies one micro-batch to the store, writing under the given label.
@@ -19,9 +20,14 @@ def start(
     Without ``every`` it ends once it has caught up. After a restart Spark offers an unfinished
     batch again under the same number, and the tables skip the writes they already have.
     """
+
+    def handle(rows: DataFrame, number: int) -> None:
+        with short_lived_scratch():
+            handler(store, rows, f"{name}-{number}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        source.writeStream.foreachBatch(lambda rows, n: handler(store, rows, f"{name}-{n}"))
+        source.writeStream.foreachBatch(handle)
         .option("checkpointLocation", store.checkpoint_folder(name))
         .trigger(**trigger)
         .start()

@@ -12,6 +12,7 @@ from reelrank.models.settings import AlsSettings
 from reelrank.sources.inputs import stream_input
 from reelrank.streaming import runner
 from reelrank.streaming.lookups import answer_lookups
+from reelrank.streaming.text_intake import text_streams
 from reelrank.workflows.build import build
 from reelrank.workflows.catalog import apply_uploads
 from reelrank.workflows.ratings import ingest_lines
@@ -33,7 +34,10 @@ class Service:
 
     Inside a ``with`` statement, three streams follow the input tables in ``inbox_dir``. None of
     them waits for a rebuild: each table has one writer, a rebuild works on the log and catalog as
-    they were when it began, and a lookup sees the lists of exactly one run.
+    they were when it began, and a lookup sees the lists as exactly one run left them.
+
+    With ``text_files``, ratings and feeds arrive as described in ``text_intake`` instead of as
+    tables. With ``keep_old``, a rebuild merges its lists into the earlier ones and deletes nothing.
     """
 
     def __init__(
@@ -42,15 +46,22 @@ class Service:
         inbox_dir: str,
         settings: AlsSettings = AlsSettings(),
         poll_every: str = "10 seconds",
+        *,
+        text_files: bool = False,
+        keep_old: bool = False,
     ):
         self.store, self.inbox_dir = store, inbox_dir
         self.settings, self.poll_every = settings, poll_every
+        self.text_files, self.keep_old = text_files, keep_old
         self._streams: list[StreamingQuery] = []
 
     def __enter__(self) -> "Service":
+        spark, inbox = self.store.spark, self.inbox_dir
+        streams = text_streams(spark, inbox) if self.text_files else {}
+        for name in ["lookup_requests"] if self.text_files else HANDLERS:
+            streams[name] = stream_input(spark, inbox, name, must_exist=False), HANDLERS[name]
         try:
-            for name, handler in HANDLERS.items():
-                source = stream_input(self.store.spark, self.inbox_dir, name, must_exist=False)
+            for name, (source, handler) in streams.items():
                 stream = runner.start(self.store, name, source, handler, self.poll_every)
                 self._streams.append(stream)
         except BaseException:
@@ -68,10 +79,10 @@ class Service:
             stream.processAllAvailable()
 
     def rebuild(self) -> Row | None:
-        """Replace the recommendations and return the run's counts; None if nothing is rated yet."""
+        """Renew the recommendations and return the run's counts; None if nothing is rated yet."""
         events, movies = self.store.rating_log.read(), self.store.catalog.read()
         try:
-            return build(self.store, events, movies, self.settings)
+            return build(self.store, events, movies, self.settings, keep_old=self.keep_old)
         except NoRatingsError:
             logger.warning("Skipping a rebuild: no ratings have arrived yet.")
             return None
@@ -88,7 +99,7 @@ class Service:
                     raise failure
             if monotonic() < due:
                 continue
-            inputs = (self.store.rating_log.commits(), self.store.catalog.commits())
+            inputs = (self.store.rating_log.version(), self.store.catalog.version())
             if inputs != built_from:
                 self.rebuild()
             built_from, due = inputs, monotonic() + rebuild_every_seconds

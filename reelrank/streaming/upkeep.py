@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from reelrank.functions.frames import PAIR, union_all
+from reelrank.functions.pruning import near_users_of
 from reelrank.functions.skew import Skew, join_skewed
 from reelrank.models.least_squares import pair_terms, refit
 from reelrank.models.settings import AlsSettings
@@ -12,6 +13,7 @@ from reelrank.operators.factor_model import FactorModel
 from reelrank.operators.rating_lines import valid_events
 from reelrank.operators.ratings import latest_ratings, timed_ratings
 from reelrank.operators.recommend import LIST_LENGTH, best_unrated
+from reelrank.sources.folders import materialize
 from reelrank.sources.table import Table, adding_up, replacing
 from reelrank.workflows.store import Store
 
@@ -25,8 +27,10 @@ def upsert_events(store: Store, events: DataFrame, label: str) -> None:
 
 
 def retire_rated(store: Store, lines: DataFrame, label: str) -> None:
-    """Delete the recommendation of every pair that a valid line rates."""
-    store.recommendations.append(valid_events(lines).select(PAIR).distinct(), label)
+    """Delete the recommendation of every pair that a valid line rates, marking no other pair."""
+    rated = materialize(valid_events(lines).select(PAIR).distinct(), "rated")
+    stored = store.recommendations.read().where(near_users_of(rated))
+    store.recommendations.append(stored.select(PAIR).join(rated, PAIR, "semi"), label)
 
 
 def fresh_lists(store: Store) -> Table:
@@ -51,11 +55,12 @@ class ListRefresher:
     def __call__(self, store: Store, events: DataFrame, label: str) -> None:
         terms = pair_terms(events, self.settings)
         schema = terms.schema.toNullable().toDDL()
-        history = store.table("rated_pairs", schema, merge=adding_up(*PAIR))
+        history = store.table("rated_pairs", schema, merge=adding_up(*PAIR), sort_by=PAIR)
         # With each user's pairs side by side, all that follows is summed up before its shuffle.
         new = history.append(Skew.of(events, ["user_id"]).gather(terms), label)
         users = new.select("user_id").distinct()
-        pairs = union_all(new, join_skewed(history.read(before=label), users, ["user_id"], "semi"))
+        earlier = history.read(before=label).where(near_users_of(new))
+        pairs = union_all(new, join_skewed(earlier, users, ["user_id"], "semi"))
 
         paired = join_skewed(pairs, self.movie_factors, ["movie_id"])
         refitted = refit(paired, "user_id", self.movie_factors, self.settings)

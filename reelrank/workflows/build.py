@@ -5,19 +5,23 @@ import logging
 from pyspark.sql import DataFrame, Row
 
 from reelrank.errors import NoRatingsError
-from reelrank.functions.frames import run_together, union_all
+from reelrank.functions.expressions import EVENT_TIME
+from reelrank.functions.frames import PAIR, run_together, union_all
 from reelrank.models import als
 from reelrank.models.settings import AlsSettings
 from reelrank.operators.factor_model import FactorModel
 from reelrank.operators.profiles import input_counts
 from reelrank.operators.recommend import LIST_LENGTH, best_unrated
 from reelrank.operators.stored_lists import as_run, merged
+from reelrank.sources.folders import materialize, short_lived_scratch
 from reelrank.sources.table import new_label
 from reelrank.workflows.ratings import merge_ratings
 from reelrank.workflows.store import Store
 
 logger = logging.getLogger(__name__)
 
+LATEST_RATING = f"max(struct({EVENT_TIME} AS event_time, rating))"
+
 
 def build(
     store: Store,
@@ -31,32 +35,45 @@ def build(
 ) -> Row:
     """Train on ``events`` and store each user's best unrated ``movies``. Returns the run's counts.
 
-    The recommendations are committed last, after the run is recorded and the ratings table is up
-    to date. Without a ``label``, the last run is resumed if it did not get that far, and otherwise
-    a new one begins. With ``keep_old``, the rows of earlier runs stay unless the same pair is
-    recommended again.
+    The events are read once. The recommendations are committed last, after the run is recorded, the
+    model is saved and the ratings table is up to date. A ``label`` names the work, which is skipped
+    only if it is the last that the recommendations took. Without one, the last run is resumed if
+    it did not get that far, and otherwise a new one begins. With ``keep_old``, the rows of earlier
+    runs stay unless the same pair is recommended again.
 
     Raises:
         NoRatingsError: If there are no events. No run is recorded then.
     """
-    require_ratings(events)
-    label = label or _unfinished_run(store) or new_label("run")
+    label = store.recommendations.label_for(label) if label else _unfinished_or_new_run(store)
     if store.recommendations.has(label):
-        return _record_run(store, events, movies, label)
-    run, _, lists = run_together(
-        store.spark,
-        lambda: _record_run(store, events, movies, label),
-        lambda: merge_ratings(store, events),
-        lambda: best_unrated(als.fit(events, settings), movies, events, k),
-    )
-    publish_lists(store, as_run(lists, run["run_id"]), label, keep_old)
+        return store.runs.written(label).first()
+
+    with short_lived_scratch():
+        pairs = als.pair_table(events, settings, latest=LATEST_RATING)
+        require_ratings(pairs)
+        run, _, model = run_together(
+            store.spark,
+            lambda: _record_run(store, pairs, movies, label),
+            lambda: merge_ratings(store, pairs.select(*PAIR, "latest.*")),
+            lambda: als.fit_pairs(pairs, [settings]),
+        )
+        lists = as_run(best_unrated(model, movies, pairs, k), run["run_id"])
+        release(store, model, lists, label, keep_old)
     return run
 
 
+def release(store: Store, model: FactorModel, rows: DataFrame, label: str, keep_old: bool) -> None:
+    """Make a model and its lists the store's own in one step, which is the commit of the lists."""
+    _, rows = run_together(
+        store.spark, lambda: save_model(store, model, label), lambda: materialize(rows, "lists")
+    )
+    publish_lists(store, rows, label, keep_old)
+
+
 def publish_lists(store: Store, rows: DataFrame, label: str, keep_old: bool) -> DataFrame:
-    """Commit a run's rows in one step, and return the table as that run left it."""
+    """Commit a run's materialized rows in one step, and return the table as that run left it."""
     if keep_old:
-        rows = merged(store.recommendations.read(), rows)
+        return store.recommendations.update(lambda stored: merged(stored, rows), label)
     return store.recommendations.replace(rows, label)
 
 
@@ -66,9 +83,12 @@ def next_run_id(store: Store) -> int:
     return runs.selectExpr("coalesce(max(run_id), 0) + 1").first()[0]
 
 
-def save_model(store: Store, model: FactorModel) -> FactorModel:
-    """Write both factor tables under one label, and return the model as read back from them."""
-    label = new_label("model")
+def save_model(store: Store, model: FactorModel, with_lists: str = "") -> FactorModel:
+    """Write both factor tables under one label, and return the model as read back from them.
+
+    A model that is saved ``with_lists`` of some label counts only once those are committed.
+    """
+    label = f"{new_label('model')}.{with_lists}".rstrip(".")
     users, movies = run_together(
         store.spark,
         lambda: store.user_factors.replace(model.users, label),
@@ -78,29 +98,29 @@ def save_model(store: Store, model: FactorModel) -> FactorModel:
 
 
 def load_model(store: Store) -> FactorModel:
-    """The newest model of which both tables were written, even if a later save broke off."""
-    complete = {commit.label for commit in store.movie_factors.commits()}
-    labels = [commit.label for commit in store.user_factors.commits() if commit.label in complete]
-    if not labels:
-        raise FileNotFoundError(f"No model has been saved in {store.root}.")
-    users, movies = store.user_factors.written(labels[-1]), store.movie_factors.written(labels[-1])
-    rank = movies.selectExpr("coalesce(max(size(features)), 0)").first()[0]
-    return FactorModel(users, movies, rank)
-
-
-def require_ratings(events: DataFrame) -> None:
-    if not events.select("rating").head(1):
+    """The newest model that was saved completely, even if a later save or build broke off."""
+    for label in store.user_factors.labels():
+        lists = label.partition(".")[2]
+        if store.movie_factors.has(label) and (not lists or store.recommendations.has(lists)):
+            users, movies = store.user_factors.written(label), store.movie_factors.written(label)
+            rank = movies.selectExpr("coalesce(max(size(features)), 0)").first()[0]
+            return FactorModel(users, movies, rank)
+    raise FileNotFoundError(f"No model has been saved in {store.root}.")
+
+
+def require_ratings(ratings: DataFrame) -> None:
+    if ratings.isEmpty():
         raise NoRatingsError()
 
 
-def _record_run(store: Store, events: DataFrame, movies: DataFrame, label: str) -> Row:
+def _record_run(store: Store, pairs: DataFrame, movies: DataFrame, label: str) -> Row:
     """The label keeps the id and counts that it was first recorded with."""
-    counts = input_counts(events, movies).selectExpr(f"{next_run_id(store)}L AS run_id", "*")
+    counts = input_counts(pairs, movies).selectExpr(f"{next_run_id(store)}L AS run_id", "*")
     run = store.runs.append(counts, label).first()
     logger.info("Run %d has %d ratings by %d users of %d movies; the catalog has %d.", *run)
     return run
 
 
-def _unfinished_run(store: Store) -> str | None:
-    runs = store.runs.commits()
-    return runs[-1].label if runs and not store.recommendations.has(runs[-1].label) else None
+def _unfinished_or_new_run(store: Store) -> str:
+    last = next(store.runs.labels(), None)
+    return last if last and not store.recommendations.has(last) else new_label("run")

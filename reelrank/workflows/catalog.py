@@ -1,18 +1,19 @@
 """Taking catalog feeds in."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from reelrank.functions.frames import run_together
+from reelrank.functions.frames import cached, not_yet_in, run_together
 from reelrank.operators.catalog import (
     OnBadLine,
     applicable_lines,
+    feed_lines,
     latest_titles,
-    parse_feeds,
     upload_verdicts,
 )
-from reelrank.sources.folders import materialize
+from reelrank.sources.table import Table
 from reelrank.sources.text_files import read_catalog_feeds
 from reelrank.workflows.store import Store
 
@@ -20,27 +21,43 @@ from reelrank.workflows.store import Store
 def apply_uploads(
     store: Store, uploads: DataFrame, label: str, policy: OnBadLine = OnBadLine.STOP
 ) -> DataFrame:
-    """Upsert the uploads' titles, quarantine their bad lines, and record and return their outcomes.
+    """Upsert the uploads' titles, quarantine their bad lines, and record and return new outcomes.
 
-    The catalog remembers which line each title came from, so an upload that is applied again, or
-    after a later one, does no harm. Nothing is ever deleted.
+    The catalog remembers which line each title came from, so an upload that is applied again, under
+    whatever label, or after a later one, does no harm. Nothing is ever deleted.
     """
-    lines = parse_feeds(uploads)
-    verdicts, _ = run_together(
-        store.spark,
-        lambda: store.uploads.append(upload_verdicts(uploads), label),
-        lambda: store.rejected_titles.append(lines.where("reason IS NOT NULL"), label),
-    )
-    titles = applicable_lines(lines, verdicts, policy)
-    store.catalog.replace(latest_titles(store.catalog.read(), titles), label)
-    return verdicts
+    return _apply(store, uploads, label, policy, renumbered={})
 
 
 def apply_feed_files(
     store: Store, paths: Sequence[str], label: str, policy: OnBadLine = OnBadLine.STOP
 ) -> DataFrame:
-    """As ``apply_uploads``, for UTF-8 text files. Each is an upload after all recorded ones."""
+    """As ``apply_uploads``, for UTF-8 text files. They follow all recorded uploads, in order."""
     earlier = store.uploads.read(before=label)
-    first_id = earlier.selectExpr("coalesce(max(upload_id), 0) + 1").first()[0]
-    uploads = materialize(read_catalog_feeds(store.spark, paths, first_id), "feeds")
-    return apply_uploads(store, uploads, label, policy)
+    last_id, files = earlier.selectExpr("max(upload_id)", "coalesce(max(file_no), 0)").first()
+    renumbered = {"upload_id": F.lit(last_id).cast("bigint"), "file_no": F.col("upload_id")}
+    uploads = read_catalog_feeds(store.spark, paths, first_id=files + 1)
+    return _apply(store, uploads, label, policy, renumbered)
+
+
+def _apply(
+    store: Store,
+    uploads: DataFrame,
+    label: str,
+    policy: OnBadLine,
+    renumbered: Mapping[str, Column],
+) -> DataFrame:
+    def record(table: Table, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumns(renumbered)
+        new = not_yet_in(table.read(), rows, "upload_id") if table.version() else rows
+        return table.append(new, label)
+
+    with cached(feed_lines(uploads)) as lines:
+        verdicts, bad = upload_verdicts(lines), lines.where("reason IS NOT NULL")
+        titles = applicable_lines(lines, verdicts, policy).withColumns(renumbered)
+        return run_together(
+            store.spark,
+            lambda: record(store.uploads, verdicts),
+            lambda: record(store.rejected_titles, bad.drop("movie_id", "title")),
+            lambda: store.catalog.update(lambda stored: latest_titles(stored, titles), label),
+        )[0]

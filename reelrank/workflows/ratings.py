@@ -1,11 +1,12 @@
 """Taking ratings in."""
 
 from collections.abc import Sequence
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame
 
 from reelrank.errors import MalformedLinesError
-from reelrank.functions.frames import run_together
+from reelrank.functions.frames import not_yet_in, run_together
 from reelrank.operators.rating_lines import (
     REASONS,
     delivery_verdicts,
@@ -13,10 +14,14 @@ from reelrank.operators.rating_lines import (
     valid_events,
     with_delivery_day,
 )
-from reelrank.operators.ratings import latest_ratings, timed_ratings
+from reelrank.operators.ratings import latest_ratings
+from reelrank.sources.table import Table, new_label, replacing
 from reelrank.sources.text_files import read_rating_records
 from reelrank.workflows.store import Store
 
+# The labels given, in turn, to the loads that come without one.
+LOAD = "_load-{}"
+
 DELIVERIES_SCHEMA = (
     f"day DATE, lines BIGINT, {', '.join(f'{reason} BIGINT' for reason in REASONS)}, "
     "first_bad_line_id BIGINT, accepted BOOLEAN"
@@ -32,14 +37,23 @@ def ingest_files(store: Store, paths: Sequence[str], label: str, strict: bool =
     """Load ratings files into the raw log, and ingest their records as lines received now."""
     if strict:
         _require_valid(read_rating_records(store.spark, paths).toDF("line"))
-    records = load_files(store, paths, label)
-    lines = records.selectExpr("record AS line", "current_timestamp() AS received_at")
+    ingest_records(store, load_files(store, paths, label), label)
+
+
+def ingest_records(store: Store, records: DataFrame, label: str) -> None:
+    """Ingest the records of ratings files as lines received now."""
+    lines = records.selectExpr("record", "record AS line", "current_timestamp() AS received_at")
     ingest_lines(store, lines, label)
 
 
-def ingest_lines(store: Store, lines: DataFrame, label: str, strict: bool = False) -> None:
+def ingest_lines(
+    store: Store, lines: DataFrame, label: str | None = None, strict: bool = False
+) -> None:
     """Append the valid lines to the rating log and quarantine the others with a reason.
 
+    A ``label`` vouches that no other labelled batch holds these lines, as a stream's does. Lines
+    without one may be any part of the stream, and those that the store already has are left out.
+
     Raises:
         MalformedLinesError: With ``strict``, if any line is bad. Nothing is written then.
     """
@@ -47,25 +61,39 @@ def ingest_lines(store: Store, lines: DataFrame, label: str, strict: bool = Fals
         _require_valid(lines)
     run_together(
         store.spark,
-        lambda: store.rating_log.append(valid_events(lines), label),
-        lambda: store.rejected_ratings.append(rejected_lines(lines), label),
+        lambda: _add_once(store.rating_log, valid_events(lines), label),
+        lambda: _add_once(store.rejected_ratings, rejected_lines(lines), label),
     )
 
 
-def publish_clean_deliveries(store: Store, lines: DataFrame, label: str) -> DataFrame:
-    """Log the events of the days on which every line parses, and return each day's verdict."""
-    verdicts = store.table("deliveries", DELIVERIES_SCHEMA).append(delivery_verdicts(lines), label)
+def publish_clean_deliveries(store: Store, lines: DataFrame) -> DataFrame:
+    """Log the new events of the days on which every line parses, and return each day's verdict."""
+    deliveries = store.table("deliveries", DELIVERIES_SCHEMA, merge=replacing("day"))
+    verdicts = deliveries.append(delivery_verdicts(lines), new_label("verdicts"))
     accepted = with_delivery_day(lines).join(verdicts.where("accepted"), "day", "semi")
-    store.rating_log.append(valid_events(accepted), label)
+    _add_once(store.rating_log, valid_events(accepted.drop("day")), label=None)
     return verdicts
 
 
-def merge_ratings(store: Store, events: DataFrame) -> None:
-    """Rewrite the keyed ratings table with each pair's latest rating among it and ``events``.
+def merge_ratings(store: Store, ratings: DataFrame) -> None:
+    """Rewrite the keyed table with each pair's latest among its own and some timed ``ratings``.
 
-    This needs no label, since merging the same events again changes nothing.
+    This needs no label, since merging the same ratings again changes nothing.
     """
-    store.ratings.replace(latest_ratings(store.ratings.read(), timed_ratings(events)))
+    store.ratings.update(lambda stored: latest_ratings(stored, ratings))
+
+
+def _add_once(table: Table, rows: DataFrame, label: str | None) -> None:
+    """An unlabelled load is compared with the whole table, a labelled batch with such loads."""
+    loads = list(takewhile(table.has, map(LOAD.format, count())))
+    if label is None:
+        new = not_yet_in(table.read(), rows, "line_id") if table.version() else rows
+        if not (loads and new.isEmpty()):
+            table.append(new, LOAD.format(len(loads)))
+    elif loads and "line_id" in rows.columns:
+        table.append(not_yet_in(table.written(*loads), rows, "line_id"), label)
+    else:
+        table.append(rows, label)
 
 
 def _require_valid(lines: DataFrame) -> None:

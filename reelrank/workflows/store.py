@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from reelrank.functions.frames import PAIR
+from reelrank.functions.frames import PAIR, union_all
 from reelrank.operators.ratings import latest_ratings
 from reelrank.sources.folders import scratch_folder
 from reelrank.sources.schemas import INPUTS
@@ -21,7 +21,10 @@ class Store:
         self.root = root or scratch_folder(spark, "store")
 
         self.raw_log = self.table("raw_log", "record STRING")
-        self.rating_log = self.table("rating_log", f"line_id BIGINT, {INPUTS['rating_events']}")
+        # An event has the id of its line, or the text of its record if it came in a file.
+        self.rating_log = self.table(
+            "rating_log", f"line_id BIGINT, {INPUTS['rating_events']}, record STRING"
+        )
         self.rejected_ratings = self.table(
             "rejected_ratings", f"{INPUTS['rating_lines']}, reason STRING"
         )
@@ -32,15 +35,19 @@ class Store:
             sort_by=PAIR,
         )
 
+        # A loaded file has no upload id of its own. It carries the last one recorded before it, and
+        # a number among the files, so it comes after that upload and before any later one.
+        upload = "upload_id BIGINT, file_no BIGINT"
         self.catalog = self.table(
-            "catalog", "movie_id BIGINT, title STRING, upload_id BIGINT, line_no INT"
+            "catalog", f"movie_id BIGINT, title STRING, {upload}, line_no INT"
         )
         self.uploads = self.table(
             "uploads",
-            "upload_id BIGINT, status STRING, lines BIGINT, bad_lines BIGINT, first_bad_line INT",
+            f"{upload}, status STRING, lines BIGINT, bad_lines BIGINT, first_bad_line INT",
+            merge=union_all,
         )
         self.rejected_titles = self.table(
-            "rejected_titles", "upload_id BIGINT, line_no INT, line STRING, reason STRING"
+            "rejected_titles", f"{upload}, line_no INT, line STRING, reason STRING", merge=union_all
         )
 
         self.user_factors = self.table("user_factors", "user_id BIGINT, features ARRAY<DOUBLE>")
@@ -58,6 +65,11 @@ class Store:
             visible="run_id IS NOT NULL",
             sort_by=PAIR,
         )
+        self.promotions = self.table(
+            "promotions",
+            "run_id BIGINT, winner STRING, test_events BIGINT, saved_rmse DOUBLE, new_rmse DOUBLE",
+        )
+        self.access_log = self.table("access_log", INPUTS["lookup_requests"])
 
     def table(self, name: str, schema: str, **options) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, **options)

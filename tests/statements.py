@@ -54,6 +54,7 @@ STATEMENTS = {
     upkeep.upsert_recommendations: upkeep_sql.MERGED_RECOMMENDATIONS,
     upkeep.replace_recommendations: upkeep_sql.CHANGE_SET,
     upkeep.prune_recommendations: upkeep_sql.PRUNING_VERDICTS,
+    upkeep.purge_inactive_users: upkeep_sql.ROWS_REMOVED_AND_KEPT,
     upkeep.stream_retire_recommendations: upkeep_sql.UNRATED_RECOMMENDATIONS,
     lookups.user_report: lookups_sql.USER_REPORTS,
     lookups.rated_titles: lookups_sql.TITLED_RATINGS,

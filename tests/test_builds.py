@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from reelrank.errors import MalformedLinesError, NoRatingsError
@@ -71,7 +72,7 @@ def test_an_interrupted_run_is_finished_under_its_own_id(store, monkeypatch):
 
     build(store, RATINGS)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="cluster lost"):
-        patch.setattr(als, "fit", lose_cluster)
+        patch.setattr(als, "fit_pairs", lose_cluster)
         build(store, RATINGS)
     assert_rows(stored_pairs(store), [(10, 3, 1), (11, 1, 1)])
 
@@ -113,6 +114,21 @@ def test_a_build_lists_the_best_of_its_model(spark, odd_dir, store, job, implici
     assert set(stored) <= set(rated) and len(stored) == len({row[:2] for row in rated})
 
 
+@pytest.mark.parametrize(("implicit", "tolerance"), [(False, 0.2), (True, 0.03)])
+def test_scores_agree_with_an_independent_fit(spark, medium_dir, store, implicit, tolerance):
+    settings = AlsSettings(implicit=implicit)
+    result = builds.build_recommendations(spark, medium_dir, store.root, settings)
+
+    rated = rows_of(store.rating_log.read().select("user_id", "movie_id", "rating"))
+    chance = np.random.default_rng(1)
+    users = {user: chance.normal(size=10) / 3 for user, _, _ in rated}
+    for _ in range(10):
+        movies = brute_force.refit(brute_force.flipped(rated), users, implicit=implicit)
+        users = brute_force.refit(rated, movies, implicit=implicit)
+    gaps = [abs(row.score - users[row.user_id] @ movies[row.movie_id]) for row in result.collect()]
+    assert np.mean(gaps) < tolerance
+
+
 def test_a_build_fails_clearly_without_valid_lines(spark, tmp_path, store):
     data_dir = write_tables(tmp_path, rating_lines=lines("not a rating"), movies=MOVIES)
     with pytest.raises(MalformedLinesError):

@@ -46,8 +46,8 @@ def test_a_bad_line_affects_its_upload_by_policy(spark, tmp_path, store, policy,
 
     assert_rows(titles(store), expected)
     outcomes = [(1, "ok", 2, 0, None), (2, "malformed", 3, 1, 2), (3, "empty", 0, 0, None)]
-    assert_rows(store.uploads.read(), outcomes)
-    assert_rows(store.rejected_titles.read(), [(2, 2, "", "bad_id")])
+    assert_rows(store.uploads.read().drop("file_no"), outcomes)
+    assert_rows(store.rejected_titles.read().drop("file_no"), [(2, 2, "", "bad_id")])
 
 
 def test_feed_files_apply_in_the_order_given_and_after_earlier_uploads(tmp_path, store):
@@ -56,10 +56,20 @@ def test_feed_files_apply_in_the_order_given_and_after_earlier_uploads(tmp_path,
         (tmp_path / name).write_bytes(text.encode())
     *early, late = (str(tmp_path / name) for name in feeds)
 
-    outcomes = apply_feed_files(store, early, "early").select("upload_id", "status")
+    outcomes = apply_feed_files(store, early, "early").select("file_no", "status")
     assert_rows(outcomes, [(1, "ok"), (2, "ok"), (3, "empty")])
     assert_rows(titles(store), [(1, "Ay"), (2, "Été")])
 
     for _ in range(2):
-        assert_rows(apply_feed_files(store, [late], "late").select("upload_id"), [(4,)])
+        assert_rows(apply_feed_files(store, [late], "late").select("file_no"), [(4,)])
     assert_rows(titles(store), [(1, "Ay"), (2, "L")])
+
+
+def test_a_file_that_is_named_twice_is_applied_twice(tmp_path, store):
+    feeds = tmp_path / "feeds"
+    feeds.mkdir()
+    (feeds / "a.dat").write_text("1::First")
+    (feeds / "b [1].dat").write_text("1::Second")
+    outcomes = apply_feed_files(store, [str(feeds), str(feeds / "a.dat")], "files")
+    assert_rows(outcomes.select("file_no", "lines"), [(1, 1), (2, 1), (3, 1)])
+    assert_rows(titles(store), [(1, "First")])

@@ -1,18 +1,26 @@
 """The plans have the shapes that let them scale."""
 
+import re
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from reelrank import limits
 from reelrank.functions.skew import Skew, join_skewed
+from reelrank.models.settings import AlsSettings
+from reelrank.models.user_blocks import block_count
+from reelrank.operators import matching
 from reelrank.operators.ordering import Scan
-from reelrank.plans import profiling, scoring
+from reelrank.plans import builds, lookups, profiling, scoring, training, upkeep
 from reelrank.sources.folders import Location, Successive, checkpoint_root
 from reelrank.sources.inputs import read_inputs
+from reelrank.streaming.lookups import answer_lookups
 from reelrank.workflows.adoption import adopt_tables
 from reelrank.workflows.lookups import look_up
 from tests.compare import assert_rows, rows_of
+from tests.tables import MIDNIGHT, deliver, events, odd_tables, to_arrow, write_tables
 
 ROWS = 9000
 
@@ -26,6 +34,24 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def scans(monkeypatch, configure):
+    """From the call on, collects each scan that feeds a write, as its plan describes it."""
+    found, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        found.extend(re.findall("FileScan .*", plan))
+        write(writer, path)
+
+    def start() -> list[str]:
+        configure({"spark.sql.maxMetadataStringLength": 2000})
+        monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+        return found
+
+    return start
+
+
 @pytest.fixture
 def lopsided(spark, tight_limits, configure):
     """Rows of which a third are copies under key 0, with shuffle partitions left as they are."""
@@ -95,3 +121,93 @@ def test_a_loop_keeps_only_its_newest_version_in_the_shared_folder(spark):
     assert checkpoint_root(spark).removeprefix("file:") in first_file
     assert not Location(spark, first_file).exists()
     assert_rows(second, [(1,), (2,), (3,)])
+
+
+def assert_pruned_to_user_3(scans: list[str], table: str) -> None:
+    own = [scan for scan in scans if table in scan]
+    assert own and all("GreaterThanOrEqual(user_id,3)" in scan for scan in own)
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (lookups.stream_user_status, ["/lengths-"]),
+        (lookups.stream_lookup_conversions, ["/offers-", "hourly_ratings/00000001"]),
+        (upkeep.stream_refresh_recommendations, ["rated_pairs/00000001"]),
+        (upkeep.stream_retire_recommendations, ["/recommendations/"]),
+    ],
+    ids=["status", "conversions", "refresh", "retire"],
+)
+def test_a_batch_reads_only_the_history_of_its_users(spark, tmp_path, store, scans, job, tables):
+    job(spark, write_tables(tmp_path, **odd_tables()), store.root)
+    deliver(tmp_path, "lookup_requests", [(5000, 3, MIDNIGHT)])
+    deliver(tmp_path, "rating_events", events((3, 1, 5)))
+    deliver(tmp_path, "rating_lines", [(5000, MIDNIGHT, "3::1::5")])
+    found = scans()
+    job(spark, str(tmp_path), store.root)
+    for table in tables:
+        assert_pruned_to_user_3(found, table)
+
+
+def test_the_service_reads_each_table_once_and_only_for_its_users(spark, odd_dir, store, scans):
+    tables = read_inputs(spark, odd_dir, "movies", "stored_ratings", "stored_recommendations")
+    adopt_tables(store, *tables)
+    found, request = scans(), to_arrow("lookup_requests", [(1, 3, MIDNIGHT)])
+    answer_lookups(store, spark.createDataFrame(request), "batch")
+    for table in ("/ratings/", "/recommendations/"):
+        assert_pruned_to_user_3(found, table)
+        assert sum(table in scan for scan in found) == 1
+
+
+def test_a_late_lookup_does_not_pull_in_the_weeks_between(spark, tmp_path, store, scans):
+    requests = [(1, 3, MIDNIGHT - timedelta(weeks=5)), (2, 3, MIDNIGHT)]
+    found, data_dir = scans(), write_tables(tmp_path, lookup_requests=requests)
+    deliver(tmp_path, "rating_events", events((3, 1, 5)))
+    lookups.stream_lookup_conversions(spark, data_dir, store.root)
+    hour = int(MIDNIGHT.timestamp()) // 3600
+    gap = f"LessThanOrEqual(hour,{hour - 839})", f"GreaterThanOrEqual(hour,{hour - 1})"
+    assert any(gap[0] in scan and gap[1] in scan for scan in found if "hourly_ratings" in scan)
+
+
+@pytest.mark.parametrize("job", [builds.rebuild_recommendations, training.train_explicit])
+def test_training_scans_the_log_once(spark, odd_dir, scans, job):
+    found = scans()
+    result = job(spark, odd_dir, settings=AlsSettings(iterations=1))
+    assert sum("rating_events" in scan for scan in found) == 1
+    assert not any("rating_events" in file for file in result.inputFiles())
+
+
+def test_a_rewritten_table_holds_each_user_in_neighbouring_files(spark, store, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    store.ratings.seed(spark.range(ROWS).selectExpr("id % 90 AS user_id", "id AS movie_id"))
+    placed = store.ratings.read().selectExpr("user_id", "input_file_name() AS file").distinct()
+    assert placed.select("file").distinct().count() == 8 and placed.count() < 90 + 8
+
+
+def test_a_search_takes_as_many_tasks_as_its_scores_need(spark):
+    vectors = spark.range(0, 40_000, 1, 1).selectExpr("id", "array(sin(id), cos(id))")
+    queries, targets = vectors.toDF("query_id", "vector"), vectors.toDF("target_id", "vector")
+    matches = matching.top_matches(queries, targets, k=1)
+    assert matches.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_a_crowded_shelf_does_not_multiply_the_queries_of_the_others(spark, tight_limits):
+    rows = spark.range(120).selectExpr("id", "IF(id < 100, 'crowded', 'quiet')")
+    queries, *_ = matching._blocks_per_shelf(
+        rows.toDF("query_id", "shelf"), rows.toDF("target_id", "shelf")
+    )
+    assert_rows(queries.select("shelf", "target_blocks").distinct(), [("crowded", 4), ("quiet", 1)])
+
+
+def test_a_wanted_block_count_cannot_make_blocks_too_large(spark, configure):
+    configure({limits.BLOCK_EVENTS.setting: 100})
+    assert [block_count(spark, 1000, wanted) for wanted in (2, 30)] == [10, 30]
+
+
+def test_a_stream_leaves_no_scratch_and_no_needless_markers(spark, odd_dir, store):
+    scratch = Location(spark, f"{checkpoint_root(spark)}/reelrank")
+    before = scratch.names()
+    remaining = upkeep.stream_retire_recommendations(spark, odd_dir, store.root).count()
+    deleted = store.recommendations.written("seed").count() - remaining
+    assert store.recommendations.written("retirements-0").count() == deleted > 0
+    assert sorted(scratch.names()) == sorted(before)

@@ -110,7 +110,7 @@ def test_lookups_are_served_while_a_rebuild_runs(spark, tmp_path, store, monkeyp
         "stored_recommendations": [(10, 2, 4, 7, MIDNIGHT)],
     }
     adopt_tables(store, *read_inputs(spark, write_tables(tmp_path / "old", **old), *old))
-    inbox, fit = tmp_path / "inbox", als.fit
+    inbox, fit = tmp_path / "inbox", als.fit_pairs
 
     def fit_amid_traffic(*arguments):
         deliver(inbox, "lookup_requests", [(1, 10, MIDNIGHT), (2, None, MIDNIGHT)])
@@ -118,7 +118,7 @@ def test_lookups_are_served_while_a_rebuild_runs(spark, tmp_path, store, monkeyp
         service.catch_up()
         return fit(*arguments)
 
-    monkeypatch.setattr(als, "fit", fit_amid_traffic)
+    monkeypatch.setattr(als, "fit_pairs", fit_amid_traffic)
     with Service(store, str(inbox), AlsSettings(iterations=1), "200 milliseconds") as service:
         deliver(inbox, "catalog_uploads", uploads("3::Three"))
         deliver(inbox, "rating_lines", lines("11::3::4"))

@@ -3,7 +3,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from reelrank.sources.table import Table, replacing
+from reelrank.sources.folders import Location
+from reelrank.sources.table import PAGE, Table, replacing
 from tests.compare import assert_rows
 
 SCHEMA = "key INT, value STRING"
@@ -95,6 +96,52 @@ def test_a_write_that_another_overtook_is_refused(log, rows, monkeypatch):
     assert_rows(log.read(), [(2, "rival")])
 
 
+def test_a_replacement_made_from_stale_rows_is_refused(log, rows):
+    def change_slowly(stored):
+        log.append(rows("(2, 'rival')"), "rival")
+        return stored
+
+    log.seed(rows("(1, 'old')"))
+    with pytest.raises(RuntimeError, match="meanwhile"):
+        log.update(change_slowly)
+    assert_rows(log.read(), [(1, "old"), (2, "rival")])
+
+
+def test_work_is_done_again_once_other_work_has_followed_it(log, rows):
+    for work in ("first", "first", "second", "first"):
+        log.replace(rows(f"(1, '{work}')"), log.label_for(work))
+    assert list(log.labels()) == ["first-3", "second-2", "first-1"]
+
+
+def test_a_fold_that_reaches_the_first_commit_drops_the_deletions(keyed, rows):
+    keyed.seed(rows("(1, 'a'), (2, 'b'), (3, 'c')"))
+    for key in (1, 2):
+        keyed.append(rows(f"({key}, string(NULL))"), f"delete-{key}")
+    assert_rows(keyed.spark.read.parquet(*keyed.read().inputFiles()), [(3, "c")])
+
+
+def test_a_write_lists_little_after_hundreds_of_batches(log, rows, monkeypatch):
+    batch, names, listed = rows("(1, 'a')"), Location.names, []
+    first_files = log.append(batch, "batch-0").inputFiles()
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", lambda _, folder: Path(folder).mkdir())
+        for number in range(1, 300):
+            log.append(batch, f"batch-{number}")
+
+    def list_and_count(folder):
+        listed.extend(found := names(folder))
+        return found
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Location, "names", list_and_count)
+        log.append(batch, "batch-0")
+        log.append(batch, "batch-300")
+    assert len(listed) <= 2 * PAGE
+    assert log.version() == 301
+    assert_rows(log.read(), [(1, "a")] * 2)
+    assert set(first_files) <= set(log.read().inputFiles())
+
+
 def test_a_label_cannot_leave_the_table_folder(log, rows):
     with pytest.raises(ValueError, match="label"):
         log.append(rows("(1, 'a')"), "../elsewhere")
