@@ -18,9 +18,11 @@ from reelrank.llm.html_page import Page
 
 HOST = r"nullif(lower(regexp_extract(url, '^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)', 1)), '')"
 
-# A path wins if it is among so many of its host's first, with so many votes and at least this
-# share of the first one's.
-WINNERS, LEAST_VOTES, LEAST_SHARE = 4, 2, 0.1
+# A page votes for the path of its best container and against those of so many in all.
+BALLOT_LENGTH = 32
+
+# A path wins with so many votes from this share of the pages that have it; a host keeps so many.
+LEAST_VOTES, LEAST_SHARE, WINNERS = 2, 1 / 3, 16
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -36,11 +38,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
 
     def read(html: pa.Array, winners: pa.Array) -> corpus.Columns:
-        texts, paths = [], []
-        for page, preferred in zip(_parsed(html), winners.to_pylist()):
-            containers = next(filter(None, map(page.at, preferred or ())), [page.best()])
-            texts.append(page.text(containers))
-            paths.append(containers[0].path)
+        both = zip(_parsed(html), winners.to_pylist())
+        paths, texts = zip(*(page.read(preferred or ()) for page, preferred in both))
         return {"text": texts, "n_chars": [len(text) for text in texts], "path": paths}
 
     winners = corpus.write_step(winning_paths(pages), "host-paths").rows
@@ -53,20 +52,27 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def winning_paths(pages: DataFrame) -> DataFrame:
-    """Per ``host``, the ``paths`` at which its pages hold their articles, most votes first."""
+    """Per ``host``, the ``paths`` at which its pages hold their articles, the surest first.
+
+    A path ranks by its share of votes among the pages that have it. So the path of a rare template
+    still comes before a common one that holds something else in that template.
+    """
 
     def vote(html: pa.Array) -> corpus.Columns:
-        best = (page.best() for page in _parsed(html))
-        return {"path": [container.path if container.score > 0 else None for container in best]}
+        ranked = (page.best(BALLOT_LENGTH) for page in _parsed(html))
+        return {"ballot": [[*dict.fromkeys(container.path for container in r)] for r in ranked]}
 
     hosted = pages.selectExpr(f"{HOST} AS host", "html").where("host IS NOT NULL")
-    ballots = corpus.with_fields(hosted, corpus.per_text(vote, "path STRING")("html"))
-    tallies = aggregate(ballots.where("path IS NOT NULL"), ["host", "path"], votes="count(*)")
-    supported = tallies.where(f"votes >= {LEAST_VOTES}")
-    ranked = top_per_group(supported, ["host"], "votes DESC, path", WINNERS)
-    lists = aggregate(ranked, ["host"], top="array_sort(collect_list(struct(rank, votes, path)))")
-    strong = f"filter(top, p -> p.votes >= {LEAST_SHARE} * top[0].votes)"
-    return lists.selectExpr("host", f"{strong}.path AS paths")
+    ballots = corpus.with_fields(hosted, corpus.per_text(vote, "ballot ARRAY<STRING>")("html"))
+    tallies = aggregate(
+        ballots.selectExpr("host", "posexplode(ballot) AS (place, path)"),
+        ["host", "path"],
+        votes="count_if(place = 0)",
+        share="count_if(place = 0) / (count(*) + 1)",
+    )
+    supported = tallies.where(f"votes >= {LEAST_VOTES} AND share >= {LEAST_SHARE}")
+    ranked = top_per_group(supported, ["host"], "share DESC, path", WINNERS)
+    return aggregate(ranked, ["host"], paths="array_sort(collect_list(struct(rank, path))).path")
 
 
 def _parsed(html: pa.Array) -> Iterator[Page]:

@@ -1,9 +1,13 @@
 """One HTML page as blocks of text in a tree of containers, however broken its markup."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
+from heapq import nlargest
 from html import unescape
+from operator import attrgetter
+from typing import NamedTuple
 
 # A comment, an element whose content is no text, a tag (closing mark, name, attributes), or a
 # declaration. Whatever is never closed runs to the end of the page, as in a browser.
@@ -28,29 +32,59 @@ CONTAINERS = frozenset(
 )
 FURNITURE = frozenset("aside button dialog footer form header menu nav select svg template".split())
 
-# Words in a class, id or role that mark page furniture, and openings of class names that only
-# describe a layout, as in "has-sidebar".
+# Words in a class, id or role that mark page furniture or an article, and openings of class names
+# that only describe a layout, as in "has-sidebar".
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies share sidebar social sponsor "
-    "sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright discussion foot footer "
+    "gdpr header login masthead menu modal nav navbar navigation newsletter notice pagination "
+    "popup promo related replies reply responses share side sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar topnav widget".split()
 )
+ARTICLE_WORDS = frozenset("article entry post story".split())
 LAYOUT_PREFIXES = ("has-", "no-", "with-", "without-")
 
-# The share of a container's score that counts for the container around it.
+# The share of a container's text that counts for the container around it.
 INHERITED = 0.7
 
+# What a container's text is multiplied by if it is marked as an article, or else holds a headline.
+ARTICLE_BONUS, HEADLINE_BONUS, HEADLINE_WORDS = 2.0, 1.5, 3
+
+# A container is a menu if it has so many links and this share of its text lies in them.
+MENU_LINKS, MENU_SHARE = 3, 0.8
+
+
+class Element(NamedTuple):
+    """What an opening tag says: its ``name`` is the tag with its id and its sorted classes."""
+
+    name: str
+    is_furniture: bool
+    is_article: bool
+
 
 @dataclass(eq=False)
 class Container:
-    """An element that can hold an article. Its ``step`` is its tag and its generalised classes."""
+    """An element that can hold an article, with the blocks, characters and links inside it."""
 
-    step: str
+    name: str
     parent: "Container | None"
     first_block: int
     last_block: int = 0
-    score: float = 0.0
+    in_article: bool = False
+    bonus: float = 1.0
+    weight: float = 0.0
+    chars: int = 0
+    linked_chars: int = 0
+    links: int = 0
+
+    @property
+    def score(self) -> float:
+        return self.weight * self.bonus
+
+    @property
+    def step(self) -> str:
+        """The name without its numbers, which tend to differ from page to page."""
+        return re.sub(r"[\d/]+", "*", self.name)
 
     @property
     def path(self) -> str:
@@ -67,9 +101,9 @@ class Page:
     def __init__(self, html: str):
         self.blocks: list[str] = []
         self.containers = [Container("", None, 0)]
-        self._current, self._pending, self._linked = self.containers[0], [], 0
+        self._current, self._pending = self.containers[0], []
         self._open: list[tuple[str, bool, bool]] = []
-        self._depths, self._hidden = Counter(), 0
+        self._depths, self._hidden, self._linked = Counter(), 0, 0
         done = 0
         for match in MARKUP.finditer(html):
             self._add_text(html[done : match.start()])
@@ -82,24 +116,40 @@ class Page:
             self._close_innermost()
         self._current.last_block = len(self.blocks)
 
-    def best(self) -> Container:
-        """The container with the highest score; of equal ones, the first and outermost."""
-        return max(self.containers, key=lambda container: container.score)
+    def best(self, count: int) -> list[Container]:
+        """The containers with text that score highest; of equal ones, the first and outermost."""
+        scored = (container for container in self.containers if container.score)
+        return nlargest(count, scored, key=attrgetter("score"))
 
     def at(self, path: str) -> list[Container]:
-        """The containers with text at a path."""
-        found = {self.containers[0]}
+        """The best container at a path, and its other parts: any of the very same classes."""
+        children = defaultdict(list)
+        for container in self.containers:
+            children[container.parent].append(container)
+        found = children[None]
         for step in filter(None, path.split("/")):
-            found = {c for c in self.containers if c.parent in found and c.step == step}
-        return [c for c in self.containers if c in found and c.score > 0]
-
-    def text(self, containers: list[Container]) -> str:
-        return "\n".join(b for c in containers for b in self.blocks[c.first_block : c.last_block])
+            found = [child for parent in found for child in children[parent] if child.step == step]
+        best = max(found, key=attrgetter("score"), default=None)
+        return [c for c in found if c is best or "." in c.name and c.name == best.name]
+
+    def read(self, preferred: Iterable[str] = ()) -> tuple[str, str]:
+        """The path and text of the article: at the first preferred path with text, else its best.
+
+        If the page has a preferred article element but that is empty, it has no article.
+        """
+        matches = [containers for containers in map(self.at, preferred) if containers]
+        usable = [found for found in matches if any(container.score for container in found)]
+        usable += [found for found in matches if found[0].in_article]
+        usable = usable or [self.at(container.path) for container in self.best(1)]
+        if not usable:
+            return "", ""
+        blocks = (b for c in usable[0] for b in self.blocks[c.first_block : c.last_block])
+        return usable[0][0].path, "\n".join(blocks)
 
     def _add_text(self, text: str) -> None:
         if text and not self._hidden:
-            self._pending.append(unescape(text))
-            self._linked += len(text) if self._depths["a"] else 0
+            self._pending.append(text := unescape(text))
+            self._linked += len(text.strip()) if self._depths["a"] else 0
 
     def _add_tag(self, tag: str, closing: str, attributes: str) -> None:
         if tag in BREAKS or tag in CONTAINERS:
@@ -108,18 +158,23 @@ class Page:
                 self._close("p")
         if closing or tag == "a" or tag in ("li", "td") and self._open and self._open[-1][0] == tag:
             self._close(tag)
-        if closing or tag in EMPTY or attributes.endswith("/") and tag != "a":
-            return
+        if not (closing or tag in EMPTY or attributes.endswith("/") and "href" not in attributes):
+            self._open_element(tag, _describe(tag, attributes, self._current.in_article))
+
+    def _open_element(self, tag: str, element: Element) -> None:
         if self._hidden and (tag == "main" or tag == "h1" and self._depths["article"]):
             self._reveal_wrappers()
-        step, is_furniture = _describe(tag, attributes, self._depths["article"] > 0)
-        is_container = tag in CONTAINERS and not is_furniture and not self._hidden
-        self._open.append((tag, is_furniture, is_container))
         self._depths[tag] += 1
-        self._hidden += is_furniture
+        self._hidden += element.is_furniture
+        is_container = tag in CONTAINERS and not self._hidden
+        self._open.append((tag, element.is_furniture, is_container))
+        self._current.links += tag == "a" and not self._hidden
         if is_container:
-            self._current = Container(step, self._current, len(self.blocks))
-            self.containers.append(self._current)
+            inner = Container(element.name, self._current, len(self.blocks))
+            inner.in_article = element.is_article or self._current.in_article
+            inner.bonus = ARTICLE_BONUS if element.is_article else 1
+            self.containers.append(inner)
+            self._current = inner
 
     def _reveal_wrappers(self) -> None:
         """What encloses the main content only wraps the page, even a form or a "sidebar"."""
@@ -128,11 +183,17 @@ class Page:
             self._hidden = 0
 
     def _end_block(self) -> None:
-        if self._pending:
-            if text := " ".join("".join(self._pending).split()):
-                self.blocks.append(text)
-                self._current.score += max(len(text) - self._linked, 0)
-            self._pending, self._linked = [], 0
+        words, container = "".join(self._pending).split(), self._current
+        if words:
+            self.blocks.append(text := " ".join(words))
+            # Lone signs, such as the bars between a menu's links, are not text of their own.
+            chars = len(text) - (3 * sum(word in "|·•/-»" for word in words) if self._linked else 0)
+            container.chars += chars
+            container.linked_chars += self._linked
+            container.weight += max(chars - self._linked, 0)
+            if self._depths["h1"] and len(words) >= HEADLINE_WORDS and container.parent:
+                container.bonus = max(container.bonus, HEADLINE_BONUS)
+        self._pending, self._linked = [], 0
 
     def _close(self, tag: str) -> None:
         """Close the innermost open element of this name, with all that are open inside it."""
@@ -144,23 +205,32 @@ class Page:
         tag, is_furniture, is_container = self._open.pop()
         self._depths[tag] -= 1
         self._hidden -= is_furniture
-        if is_container:
-            closed, self._current = self._current, self._current.parent
-            closed.last_block = len(self.blocks)
-            # The parts of an article, a list or a table belong to what holds them.
-            is_part = self._depths["article"] or tag not in ("article", "div", "main", "td")
-            self._current.score += closed.score * (1 if is_part else INHERITED)
+        if not is_container:
+            return
+        inner, outer = self._current, self._current.parent
+        self._current, inner.last_block = outer, len(self.blocks)
+        if inner.links >= MENU_LINKS and inner.linked_chars >= MENU_SHARE * inner.chars:
+            del self.blocks[inner.first_block :]
+            while self.containers.pop() is not inner:
+                continue
+            return
+        # The parts of an article, a list or a table belong to what holds them.
+        is_part = outer.in_article or tag not in ("article", "div", "main", "section", "td")
+        outer.weight += inner.weight * (1 if is_part else INHERITED)
+        outer.chars += inner.chars
+        outer.linked_chars += inner.linked_chars
+        outer.links += inner.links
 
 
-def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
-    """An element's step in a path, and whether it is page furniture or invisible."""
+def _describe(tag: str, attributes: str, in_article: bool) -> Element:
     values = {name: "".join(value) for name, *value in ATTRIBUTE.findall(attributes.lower())}
-    classes = values.get("class", "").split()
+    classes, own_id = sorted(values.get("class", "").split()), values.get("id", "")
     names = [name for name in classes if not name.startswith(LAYOUT_PREFIXES)]
-    names += values.get("id", ""), values.get("role", "")
-    words = set(re.findall("[a-z]+", " ".join(names)))
+    words = {tag, *re.findall("[a-z]+", " ".join([*names, own_id, values.get("role", "")]))}
     marks = (words & FURNITURE_WORDS | {tag} & FURNITURE) - ({"header"} if in_article else set())
     invisible = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    # Numbers in class names tend to differ from page to page.
-    step = ".".join([tag, *sorted({re.sub(r"[\d/]+", "#", name) for name in classes})])
-    return step, tag not in ("html", "body", "main") and (bool(marks) or invisible)
+    return Element(
+        name=".".join([f"{tag}#{own_id}" if own_id else tag, *classes]),
+        is_furniture=tag not in ("html", "body", "main") and (bool(marks) or invisible),
+        is_article=bool(words & ARTICLE_WORDS),
+    )

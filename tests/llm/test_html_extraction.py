@@ -23,8 +23,7 @@ FURNISHED = """<!DOCTYPE html><html><head><title>Tab</title><style>p {}</style>
 
 
 def read(html: str) -> str:
-    page = Page(html)
-    return page.text([page.best()])
+    return Page(html).read()[1]
 
 
 def test_only_the_article_is_left():
@@ -45,7 +44,7 @@ def test_broken_markup_takes_linear_time(opening):
 def test_any_markup_gives_trimmed_blocks(parts):
     page = Page("".join(parts))
     assert all(block and block == block.strip() for block in page.blocks)
-    assert page.best() in page.at(page.best().path) or not page.best().score
+    assert all(best in page.at(best.path) for best in page.best(1))
 
 
 def test_the_host_corrects_pages_that_would_be_misread_alone(spark, tight_limits):
@@ -59,11 +58,31 @@ def test_the_host_corrects_pages_that_would_be_misread_alone(spark, tight_limits
     rows = [(n, f"https://{'Ee'[n % 2]}x.test:80/{n}", html) for n, html in enumerate(htmls)]
     pages = spark.createDataFrame(rows, PAGES)
     assert read(htmls[0]) != articles[0]
-    by_votes = ["table/td.l", "div.x/div.post-#", "div.x/div.y"]
-    assert winning_paths(pages).collect() == [("ex.test", by_votes)]
+    assert winning_paths(pages).collect() == [("ex.test", ["table#t*/td.l", "div.x/div.post-*"])]
     assert [row.text for row in extract_main_text(pages).orderBy("page_id").collect()] == articles
 
 
+def test_unlabelled_templates_can_share_a_host(spark):
+    rng, menu = random.Random(2), " | ".join(f'<a href="/{n}">Link {n}</a>' for n in range(4))
+    templates = [
+        "<div>{menu}</div><div><h1>{0}</h1>{1}<br><br>{2}</div><div>{other}</div>",
+        "<div>{other}</div><article><h1>{0}</h1><div>{1}</div><div>{menu}</div><P>{2}</article>",
+        '<div class="c1">{other}</div><div class="c2"><h1>{0}</h1><ol><li>{1}<li>{2}</ol></div>',
+        '<div class="t"><h1>{0}</h1><p>{1}</div><div class="u">{other}</div><div class="t">{2}',
+    ]
+    blocks = [[words(rng, size) for size in (5, 90, 40)] for _ in range(40)]
+    rows = [
+        (n, "http://a.test/", templates[n % 4].format(*own, menu=menu, other=words(rng, 30)))
+        for n, own in enumerate(blocks)
+    ]
+    found = extract_main_text(spark.createDataFrame(rows, PAGES)).orderBy("page_id").collect()
+    assert [row.text.split("\n") for row in found] == blocks
+
+
+def test_an_empty_article_at_the_preferred_path_gives_no_text():
+    assert Page("<div>Elsewhere</div><article></article>").read(["article"]) == ("article", "")
+
+
 def test_odd_pages_keep_their_rows(spark):
     long = "<p>😀 word</p>" * 50_000
     rows = [(1, None, "Bare"), (None, "::", None), (2, "", ""), *[(3, "http://a/", long)] * 2]
