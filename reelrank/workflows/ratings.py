@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from itertools import count, takewhile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from reelrank.errors import MalformedLinesError
@@ -91,11 +92,21 @@ def _add_once(table: Table, rows: DataFrame, label: str | None) -> None:
         if not (loads and new.isEmpty()):
             table.append(new, LOAD.format(len(loads)))
     elif loads and "line_id" in rows.columns:
-        table.append(not_yet_in(table.written(*loads), rows, "line_id"), label)
+        table.append(not_yet_in(_loaded(table, loads), rows, "line_id"), label)
     else:
         table.append(rows, label)
 
 
+def _loaded(table: Table, loads: list[str]) -> DataFrame:
+    """The loads' rows, or the whole table once they were rewritten and their folders removed."""
+    try:
+        return table.written(*loads)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return table.read()
+
+
 def _require_valid(lines: DataFrame) -> None:
     if counts := sorted(rejected_lines(lines).groupBy("reason").count().collect()):
         summary = ", ".join(f"{count} with {reason}" for reason, count in counts)

@@ -48,6 +48,15 @@ def test_builds_and_streams_share_a_growing_log(spark, tmp_path, store):
     assert store.rejected_ratings.read().count() == 1
 
 
+def test_a_stream_knows_loaded_lines_after_the_log_was_compacted(spark, tmp_path, store):
+    ingest.append_rating_log(spark, write_tables(tmp_path, rating_lines=LINES), store.root)
+    for _ in range(2):
+        store.rating_log.update(lambda rows: rows)
+    for folder in store.rating_log.superseded_folders():
+        shutil.rmtree(folder)
+    assert ingest.ingest_rating_stream(spark, str(tmp_path), store.root).count() == 4
+
+
 def test_each_build_returns_and_saves_its_own_model(spark, tmp_path, store):
     data_dir = write_tables(tmp_path, rating_lines=LINES, movies=MOVIES, score_requests=[(10, 3)])
     first = builds.build_recommendations(spark, data_dir, store.root, QUICK)
