@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +23,9 @@ CHUNK_BYTES = 1 << 20
 # Text that a task pre-aggregates before a shuffle, and that makes one group after it.
 BLOCK_BYTES = 4 << 20
 
+# The most groups that one task takes in turn, which keeps a shuffle's partitions of a useful size.
+SHARDS_PER_TASK = 32
+
 # What a row is charged besides its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 32
 
@@ -72,17 +75,27 @@ def map_blocks(
     return rows.mapInArrow(run, schema)
 
 
+def task_count(spark: SparkSession, shards: int) -> int:
+    """The session's shuffle partitions, unless the shards are too few or too many for those."""
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(shards, max(usual, ceil(shards / SHARDS_PER_TASK)))
+
+
+def by_shard(rows: DataFrame, shards: int) -> GroupedData:
+    """Rows by their ``shard``, a number below ``shards``; the tasks get equally many shards."""
+    return rows.repartitionById(task_count(rows.sparkSession, shards), "shard").groupBy("shard")
+
+
 def map_shards(
     rows: DataFrame, shards: int, work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
-    """The rows that ``work`` makes of all rows of each ``shard``, in a task of its own."""
+    """The rows that ``work`` makes of all rows of each ``shard``."""
     make = table_maker(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            yield from make(work(pa.Table.from_batches(batches))).to_batches()
+    def run(shard: pa.Table) -> pa.Table:
+        return make(work(shard))
 
-    return rows.repartitionById(shards, "shard").mapInArrow(run, schema)
+    return by_shard(rows, shards).applyInArrow(run, schema)
 
 
 def pair_shards(
@@ -98,8 +111,7 @@ def pair_shards(
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         return make(work(left, right))
 
-    left, right = (side.repartitionById(shards, "shard") for side in (rows, others))
-    return left.groupBy("shard").cogroup(right.groupBy("shard")).applyInArrow(run, schema)
+    return by_shard(rows, shards).cogroup(by_shard(others, shards)).applyInArrow(run, schema)
 
 
 def per_text(work: Callable[..., Columns], schema: str) -> Callable[..., Column]:

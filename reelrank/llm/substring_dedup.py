@@ -15,7 +15,7 @@ from math import ceil
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from reelrank.functions.arrays import flatten, offsets_of, to_lists
 from reelrank.llm import corpus
@@ -27,7 +27,7 @@ from reelrank.llm.spans import SPANS, cut_spans, flat_spans
 from reelrank.llm.words import Words, spread
 
 STRETCHES = "doc_id LONG, position LONG, text BINARY, likeness LONG"
-LEAVES = "group INT, doc_id LONG, positions ARRAY<INT>, suffix BINARY"
+LEAVES = "shard INT, doc_id LONG, positions ARRAY<INT>, suffix BINARY"
 LEAVES_PER_BATCH = 20_000
 
 # The size of a group if no suffix were settled before the shuffle; it is mostly far smaller.
@@ -72,11 +72,11 @@ def maximal_repeats(texts: DataFrame, depth: int, block_bytes: int = BLOCK_BYTES
         prefixes = Prefixes.count(stretches, depth, groups=ceil(shards * depth / BLOCKS_PER_GROUP))
         # Alike stretches side by side let a task settle most repeats before the shuffle. The order
         # is total, so that a retried task settles the same ones.
-        tasks = max(shards, texts.sparkSession.sparkContext.defaultParallelism)
+        tasks = corpus.task_count(texts.sparkSession, shards)
         ordered = stretches.repartitionByRange(tasks, "likeness", "doc_id")
         ordered = ordered.sortWithinPartitions("likeness", "doc_id", "position")
         leaves = _leaves(ordered, prefixes, block_bytes)
-        groups = leaves.repartitionById(prefixes.groups, "group").drop("group")
+        groups = corpus.by_shard(leaves, prefixes.groups)
         places = _search_subtrees(groups, depth, shards, block_bytes)
         return corpus.write_step(spans_by_document(places, shards, depth), "repeats").rows
 
@@ -179,7 +179,7 @@ def later_leaves(
 
 
 def _leaves(stretches: DataFrame, prefixes: Prefixes, block_bytes: int) -> DataFrame:
-    """Each ``suffix`` with its ``group``, and the ``positions`` at which a document has it.
+    """Each ``suffix`` with its group as ``shard``, and its ``positions`` in a document.
 
     Those that a block's own tree already shows to be repeats go along without their words.
     """
@@ -202,7 +202,7 @@ def _leaves(stretches: DataFrame, prefixes: Prefixes, block_bytes: int) -> DataF
         for start in range(0, len(heads), LEAVES_PER_BATCH):
             some = heads[start : start + LEAVES_PER_BATCH]
             yield {
-                "group": groups[some],
+                "shard": groups[some],
                 "doc_id": doc_ids[some],
                 "positions": lists[start : start + LEAVES_PER_BATCH],
                 "suffix": words.phrases(firsts[some], depth * ~later[some]),
@@ -216,8 +216,8 @@ def _leaves(stretches: DataFrame, prefixes: Prefixes, block_bytes: int) -> DataF
     return stretches.mapInArrow(run, LEAVES)
 
 
-def _search_subtrees(groups: DataFrame, depth: int, shards: int, block_bytes: int) -> DataFrame:
-    """Parcels of the places at which a repeat starts, from one group of leaves per partition."""
+def _search_subtrees(groups: GroupedData, depth: int, shards: int, block_bytes: int) -> DataFrame:
+    """Parcels of the places at which a repeat starts, found group by group."""
     make = corpus.table_maker(PARCELS)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,4 +234,4 @@ def _search_subtrees(groups: DataFrame, depth: int, shards: int, block_bytes: in
             yield from make(places).to_batches()
             unsettled = [leaves.filter(~later)]
 
-    return groups.mapInArrow(search, PARCELS)
+    return groups.applyInArrow(search, PARCELS)
