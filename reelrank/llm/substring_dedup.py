@@ -36,6 +36,9 @@ BLOCKS_PER_GROUP = 4
 # Prefixes are counted in hash buckets, so many per group, but never more than the second number.
 BUCKETS_PER_GROUP, MOST_BUCKETS = 32, 1 << 19
 
+# A prefix is lengthened while it may hold more than this share of a group's suffixes.
+CROWDED_SHARE = 0.25
+
 
 def remove_repeats(
     docs: DataFrame, min_words: int = 13, block_bytes: int = BLOCK_BYTES
@@ -139,7 +142,7 @@ class Prefixes:
             return counts.ravel()
 
         counts = sum_over_tasks(stretches.select("text"), tally, depth * buckets).reshape(depth, -1)
-        return cls(counts > counts.mean() * BUCKETS_PER_GROUP / 4, groups)
+        return cls(counts > CROWDED_SHARE * counts[0].sum() / groups, groups)
 
     def groups_of(self, words: Words, firsts: np.ndarray) -> np.ndarray:
         prefixes, growing = np.zeros(len(firsts), np.uint64), np.arange(len(firsts))

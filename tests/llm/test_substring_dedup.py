@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelrank.llm import substring_dedup
 from reelrank.llm.substring_dedup import Prefixes, remove_repeats
 from reelrank.llm.words import Words
 from tests.llm import brute_force
@@ -30,7 +31,9 @@ def test_repeats_are_maximal_and_judged_on_the_input(spark):
     }
 
 
-def test_a_crowded_prefix_is_lengthened_until_its_groups_are_even(spark):
+@pytest.mark.parametrize("buckets", [1 << 19, 8])
+def test_a_crowded_prefix_is_lengthened_until_its_groups_are_even(spark, monkeypatch, buckets):
+    monkeypatch.setattr(substring_dedup, "MOST_BUCKETS", buckets)
     rng = random.Random(5)
     text = " ".join(f"of the {word(rng)}x" for _ in range(4_000))
     prefixes = Prefixes.count(frame(spark, {1: text}), depth=13, groups=20)
