@@ -7,7 +7,7 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.functions.frames import aggregate
+from reelrank.functions.frames import aggregate, union_all
 from reelrank.sources.folders import Location, materialize
 from reelrank.sources.inputs import file_stream, maybe
 
@@ -57,10 +57,11 @@ def rating_records(lines: DataFrame) -> DataFrame:
 
 
 def read_catalog_feeds(spark: SparkSession, paths: Sequence[str], first_id: int) -> DataFrame:
-    """One upload (``upload_id``, ``body``) per UTF-8 feed file; an empty file has a null body.
+    """One upload (``upload_id``, ``body``) per UTF-8 feed file.
 
     Uploads are numbered from ``first_id`` in the order of ``paths``, and by file name within a
-    path that is a folder or a pattern.
+    path that is a folder or a pattern. Each also has a row with a null body, which is all that an
+    empty file gives; that way the numbers can go to the bodies, and no body is shuffled.
     """
     files = [file for path in paths for file in sorted(spark.read.text(path).inputFiles())]
     if len(set(files)) < len(files):
@@ -69,7 +70,7 @@ def read_catalog_feeds(spark: SparkSession, paths: Sequence[str], first_id: int)
     uploads = spark.createDataFrame(numbered, "upload_id BIGINT, file STRING")
     bodies = spark.read.text(list(paths), wholetext=True)
     bodies = bodies.selectExpr("input_file_name() AS file", "value AS body")
-    return uploads.join(bodies, "file", "left").select("upload_id", "body")
+    return union_all(bodies.join(uploads, "file"), uploads).select("upload_id", "body")
 
 
 def stream_feed_files(spark: SparkSession, inbox_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def named_uploads(files: DataFrame, inbox_dir: str) -> DataFrame:
     """The uploads in some feed files and in the inbox's empty ones. Other names are passed over."""
     spark = files.sparkSession
     if empty := Location(spark, f"{inbox_dir}/feeds").empty_files():
-        files = files.unionByName(spark.createDataFrame(pa.table({"name": empty})), True)
+        files = union_all(files, spark.createDataFrame(pa.table({"name": empty})))
     return files.selectExpr(UPLOAD_ID, "body").where("upload_id IS NOT NULL")
 
 
