@@ -87,7 +87,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     """
     docs = corpus.one_row_per_id(docs)
     followers = similarity_components(docs, width, percent).where("doc_id != component_id")
-    return docs.join(followers.select("doc_id"), "doc_id", "anti")
+    # Written by themselves, they have a known size, and the texts stay put while that is small.
+    followers = corpus.write_step(followers.select("doc_id"), "followers").rows
+    return docs.join(followers, "doc_id", "anti")
 
 
 def shingles(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
