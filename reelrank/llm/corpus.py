@@ -156,7 +156,8 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 def apply_edits(docs: DataFrame, edits: DataFrame, edit: Callable[..., Column]) -> DataFrame:
     """Add the fields of ``edit(text, change)``, for ``edits`` of one ``doc_id`` and change each."""
     change = unused_name()
-    joined = docs.join(edits.toDF("doc_id", change), "doc_id", "left")
+    # Edits grow with the corpus, so they are not broadcast; hashing them spares sorting the texts.
+    joined = docs.join(edits.toDF("doc_id", change).hint("shuffle_hash"), "doc_id", "left")
     return with_fields(joined, edit("text", change)).drop(change)
 
 
