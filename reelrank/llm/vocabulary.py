@@ -30,6 +30,9 @@ END = 0
 # Added to every word's count, also to that of a word never seen.
 SMOOTHING = 0.1
 
+# Words of more bytes never get a symbol of their own, which bounds the broadcast list of those.
+LONGEST_FREQUENT_WORD = 256
+
 SPELLED = (
     "doc_id LONG, n_tokens LONG, n_known LONG, unigram_score DOUBLE, spelling_score DOUBLE, "
     "symbols BINARY"
@@ -58,7 +61,7 @@ class Vocabulary:
     def count(
         cls, docs: DataFrame, frequent_words: int = 50_000, classes: int = 256
     ) -> "Vocabulary":
-        """Count every token of every text. A word needs two occurrences to be frequent."""
+        """Count every token of every text. Only a short word seen twice can be frequent."""
         if 1 + classes + frequent_words > np.iinfo(SYMBOL).max:
             raise ValueError("Frequent words and classes together must fit 16 bits.")
 
@@ -69,8 +72,8 @@ class Vocabulary:
         schema = "word BINARY, count LONG"
         tallies = corpus.map_blocks(docs.select("text"), tally, schema, BLOCK_BYTES)
         words = corpus.write_step(aggregate(tallies, ["word"], count="sum(count)"), "words").rows
-        top = words.where("count > 1").orderBy(F.desc("count"), "word").limit(frequent_words)
-        top = top.select("word").toArrow()
+        top = words.where(f"count > 1 AND octet_length(word) <= {LONGEST_FREQUENT_WORD}")
+        top = top.orderBy(F.desc("count"), "word").limit(frequent_words).select("word").toArrow()
         top = top.append_column("symbol", pa.array(1 + classes + np.arange(top.num_rows)))
         frequent = docs.sparkSession.createDataFrame(top, "word BINARY, symbol LONG")
 

@@ -8,7 +8,7 @@ import pytest
 
 from reelrank.llm.chains import Chains
 from reelrank.llm.language_model import score_texts
-from reelrank.llm.vocabulary import Vocabulary
+from reelrank.llm.vocabulary import LONGEST_FREQUENT_WORD, Vocabulary
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, frame, mixed_corpus
 
@@ -59,6 +59,15 @@ def test_the_words_of_a_symbol_and_one_unseen_word_share_all_its_probability(spa
     assert [10 ** scores[n] for n in range(4)] == pytest.approx([1, 21 / 33, 11 / 33, 1 / 33])
 
 
+def test_a_common_long_word_is_counted_but_not_broadcast(spark):
+    long = "x" * (LONGEST_FREQUENT_WORD + 1)
+    vocabulary = Vocabulary.count(frame(spark, {1: f"a a {long} {long} {long}"}))
+    assert vocabulary.frequent.select("word").collect() == [(b"a",)]
+    spelled = vocabulary.spell(frame(spark, {2: long})).first()
+    assert spelled.n_known == 2
+    assert spelled.unigram_score == pytest.approx(log10(3.1 / 6.4) + log10(1.1 / 6.4))
+
+
 def test_latent_states_learn_that_texts_keep_to_one_language(spark):
     rng = random.Random(1)
 
