@@ -35,11 +35,12 @@ def pack_documents(
     A document has ``doc_tokens`` ids: those of its whole text, then ``end_id``. A piece holds
     ``length`` of them from ``start`` on, as little-endian 32-bit ``ids``, and lies at ``offset``
     in its ``sequence_id``. Documents are dealt at random to groups of about ``block_bytes`` that
-    are packed one by one, so the result does not depend on how the input is partitioned.
+    are packed one by one. If all have ids, the result does not depend on their partitioning.
 
     A null or empty text is just the end id. Rows that share an id count as one, that with the
-    greatest text; rows without an id are packed under a null id. Equally long pieces go in the
-    order of their ids. Other columns are ignored, and an empty table gives no pieces.
+    greatest text. Rows without an id are packed under a null id, and dealt by text and partition so
+    that their copies do not meet in one group. Equally long pieces go in the order of their ids.
+    Other columns are ignored, and an empty table gives no pieces.
     """
     docs = corpus.one_row_per_id(docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", "text"))
     groups = corpus.shard_count(docs, block_bytes)
@@ -64,7 +65,7 @@ def pack_documents(
             "offset": offsets,
         }
 
-    shard = bucket(groups, "doc_id", "IF(doc_id IS NULL, text, NULL)")
+    shard = bucket(groups, "doc_id", "nvl2(doc_id, NULL, xxhash64(text, spark_partition_id()))")
     return corpus.map_shards(docs.selectExpr("*", f"{shard} AS shard"), groups, pack, PIECES)
 
 

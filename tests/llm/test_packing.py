@@ -1,5 +1,5 @@
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -51,6 +51,13 @@ def test_packing_does_not_depend_on_partitions_or_order(spark):
     assert packed[0] == packed[1]
 
 
+def test_copies_without_an_id_are_spread_over_the_tasks(spark):
+    docs = spark.range(0, 600, 1, 30).selectExpr("BIGINT(NULL) AS doc_id", "'a copy' AS text")
+    pieces = pack_documents(docs, word_tokenizer(), block_bytes=3_000)
+    tasks = Counter(pieces.selectExpr("spark_partition_id()").collect())
+    assert tasks.total() == 600 and max(tasks.values()) < 300
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     docs = frame(spark, {1: "a " * 12, 2: "b " * 7, 3: None})
     pieces = pack_documents(docs, word_tokenizer(), window=16)
