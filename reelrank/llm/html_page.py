@@ -33,7 +33,7 @@ CONTAINERS = frozenset(
 FURNITURE = frozenset("aside button dialog footer form header menu nav select svg template".split())
 
 # Words in a class, id or role that mark page furniture or an article, and openings of class names
-# that only describe a layout, as in "has-sidebar".
+# that only describe a layout or a topic, as in "has-sidebar" and "tag-social".
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment "
     "comments complementary consent contentinfo cookie cookies copyright discussion foot footer "
@@ -42,7 +42,7 @@ FURNITURE_WORDS = frozenset(
     "sponsored subscribe toolbar topbar topnav widget".split()
 )
 ARTICLE_WORDS = frozenset("article entry post story".split())
-LAYOUT_PREFIXES = ("has-", "no-", "with-", "without-")
+DESCRIBING_PREFIXES = ("category-", "has-", "no-", "tag-", "with-", "without-")
 
 # The share of a container's text that counts for the container around it.
 INHERITED = 0.7
@@ -225,7 +225,7 @@ class Page:
 def _describe(tag: str, attributes: str, in_article: bool) -> Element:
     values = {name: "".join(value) for name, *value in ATTRIBUTE.findall(attributes.lower())}
     classes, own_id = sorted(values.get("class", "").split()), values.get("id", "")
-    names = [name for name in classes if not name.startswith(LAYOUT_PREFIXES)]
+    names = [name for name in classes if not name.startswith(DESCRIBING_PREFIXES)]
     words = {tag, *re.findall("[a-z]+", " ".join([*names, own_id, values.get("role", "")]))}
     marks = (words & FURNITURE_WORDS | {tag} & FURNITURE) - ({"header"} if in_article else set())
     invisible = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")

@@ -35,6 +35,11 @@ def test_furniture_around_the_main_content_is_only_a_wrapper(wrapper):
     assert read(f"{wrapper}<h1>Title</h1><p>Text</p><form>Search</form>") == "Title\nText"
 
 
+@pytest.mark.parametrize("topic", ["tag-social", "category-advertising"])
+def test_the_topic_of_an_article_does_not_make_it_furniture(topic):
+    assert read(f'<div class="post {topic}"><p>Text</p><div class="social">Like</div>') == "Text"
+
+
 @pytest.mark.parametrize("opening", ["<div>", "<b>", "<p><a ", "<!--", "<a x='", "</x>"])
 def test_broken_markup_takes_linear_time(opening):
     assert read("<p>Text</p>" + opening * 50_000) == "Text"
