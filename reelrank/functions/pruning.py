@@ -8,7 +8,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from reelrank.functions.frames import collect_if_small
+from reelrank.functions.frames import aggregate, collect_if_small
 
 MOST_SPANS, MOST_VALUES = 32, 2_000
 
@@ -36,13 +36,24 @@ def near_users_of(rows: DataFrame) -> str:
 
 
 def _values_and_spans(rows: DataFrame, value: str) -> tuple[list[int], Spans]:
-    """Of more distinct values than may be fetched, only the lowest and highest are."""
+    """Of more distinct values than may be fetched, only the extremes of equally wide slots are."""
     present = rows.selectExpr(f"{value} AS value").dropna()
     few = collect_if_small(present.distinct(), MOST_VALUES)
-    if few is None:
-        return [], [tuple(present.selectExpr("min(value)", "max(value)").first())]
-    values = sorted(few["value"].to_pylist())
-    gaps = [(before, after) for before, after in pairwise(values) if after - before > 1]
+    if few is not None:
+        values = sorted(few["value"].to_pylist())
+        return values, _parted_at_widest_gaps(list(zip(values, values)), step=1)
+    lowest, highest = present.selectExpr("min(value)", "max(value)").first()
+    width = (highest - lowest) // MOST_VALUES + 1
+    slotted = present.selectExpr("value", f"value DIV {width}L AS slot")
+    slots = aggregate(slotted, ["slot"], first="min(value)", last="max(value)").drop("slot")
+    return [], _parted_at_widest_gaps(sorted(slots.collect()), step=width)
+
+
+def _parted_at_widest_gaps(spans: Spans, step: int) -> Spans:
+    """Join ordered spans into a few. A gap of no more than one ``step`` is always bridged."""
+    if not spans:
+        return []
+    gaps = [(before, after) for (_, before), (after, _) in pairwise(spans) if after - before > step]
     widest = sorted(nlargest(MOST_SPANS - 1, gaps, key=lambda gap: gap[1] - gap[0]))
     firsts, lasts = [after for _, after in widest], [before for before, _ in widest]
-    return values, list(zip(values[:1] + firsts, lasts + values[-1:]))
+    return list(zip([spans[0][0], *firsts], [*lasts, spans[-1][1]]))
