@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.frames import aggregate, top_per_group
+from reelrank.functions.frames import aggregate
 from reelrank.functions.skew import join_skewed
 from reelrank.llm import corpus
 from reelrank.llm.html_page import Page
@@ -21,8 +21,13 @@ HOST = r"nullif(lower(regexp_extract(url, '^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]
 # A page votes for the path of its best container and against those of so many in all.
 BALLOT_LENGTH = 32
 
-# A path wins with so many votes from this share of the pages that have it; a host keeps so many.
-LEAST_VOTES, LEAST_SHARE, WINNERS = 2, 1 / 3, 16
+# A path wins with so many votes from this share of the pages that have it.
+LEAST_VOTES, LEAST_SHARE = 2, 1 / 3
+
+SUREST_FIRST = "array_sort(collect_set(struct(-share AS doubt, path))).path"
+
+# Pages that agree in these are read alike, so that they need no id.
+PAGE_KEY = (f"{HOST} AS host", "unhex(sha2(html, 256)) AS content")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -42,10 +47,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         paths, texts = zip(*(page.read(preferred or ()) for page, preferred in both))
         return {"text": texts, "n_chars": [len(text) for text in texts], "path": paths}
 
-    winners = corpus.write_step(winning_paths(pages), "host-paths").rows
-    hosted = pages.select(F.struct("*").alias("page"), F.expr(HOST).alias("host"))
-    paths = corpus.unused_name()
-    guided = join_skewed(hosted, winners.toDF("host", paths), ["host"], "left")
+    paths, keys = corpus.unused_name(), ["host", "content"]
+    keyed = pages.select(F.struct("*").alias("page"), *map(F.expr, PAGE_KEY))
+    guided = join_skewed(keyed, _guidance(pages).toDF(*keys, paths), keys, "left")
     guided = guided.select("page.*", paths)
     extracted = corpus.per_text(read, "text STRING, n_chars LONG, path STRING")("html", paths)
     return corpus.with_fields(guided, extracted).drop("html", paths)
@@ -57,22 +61,55 @@ def winning_paths(pages: DataFrame) -> DataFrame:
     A path ranks by its share of votes among the pages that have it. So the path of a rare template
     still comes before a common one that holds something else in that template.
     """
+    return aggregate(_winners(_ballots(pages)), ["host"], paths=SUREST_FIRST)
+
+
+def _guidance(pages: DataFrame) -> DataFrame:
+    """Per ``host`` and ``content``, the winning ``paths`` that the page has, the surest first.
+
+    A page whose surest path is its own choice reads the same without guidance, and gets no row.
+    """
+    with corpus.Scratch() as scratch:
+        ballots = scratch.keep(_ballots(pages), "ballots")
+        winners = scratch.keep(_winners(ballots), "host-paths")
+        own = ballots.selectExpr("host", "content", "choice", "explode(ballot || others) AS digest")
+        matches = join_skewed(own, winners, ["host", "digest"])
+        listed = aggregate(matches, ["host", "content", "choice"], paths=SUREST_FIRST)
+        contested = listed.where("NOT paths[0] <=> choice").drop("choice")
+        return corpus.write_step(contested, "page-paths").rows
+
+
+def _ballots(pages: DataFrame) -> DataFrame:
+    """Per page, the path of its ``choice``, and the digests of all its paths.
+
+    The ``ballot`` holds the choice and then the paths that it beat; ``others`` holds the rest.
+    """
+
+    def fill_in(page: Page) -> tuple[str | None, list[bytes], list[bytes]]:
+        digests, ranked = page.path_digests(), page.best(BALLOT_LENGTH)
+        ballot = [*dict.fromkeys(digests[container] for container in ranked)]
+        return ranked[0].path if ranked else None, ballot, sorted({*digests.values()} - {*ballot})
 
     def vote(html: pa.Array) -> corpus.Columns:
-        ranked = (page.best(BALLOT_LENGTH) for page in _parsed(html))
-        return {"ballot": [[*dict.fromkeys(container.path for container in r)] for r in ranked]}
+        return dict(zip(("choice", "ballot", "others"), zip(*map(fill_in, _parsed(html)))))
+
+    schema = "choice STRING, ballot ARRAY<BINARY>, others ARRAY<BINARY>"
+    hosted = pages.selectExpr(*PAGE_KEY, "html").where("host IS NOT NULL")
+    return corpus.with_fields(hosted, corpus.per_text(vote, schema)("html")).drop("html")
+
 
-    hosted = pages.selectExpr(f"{HOST} AS host", "html").where("host IS NOT NULL")
-    ballots = corpus.with_fields(hosted, corpus.per_text(vote, "ballot ARRAY<STRING>")("html"))
+def _winners(ballots: DataFrame) -> DataFrame:
+    """Every ``path`` that won on a ``host``, with its ``digest`` and its ``share`` of the votes."""
     tallies = aggregate(
-        ballots.selectExpr("host", "posexplode(ballot) AS (place, path)"),
-        ["host", "path"],
-        votes="count_if(place = 0)",
-        share="count_if(place = 0) / (count(*) + 1)",
+        ballots.selectExpr("host", "choice", "posexplode(ballot) AS (place, digest)").selectExpr(
+            "host", "digest", "if(place = 0, choice, NULL) AS vote"
+        ),
+        ["host", "digest"],
+        path="max(vote)",
+        votes="count(vote)",
+        share="count(vote) / (count(*) + 1)",
     )
-    supported = tallies.where(f"votes >= {LEAST_VOTES} AND share >= {LEAST_SHARE}")
-    ranked = top_per_group(supported, ["host"], "share DESC, path", WINNERS)
-    return aggregate(ranked, ["host"], paths="array_sort(collect_list(struct(rank, path))).path")
+    return tallies.where(f"votes >= {LEAST_VOTES} AND share >= {LEAST_SHARE}").drop("votes")
 
 
 def _parsed(html: pa.Array) -> Iterator[Page]:

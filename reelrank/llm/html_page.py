@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
+from hashlib import blake2b
 from heapq import nlargest
 from html import unescape
 from operator import attrgetter
@@ -121,6 +122,14 @@ class Page:
         scored = (container for container in self.containers if container.score)
         return nlargest(count, scored, key=attrgetter("score"))
 
+    def path_digests(self) -> dict[Container, bytes]:
+        """Each container's path in 16 bytes. Spelled out, paths grow with the square of depth."""
+        digests = {}
+        for container in self.containers:
+            chain = digests.get(container.parent, b"") + container.step.encode()
+            digests[container] = blake2b(chain, digest_size=16).digest()
+        return digests
+
     def at(self, path: str) -> list[Container]:
         """The best container at a path, and its other parts: any of the very same classes."""
         children = defaultdict(list)

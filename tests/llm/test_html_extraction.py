@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -7,6 +8,7 @@ from hypothesis import strategies as st
 from reelrank.llm.html_extraction import extract_main_text, winning_paths
 from reelrank.llm.html_page import Page
 from tests.llm.corpora import words
+from tests.tables import TIGHT_LIMITS
 
 PAGES = "page_id LONG, url STRING, html STRING"
 
@@ -84,6 +86,22 @@ def test_unlabelled_templates_can_share_a_host(spark):
     assert [row.text.split("\n") for row in found] == blocks
 
 
+@pytest.mark.parametrize("settings", [{}, TIGHT_LIMITS], ids=["broadcast", "salted"])
+def test_every_template_of_a_large_host_gets_its_consensus(spark, configure, settings):
+    configure(settings)
+    rng, topics = random.Random(3), ["".join(letters) for letters in product("abcdef", repeat=2)]
+    template = '<div class="post category-{}"><p>{}</p></div><div class="y"><p>{}</p></div>'
+    articles = [(topic, words(rng, size)) for topic in topics for size in (0, 5, *[200] * 5)]
+    rows = [
+        (n, "http://a.test/", template.format(*article, words(rng, 40)))
+        for n, article in enumerate(articles)
+    ]
+    pages = spark.createDataFrame(rows * 2, PAGES)
+    found = extract_main_text(pages).orderBy("page_id").collect()
+    assert [row.text for row in found] == [text for _, text in articles for _ in range(2)]
+    assert winning_paths(pages).first().paths == [f"div.category-{t}.post" for t in topics]
+
+
 def test_an_empty_article_at_the_preferred_path_gives_no_text():
     assert Page("<div>Elsewhere</div><article></article>").read(["article"]) == ("article", "")
 
