@@ -29,11 +29,20 @@ PATTERNS = {
 }
 RANDOM = "random"
 
-CANDIDATE = re.compile("([A-Za-z0-9+/_-]{20,})={0,2}")
+# Characters of the shortest usual key, 80 bits in base32.
+SHORTEST = 16
+
+# Runs of the characters of any encoding, and of just one of the three widest.
+CANDIDATE, BASE62, BASE64, BASE64URL = (
+    re.compile(f"([A-Za-z0-9{signs}]{{{SHORTEST},}})={{0,2}}") for signs in ("+/_-", "", "+/", "_-")
+)
 
 # Words and numbers, also in a path or with hyphens, are in no encoding.
 PLAIN = re.compile("(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)?(?:[+/_-]|$))*+")
 
+# A part of a path that is unlikely to be the beginning or the end of a key.
+WORD = re.compile("[A-Za-z][a-z]{2,}")
+
 # Every text with a finding matches this, which Arrow checks far faster than Python could search.
 WORTH_SEARCHING = f"(?i:{ASSIGNMENT})|{CANDIDATE.pattern}"
 
@@ -44,6 +53,10 @@ GRADES_PER_DECADE, FAILING_GRADE = 4, 12
 # Tokens are compared with those in the same band of lengths; the last band has no upper end.
 BAND_CHARS, LAST_BAND = 8, 8
 
+# Below this length, names in camel case often look random. So that they raise the bar neither for
+# longer keys nor for those in one case, such tokens have bands of their own.
+SHORT_CHARS, SHORT_MIXED_BAND, SHORT_ONE_CASE_BAND = 20, 0, 1
+
 
 class Finding(NamedTuple):
     kind: str
@@ -127,25 +140,55 @@ def _findings(text: str, bars: Mapping[int, int]) -> list[Finding]:
         for match in _candidates(text)
         if not is_known[slice(*match.span(1))].all() and _grade(match[1]) < bars[_band(match[1])]
     ]
-    return sorted(known + random, key=lambda finding: finding.start)
+    return sorted(known + _united(random), key=lambda finding: finding.start)
+
+
+def _united(findings: list[Finding]) -> list[Finding]:
+    """Overlapping readings of one key as a single finding."""
+    united = []
+    for finding in sorted(findings):
+        if united and finding.start < united[-1].end:
+            united[-1] = united[-1]._replace(end=max(united[-1].end, finding.end))
+        else:
+            united.append(finding)
+    return united
 
 
 def _candidates(text: str) -> Iterator[re.Match]:
-    for match in CANDIDATE.finditer(text):
-        if not PLAIN.fullmatch(match[1]) and infer_encoding(match[1]):
-            yield match
+    for run in CANDIDATE.finditer(text):
+        if not PLAIN.fullmatch(run[1]):
+            yield from [run] if infer_encoding(run[1]) else _pieces(text, run)
+
+
+def _pieces(text: str, run: re.Match) -> Iterator[re.Match]:
+    """The tokens in a run that mixes encodings, where a sign may part keys or belong to one."""
+    yield from (part for part in BASE62.finditer(text, *run.span()) if not PLAIN.fullmatch(part[1]))
+    for pattern in (BASE64, BASE64URL):
+        for piece in pattern.finditer(text, *run.span()):
+            rest = [part for part in re.split("[+/_-]", piece[1]) if not WORD.fullmatch(part)]
+            # A single long part among words has been tried by itself.
+            is_tried = len(rest) == 1 and len(rest[0]) >= SHORTEST
+            if not (is_tried or PLAIN.fullmatch(piece[1])):
+                yield piece
 
 
 def _decoy(text: str, match: re.Match) -> str | None:
-    """The words around a candidate in camel case, numbered if it has digits; None if too few."""
+    """The words around a candidate in camel case, numbered if it has digits; None if too few.
+
+    A short candidate in one case gets them in that case.
+    """
     length, (start, end) = len(match[1]), match.span()
     after, before = text[end : end + 4 * length], text[max(start - 4 * length, 0) : start]
     glued = "".join(word.title() for word in re.findall(r"\b[A-Za-z]{1,15}\b", f"{after} {before}"))
+    if _band(match[1]) == SHORT_ONE_CASE_BAND:
+        glued = glued.upper() if match[1].isupper() else glued.lower()
     number = "".join(re.findall("[0-9]+", match[1])[-1:])[-2:]
     return glued[: length - len(number)] + number if len(glued) >= length else None
 
 
 def _band(token: str) -> int:
+    if len(token) < SHORT_CHARS:
+        return SHORT_ONE_CASE_BAND if token.isupper() or token.islower() else SHORT_MIXED_BAND
     return min(len(token) // BAND_CHARS, LAST_BAND)
 
 

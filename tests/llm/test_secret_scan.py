@@ -1,4 +1,5 @@
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -57,3 +58,30 @@ def test_keys_are_found_among_identifiers_with_few_false_discoveries(spark):
     assert sum(n >= len(keys) for n in flagged) <= 0.08 * len(flagged)
     assert sum(n < len(keys) for n in flagged) >= 0.85 * len(keys)
     assert bars[20 // 8] < bars[40 // 8]
+
+
+@pytest.mark.parametrize("encoding", ["base62", "base64", "base64url"])
+def test_keys_are_found_in_runs_that_mix_separators(spark, encoding):
+    rng = random.Random(3)
+    keys = [token(rng, encoding, 40) for _ in range(200)]
+    docs = {n: f"example.com/my-hook/{key} {prose(rng, 2)}" for n, key in enumerate(keys)}
+    found = by_id(find_secrets(frame(spark, docs)), "secrets").values()
+    whole = [s for secrets in found for s in secrets if s.start <= 20 and s.end == 60]
+    assert len(whole) >= 0.85 * len(keys)
+    assert all(a.end <= b.start for secrets in found for a, b in pairwise(secrets))
+    assert encoding != "base62" or set(whole) == {("random", 20, 60)}
+
+
+def test_short_seeds_are_judged_by_a_bar_of_their_own(spark):
+    rng = random.Random(4)
+    seeds = [token(rng, "base32", 16) for _ in range(200)]
+    names = ["".join(word(rng).title() for _ in range(20))[:15] + "2" for _ in range(200)]
+    keys = [token(rng, "base62", 20) for _ in range(200)]
+    texts = [f"{prose(rng, 1)} {t} {prose(rng, 1)}" for t in seeds + names + keys]
+    docs = frame(spark, dict(enumerate(texts)))
+    bars = set_bars(docs)
+    found = by_id(find_secrets(docs.where("doc_id < 400"), bars), "secrets")
+    flagged = [n for n, secrets in found.items() if secrets]
+    assert sum(n < len(seeds) for n in flagged) >= 0.5 * len(seeds)
+    assert sum(n >= len(seeds) for n in flagged) <= 0.08 * len(flagged)
+    assert bars[20 // 8] == set_bars(docs.where("doc_id >= 400"))[20 // 8]
