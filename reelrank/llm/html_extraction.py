@@ -18,9 +18,6 @@ from reelrank.llm.html_page import Page
 
 HOST = r"nullif(lower(regexp_extract(url, '^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)', 1)), '')"
 
-# A page votes for the path of its best container and against those of so many in all.
-BALLOT_LENGTH = 32
-
 # A path wins with so many votes from this share of the pages that have it.
 LEAST_VOTES, LEAST_SHARE = 2, 1 / 3
 
@@ -82,11 +79,11 @@ def _guidance(pages: DataFrame) -> DataFrame:
 def _ballots(pages: DataFrame) -> DataFrame:
     """Per page, the path of its ``choice``, and the digests of all its paths.
 
-    The ``ballot`` holds the choice and then the paths that it beat; ``others`` holds the rest.
+    The ``ballot`` holds the choice and then every other scored path; ``others`` holds the rest.
     """
 
     def fill_in(page: Page) -> tuple[str | None, list[bytes], list[bytes]]:
-        digests, ranked = page.path_digests(), page.best(BALLOT_LENGTH)
+        digests, ranked = page.path_digests(), page.best(len(page.containers))
         ballot = [*dict.fromkeys(digests[container] for container in ranked)]
         return ranked[0].path if ranked else None, ballot, sorted({*digests.values()} - {*ballot})
 

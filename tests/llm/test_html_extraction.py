@@ -102,6 +102,26 @@ def test_every_template_of_a_large_host_gets_its_consensus(spark, configure, set
     assert winning_paths(pages).first().paths == [f"div.category-{t}.post" for t in topics]
 
 
+def test_a_path_counts_as_present_however_low_it_ranks(spark):
+    rng = random.Random(4)
+    blocks = [[words(rng, 10) for _ in range(40)] for _ in range(12)]
+    template = '<div class="box">Box</div><{0} class="post"><div>{1}</div></{0}>'
+    htmls = [
+        template.format("main" if n < 2 else "article", "</div><div>".join(own))
+        for n, own in enumerate(blocks)
+    ]
+    htmls += ['<div class="box">Alone</div>'] * 2
+    pages = spark.createDataFrame([(n, "http://a.test/", h) for n, h in enumerate(htmls)], PAGES)
+    found = extract_main_text(pages).orderBy("page_id").collect()
+    assert [row.text.split("\n") for row in found] == [*blocks, ["Alone"], ["Alone"]]
+    assert winning_paths(pages).collect() == [("a.test", ["article.post", "main.post"])]
+
+
+def test_a_very_deep_page_votes_and_is_read_whole(spark):
+    pages = spark.createDataFrame([(1, "http://a/", "<article>" + "<div>x" * 50_000)] * 2, PAGES)
+    assert extract_main_text(pages).select("path", "n_chars").collect() == [("article", 99_999)] * 2
+
+
 def test_an_empty_article_at_the_preferred_path_gives_no_text():
     assert Page("<div>Elsewhere</div><article></article>").read(["article"]) == ("article", "")
 
