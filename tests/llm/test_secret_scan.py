@@ -1,9 +1,11 @@
 import random
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
 import pytest
 
+from reelrank.llm.queries import secret_findings
 from reelrank.llm.randomness import ENCODINGS, infer_encoding, randomness
 from reelrank.llm.secret_scan import find_secrets, set_bars
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, prose, word
@@ -22,13 +24,23 @@ def test_patterns_give_spans_in_code_points(spark):
     } | dict(enumerate(ODD_TEXTS, 3))
     found = by_id(find_secrets(frame(spark, docs)), "secrets", "redacted")
     assert found.pop(1) == (
-        [("assign", 25, 49), ("hex", 25, 49), ("access", 51, 71)],
+        [("assign", 16, 49), ("hex", 25, 49), ("access", 51, 71)],
         "😀 API_KEY' := x Token = \"[SECRET]\" [SECRET]",
     )
-    assert found.pop(2)[0] == [("assign", 21, 33)]
+    assert found.pop(2)[0] == [("assign", 14, 33)]
     assert found == {doc_id: ([], docs[doc_id]) for doc_id in range(3, len(docs) + 1)}
 
 
+def test_the_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    docs = {1: f"é my_token: '{'0f' * 12}' passwd=AKIA{'A' * 16}", 2: None}
+    frame(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:5:37,hex:13:37,assign:39:66,access:46:66"
+    assert sorted(map(tuple, secret_findings(spark, str(tmp_path)).collect())) == [
+        (1, 2, 1, 1, sha256(spans.encode()).hexdigest(), spans),
+        (2, 0, 0, 0, sha256(b"").hexdigest(), ""),
+    ]
+
+
 @pytest.mark.parametrize("encoding", ENCODINGS)
 def test_random_tokens_have_about_uniform_p_values(encoding):
     rng = random.Random(1)
