@@ -5,12 +5,15 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from functools import reduce
+from math import ceil
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.limits import SORTED_ROWS
+
 PAIR = ["user_id", "movie_id"]
 
 
@@ -51,6 +54,26 @@ def not_yet_in(known: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return rows.join(nearby, whole == F.col("known"), "anti")
 
 
+def spread(rows: DataFrame, *keys: str, size: int) -> DataFrame:
+    """Bring each key's rows into one task, with as many tasks as ``size`` rows need.
+
+    Spark merges shuffle partitions that are small but does not split large ones for a sort or an
+    aggregate, so with the session's number of them a task's memory would grow with the data.
+    """
+    return rows.repartition(*_task_count(rows.sparkSession, size), *keys)
+
+
+def in_ranges(rows: DataFrame, *keys: str, size: int) -> DataFrame:
+    """As ``spread``, but every task gets one range of the keys."""
+    return rows.repartitionByRange(*_task_count(rows.sparkSession, size), *keys)
+
+
+def _task_count(spark: SparkSession, size: int) -> list[int]:
+    """A count that keeps all cores equally busy; none where one task would do, so Spark decides."""
+    cores, needed = spark.sparkContext.defaultParallelism, ceil(size / SORTED_ROWS.of(spark))
+    return [cores * ceil(needed / cores)] if needed > 1 else []
+
+
 def clustered(rows: DataFrame, *keys: str) -> DataFrame:
     """In ranges of the keys and sorted, so that once written a filter on them skips most files."""
     return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)

@@ -12,6 +12,7 @@ from math import ceil, log2
 from pyspark.sql import DataFrame
 
 from reelrank.functions.expressions import bucket
+from reelrank.functions.frames import aggregate, spread
 from reelrank.limits import HOT_KEY_ROWS
 
 LEAST_BUCKETS, BUCKETS_PER_PARTITION = 256, 4
@@ -19,11 +20,15 @@ LEAST_BUCKETS, BUCKETS_PER_PARTITION = 256, 4
 
 @dataclass(frozen=True)
 class Skew:
-    """Which hash buckets of ``keys`` are crowded, listed by the number of pieces they need."""
+    """Which hash buckets of ``keys`` are crowded, listed by the number of pieces they need.
+
+    ``size`` is the number of all rows, or 0 if they were too few to be worth counting.
+    """
 
     keys: Sequence[str]
     buckets: int
     crowded: Mapping[int, Sequence[int]]
+    size: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Skew":
@@ -31,7 +36,7 @@ class Skew:
         spark = rows.sparkSession
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         buckets = max(LEAST_BUCKETS, BUCKETS_PER_PARTITION * partitions)
-        crowded = defaultdict(list)
+        crowded, sizes = defaultdict(list), {}
         if not is_small(rows):
             numbered = rows.selectExpr(f"{bucket(buckets, *keys)} AS bucket")
             sizes = dict(numbered.groupBy("bucket").count().collect())
@@ -39,7 +44,7 @@ class Skew:
             for number, size in sizes.items():
                 if size > fair_size:
                     crowded[2 ** ceil(log2(size / fair_size))].append(number)
-        return cls(keys, buckets, crowded)
+        return cls(keys, buckets, crowded, sum(sizes.values()))
 
     @property
     def _pieces(self) -> str:
@@ -67,8 +72,19 @@ class Skew:
         Without hot keys, no later grouping that includes the keys needs another shuffle.
         """
         if not self.crowded:
-            return rows.repartition(*self.keys)
-        return self._salted(rows).repartition(*self.keys, "salt").drop("salt")
+            return spread(rows, *self.keys, size=self.size)
+        return self._in_pieces(rows).drop("salt")
+
+    def reduce(self, rows: DataFrame, *more_keys: str, **measures: str) -> DataFrame:
+        """Group by the keys and ``more_keys``, with measures that also merge their own results."""
+        keys = [*self.keys, *more_keys]
+        if not self.crowded:
+            return aggregate(self.gather(rows), keys, **measures)
+        pieces = aggregate(self._in_pieces(rows), [*keys, "salt"], **measures)
+        return aggregate(spread(pieces, *keys, size=self.size), keys, **measures)
+
+    def _in_pieces(self, rows: DataFrame) -> DataFrame:
+        return spread(self._salted(rows), *self.keys, "salt", size=self.size)
 
     def _salted(self, rows: DataFrame) -> DataFrame:
         """Salts repeat when a task is retried, yet differ for equal rows of other partitions."""

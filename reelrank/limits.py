@@ -33,6 +33,9 @@ HOT_KEY_ROWS = Limit("hotKeyRows", 250_000)
 # Pairs or links that one task is asked to hold in memory.
 TASK_ROWS = Limit("taskRows", 4_000_000)
 
+# Rows that one task is asked to sort or group after a shuffle.
+SORTED_ROWS = Limit("sortedRows", 500_000)
+
 # Movies that a user may have rated for all overlaps among them to be counted one by one.
 LONGEST_HISTORY = Limit("longestHistory", 10_000)
 

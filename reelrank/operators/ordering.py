@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from reelrank.functions.frames import aggregate, union_all
+from reelrank.functions.frames import aggregate, in_ranges, spread, union_all
 from reelrank.functions.skew import Skew
 from reelrank.sources.folders import materialize
 
@@ -35,10 +35,12 @@ class Scan:
 
     def per_group(self, rows: DataFrame, groups: Skew) -> DataFrame:
         """Walk each group of the keys of ``groups``, which are never null, by itself."""
+        keys, size = groups.keys, groups.size
         if not groups.crowded:
-            return self._in_windows(rows, groups.keys)
+            return self._in_windows(groups.gather(rows), keys)
         ordinary, hot = groups.separate(rows)
-        return union_all(self._in_windows(ordinary, groups.keys), self._in_ranges(hot, groups.keys))
+        ordinary = spread(ordinary, *keys, size=size)
+        return union_all(self._in_windows(ordinary, keys), self._in_ranges(hot, keys, size))
 
     def overall(self, rows: DataFrame) -> DataFrame:
         """Walk all rows as one group."""
@@ -55,9 +57,9 @@ class Scan:
             *(f"lead({value}) OVER ({window}) AS {name}" for name, value in self.following.items()),
         )
 
-    def _in_ranges(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _in_ranges(self, rows: DataFrame, keys: Sequence[str], size: int = 0) -> DataFrame:
         # The ranges' bounds differ from one plan to the next, so they are fixed by writing them.
-        ranges = rows.repartitionByRange(*keys, *self.order)
+        ranges = in_ranges(rows, *keys, *self.order, size=size)
         ranges = materialize(ranges.selectExpr("*", "spark_partition_id() AS range_no"), "ranges")
 
         piece, place = [*keys, "range_no"], f"struct({', '.join(self.order)})"

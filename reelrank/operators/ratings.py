@@ -72,8 +72,7 @@ def rating_versions(events: DataFrame) -> DataFrame:
     Of several ratings at one instant the highest counts, and repeating a rating opens no version.
     """
     pairs = Skew.of(events, PAIR)
-    ratings = pairs.gather(timed_ratings(events))
-    instants = aggregate(ratings, [*PAIR, "event_time"], rating="max(rating)")
+    instants = pairs.reduce(timed_ratings(events), "event_time", rating="max(rating)")
     changes = Scan(["event_time"], previous={"earlier": "rating"}).per_group(instants, pairs)
     changes = changes.where("rating IS DISTINCT FROM earlier")
     numbering = Scan(["event_time"], sums={"version": "1"}, following={"valid_to": "event_time"})
