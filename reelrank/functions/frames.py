@@ -74,9 +74,9 @@ def _task_count(spark: SparkSession, size: int) -> list[int]:
     return [cores * ceil(needed / cores)] if needed > 1 else []
 
 
-def clustered(rows: DataFrame, *keys: str) -> DataFrame:
+def clustered(rows: DataFrame, *keys: str, size: int = 0) -> DataFrame:
     """In ranges of the keys and sorted, so that once written a filter on them skips most files."""
-    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return in_ranges(rows, *keys, size=size).sortWithinPartitions(*keys)
 
 
 @contextmanager

@@ -55,12 +55,21 @@ class Skew:
         )
         return f"CASE {cases} ELSE 1 END" if cases else "1"
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join that copies hot keys' lookup rows to every piece."""
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", size: int = 0
+    ) -> DataFrame:
+        """An inner, left, semi or anti join that copies hot keys' lookup rows to every piece.
+
+        Given a ``size``, it takes as many tasks as sorting so many rows needs.
+        """
+
+        def join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+            return left.join(spread(right, *keys, size=size) if size else right, list(keys), how)
+
         if not self.crowded:
-            return rows.join(lookup, list(self.keys), how)
+            return join(rows, lookup, *self.keys)
         copies = lookup.selectExpr("*", f"explode(sequence(0, {self._pieces} - 1)) AS salt")
-        return self._salted(rows).join(copies, [*self.keys, "salt"], how).drop("salt")
+        return join(self._salted(rows), copies, *self.keys, "salt").drop("salt")
 
     def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and those of hot keys and of the keys in their buckets."""
@@ -98,6 +107,7 @@ def join_skewed(
     keys: Sequence[str],
     how: str = "inner",
     like: DataFrame | None = None,
+    size: int = 0,
 ) -> DataFrame:
     """Join rows that may pile up on a few keys to a lookup that has few rows per key.
 
@@ -105,7 +115,7 @@ def join_skewed(
     """
     if is_small(lookup):
         return rows.join(lookup, list(keys), how)
-    return Skew.of(rows if like is None else like, keys).join(rows, lookup, how)
+    return Skew.of(rows if like is None else like, keys).join(rows, lookup, how, size)
 
 
 def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
@@ -115,6 +125,11 @@ def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
 
 
+def size_of(rows: DataFrame, weight: str = "1") -> int:
+    """The rows' number or total ``weight``, to size tasks by; 0 if they are not worth counting."""
+    return 0 if is_small(rows) else rows.selectExpr(f"coalesce(sum({weight}), 0)").first()[0]
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark, going by its own estimate of their size, would broadcast these rows."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

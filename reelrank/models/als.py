@@ -60,8 +60,9 @@ def fit_together(
 
 
 def pair_table(events: DataFrame, *grid: AlsSettings, **more: str) -> DataFrame:
-    """The only scan of the log that a fit needs: its ``pair_terms``, written once."""
-    return materialize(pair_terms(events, *grid, **more), "pairs")
+    """All that a fit needs of the log: its ``pair_terms``, written once."""
+    by_pair = Skew.of(events, PAIR).gather(events)
+    return materialize(pair_terms(by_pair, *grid, **more), "pairs")
 
 
 def fit_pairs(

@@ -99,11 +99,16 @@ def title_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def with_titles(
-    rows: DataFrame, movies: DataFrame, id_column: str = "movie_id", title_column: str = "title"
+    rows: DataFrame,
+    movies: DataFrame,
+    id_column: str = "movie_id",
+    title_column: str = "title",
+    size: int = 0,
 ) -> DataFrame:
     """Add each movie's title, which is null for a movie outside the catalog."""
     titles = movies.selectExpr(f"movie_id AS {id_column}", f"title AS {title_column}")
-    return join_skewed(rows, titles, [id_column], "left").select(*rows.columns, title_column)
+    titled = join_skewed(rows, titles, [id_column], "left", size=size)
+    return titled.select(*rows.columns, title_column)
 
 
 def in_catalog(rows: DataFrame, movies: DataFrame) -> DataFrame:

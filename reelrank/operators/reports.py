@@ -6,8 +6,8 @@ with a null title.
 
 from pyspark.sql import DataFrame
 
-from reelrank.functions.frames import PAIR, aggregate, union_all
-from reelrank.functions.skew import Skew, join_skewed
+from reelrank.functions.frames import PAIR, aggregate, spread, union_all
+from reelrank.functions.skew import Skew, is_small, join_skewed, size_of
 from reelrank.operators.catalog import with_titles
 from reelrank.operators.ordering import Scan
 
@@ -51,13 +51,13 @@ def user_reports(
     """
     run = {"run_id": "max(run_id)"} if with_run else {}
     entries = _entries(ratings, recommendations, *run)
-    if users is not None:
-        entries = entries.join(users, "user_id", "semi")
+    size = size_of(entries)
     # Lists cannot shrink before the shuffle, so only ids are shuffled and the titles added after.
-    entries = entries.repartition("user_id")
+    # Spark skips the second shuffle unless the catalog is too large to broadcast.
+    titled = with_titles(_by_user(entries, users, size), movies, size=size)
     entry = "struct(movie_id, title)"
     lists = aggregate(
-        with_titles(entries, movies),
+        spread(titled, "user_id", size=size),
         ["user_id"],
         rated=f"sort_array(collect_list(IF(is_rated, {entry}, NULL)))",
         recommended=f"sort_array(collect_list(IF(is_rated, NULL, {entry})))",
@@ -114,6 +114,16 @@ def with_parsed_lists(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("*", f"inline(array(from_json(document, '{DOCUMENT_SCHEMA}')))")
 
 
+def _by_user(entries: DataFrame, users: DataFrame | None, size: int) -> DataFrame:
+    """The entries of the ``users``, or of everyone, with each user's in one task."""
+    if users is None:
+        return spread(entries, "user_id", size=size)
+    if is_small(users):
+        return spread(entries.join(users, "user_id", "semi"), "user_id", size=size)
+    # A semi join would be moved ahead of the shuffle, and sort all entries in tasks of its own.
+    return spread(entries, "user_id", size=size).join(requested_users(users), "user_id")
+
+
 def _entries(ratings: DataFrame, recommendations: DataFrame, *more: str) -> DataFrame:
     return union_all(
         ratings.selectExpr(*PAIR, "true AS is_rated"),

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelrank.functions.frames import aggregate, clustered, union_all
+from reelrank.functions.skew import size_of
 from reelrank.sources.folders import Location
 
 # Makes one table of the rows of several commits, which it gets oldest first.
@@ -84,24 +85,26 @@ class Table:
     def seed(self, rows: DataFrame) -> None:
         """Give a table that was never written its first rows."""
         if not self.version():
-            self.replace(rows, "seed", version=0)
+            self.replace(rows, "seed", version=0, size=size_of(rows) if self.sort_by else 0)
 
     def replace(
-        self, rows: DataFrame, label: str | None = None, version: int | None = None
+        self, rows: DataFrame, label: str | None = None, version: int | None = None, size: int = 0
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written.
 
+        Their ``size``, or an upper bound of it, decides how many tasks sort them.
+
         Raises:
             RuntimeError: If the table has moved on from the ``version`` that the rows rest on.
         """
-        return self._scan(self._write(rows, label or new_label("replace"), 1, version))
+        return self._scan(self._write(rows, label or new_label("replace"), 1, version, size))
 
     def update(
-        self, change: Callable[[DataFrame], DataFrame], label: str | None = None
+        self, change: Callable[[DataFrame], DataFrame], label: str | None = None, size: int = 0
     ) -> DataFrame:
         """Replace the table by a function of its rows, refusing to lose a write made meanwhile."""
         version = self.version()
-        return self.replace(change(self._as_of(version)), label, version)
+        return self.replace(change(self._as_of(version)), label, version, size)
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add rows that would be a valid table by themselves, and return them as written."""
@@ -141,7 +144,12 @@ class Table:
         return sorted(map(self._folder, set(old) - set(self._back_from(settled))))
 
     def _write(
-        self, rows: DataFrame, label: str, first: int | None = None, version: int | None = None
+        self,
+        rows: DataFrame,
+        label: str,
+        first: int | None = None,
+        version: int | None = None,
+        size: int = 0,
     ) -> Commit:
         if commit := self._labelled(label):
             return commit
@@ -149,7 +157,7 @@ class Table:
         commit = Commit(version + 1, first or version + 1, uuid.uuid4().hex[:8], label)
         rows = rows.to(StructType.fromDDL(self.schema))
         if self.sort_by and first == 1:
-            rows = clustered(rows, *self.sort_by)
+            rows = clustered(rows, *self.sort_by, size=size)
         elif self.sort_by:
             rows = rows.sortWithinPartitions(*self.sort_by)
         rows.write.parquet(self._folder(commit))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from reelrank.functions.frames import not_yet_in, run_together, union_all
 from reelrank.functions.pruning import near_users_of, spans_of, within
-from reelrank.functions.skew import join_skewed
+from reelrank.functions.skew import join_skewed, size_of
 from reelrank.operators.activity import conversions, hours_reached, with_hour
 from reelrank.operators.reports import DOCUMENT_SCHEMA, requested_users, user_reports, with_status
 from reelrank.sources.schemas import INPUTS
@@ -54,8 +54,10 @@ def answer_lookups(store: Store, requests: DataFrame, label: str) -> None:
 
 def answers_given(store: Store) -> DataFrame:
     """Every answered request with its response, and the ``run_id`` that its list came from."""
-    asked, responses = _answer_tables(store)
-    answers = join_skewed(asked.read(), responses.read(), ["batch", "user_id"], "left")
+    asked, responses = (table.read() for table in _answer_tables(store))
+    titles = size_of(responses, "array_size(rated) + array_size(recommended)")
+    size = titles + size_of(asked)
+    answers = join_skewed(asked, responses, ["batch", "user_id"], "left", size=size)
     return answers.where("user_id IS NULL OR status IS NOT NULL").selectExpr(
         "request_id",
         "user_id",

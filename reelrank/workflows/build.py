@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Row
 
 from reelrank.errors import NoRatingsError
 from reelrank.functions.expressions import EVENT_TIME
-from reelrank.functions.frames import PAIR, run_together, union_all
+from reelrank.functions.frames import PAIR, run_together, spread, union_all
+from reelrank.functions.skew import size_of
 from reelrank.models import als
 from reelrank.models.settings import AlsSettings
 from reelrank.operators.factor_model import FactorModel
@@ -35,7 +36,7 @@ def build(
 ) -> Row:
     """Train on ``events`` and store each user's best unrated ``movies``. Returns the run's counts.
 
-    The events are read once. The recommendations are committed last, after the run is recorded, the
+    Events are grouped once. The recommendations are committed last, after the run is recorded, the
     model is saved and the ratings table is up to date. A ``label`` names the work, which is skipped
     only if it is the last that the recommendations took. Without one, the last run is resumed if
     it did not get that far, and otherwise a new one begins. With ``keep_old``, the rows of earlier
@@ -57,7 +58,8 @@ def build(
             lambda: merge_ratings(store, pairs.select(*PAIR, "latest.*")),
             lambda: als.fit_pairs(pairs, [settings]),
         )
-        lists = as_run(best_unrated(model, movies, pairs, k), run["run_id"])
+        rated = spread(pairs, "user_id", size=size_of(pairs))
+        lists = as_run(best_unrated(model, movies, rated, k), run["run_id"])
         release(store, model, lists, label, keep_old)
     return run
 
@@ -72,9 +74,11 @@ def release(store: Store, model: FactorModel, rows: DataFrame, label: str, keep_
 
 def publish_lists(store: Store, rows: DataFrame, label: str, keep_old: bool) -> DataFrame:
     """Commit a run's materialized rows in one step, and return the table as that run left it."""
+    size = size_of(rows)
     if keep_old:
-        return store.recommendations.update(lambda stored: merged(stored, rows), label)
-    return store.recommendations.replace(rows, label)
+        size += size_of(store.recommendations.read())
+        return store.recommendations.update(lambda stored: merged(stored, rows), label, size)
+    return store.recommendations.replace(rows, label, size=size)
 
 
 def next_run_id(store: Store) -> int:

@@ -7,7 +7,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from reelrank.errors import MalformedLinesError
-from reelrank.functions.frames import not_yet_in, run_together
+from reelrank.functions.frames import PAIR, not_yet_in, run_together, union_all
+from reelrank.functions.skew import Skew
 from reelrank.operators.rating_lines import (
     REASONS,
     delivery_verdicts,
@@ -81,7 +82,10 @@ def merge_ratings(store: Store, ratings: DataFrame) -> None:
 
     This needs no label, since merging the same ratings again changes nothing.
     """
-    store.ratings.update(lambda stored: latest_ratings(stored, ratings))
+    pairs = Skew.of(union_all(store.ratings.read(), ratings), PAIR)
+    store.ratings.update(
+        lambda stored: latest_ratings(pairs.gather(union_all(stored, ratings))), size=pairs.size
+    )
 
 
 def _add_once(table: Table, rows: DataFrame, label: str | None) -> None:

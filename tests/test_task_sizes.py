@@ -3,7 +3,13 @@
 import pytest
 
 from reelrank import limits
+from reelrank.models.als import pair_table
+from reelrank.models.settings import AlsSettings
 from reelrank.operators.ratings import rating_versions
+from reelrank.operators.reports import user_reports
+from reelrank.streaming.lookups import answer_lookups, answers_given
+from reelrank.workflows.adoption import adopt_tables
+from reelrank.workflows.build import build
 from tests.compare import assert_rows, rows_of
 
 ROWS, ROWS_PER_TASK = 6000, 250
@@ -44,3 +50,29 @@ def test_the_history_is_rebuilt_in_tasks_of_bounded_size(spark, configure, small
     versions = rating_versions(log_of(spark, user))
     assert_rows(versions, expected)
     assert most_rows(versions.where("user_id != 0")) < 2 * ROWS_PER_TASK
+
+
+def test_lookups_are_answered_in_tasks_of_bounded_size(spark, store, small_tasks):
+    small_tasks()
+    movies = spark.range(6).selectExpr("id AS movie_id", "string(id) AS title")
+    pairs = spark.range(ROWS).selectExpr("id DIV 6 AS user_id", "id % 6 AS movie_id")
+    ratings = pairs.where("movie_id < 4")
+    lists = pairs.where("movie_id >= 4").selectExpr("*", "1L AS run_id")
+    requests = spark.range(ROWS // 6).selectExpr("id AS request_id", "id AS user_id")
+    adopt_tables(store, movies, ratings, lists)
+    answer_lookups(store, requests, "batch")
+
+    expected = [(user, ["0", "1", "2", "3"], ["4", "5"]) for user in range(ROWS // 6)]
+    reports = user_reports(ratings, lists, movies, requests.select("user_id"))
+    for answers in (reports, answers_given(store)):
+        assert sorted(answers.select("user_id", "rated", "recommended").collect()) == expected
+        assert 6 * most_rows(answers.where("status = 'ok'")) < 2 * ROWS_PER_TASK
+
+
+def test_a_build_groups_and_sorts_in_tasks_of_bounded_size(spark, store, small_tasks):
+    small_tasks()
+    log, settings = log_of(spark, movie="id % 11"), AlsSettings(iterations=1)
+    build(store, log, spark.range(11).toDF("movie_id"), settings)
+    tables = pair_table(log, settings), store.ratings.read(), store.recommendations.read()
+    assert [table.count() for table in tables] == [ROWS, ROWS, 11 * 1000 - ROWS]
+    assert all(most_rows(table, "input_file_name()") < 2 * ROWS_PER_TASK for table in tables)
