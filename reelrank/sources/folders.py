@@ -1,11 +1,13 @@
 """Folders on whichever file system the cluster shares, and scratch space within it."""
 
+import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from py4j.java_gateway import get_java_class
 from pyspark.sql import DataFrame, SparkSession
 
 _SHORT_LIVED: ContextVar[list["Intermediate"]] = ContextVar("short_lived")
@@ -24,7 +26,18 @@ class Location:
 
     def names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
+        return self._names(self._entries())
+
+    def empty_files(self) -> list[str]:
+        """The names of the files in this folder that have no bytes, and so give Spark no row."""
+        entries = self._entries()
+        listed = enumerate(zip(self._names(entries), self._sizes(entries), strict=True))
+        return [name for place, (name, size) in listed if not size and entries[place].isFile()]
+
+    def _entries(self) -> Sequence:
+        return self._files.listStatus(self._path) if self.exists() else []
+
+    def _names(self, entries: Sequence) -> list[str]:
         if not len(entries):
             return []
         # The paths leave the JVM as one text, "{a,b}"; a call per entry would be far slower.
@@ -32,10 +45,21 @@ class Location:
         text = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return f",{text[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
 
-    def empty_files(self) -> list[str]:
-        """The names of the files in this folder that have no bytes, and so give Spark no row."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
-        return [e.getPath().getName() for e in entries if not e.getLen() and e.isFile()]
+    def _sizes(self, entries: Sequence) -> list[int]:
+        if not (count := len(entries)):
+            return []
+        # This is Java's ``sizes.replaceAll(FileStatus::getLen)``, so they too leave as one text.
+        java, status = self._jvm.java, getattr(self._jvm, "org.apache.hadoop.fs.FileStatus")
+        method = get_java_class(status).getMethod("getLen", None)
+        length = java.lang.invoke.MethodHandleProxies.asInterfaceInstance(
+            get_java_class(java.util.function.UnaryOperator),
+            java.lang.invoke.MethodHandles.publicLookup().unreflect(method),
+        )
+        objects = java.lang.reflect.Array.newInstance(get_java_class(java.lang.Object), count)
+        java.lang.System.arraycopy(entries, 0, objects, 0, count)
+        sizes = java.util.ArrayList(java.util.Arrays.asList(objects))
+        sizes.replaceAll(length)
+        return json.loads(sizes.toString())
 
     def create_folder(self) -> None:
         self._files.mkdirs(self._path)

@@ -1,7 +1,8 @@
 """Text formats: ratings files and catalog feeds coming in, JSON documents going out."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -21,9 +22,35 @@ LINES_WITH_PLACES = (
     "_metadata.file_block_start AS block",
 )
 
+BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+FILE_NAME = "_metadata.file_name AS name"
+
 # A feed file in a followed folder is named by its upload id, with any extension.
 UPLOAD_ID = r"try_cast(regexp_extract(name, r'^(-?[0-9]+)(\.|$)') AS BIGINT) AS upload_id"
 
+# What a file is charged besides its bytes when files are dealt to tasks.
+FILE_BYTES = 64 << 10
+
+
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Let tasks take many files each during the block, unless the session has its own settings.
+
+    By default Spark looks up a batch's files in a task each, up to 10,000 tasks, and then reads at
+    most 32 files per task. With small files, starting those tasks is nearly all the work.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 4 * cores,
+        "spark.sql.files.openCostInBytes": FILE_BYTES,
+    }
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                restore.callback(spark.conf.unset, name)
+        yield
+
 
 def read_rating_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Every ``record`` of UTF-8 ratings files. Large files are split over many tasks."""
@@ -65,7 +92,7 @@ def read_catalog_feeds(spark: SparkSession, paths: Sequence[str], first_id: int)
     """
     files = [file for path in paths for file in sorted(spark.read.text(path).inputFiles())]
     if len(set(files)) < len(files):
-        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for file in set(files)]
+        paths = [_literally(unquote(file)) for file in set(files)]
     numbered = pa.table({"upload_id": range(first_id, first_id + len(files)), "file": files})
     uploads = spark.createDataFrame(numbered, "upload_id BIGINT, file STRING")
     bodies = spark.read.text(list(paths), wholetext=True)
@@ -74,19 +101,39 @@ def read_catalog_feeds(spark: SparkSession, paths: Sequence[str], first_id: int)
 
 
 def stream_feed_files(spark: SparkSession, inbox_dir: str) -> DataFrame:
-    """The ``name`` and ``body`` of each non-empty file that arrives in the inbox's ``feeds``."""
-    bodies = file_stream(spark).text(maybe(inbox_dir, "feeds"), wholetext=True)
-    return bodies.selectExpr("_metadata.file_name AS name", "value AS body")
+    """The non-empty files that arrive in the inbox's ``feeds``, for ``named_uploads``."""
+    # The reader of whole texts would copy the Hadoop configuration for each file, under one lock.
+    files = file_stream(spark).load(maybe(inbox_dir, "feeds"), "binaryFile", BINARY_FILE)
+    return files.selectExpr("path", FILE_NAME, "CAST(content AS STRING) AS body")
 
 
 def named_uploads(files: DataFrame, inbox_dir: str) -> DataFrame:
     """The uploads in some feed files and in the inbox's empty ones. Other names are passed over."""
     spark = files.sparkSession
-    if empty := Location(spark, f"{inbox_dir}/feeds").empty_files():
+    folder = Location(spark, f"{inbox_dir}/feeds")
+    if any(map(re.compile(COMPRESSED, re.IGNORECASE).search, folder.names())):
+        files = _decompressed(files)
+    if empty := folder.empty_files():
         files = union_all(files, spark.createDataFrame(pa.table({"name": empty})))
     return files.selectExpr(UPLOAD_ID, "body").where("upload_id IS NOT NULL")
 
 
+def _decompressed(files: DataFrame) -> DataFrame:
+    """The files, with the compressed ones read again as text."""
+    is_compressed = f"name RLIKE r'(?i){COMPRESSED}'"
+    paths = [_literally(row.path) for row in files.where(is_compressed).select("path").collect()]
+    if not paths:
+        return files
+    texts = files.sparkSession.read.text(paths, wholetext=True)
+    plain = files.where(f"NOT {is_compressed}")
+    return union_all(plain, texts.selectExpr(FILE_NAME, "value AS body"))
+
+
+def _literally(path: str) -> str:
+    """A pattern that matches only this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def write_documents(documents: DataFrame, folder: str) -> None:
     """Write one line per user into a new folder: the id, a tab and the JSON document."""
     documents.selectExpr(r"concat(user_id, '\t', document)").write.text(folder)

@@ -1,6 +1,7 @@
 """The whole application, running continuously."""
 
 import logging
+from contextlib import ExitStack
 from threading import Event
 from time import monotonic
 
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelrank.errors import NoRatingsError
 from reelrank.models.settings import AlsSettings
 from reelrank.sources.inputs import stream_input
+from reelrank.sources.text_files import many_small_files
 from reelrank.streaming import runner
 from reelrank.streaming.lookups import answer_lookups
 from reelrank.streaming.text_intake import text_streams
@@ -54,6 +56,7 @@ class Service:
         self.settings, self.poll_every = settings, poll_every
         self.text_files, self.keep_old = text_files, keep_old
         self._streams: list[StreamingQuery] = []
+        self._session_settings = ExitStack()
 
     def __enter__(self) -> "Service":
         spark, inbox = self.store.spark, self.inbox_dir
@@ -61,6 +64,8 @@ class Service:
         for name in ["lookup_requests"] if self.text_files else HANDLERS:
             streams[name] = stream_input(spark, inbox, name, must_exist=False), HANDLERS[name]
         try:
+            if self.text_files:
+                self._session_settings.enter_context(many_small_files(spark))
             for name, (source, handler) in streams.items():
                 stream = runner.start(self.store, name, source, handler, self.poll_every)
                 self._streams.append(stream)
@@ -70,8 +75,9 @@ class Service:
         return self
 
     def __exit__(self, *_error) -> None:
-        while self._streams:
-            self._streams.pop().stop()
+        with self._session_settings:
+            while self._streams:
+                self._streams.pop().stop()
 
     def catch_up(self) -> None:
         """Wait until everything that is in the inbox has been processed."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.functions.frames import cached, run_together, union_all
 from reelrank.operators.catalog import with_titles
 from reelrank.sources.text_files import (
+    many_small_files,
     named_uploads,
     rating_records,
     stream_feed_files,
@@ -43,7 +44,8 @@ def take_in_text(store: Store, inbox_dir: str) -> None:
     """Take in the files that have arrived since the last call, and return."""
     streams = text_streams(store.spark, inbox_dir).items()
     steps = (partial(catch_up, store, name, *stream) for name, stream in streams)
-    run_together(store.spark, *steps)
+    with many_small_files(store.spark):
+        run_together(store.spark, *steps)
 
 
 def records_taken(store: Store) -> DataFrame:

@@ -1,8 +1,12 @@
 """Following folders of text files. The malformed records are made up for the tests."""
 
+import gzip
 from pathlib import Path
+from threading import current_thread, main_thread
 
 import pytest
+from py4j.java_gateway import GatewayClient
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from reelrank.models.settings import AlsSettings
@@ -58,3 +62,40 @@ def test_the_running_service_takes_text_and_can_keep_old_lists(tmp_path, store):
         service.rebuild()
     lists = store.recommendations.read().select("user_id", "movie_id", "run_id")
     assert_rows(lists, [(10, 2, 1), (11, 1, 2)])
+
+
+def test_many_small_feeds_take_fewer_tasks_than_files(spark, tmp_path, store):
+    def tasks_so_far() -> int:
+        probe = spark.sparkContext.parallelize([0], 1)
+        return probe.map(lambda _: TaskContext.get().taskAttemptId()).first()
+
+    drop_off(tmp_path, {f"feeds/{n}": f"{n}::Title {n}" for n in range(600)})
+    before = tasks_so_far()
+    take_in_text(store, str(tmp_path))
+    assert tasks_so_far() - before < 600
+    titles = store.catalog.read().select("movie_id", "title")
+    assert_rows(titles, [(n, f"Title {n}") for n in range(600)])
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_empty_files_are_found_without_a_call_per_file(spark, tmp_path, monkeypatch):
+    drop_off(tmp_path, {str(n): "x" for n in range(1000)} | {"a, b": "", "inner/c": ""})
+    calls, send = [], GatewayClient.send_command
+
+    def count_and_send(client, command, *args, **options):
+        if current_thread() is main_thread():
+            calls.append(command)
+        return send(client, command, *args, **options)
+
+    monkeypatch.setattr(GatewayClient, "send_command", count_and_send)
+    assert Location(spark, str(tmp_path)).empty_files() == ["a, b"]
+    assert 0 < len(calls) < 200
+
+
+def test_compressed_feeds_are_taken_beside_plain_ones(tmp_path, store):
+    inbox = tmp_path / "in box"
+    drop_off(inbox, {"feeds/1.txt": "1::Plain é"})
+    (inbox / "feeds/2.[a] b.gz").write_bytes(gzip.compress("2::Packed é".encode()))
+    take_in_text(store, str(inbox))
+    titles = store.catalog.read().select("movie_id", "title")
+    assert_rows(titles, [(1, "Plain é"), (2, "Packed é")])
